@@ -16,9 +16,20 @@ FIVE_YEARS = 4
 TEN_YEARS = 9
 
 
-def rows_earlier(value: str, offset: int, entity: Sequence[str], order: str = "date") -> str:
-    """Window formula: the value ``offset`` of the entity's rows back, whatever the gaps."""
-    return f"lag({value}, {offset}) OVER (PARTITION BY {', '.join(entity)} ORDER BY {order})"
+def rows_earlier(
+    value: str, offset: int, entity: Sequence[str], order: str = "date", only: str | None = None
+) -> str:
+    """Window formula: the value ``offset`` of the entity's rows back, whatever the gaps.
+
+    With the condition ``only``, other rows are neither counted nor given a value. They are
+    skipped inside the window, so lags over different rows still share one sort.
+    """
+    over = f"OVER (PARTITION BY {', '.join(entity)} ORDER BY {order})"
+    if only is None:
+        return f"lag({value}, {offset}) {over}"
+    # The array keeps a counted row whose value is null from being skipped.
+    counted = f"CASE WHEN {only} THEN array({value}) END"
+    return f"CASE WHEN {only} THEN (lag({counted}, {offset}) IGNORE NULLS {over})[0] END"
 
 
 def years_earlier(value: str, offset: int, entity: Sequence[str], year: str) -> str:
@@ -53,15 +64,11 @@ class Change:
 def with_changes(
     panel: DataFrame, entity: Sequence[str], changes: Sequence[Change], order: str = "date"
 ) -> DataFrame:
-    """Add the changes to a panel. All of them share one shuffle by entity."""
+    """Add the changes to a panel. All of them share one shuffle by entity and one sort."""
     bases, results = {}, {}
     for change in changes:
         base = change.base or f"_{change.name}_base"
-        if change.only:
-            earlier = rows_earlier(change.of, change.offset, [*entity, change.only], order)
-            bases[base] = f"CASE WHEN {change.only} THEN {earlier} END"
-        else:
-            bases[base] = rows_earlier(change.of, change.offset, entity, order)
+        bases[base] = rows_earlier(change.of, change.offset, entity, order, change.only)
         results[change.name] = percent_change(change.of, base)
     kept = [change.base for change in changes if change.base]
     return panel.select("*", *named(**bases)).select(*panel.columns, *kept, *named(**results))

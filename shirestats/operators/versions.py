@@ -5,65 +5,76 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from shirestats.functions.expressions import named
+from shirestats.operators.sizes import MAX_ROWS_PER_TASK, split_crowded
+from shirestats.storage.workspace import checkpoint
 
 
-def version_history(log: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def version_history(
+    log: DataFrame, keys: Sequence[str], value: str, limit: int = MAX_ROWS_PER_TASK
+) -> DataFrame:
     """One row per run of consecutive fetches with an equal value, null being equal to null.
 
     Adds ``version_no``, ``valid_from``, ``valid_to`` (null for the open version) and
-    ``n_fetches``. Rows that share a key and ``fetched_at`` count once.
+    ``n_fetches``. Rows that share their keys and ``fetched_at`` are copies and count once.
 
-    One figure may hold much of the log, so runs are found per day first. A run inside a day is
-    already a whole version. Only the first and last run of each day meet in the window over
-    the figure, which the calendar therefore bounds.
+    Rows are first counted by the leading key, which is cheap. Up to ``limit`` rows, one window
+    per figure does everything. Beyond it, a figure's fetches are spread over tasks by day.
     """
-    runs = _runs_by_day(log, keys, value)
-    figure = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY valid_from)"
-    continues = f"_run = 1 AND row_number() {figure} > 1 AND {value} <=> lag({value}) {figure}"
+    quiet, crowded = split_crowded(log.select(*keys, "fetched_at", value), keys[:1], limit)
+    history = _runs(quiet, keys, value).withColumnRenamed("_run", "version_no")
+    return history if crowded is None else history.unionByName(_by_day(crowded, keys, value))
+
+
+def _runs(fetches: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Runs of equal values per key, numbered by ``_run``. The last one has no ``valid_to``."""
+    in_order = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY fetched_at)"
+    starts = f"lag(fetched_at) {in_order} IS NULL OR NOT {value} <=> lag({value}) {in_order}"
+    summary = named(
+        **{value: f"max({value})"},
+        valid_from="min(fetched_at)",
+        valid_to="max_by(_next, fetched_at)",
+        n_fetches="count(1)",
+    )
+    return (
+        fetches.select("*", *named(_starts=starts, _next=f"lead(fetched_at) {in_order}"))
+        .select("*", *named(_run=f"CAST(count_if(_starts) {in_order} AS INT)"))
+        .where("NOT _next <=> fetched_at")
+        .groupBy(*keys, "_run")
+        .agg(*summary)
+    )
+
+
+def _by_day(log: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The history of figures with any number of fetches.
+
+    A run inside a day is already a whole version. Only the first and last run of each day meet
+    in the window over the figure, which the calendar therefore bounds.
+    """
+    fetches = log.distinct().select("*", *named(_day="CAST(fetched_at AS DATE)"))
+    runs = checkpoint(_runs(fetches, [*keys, "_day"], value))
+    in_order = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY valid_from)"
+    continues = f"_run = 1 AND row_number() {in_order} > 1 AND {value} <=> lag({value}) {in_order}"
     edges = (
         runs.where("_run = 1 OR valid_to IS NULL")
         .select("*", *named(_new_versions=f"IF({continues}, 0, greatest(_run - 1, 1))"))
-        .select("*", *named(version_no=f"CAST(sum(_new_versions) {figure} AS INT)"))
+        .select("*", *named(version_no=f"CAST(sum(_new_versions) {in_order} AS INT)"))
     )
-    spanning = (
-        edges.select("*", *named(_end=f"coalesce(valid_to, lead(valid_from) {figure})"))
+    joined_up = named(
+        **{value: f"max({value})"},
+        valid_from="min(valid_from)",
+        valid_to="max_by(_end, valid_from)",
+        n_fetches="sum(n_fetches)",
+    )
+    outer = (
+        edges.select("*", *named(_end=f"coalesce(valid_to, lead(valid_from) {in_order})"))
         .groupBy(*keys, "version_no")
-        .agg(
-            *named(
-                **{value: f"max({value})"},
-                valid_from="min(valid_from)",
-                valid_to="max_by(_end, valid_from)",
-                n_fetches="sum(n_fetches)",
-            )
-        )
+        .agg(*joined_up)
     )
     # The last run of a day with inner runs knows both its version and its place in the day.
     offsets = edges.where("_run > 2").select(*keys, "_day", *named(_offset="version_no - _run"))
     inner = (
         runs.where("_run > 1 AND valid_to IS NOT NULL")
         .join(offsets, [*keys, "_day"])
-        .select("*", *named(version_no="CAST(_offset + _run AS INT)"))
-    )
-    return spanning.unionByName(inner.select(*spanning.columns))
-
-
-def _runs_by_day(log: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Runs of equal values within a day, numbered by ``_run``; the last has no ``valid_to``."""
-    day = f"OVER (PARTITION BY {', '.join(keys)}, _day ORDER BY fetched_at)"
-    starts_run = f"row_number() {day} = 1 OR NOT {value} <=> lag({value}) {day}"
-    return (
-        log.select(*keys, "fetched_at", value)
-        .distinct()
-        .select("*", *named(_day="CAST(fetched_at AS DATE)"))
-        .select("*", *named(_starts=starts_run, _next=f"lead(fetched_at) {day}"))
-        .select("*", *named(_run=f"count_if(_starts) {day}"))
-        .groupBy(*keys, "_day", "_run")
-        .agg(
-            *named(
-                **{value: f"max({value})"},
-                valid_from="min(fetched_at)",
-                valid_to="max_by(_next, fetched_at)",
-                n_fetches="count(1)",
-            )
-        )
+        .select("*", *named(version_no="_offset + _run"))
     )
+    return outer.unionByName(inner.select(*outer.columns))

@@ -9,10 +9,11 @@ from shirestats.plans.shared.geography import areas_by_state
 from shirestats.plans.shared.measures import annual_observations, current_employment
 from shirestats.sources.codes import ALL_INDUSTRIES, PRIVATE_OWNERS
 from shirestats.sources.inputs import Inputs
+from shirestats.storage.workspace import checkpoint
 
 SWEEPS = 10
-_STATE_SECTOR = Margin(["state_abbr", "industry_code", "data_year"], "sector_target")
-_COUNTY = Margin(["fips", "data_year"], "county_target")
+STATE_SECTOR = Margin(["state_abbr", "data_year", "industry_code"], "sector_target")
+COUNTY = Margin(["state_abbr", "data_year", "fips"], "county_target")
 
 
 def interpolate_series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,48 +47,59 @@ def interpolate_series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def fill_suppressed_employment(spark: SparkSession, data_dir: str, sweeps: int = SWEEPS) -> DataFrame:
+def fill_suppressed_employment(
+    spark: SparkSession, data_dir: str, sweeps: int = SWEEPS
+) -> DataFrame:
     """Estimate the private sector employment that counties suppress.
 
     Estimates start from the number of workplaces. They are then scaled in turn to the jobs that
     the published figures leave unexplained in each state's sector and in each county.
     """
-    inputs = Inputs(spark, data_dir)
-    is_total = f"industry_code = {literal(ALL_INDUSTRIES)}"
-    in_area = "OVER (PARTITION BY fips, data_year)"
-    county_target = _unexplained(
-        f"max(CASE WHEN {is_total} THEN annual_avg_emplvl END) {in_area}",
-        f"sum(CASE WHEN NOT {is_total} THEN annual_avg_emplvl END) {in_area}",
-    )
-    sector_target = _unexplained(
-        "max(annual_avg_emplvl) FILTER (WHERE is_state)",
-        "sum(annual_avg_emplvl) FILTER (WHERE NOT is_state)",
-    )
-    figures = current_employment(inputs, f"own_code = {PRIVATE_OWNERS}")
-    areas = areas_by_state(inputs)
-    sector_targets = (
-        figures.where(f"NOT {is_total}")
-        .join(areas, "fips")
-        .groupBy(*_STATE_SECTOR.keys)
-        .agg(*named(sector_target=sector_target))
-    )
-    suppressed = (
-        figures.select("*", *named(county_target=county_target))
-        .where(f"NOT {is_total} AND annual_avg_emplvl IS NULL")
-        .join(inputs["counties"], "fips")
+    cells = suppressed_cells(Inputs(spark, data_dir))
+    return rake(cells, "workplaces", STATE_SECTOR, COUNTY, sweeps).selectExpr(
+        "fips", "industry_code", "data_year", "estimate AS estimated_level"
     )
-    cells = salted_join(suppressed, sector_targets, _STATE_SECTOR.keys, spread_by=["fips"]).select(
-        "fips",
-        *_STATE_SECTOR.keys,
-        "sector_target",
-        "county_target",
-        *named(workplaces="CAST(greatest(annual_avg_estabs, 1) AS DOUBLE)"),
+
+
+def suppressed_cells(inputs: Inputs) -> DataFrame:
+    """Every null sector level of a listed county, with its ``workplaces`` and both targets."""
+    summary = checkpoint(_cells_and_margins(inputs))
+    cells = summary.where("fips IS NOT NULL AND industry_code IS NOT NULL").drop("unexplained")
+    counties = summary.where("industry_code IS NULL").select(
+        *COUNTY.keys, *named(county_target="unexplained")
     )
-    return rake(cells, "workplaces", _STATE_SECTOR, _COUNTY, sweeps).selectExpr(
-        "fips", "industry_code", "data_year", "estimate AS estimated_level"
+    sectors = summary.where("fips IS NULL").select(
+        *STATE_SECTOR.keys, *named(sector_target="unexplained")
     )
+    with_county = cells.join(counties, COUNTY.keys)
+    return salted_join(with_county, sectors, STATE_SECTOR.keys, spread_by=["fips"], salts=4)
+
 
+def _cells_and_margins(inputs: Inputs) -> DataFrame:
+    """One pass over the figures, in which each counts towards up to three rows.
 
-def _unexplained(total: str, published: str) -> str:
-    """What a total leaves over after its published parts, at least 0; null without the total."""
-    return f"CASE WHEN {total} IS NOT NULL THEN greatest({total} - coalesce({published}, 0), 0D) END"
+    These are its county's (without ``industry_code``), its state sector's (without ``fips``) and,
+    if it is suppressed, its own. ``unexplained`` is a row's total less its published parts.
+    """
+    is_sector = f"industry_code <> {literal(ALL_INDUSTRIES)}"
+    is_suppressed = f"NOT is_state AND {is_sector} AND annual_avg_emplvl IS NULL"
+    roles = f"""stack(3,
+        fips, NULL,          NOT {is_sector}, NOT is_state,
+        NULL, industry_code, is_state,        {is_sector},
+        fips, industry_code, false,           {is_suppressed}
+    ) AS (fips, industry_code, is_total, applies)"""
+    total = "max(annual_avg_emplvl) FILTER (WHERE is_total)"
+    parts = "coalesce(sum(annual_avg_emplvl) FILTER (WHERE NOT is_total), 0)"
+    return (
+        current_employment(inputs, f"own_code = {PRIVATE_OWNERS}")
+        .join(areas_by_state(inputs), "fips")
+        .selectExpr("state_abbr", "data_year", "annual_avg_emplvl", "annual_avg_estabs", roles)
+        .where("applies")
+        .groupBy("state_abbr", "data_year", "fips", "industry_code")
+        .agg(
+            *named(
+                unexplained=f"CAST({total} - least({total}, {parts}) AS DOUBLE)",
+                workplaces="CAST(greatest(max(annual_avg_estabs), 1) AS DOUBLE)",
+            )
+        )
+    )

@@ -5,15 +5,19 @@ that it inserts or replaces and takes effect in one step, so it can be stopped o
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shirestats.functions.expressions import named
 from shirestats.operators.figures import latest_fetch
+from shirestats.operators.sizes import narrowed_to
 from shirestats.plans.loading.feeds import EMPLOYMENT, SERIES, Feed
+from shirestats.plans.shared.measures import EMPLOYMENT_SLICE
 from shirestats.session import run_together
 from shirestats.sources.inputs import Inputs
-from shirestats.storage.tables import KeyedTable, Table
+from shirestats.storage.layers import KeyedTable
+from shirestats.storage.tables import Table
 from shirestats.storage.workspace import output_folder
 
 
@@ -25,7 +29,7 @@ def upsert_series_responses(
     ``action`` tells whether this merge ``inserted``, ``replaced`` or ``kept`` each row.
     """
     output_dir = output_folder(spark, output_dir)
-    comparison = merge_feed(SERIES, Inputs(spark, data_dir), output_dir)
+    comparison = merge_feed(SERIES, Inputs(spark, data_dir), output_dir, ["series_id"])
     actions = comparison.where("wins").select(
         *SERIES.key, *named(action="IF(was_stored, 'replaced', 'inserted')")
     )
@@ -41,7 +45,8 @@ def upsert_employment_files(
     It was ``inserted``, or was no newer than the stored one (``stale``), or replaced it with
     the same level (``confirmed``) or another (``revised``).
     """
-    comparison = merge_feed(EMPLOYMENT, Inputs(spark, data_dir), output_folder(spark, output_dir))
+    output_dir = output_folder(spark, output_dir)
+    comparison = merge_feed(EMPLOYMENT, Inputs(spark, data_dir), output_dir, EMPLOYMENT_SLICE)
     action = """CASE WHEN NOT was_stored THEN 'inserted'
                      WHEN NOT wins THEN 'stale'
                      WHEN annual_avg_emplvl <=> stored_value THEN 'confirmed'
@@ -57,36 +62,29 @@ def current_figures(feed: Feed, spark: SparkSession, output_dir: str) -> KeyedTa
     return KeyedTable(spark, f"{output_dir}/current/{feed.name}", feed.key, feed.partition_by)
 
 
-def merge_feed(feed: Feed, inputs: Inputs, output_dir: str) -> DataFrame:
-    """Merge a feed of figures and return the stored comparison of incoming and stored rows."""
-    spark, (value,) = inputs.spark, feed.values
-    stored = current_figures(feed, spark, output_dir)
-
-    def seed() -> DataFrame:
-        if stored.exists():
-            return stored.read()
-        return stored.overwrite(latest_fetch(inputs[feed.replaces], feed.key, [value]))
-
-    def parse() -> DataFrame:
-        return feed.winners(feed.load(inputs["saved_responses"], output_dir))
-
-    sides = run_together(spark, {"stored": seed, "incoming": parse})
-    comparison = Table(spark, f"{output_dir}/merges/{feed.name}").overwrite(
-        _compare(sides["incoming"], sides["stored"], list(feed.key), value)
-    )
-    stored.upsert(comparison.where("wins").select(*feed.key, value, "fetched_at"))
-    return comparison
+def merge_feed(feed: Feed, inputs: Inputs, output_dir: str, download: Sequence[str]) -> DataFrame:
+    """Merge a feed of figures and return the stored comparison of incoming and stored rows.
 
+    ``download`` names the key columns that one download shares. Stored rows outside the delivered
+    downloads are dropped at the scan, so a small delivery does not shuffle the whole table.
+    """
+    spark, key, (value,) = inputs.spark, list(feed.key), feed.values
+    table = current_figures(feed, spark, output_dir)
 
-def _compare(incoming: DataFrame, stored: DataFrame, key: Sequence[str], value: str) -> DataFrame:
-    """Add ``stored_value``, ``was_stored`` and ``wins`` (it is new or strictly later).
+    def seed() -> DataFrame:
+        if table.exists():
+            return table.read()
+        return table.overwrite(latest_fetch(inputs[feed.replaces], key, [value]))
 
-    The semi join lets a small delivery be broadcast, so the stored table is not shuffled.
-    """
-    counterparts = stored.join(incoming, key, "left_semi").select(
+    parse = partial(feed.load, inputs["saved_responses"], output_dir)
+    sides = run_together(spark, {"stored": seed, "parsed": parse})
+    stored = narrowed_to(sides["stored"], sides["parsed"], download).select(
         *key, *named(stored_value=value, stored_at="fetched_at")
     )
     outcome = named(
         was_stored="stored_at IS NOT NULL", wins="stored_at IS NULL OR fetched_at > stored_at"
     )
-    return incoming.join(counterparts, key, "left").select("*", *outcome)
+    compared = feed.winners(sides["parsed"]).join(stored, key, "left").select("*", *outcome)
+    comparison = Table(spark, f"{output_dir}/merges/{feed.name}").overwrite(compared)
+    table.upsert(comparison.where("wins").select(*key, value, "fetched_at"))
+    return comparison

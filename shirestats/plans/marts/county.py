@@ -103,12 +103,17 @@ def build_county_mart(inputs: Inputs, settings: Settings = DEFAULTS) -> DataFram
 
 
 def county_panel(inputs: Inputs, settings: Settings) -> DataFrame:
-    """All four sources aligned by ``fips`` and ``date``, with their history; not only counties."""
+    """All four sources aligned by ``fips`` and ``date``, with their history; not only counties.
+
+    Apart from population, series are cut at the first year that a published figure can depend on.
+    """
+    first_needed = min(settings.base_year, settings.employment_from)
+    needed = replace(settings, county_series_from=max(settings.county_series_from, first_needed))
     schooling = measures.schooling(inputs, settings.survey_years)
     employment = measures.total_employment(inputs, settings.employment_years)
     facts = stack(
         [
-            measures.county_series_history(inputs, settings).drop("state_abbr", "fetched_at"),
+            measures.county_series_history(inputs, needed).drop("state_abbr", "fetched_at"),
             to_facts(schooling, "fips", list(measures.SCHOOLING_TOTALS)),
             to_facts(employment, "fips", ["annual_avg_emplvl"]),
             to_facts(measures.area_gdp(inputs, settings.gdp_years), "fips", ["gdp"]),

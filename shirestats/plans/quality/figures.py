@@ -141,6 +141,7 @@ def state_county_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     jobs of unknown place, so it is reported and not treated as an error.
     """
     inputs = Inputs(spark, data_dir)
+    areas = areas_by_state(inputs).join(inputs["states"], "state_abbr", "left_semi")
     totals = named(
         state_level="max(annual_avg_emplvl) FILTER (WHERE is_state)",
         county_sum="sum(annual_avg_emplvl) FILTER (WHERE NOT is_state)",
@@ -149,7 +150,7 @@ def state_county_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     )
     return (
         measures.current_employment(inputs)
-        .join(areas_by_state(inputs), "fips")
+        .join(areas, "fips")
         .groupBy("state_abbr", *measures.EMPLOYMENT_SLICE)
         .agg(*totals)
         .select("*", *named(residual="state_level - county_sum"))

@@ -70,11 +70,9 @@ def state_areas(inputs: Inputs) -> DataFrame:
 
 
 def areas_by_state(inputs: Inputs) -> DataFrame:
-    """``state_abbr``, ``fips`` and ``is_state`` for every state and each of its listed counties."""
-    counties = inputs["counties"].join(inputs["states"], "state_abbr", "left_semi")
-    return counties.selectExpr("state_abbr", "fips", "false AS is_state").unionByName(
-        state_areas(inputs).selectExpr("*", "true AS is_state")
-    )
+    """``state_abbr``, ``fips`` and ``is_state`` of every state and every listed county."""
+    counties = inputs["counties"].selectExpr("state_abbr", "fips", "false AS is_state")
+    return counties.unionByName(state_areas(inputs).selectExpr("*", "true AS is_state"))
 
 
 def _ids(templates: Mapping[str, str]) -> str:

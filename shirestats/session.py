@@ -14,6 +14,10 @@ TUNING = {
     "spark.ui.enabled": "false",
     # Split a crowded join partition even where that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Hash a join's smaller side instead of sorting both, once its partitions are known to fit.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The county table alone needs more generated classes than the default of 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Keep a few thousand sketches per task in a hash map instead of sorting their input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Recording the Python call site of every column slows the building of wide plans.

@@ -1,5 +1,7 @@
 """A live table over the employment log."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shirestats.functions.expressions import named
@@ -13,21 +15,22 @@ from shirestats.streaming.live_table import LiveRollUp
 
 
 class DistrictEmployment(LiveRollUp):
-    """District employment by ownership, industry and year.
-
-    The county and district lists are taken as fixed. After changing them, start in a new folder.
-    """
+    """District employment by ownership, industry and year."""
 
     name = "district_employment"
     source = EMPLOYMENT_LOG.table
-    figure = ("fips", *EMPLOYMENT_SLICE)
-    scope = result_key = (*DISTRICT, *EMPLOYMENT_SLICE)
+    key = scope = (*DISTRICT, *EMPLOYMENT_SLICE)
+    member = "fips"
+
+    @cached_property
+    def members(self) -> DataFrame:
+        return self.fixed(district_counties(self.inputs))
 
     def select(self, batch: DataFrame) -> DataFrame:
         levels = batch.selectExpr(
             "area_fips AS fips", *EMPLOYMENT_SLICE, "annual_avg_emplvl", "fetched_at"
         )
-        return levels.join(district_counties(self.inputs), "fips")
+        return levels.join(self.members, "fips")
 
     def merge(self, rows: DataFrame) -> DataFrame:
         return latest_fetch(rows, ["fips", *self.scope], ["annual_avg_emplvl"])

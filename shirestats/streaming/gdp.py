@@ -1,5 +1,7 @@
 """A live table over raw downloads of the regional accounts."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shirestats.functions.dates import year_start
@@ -10,7 +12,7 @@ from shirestats.settings import DEFAULTS, Settings
 from shirestats.sources.inputs import Inputs
 from shirestats.sources.parsers import parse_regional_accounts
 from shirestats.sources.responses import accepted, quarantined
-from shirestats.storage.tables import KeyedTable
+from shirestats.storage.layers import KeyedTable
 from shirestats.streaming.live_table import LiveRollUp
 
 
@@ -19,10 +21,11 @@ class AreaGdp(LiveRollUp):
 
     name = "area_gdp"
     source = "saved_responses"
-    figure = result_key = ("geo_fips", "date")
+    key = ("geo_fips", "date")
     scope = ("geo_fips",)
+    member = "date"
 
-    @property
+    @cached_property
     def quarantine(self) -> KeyedTable:
         return KeyedTable(self.inputs.spark, f"{self.folder}/quarantine", ["response_id"])
 
@@ -44,7 +47,7 @@ class AreaGdp(LiveRollUp):
         )
 
     def merge(self, rows: DataFrame) -> DataFrame:
-        return winning_rows(rows, self.figure, ["gdp_level"])
+        return winning_rows(rows, self.key, ["gdp_level"])
 
     def derive(self, figures: DataFrame) -> DataFrame:
         growth = with_changes(figures, ["geo_fips"], [Change("gdp_growth", of="gdp_level")])

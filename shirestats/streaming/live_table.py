@@ -1,8 +1,8 @@
 """How a stream keeps a stored table current.
 
-A revision may arrive years late, so there is no watermark and state could never be evicted. The
-current figures are therefore kept in a stored table rather than in executors' memory. Each batch
-is merged into it, and only the results that depend on the touched figures are computed again.
+A revision may arrive years late, so there is no watermark and state could never be evicted. What
+has to be remembered is therefore kept in stored tables and not in executors' memory. A batch
+writes only the rows that it touches.
 
 Merging keeps the latest fetch and so ignores order and repeats. A batch that is delivered again
 after a stop therefore changes nothing, whichever of its writes had been finished.
@@ -11,6 +11,7 @@ after a stop therefore changes nothing, whichever of its writes had been finishe
 import hashlib
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -19,7 +20,8 @@ from shirestats.operators.joins import salted_join
 from shirestats.settings import DEFAULTS, Settings
 from shirestats.sources.inputs import Inputs
 from shirestats.sources.schemas import SCHEMAS
-from shirestats.storage.tables import KeyedTable, Table
+from shirestats.storage.layers import GrowingTable, KeyedTable
+from shirestats.storage.tables import Table
 from shirestats.storage.workspace import output_folder
 
 MIN_CATCH_UP_BATCHES = 3
@@ -29,17 +31,17 @@ _ANY_AGE = "36500d"
 
 
 class LiveTable(ABC):
-    """Current figures, fed by the files of one input table.
+    """A stored result that is fed by the files of one input table.
 
     Attributes:
         name: the folder inside the output folder.
         source: the input table that is followed.
-        figure: the columns that identify a figure.
+        key: the columns that identify a result row.
     """
 
     name: str
     source: str
-    figure: Sequence[str]
+    key: Sequence[str]
 
     def __init__(
         self, inputs: Inputs, output_dir: str | None = None, settings: Settings = DEFAULTS
@@ -47,27 +49,15 @@ class LiveTable(ABC):
         self.inputs = inputs
         self.settings = settings
         self.folder = f"{output_folder(inputs.spark, output_dir)}/{self.name}"
-        self.figures = KeyedTable(inputs.spark, f"{self.folder}/figures", self.figure)
+        self.results = KeyedTable(inputs.spark, f"{self.folder}/results", self.key)
 
     @abstractmethod
-    def select(self, batch: DataFrame) -> DataFrame:
-        """The rows of a batch that matter, in the shape of the stored figures."""
-
-    @abstractmethod
-    def merge(self, rows: DataFrame) -> DataFrame:
-        """Reduce stored and incoming rows to one per figure, whatever their order and repeats."""
-
     def apply(self, batch: DataFrame) -> None:
-        """Take in one batch of the source's rows."""
-        incoming = self.select(batch)
-        if self.figures.exists():
-            stored = self.figures.read().join(incoming, list(self.figure), "left_semi")
-            incoming = incoming.unionByName(stored)
-        self.figures.upsert(self.merge(incoming))
+        """Take in one batch of the source's rows. Doing so twice must change nothing."""
 
     def read(self) -> DataFrame:
         """The stored result as of the last finished batch."""
-        return self.figures.read()
+        return self.results.read()
 
     def follow(
         self, path: str | None = None, files_per_batch: int = MAX_FILES_PER_BATCH, **trigger
@@ -97,10 +87,18 @@ class LiveTable(ABC):
             query.awaitTermination()
         finally:
             query.stop()
-        if not self.figures.exists():
+        if not self.results.exists():
             self.apply(self.inputs[self.source].where("false"))
         return self.read()
 
+    def fixed(self, lookup: DataFrame) -> DataFrame:
+        """A static lookup as it was when the table was started.
+
+        Stored results rest on it, so it outlives restarts. To use a new one, start a new folder.
+        """
+        stored = Table(self.inputs.spark, f"{self.folder}/lookup")
+        return stored.read() if stored.exists() else stored.overwrite(lookup)
+
     def _landed_files(self) -> tuple[str, int]:
         """The folder to follow and its number of files.
 
@@ -119,36 +117,40 @@ class LiveTable(ABC):
 
 
 class LiveRollUp(LiveTable):
-    """A live table with results derived from groups of its figures.
+    """A live table whose rows are derived from groups of figures.
+
+    Each batch's figures are appended to a stored table. The groups that they touch are then
+    merged with their earlier figures, derived again and upserted into the result.
 
     Attributes:
-        scope: the columns of a group; a result depends on the figures of one group only.
-        result_key: the columns that identify a result row.
+        scope: the columns of a group; a result row depends on the figures of one group only.
+        member: a column that tells the figures of a group apart, to spread a large group by.
     """
 
     scope: Sequence[str]
-    result_key: Sequence[str]
+    member: str
 
-    def __init__(
-        self, inputs: Inputs, output_dir: str | None = None, settings: Settings = DEFAULTS
-    ) -> None:
-        super().__init__(inputs, output_dir, settings)
-        self.results = KeyedTable(inputs.spark, f"{self.folder}/results", self.result_key)
+    @abstractmethod
+    def select(self, batch: DataFrame) -> DataFrame:
+        """The rows of a batch that matter, in the shape that :meth:`merge` takes."""
+
+    @abstractmethod
+    def merge(self, rows: DataFrame) -> DataFrame:
+        """Reduce selected or already merged rows to one per figure."""
 
     @abstractmethod
     def derive(self, figures: DataFrame) -> DataFrame:
-        """The result rows of whole groups of current figures."""
+        """The result rows of whole groups of merged figures."""
 
-    def apply(self, batch: DataFrame) -> None:
-        incoming = self.select(batch)
-        if self.figures.exists():
-            touched = incoming.select(*self.scope).distinct()
-            stored = salted_join(
-                self.figures.read(), touched, self.scope, self.figure, "left_semi", salts=4
-            )
-            incoming = incoming.unionByName(stored)
-        groups = self.figures.upsert(self.merge(incoming))
-        self.results.upsert(self.derive(groups))
+    @cached_property
+    def figures(self) -> GrowingTable:
+        return GrowingTable(self.inputs.spark, f"{self.folder}/figures", shrink=self.merge)
 
-    def read(self) -> DataFrame:
-        return self.results.read()
+    def apply(self, batch: DataFrame) -> None:
+        earlier = self.figures.read() if self.figures.exists() else None
+        current = self.figures.append(self.merge(self.select(batch)))
+        if earlier is not None:
+            touched = current.select(*self.scope).distinct()
+            affected = salted_join(earlier, touched, self.scope, [self.member], "left_semi", salts=4)
+            current = self.merge(current.unionByName(affected))
+        self.results.upsert(self.derive(current))

@@ -1,5 +1,7 @@
 """Live tables over the log of series observations."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shirestats.functions.dates import since
@@ -21,18 +23,19 @@ class CurrentObservations(LiveTable):
 
     name = "current_observations"
     source = SERIES_LOG.table
-    figure = SERIES_LOG.figure
-
-    def select(self, batch: DataFrame) -> DataFrame:
-        return batch.select("*", *named(first_fetched_at="fetched_at"))
+    key = SERIES_LOG.figure
 
-    def merge(self, rows: DataFrame) -> DataFrame:
+    def apply(self, batch: DataFrame) -> None:
+        rows = batch.select("*", *named(first_fetched_at="fetched_at"))
+        if self.results.exists():
+            touched = batch.select(*self.key).distinct()
+            rows = rows.unionByName(self.read().join(touched, list(self.key), "left_semi"))
         merged = named(
             obs_value=latest("obs_value"),
             fetched_at="max(fetched_at)",
             first_fetched_at="min(first_fetched_at)",
         )
-        return rows.groupBy(*self.figure).agg(*merged)
+        self.results.upsert(rows.groupBy(*self.key).agg(*merged))
 
 
 class AnnualAverages(LiveRollUp):
@@ -40,19 +43,23 @@ class AnnualAverages(LiveRollUp):
 
     name = "annual_averages"
     source = SERIES_LOG.table
-    figure = ("series_id", "year", "obs_date")
+    key = ("series_id", "date")
     scope = ("series_id", "year")
-    result_key = ("series_id", "date")
+    member = "obs_date"
+
+    @cached_property
+    def monthly_series(self) -> DataFrame:
+        return self.fixed(series_of_frequency(self.inputs, MONTHLY))
 
     def select(self, batch: DataFrame) -> DataFrame:
         return (
             batch.where(since("obs_date", self.settings.history_from))
-            .join(series_of_frequency(self.inputs, MONTHLY), "series_id", "left_semi")
+            .join(self.monthly_series, "series_id", "left_semi")
             .select("*", *named(year="year(obs_date)"))
         )
 
     def merge(self, rows: DataFrame) -> DataFrame:
-        return latest_fetch(rows, self.figure, ["obs_value"])
+        return latest_fetch(rows, ["series_id", "year", "obs_date"], ["obs_value"])
 
     def derive(self, figures: DataFrame) -> DataFrame:
         means = named(running_mean="mean", annual_value=finished_mean(VALUES_PER_YEAR[MONTHLY]))
@@ -68,20 +75,24 @@ class CountyUnemployment(LiveRollUp):
 
     name = "county_unemployment"
     source = SERIES_LOG.table
-    figure = ("fips", "measure", "date")
+    key = ("fips", "date")
     scope = ("fips",)
-    result_key = ("fips", "date")
+    member = "date"
+
+    @cached_property
+    def series_ids(self) -> DataFrame:
+        return self.fixed(county_series_ids(self.inputs, LABOUR))
 
     def select(self, batch: DataFrame) -> DataFrame:
         first_years = dict.fromkeys(LABOUR, self.settings.county_base_year)
         return (
             batch.where(wanted_series(COUNTY_SERIES, first_years))
-            .join(county_series_ids(self.inputs, LABOUR), "series_id")
+            .join(self.series_ids, "series_id")
             .selectExpr("fips", "measure", "obs_date AS date", "obs_value", "fetched_at")
         )
 
     def merge(self, rows: DataFrame) -> DataFrame:
-        return latest_fetch(rows, self.figure, ["obs_value"])
+        return latest_fetch(rows, ["fips", "measure", "date"], ["obs_value"])
 
     def derive(self, figures: DataFrame) -> DataFrame:
         counts = {name: latest("obs_value", where=f"measure = {literal(name)}") for name in LABOUR}
