@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shirestats.functions.expressions import literal, named
+from shirestats.sources.inputs import Inputs
+from shirestats.storage.files import Folder
 
 _REQUEST_PATH = r"([^/=]+(?:/[^/=]+=[^/]*)*)/[^/]+\z"
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
@@ -28,3 +30,17 @@ def read_downloads(spark: SparkSession, folder: str) -> DataFrame:
             payload=f"regexp_replace({text}, {literal(_BYTE_ORDER_MARK)}, '')",
         )
     )
+
+
+def import_downloads(inputs: Inputs, folder: str) -> int:
+    """Append the files that are not yet in ``saved_responses`` to it, and return their number."""
+    spark, path = inputs.spark, inputs.path("saved_responses")
+    Folder(spark, path).make("")
+
+    def saved() -> DataFrame:
+        return Inputs(spark, inputs.folder)["saved_responses"]
+
+    known = saved()
+    n_known = known.count()
+    read_downloads(spark, folder).join(known, "response_id", "left_anti").write.parquet(path, "append")
+    return saved().count() - n_known
