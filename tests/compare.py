@@ -38,8 +38,11 @@ def run_sql(data_dir: str, sql: str) -> list[tuple]:
 def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
     """The frame has the statement's columns, types and rows."""
     result = connect(data_dir).execute(sql)
-    assert actual.dtypes == [(name, SPARK_TYPES[str(kind)]) for name, kind, *_ in result.description]
-    assert_same_rows(actual, result.fetchall())
+    columns = [(name, SPARK_TYPES[str(kind)]) for name, kind, *_ in result.description]
+    expected = result.fetchall()
+    assert expected, "the statement gives no rows, so the comparison would prove nothing"
+    assert actual.dtypes == columns, f"{actual.dtypes} != {columns}"
+    assert_same_rows(actual, expected)
 
 
 def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:
