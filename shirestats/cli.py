@@ -38,6 +38,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--input", required=True, help="the folder of input tables")
     run.add_argument("--output", required=True, help="the folder for everything that is written")
     run.add_argument("--show", type=int, default=0, metavar="N", help="print N rows of the result")
+    run.add_argument(
+        "--keep-result",
+        action="store_true",
+        help="store the returned rows even if the job writes tables of its own",
+    )
     for setting in fields(Settings):
         flag = f"--{setting.name.replace('_', '-')}"
         run.add_argument(flag, type=int, metavar="YEAR", help=f"default: {setting.default}")
@@ -72,11 +77,13 @@ def _run(arguments: argparse.Namespace) -> None:
 
     spark = build_session()
     rows = job(spark, arguments.input, **{k: v for k, v in options.items() if k in accepted})
-    result = Table(spark, f"{arguments.output}/results/{arguments.job}")
-    stored = result.overwrite(rows)
-    print(f"{stored.count()} rows in {result.location()}")
+    place = arguments.output
+    if arguments.keep_result or "output_dir" not in accepted:
+        result = Table(spark, f"{arguments.output}/results/{arguments.job}")
+        rows, place = result.overwrite(rows), result.location()
+    print(f"{arguments.job}: {rows.count()} rows, written under {place}")
     if arguments.show:
-        stored.show(arguments.show, truncate=False)
+        rows.show(arguments.show, truncate=False)
 
 
 def _import(arguments: argparse.Namespace) -> None:
@@ -88,7 +95,8 @@ def _locate(arguments: argparse.Namespace) -> None:
     table = Table(build_session(), arguments.table)
     superseded, version = table.superseded(), table.current()
     print(f"version\t{version.number}")
-    for role, name in [*(("parquet", name) for name in version.layers), *version.companions.items()]:
+    layers = [("parquet", name) for name in version.layers]
+    for role, name in [*layers, *version.companions.items()]:
         print(f"{role}\t{table.folder.locate(name)}")
     for path in superseded:
         print(f"superseded\t{path}")

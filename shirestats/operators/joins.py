@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from shirestats.functions.expressions import named
 
 SALTS = 16
+# For groups that mostly have only a few members, where more copies would outnumber those.
+FEW_SALTS = 4
 COPIES_PER_CHUNK = 65_536
 _BITS_PER_LEVEL = 3
 
@@ -57,7 +59,7 @@ def range_join(points: DataFrame, ranges: DataFrame, point: str, low: str, high:
         .selectExpr("*", f"shiftright({point}, _grid) AS _cell")
     )
     return (
-        probes.join(cells, ["_grid", "_cell"])
+        salted_join(probes, cells, ["_grid", "_cell"], [point], "inner", FEW_SALTS)
         .where(f"{point} BETWEEN {low} AND {high}")
         .drop("_grids", "_grid", "_cell")
     )

@@ -1,8 +1,8 @@
 """Finding names within two edits of each other without comparing all pairs.
 
-A known name is cut into six segments. Two edits touch at most two of them, so a near spelling
-holds the other four unchanged and shifted by at most two places. Hashing those four gives 15
-signatures per known name, however long it is, and each covers two thirds of the name, so few
+A known name is cut into eight segments. Two edits touch at most two of them, so a near spelling
+holds the other six unchanged and shifted by at most two places. Hashing those six gives 28
+signatures per known name, however long it is, and each covers three quarters of the name, so few
 unrelated names share one. No match is missed, and candidates are verified on the whole names.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from shirestats.functions.expressions import named
 
 MAX_EDITS = 2
-_SEGMENTS = 6
+_SEGMENTS = 8
 # By how many characters the first and the second touched segment can have grown.
 _GROWTHS = [
     (first, second)

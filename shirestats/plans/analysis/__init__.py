@@ -9,10 +9,15 @@ from shirestats.plans.analysis.income import (
 from shirestats.plans.analysis.industries import (
     approx_reporting_areas,
     district_partial_totals,
+    district_shift_share,
     district_top_industries,
     industry_employment_change,
 )
-from shirestats.plans.analysis.output import county_gdp_per_capita, district_growth_contributions
+from shirestats.plans.analysis.output import (
+    county_gdp_per_capita,
+    county_real_gdp_growth,
+    district_growth_contributions,
+)
 from shirestats.plans.analysis.unemployment import (
     county_unemployment_as_of,
     pooled_unemployment_hierarchy,
@@ -24,10 +29,12 @@ __all__ = [
     "attainment_margins",
     "county_gdp_per_capita",
     "county_income_ranks",
+    "county_real_gdp_growth",
     "county_unemployment_as_of",
     "district_growth_contributions",
     "district_income_spread",
     "district_partial_totals",
+    "district_shift_share",
     "district_top_industries",
     "industry_employment_change",
     "pooled_unemployment_hierarchy",

@@ -65,7 +65,7 @@ def district_income_spread(
     group = [*DISTRICT, "date"]
     tallies = (
         to_panel(facts, "fips", names)
-        .select("fips", "date", *named(income="household_income", people=whole_persons("population")))
+        .select("*", *named(income="household_income", people=whole_persons("population")))
         .where("income IS NOT NULL AND people > 0")
         .join(district_counties(inputs), "fips")
         .groupBy(*group, "income")

@@ -98,10 +98,46 @@ def district_top_industries(
     )
 
 
+def district_shift_share(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Split each district's five-year gain in private jobs into three causes that add up to it.
+
+    ``national_effect`` is what the nation's overall growth would have brought, ``industry_effect``
+    what the district's mix of sectors adds to that, and ``local_effect`` the rest: how its sectors
+    did against the same sectors nationwide. Only sectors with a national growth rate count.
+    """
+    inputs = Inputs(spark, data_dir)
+    spans = sector_spans(inputs, settings)
+    nation = spans.where(f"fips = {literal(NATION_AREA)} AND first_jobs > 0")
+    by_sector = nation.select("industry_code", *named(sector_rate="last_jobs / first_jobs - 1"))
+    overall_rate = nation.selectExpr("sum(last_jobs) / sum(first_jobs) - 1").scalar()
+    members = spans.join(district_counties(inputs), "fips")
+    totals = named(
+        base_jobs="sum(first_jobs)",
+        job_gain="sum(last_jobs) - sum(first_jobs)",
+        expected_gain="sum(first_jobs * sector_rate)",
+    )
+    return (
+        salted_join(members, by_sector, ["industry_code"], ["fips"], "inner")
+        .groupBy(*DISTRICT)
+        .agg(*totals)
+        .withColumn("overall_rate", overall_rate)
+        .selectExpr(
+            *DISTRICT,
+            "base_jobs",
+            "job_gain",
+            "base_jobs * overall_rate AS national_effect",
+            "expected_gain - base_jobs * overall_rate AS industry_effect",
+            "job_gain - expected_gain AS local_effect",
+        )
+    )
+
+
 def sector_spans(inputs: Inputs, settings: Settings) -> DataFrame:
     """``first_jobs`` and ``last_jobs`` of every area and private sector that has both."""
     ends = {"first_jobs": settings.last_year - FIVE_YEARS, "last_jobs": settings.last_year}
-    levels = {name: latest("annual_avg_emplvl", f"data_year = {year}") for name, year in ends.items()}
+    levels = {name: latest("annual_avg_emplvl", f"data_year = {y}") for name, y in ends.items()}
     return (
         inputs["area_employment"]
         .where(f"{IS_PRIVATE_SECTOR} AND {one_of('data_year', ends.values())}")

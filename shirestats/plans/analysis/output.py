@@ -1,14 +1,16 @@
-"""County GDP set against residents, the state and the district."""
+"""County GDP set against residents, prices, the state and the district."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shirestats.functions.arithmetic import ratio, whole_persons
 from shirestats.functions.expressions import named
-from shirestats.operators.changes import years_earlier
+from shirestats.operators.changes import Change, with_changes, years_earlier
 from shirestats.operators.joins import salted_join
 from shirestats.plans.shared import measures
-from shirestats.plans.shared.geography import DISTRICT, district_counties, state_areas
+from shirestats.plans.shared.geography import DISTRICT, district_counties, listed, state_areas
 from shirestats.settings import DEFAULTS, Settings
+from shirestats.sources.codes import NATIONAL_REAL_GDP_TABLE
 from shirestats.sources.inputs import Inputs
 
 
@@ -42,6 +44,31 @@ def county_gdp_per_capita(
     )
 
 
+def county_real_gdp_growth(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each county's GDP growth as published, beside its growth after national inflation.
+
+    The dashboard's growth is at current prices, so a shrinking economy can appear to grow. The
+    ``price_index`` is the nation's GDP at current prices as a percentage of that at fixed prices.
+    """
+    inputs, years = Inputs(spark, data_dir), settings.gdp_years
+    fixed = measures.national_gdp(inputs, years, NATIONAL_REAL_GDP_TABLE)
+    one_row_per_year = (
+        measures.national_gdp(inputs, years)
+        .join(fixed.withColumnRenamed("gdp", "fixed"), "date")
+        .select("date", *named(price_index=ratio("100D * gdp", "fixed")))
+    )
+    levels = (
+        listed(measures.area_gdp(inputs, years), inputs)
+        .join(F.broadcast(one_row_per_year), "date", "left")
+        .select("fips", "date", "gdp", "price_index")
+        .select("*", *named(real_gdp=ratio("100D * gdp", "price_index")))
+    )
+    growths = [Change("gdp_growth", of="gdp"), Change("real_gdp_growth", of="real_gdp")]
+    return with_changes(levels, ["fips"], growths)
+
+
 def district_growth_contributions(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

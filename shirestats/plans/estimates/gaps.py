@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shirestats.functions.expressions import literal, named
-from shirestats.operators.joins import salted_join
+from shirestats.operators.joins import FEW_SALTS, salted_join
 from shirestats.operators.raking import Margin, rake
 from shirestats.plans.shared.geography import areas_by_state
 from shirestats.plans.shared.measures import annual_observations, current_employment
@@ -72,7 +72,7 @@ def suppressed_cells(inputs: Inputs) -> DataFrame:
         *STATE_SECTOR.keys, *named(sector_target="unexplained")
     )
     with_county = cells.join(counties, COUNTY.keys)
-    return salted_join(with_county, sectors, STATE_SECTOR.keys, spread_by=["fips"], salts=4)
+    return salted_join(with_county, sectors, STATE_SECTOR.keys, spread_by=["fips"], salts=FEW_SALTS)
 
 
 def _cells_and_margins(inputs: Inputs) -> DataFrame:

@@ -21,7 +21,7 @@ def county_gdp_nowcast(
     """Estimate each county's GDP for the year after the last published one from its employment.
 
     Employment is released well before GDP. One line of log GDP growth on log employment growth
-    is fitted over all counties up to the last year. ``actual_gdp`` is there to judge the
+    is fitted over all counties up to the last year. ``actual_gdp`` is there to assess the
     estimate once it is known, and plays no part in the fit.
     """
     inputs, next_year = Inputs(spark, data_dir), settings.last_year + 1

@@ -51,7 +51,10 @@ COUNTY_EMPLOYMENT = Indicator(
 )
 COUNTY_POPULATION = Indicator(
     Change(
-        "county_pop_change_10_yr_rounded", "county_population", TEN_YEARS, base="county_pop_lag_10yr"
+        "county_pop_change_10_yr_rounded",
+        "county_population",
+        TEN_YEARS,
+        base="county_pop_lag_10yr",
     )
 )
 

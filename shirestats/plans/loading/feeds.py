@@ -12,6 +12,7 @@ from shirestats.session import run_together
 from shirestats.sources import parsers, schemas
 from shirestats.sources.inputs import Inputs
 from shirestats.sources.responses import QUARANTINE_SCHEMA, accepted
+from shirestats.storage.files import exactly
 from shirestats.storage.tables import Table
 from shirestats.storage.workspace import output_folder
 
@@ -70,7 +71,7 @@ class Feed:
     def quarantine(self, spark: SparkSession, output_dir: str) -> DataFrame:
         """The responses and records that the last :meth:`load` set aside, with their reasons."""
         reader = spark.read.schema(QUARANTINE_SCHEMA).option("recursiveFileLookup", True)
-        return reader.parquet(self.table(spark, output_dir).companion("quarantine"))
+        return reader.parquet(exactly(self.table(spark, output_dir).companion("quarantine")))
 
     def winners(self, rows: DataFrame) -> DataFrame:
         """One parsed row per key."""

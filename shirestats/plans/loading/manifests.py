@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shirestats.functions.expressions import named
 from shirestats.functions.text import fill_template, fits_template
+from shirestats.operators.joins import FEW_SALTS, salted_join
 from shirestats.plans.shared.geography import county_series_ids
 from shirestats.plans.shared.measures import current_observations
 from shirestats.settings import DEFAULTS, Settings
@@ -22,18 +23,16 @@ def series_request_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     status = """CASE WHEN series_id IS NULL THEN 'no_id'
                      WHEN n_dates IS NULL THEN 'missing' ELSE 'loaded' END"""
-    return (
-        county_series_ids(inputs, COUNTY_SERIES)
-        .join(loaded, "series_id", "left")
-        .selectExpr(
-            "fips",
-            "measure",
-            "series_id",
-            "coalesce(n_dates, 0) AS n_dates",
-            "last_date",
-            "last_fetch AS last_fetched_at",
-            f"{status} AS status",
-        )
+    # All counties without an abbreviation share the null id, hence the salt.
+    wanted = county_series_ids(inputs, COUNTY_SERIES)
+    return salted_join(wanted, loaded, ["series_id"], ["fips"], salts=FEW_SALTS).selectExpr(
+        "fips",
+        "measure",
+        "series_id",
+        "coalesce(n_dates, 0) AS n_dates",
+        "last_date",
+        "last_fetch AS last_fetched_at",
+        f"{status} AS status",
     )
 
 

@@ -1,6 +1,7 @@
 """The three dashboard tables, and the jobs that refresh, extend and blend them."""
 
 from shirestats.plans.marts.county import county_mart
+from shirestats.plans.marts.district import district_blank_causes, district_mart
 from shirestats.plans.marts.extracts import county_benchmarks, county_latest_scorecard
 from shirestats.plans.marts.from_responses import (
     county_mart_from_responses,
@@ -17,6 +18,8 @@ __all__ = [
     "county_mart",
     "county_mart_add_year",
     "county_mart_from_responses",
+    "district_blank_causes",
+    "district_mart",
     "national_mart",
     "national_mart_from_responses",
     "refresh_all_marts",

@@ -78,6 +78,7 @@ COUNTY_MART_INPUTS = (
     "area_employment",
     "regional_accounts",
 )
+MEASURES = (*COUNTY_SERIES, *measures.SCHOOLING_TOTALS, "annual_avg_emplvl", "gdp")
 
 
 def county_mart(
@@ -119,8 +120,7 @@ def county_panel(inputs: Inputs, settings: Settings) -> DataFrame:
             to_facts(measures.area_gdp(inputs, settings.gdp_years), "fips", ["gdp"]),
         ]
     )
-    names = [*COUNTY_SERIES, *measures.SCHOOLING_TOTALS, "annual_avg_emplvl", "gdp"]
-    return to_panel(facts, "fips", names).withColumns(
+    return to_panel(facts, "fips", MEASURES).withColumns(
         {
             "county_population": F.expr(whole_persons("population")),
             "annual_avg_emplvl": F.expr("CAST(annual_avg_emplvl AS BIGINT)"),

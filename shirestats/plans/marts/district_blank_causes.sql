@@ -1,0 +1,17 @@
+WITH cells AS (
+    SELECT state_abbr, district, date, fips,
+           unnest(['household_income', 'num_unemployed', 'clf', 'ppl_pov', 'population',
+                   'total_hsg', 'total_18up_pop', 'annual_avg_emplvl', 'gdp']) AS measure,
+           unnest([household_income, num_unemployed, clf, ppl_pov, county_population,
+                   total_hsg, total_18up_pop, annual_avg_emplvl, county_gdp_level]) AS amount
+    FROM @county_mart AS c WHERE district IS NOT NULL
+), loaded AS (
+    SELECT DISTINCT fips, date, source,
+           unnest(if(source = 'survey', ['total_hsg', 'total_18up_pop'], [f.measure])) AS measure
+    FROM @county_facts_long AS f
+)
+SELECT state_abbr, district, date, fips, measure, if(source IS NULL, 'absent', 'null') AS cause
+FROM cells LEFT JOIN loaded USING (fips, date, measure)
+WHERE amount IS NULL
+  AND (year(date) <= 2023
+       OR measure NOT IN ('total_hsg', 'total_18up_pop', 'annual_avg_emplvl', 'gdp'))

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from shirestats.functions.dates import since
 from shirestats.functions.expressions import literal, named, rows_of
 from shirestats.operators.joins import salted_join
-from shirestats.plans.marts.county import build_county_mart, county_panel, with_county_figures
-from shirestats.plans.marts.national import build_national_mart
-from shirestats.plans.marts.state import build_state_mart
+from shirestats.plans.marts.catalog import MARTS
+from shirestats.plans.marts.county import county_panel, with_county_figures
 from shirestats.plans.shared.geography import listed
 from shirestats.settings import DEFAULTS, Settings
 from shirestats.sources.inputs import Inputs
@@ -65,14 +64,14 @@ HEADLINES = {
 def county_benchmarks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Store each county's seven indicators beside those of its district, state and nation."""
-    inputs = Inputs(spark, data_dir)
-    blended = blend(
-        build_county_mart(inputs, settings),
-        build_state_mart(inputs, settings),
-        build_national_mart(inputs, settings),
-    )
-    return Table(spark, f"{output_folder(spark, output_dir)}/county_benchmarks").overwrite(blended)
+    """Store each county's seven indicators beside those of its district, state and nation.
+
+    Tables that a refresh has published in the same output folder are reused while up to date.
+    """
+    inputs, output_dir = Inputs(spark, data_dir), output_folder(spark, output_dir)
+    rows = {name: mart.current_rows(inputs, output_dir, settings) for name, mart in MARTS.items()}
+    blended = blend(rows["county"], rows["state"], rows["national"])
+    return Table(spark, f"{output_dir}/county_benchmarks").overwrite(blended)
 
 
 def blend(counties: DataFrame, states: DataFrame, nation: DataFrame) -> DataFrame:

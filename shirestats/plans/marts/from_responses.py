@@ -7,7 +7,7 @@ feeds that were not finished, then builds the table exactly as it would from the
 from pyspark.sql import DataFrame, SparkSession
 
 from shirestats.plans.loading.feeds import parsed_inputs
-from shirestats.plans.marts.refresh import MARTS, Mart
+from shirestats.plans.marts.catalog import MARTS, Mart
 from shirestats.settings import DEFAULTS, Settings
 from shirestats.sources.inputs import Inputs
 from shirestats.storage.workspace import output_folder

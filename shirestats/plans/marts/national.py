@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shirestats.functions.arithmetic import ratio
-from shirestats.functions.dates import since, year_start
+from shirestats.functions.dates import since
 from shirestats.functions.expressions import label_of, literal, named, one_of
 from shirestats.operators.changes import FIVE_YEARS, TEN_YEARS, Change, with_changes
-from shirestats.operators.figures import latest_fetch
 from shirestats.operators.panels import annual_means, finished_mean, stack, to_facts, to_panel
 from shirestats.plans.shared import measures
 from shirestats.settings import DEFAULTS, Settings
@@ -61,7 +60,7 @@ _CHANGES = (
     Change("us_hhi_chg", "household_income", only="has_series"),
     Change("us_ur_chg", "unemployment_rate", only="has_series"),
     Change("us_pov_chg", "poverty_rate", only="has_series"),
-    Change("us_employment_change_5_yr", "jobs", FIVE_YEARS, only="has_jobs"),
+    Change("us_employment_change_5_yr", "jobs", FIVE_YEARS, only="has_annual_avg_emplvl"),
     Change("us_gdp_growth", "gdp", only="has_gdp"),
     Change("us_hsg_chg", "us_hsg"),
 )
@@ -87,16 +86,18 @@ def build_national_mart(inputs: Inputs, settings: Settings = DEFAULTS) -> DataFr
     employment = measures.total_employment(inputs, settings.employment_years).where(
         f"fips = {literal(codes.NATION_AREA)}"
     )
+    gdp = measures.national_gdp(inputs, settings.gdp_years)
     totals = list(measures.SCHOOLING_TOTALS)
     facts = stack(
         [
             _annual_series(inputs, settings),
             to_facts(schooling.selectExpr(_NAME, "*"), "name", totals),
-            to_facts(employment.selectExpr(_NAME, "date", "annual_avg_emplvl AS jobs"), "name", ["jobs"]),
-            to_facts(_gdp(inputs, settings), "name", ["gdp"]),
+            to_facts(employment.selectExpr(_NAME, "*"), "name", ["annual_avg_emplvl"]),
+            to_facts(gdp.selectExpr(_NAME, "*"), "name", ["gdp"]),
         ]
     )
-    levels = to_panel(facts, "name", [*codes.NATIONAL_SERIES, *totals, "jobs", "gdp"]).select(
+    panel = to_panel(facts, "name", [*codes.NATIONAL_SERIES, *totals, "annual_avg_emplvl", "gdp"])
+    levels = panel.select(
         "*",
         *named(
             us_median_household_income="household_income",
@@ -104,6 +105,7 @@ def build_national_mart(inputs: Inputs, settings: Settings = DEFAULTS) -> DataFr
             us_poverty_rate="poverty_rate",
             us_hsg=f"{ratio('total_hsg', 'total_18up_pop')} * 100D",
             us_gdp_in_thousands="gdp",
+            jobs="annual_avg_emplvl",
             has_series=_ANY_SERIES,
         ),
     )
@@ -124,14 +126,3 @@ def _annual_series(inputs: Inputs, settings: Settings) -> DataFrame:
         f"{label_of('series_id', measure_of)} AS measure",
         f"{finished_mean(needed)} AS amount",
     )
-
-
-def _gdp(inputs: Inputs, settings: Settings) -> DataFrame:
-    log = inputs["national_accounts"].where(
-        f"table_code = {literal(codes.NATIONAL_GDP_TABLE)}"
-        f" AND line_number = {literal(codes.NATIONAL_GDP_LINE)}"
-        f" AND {one_of('time_period', map(str, settings.gdp_years))}"
-    )
-    return latest_fetch(log, ["time_period"], ["data_value"]).selectExpr(
-        _NAME, f"{year_start('time_period')} AS date", "data_value AS gdp"
-    )

@@ -1,7 +1,6 @@
 """Rebuilding all three dashboard tables, and extending the county table by a year."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,60 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from shirestats.functions.expressions import named
 from shirestats.operators.differences import changed_cells
 from shirestats.operators.panels import stack_tagged
-from shirestats.plans.marts.county import COUNTY_MART, COUNTY_MART_INPUTS, build_county_mart
-from shirestats.plans.marts.national import NATIONAL_MART, NATIONAL_MART_INPUTS, build_national_mart
-from shirestats.plans.marts.state import STATE_MART, STATE_MART_INPUTS, build_state_mart
+from shirestats.plans.marts.catalog import MARTS
+from shirestats.plans.marts.county import COUNTY_MART, build_county_mart
 from shirestats.session import run_together
 from shirestats.settings import DEFAULTS, Settings
 from shirestats.sources.inputs import Inputs
-from shirestats.storage.publishing import Publication
 from shirestats.storage.workspace import output_folder
 
 
-@dataclass(frozen=True)
-class Mart:
-    """A dashboard table, how it is built, and the columns that the refresh report counts."""
-
-    publication: Publication
-    build: Callable[[Inputs, Settings], DataFrame]
-    tables: Sequence[str]
-    income: str
-    unemployment: str
-    gdp_growth: str
-    gdp: str
-
-
-MARTS = {
-    "county": Mart(
-        COUNTY_MART,
-        build_county_mart,
-        COUNTY_MART_INPUTS,
-        income="household_income",
-        unemployment="co_unemployment_rate",
-        gdp_growth="county_gdp_growth",
-        gdp="county_gdp_level",
-    ),
-    "state": Mart(
-        STATE_MART,
-        build_state_mart,
-        STATE_MART_INPUTS,
-        income="median_household_income",
-        unemployment="unemployment_rate",
-        gdp_growth="gdp_growth",
-        gdp="gdp_in_thousands",
-    ),
-    "national": Mart(
-        NATIONAL_MART,
-        build_national_mart,
-        NATIONAL_MART_INPUTS,
-        income="us_median_household_income",
-        unemployment="us_unemployment_rate",
-        gdp_growth="us_gdp_growth",
-        gdp="us_gdp_in_thousands",
-    ),
-}
-
-
 def refresh_all_marts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -75,7 +28,7 @@ def refresh_all_marts(
     inputs, output_dir = Inputs(spark, data_dir), output_folder(spark, output_dir)
     inputs.check(sorted({table for mart in MARTS.values() for table in mart.tables}))
     refreshes = {
-        name: partial(_refresh, mart, inputs, output_dir, settings) for name, mart in MARTS.items()
+        name: partial(mart.refresh, inputs, output_dir, settings) for name, mart in MARTS.items()
     }
     run_together(spark, refreshes)
     return publication_report(spark, output_dir)
@@ -119,9 +72,3 @@ def county_mart_add_year(
     new = COUNTY_MART.publish(build_county_mart(inputs, extended), output_dir)
     figures = [name for name, kind in COUNTY_MART.columns.items() if kind in ("double", "bigint")]
     return changed_cells(old, new, COUNTY_MART.key, figures)
-
-
-def _refresh(mart: Mart, inputs: Inputs, output_dir: str, settings: Settings) -> None:
-    stamp = f"{inputs.fingerprint(mart.tables)} {settings}"
-    if not mart.publication.table(inputs.spark, output_dir).was_built_from(stamp):
-        mart.publication.publish(mart.build(inputs, settings), output_dir, stamp)

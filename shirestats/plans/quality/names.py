@@ -41,7 +41,9 @@ def crosswalk_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     mentions = inputs["counties"].unionByName(inputs["district_members"], allowMissingColumns=True)
     counts = named(
-        n_counties="count(fips)", n_entries="count(entry_id)", n_districts="count(DISTINCT district)"
+        n_counties="count(fips)",
+        n_entries="count(entry_id)",
+        n_districts="count(DISTINCT district)",
     )
     problem = """CASE WHEN n_counties = 0 THEN 'unknown_county'
                       WHEN n_entries = 0 THEN 'unmapped'

@@ -8,7 +8,8 @@ WITH expected AS (
 ), missing AS (
     SELECT e.*, f.date, yr - row_number() OVER (PARTITION BY e.fips, e.measure ORDER BY yr) AS run
     FROM expected AS e
-    LEFT JOIN facts AS f ON f.fips = e.fips AND f.measure = e.measure AND f.date = make_date(yr, 1, 1)
+    LEFT JOIN facts AS f
+        ON f.fips = e.fips AND f.measure = e.measure AND f.date = make_date(yr, 1, 1)
     WHERE amount IS NULL
 )
 SELECT fips, measure, min(yr) AS first_year, max(yr) AS last_year, count(date) AS n_null

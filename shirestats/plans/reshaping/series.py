@@ -48,9 +48,9 @@ def series_change_by_calendar(
         .where(since("obs_date", settings.history_from))
         .selectExpr("series_id", "obs_date AS date", "obs_value", "year(obs_date) AS year")
     )
-    offsets = (1, FIVE_YEARS, TEN_YEARS)
-    bases = {f"row_chg_{k}": rows_earlier("obs_value", k, ["series_id"], "year") for k in offsets}
-    bases |= {f"year_chg_{k}": years_earlier("obs_value", k, ["series_id"], "year") for k in offsets}
+    spans = (1, FIVE_YEARS, TEN_YEARS)
+    bases = {f"row_chg_{k}": rows_earlier("obs_value", k, ["series_id"], "year") for k in spans}
+    bases |= {f"year_chg_{k}": years_earlier("obs_value", k, ["series_id"], "year") for k in spans}
     changes = {name: percent_change("obs_value", name) for name in bases}
     kept = ["series_id", "date", "obs_value"]
     return observations.select(*kept, *named(**bases)).select(*kept, *named(**changes))

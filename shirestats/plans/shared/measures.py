@@ -106,7 +106,7 @@ def county_populations(inputs: Inputs, first_year: int) -> DataFrame:
 
 def total_employment(inputs: Inputs, years: Iterable[int]) -> DataFrame:
     """``fips``, ``date``, ``annual_avg_emplvl`` and ``fetched_at``: all owners and industries."""
-    log = inputs[EMPLOYMENT_LOG.table].where(f"{IS_TOTAL_EMPLOYMENT} AND {one_of('data_year', years)}")
+    log = inputs[EMPLOYMENT_LOG.table].where(IS_TOTAL_EMPLOYMENT).where(one_of("data_year", years))
     return latest_fetch(log, ["area_fips", "data_year"], ["annual_avg_emplvl"]).selectExpr(
         "area_fips AS fips", f"{year_start('data_year')} AS date", "annual_avg_emplvl", "fetched_at"
     )
@@ -126,8 +126,21 @@ def is_gdp_figure(years: Iterable[int]) -> str:
 def area_gdp(inputs: Inputs, years: Iterable[int]) -> DataFrame:
     """``fips``, ``date``, ``gdp`` (thousands of dollars) and ``fetched_at``."""
     figures = latest_fetch(gdp_log(inputs, years), ["geo_fips", "time_period"], ["data_value"])
-    return figures.selectExpr(
-        "geo_fips AS fips", f"{year_start('time_period')} AS date", "data_value AS gdp", "fetched_at"
+    return figures.select(
+        *named(fips="geo_fips", date=year_start("time_period"), gdp="data_value"), "fetched_at"
+    )
+
+
+def national_gdp(
+    inputs: Inputs, years: Iterable[int], table: str = codes.NATIONAL_GDP_TABLE
+) -> DataFrame:
+    """``date`` and ``gdp`` (millions of dollars): at most one row for each of the years."""
+    log = inputs["national_accounts"].where(
+        f"table_code = {literal(table)} AND line_number = {literal(codes.NATIONAL_GDP_LINE)}"
+        f" AND {one_of('time_period', map(str, years))}"
+    )
+    return latest_fetch(log, ["time_period"], ["data_value"]).select(
+        *named(date=year_start("time_period"), gdp="data_value")
     )
 
 

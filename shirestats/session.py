@@ -9,9 +9,11 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# These only affect speed: every job gives the same rows in a session without them.
+# Every job gives the same rows in a session without these.
 TUNING = {
     "spark.ui.enabled": "false",
+    # Let Spark drop a checkpoint once no DataFrame refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Split a crowded join partition even where that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hash a join's smaller side instead of sorting both, once its partitions are known to fit.

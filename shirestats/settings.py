@@ -12,7 +12,7 @@ class Settings:
 
     Attributes:
         publish_from: first year of the published tables.
-        last_year: last year of survey, employment and GDP figures. Series have no last year.
+        last_year: last year of schooling, employment and GDP figures. Series have no last year.
         history_from: first year of population, state and national series.
         county_series_from: first year of county income, labour and poverty series.
         survey_from: first year of schooling estimates.

@@ -52,9 +52,10 @@ PRIVATE_OWNERS = 5
 ALL_INDUSTRIES = "10"
 EMPLOYMENT_REQUEST = "employment/year={data_year}/qtr=a/industry=10/state={state_abbr}"
 
-# The lines of the economic accounts that hold GDP.
+# The tables and lines of the economic accounts that hold GDP, at current and at fixed prices.
 REGIONAL_GDP_LINE = "CAGDP2-1"
 NATIONAL_GDP_TABLE = "T10105"
+NATIONAL_REAL_GDP_TABLE = "T10106"
 NATIONAL_GDP_LINE = "1"
 
 # The nation's name, and its area code in the employment files and in the schooling estimates.

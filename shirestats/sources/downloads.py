@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shirestats.functions.expressions import literal, named
-from shirestats.sources.inputs import Inputs
-from shirestats.storage.files import Folder
+from shirestats.sources.inputs import InputError, Inputs
+from shirestats.storage.files import Folder, all_files
 
 _REQUEST_PATH = r"([^/=]+(?:/[^/=]+=[^/]*)*)/[^/]+\z"
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
@@ -14,13 +14,13 @@ def read_downloads(spark: SparkSession, folder: str) -> DataFrame:
     """One ``saved_responses`` row per file at ``<folder>/<feed>/<name>=<value>/.../<file>``.
 
     A file counts as a successful response fetched when it was last modified. Its id is a hash
-    of its path and that time, so reading the folder again gives the same ids.
+    of its path and that time, so reading the folder again gives the same ids. Files of zero bytes
+    are skipped, which leaves their requests open.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     request_path = f"regexp_extract(path, {literal(_REQUEST_PATH)}, 1)"
     since_epoch = "INTERVAL 1 MICROSECOND * unix_micros(modificationTime)"
     text = "make_valid_utf8(CAST(content AS STRING))"
-    return files.select(
+    return all_files(spark, [folder]).select(
         *named(
             response_id="xxhash64(path, modificationTime)",
             feed=f"substring_index({request_path}, '/', 1)",
@@ -32,15 +32,23 @@ def read_downloads(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def import_downloads(inputs: Inputs, folder: str) -> int:
-    """Append the files that are not yet in ``saved_responses`` to it, and return their number."""
+def import_downloads(inputs: Inputs, downloads: str) -> int:
+    """Append the files that are not yet in ``saved_responses`` to it, and return their number.
+
+    A new table is kept in folders by feed, so that a parser need not scan the other feeds.
+    """
     spark, path = inputs.spark, inputs.path("saved_responses")
-    Folder(spark, path).make("")
+    table = Folder(spark, path)
+    if table.is_file(""):
+        raise InputError(f"{path} is a single file; responses can only be added to a folder")
+    table.make("")
+    by_feed = all(name.startswith(("feed=", "_", ".")) for name in table.names())
 
     def saved() -> DataFrame:
         return Inputs(spark, inputs.folder)["saved_responses"]
 
     known = saved()
     n_known = known.count()
-    read_downloads(spark, folder).join(known, "response_id", "left_anti").write.parquet(path, "append")
+    new = read_downloads(spark, downloads).join(known, "response_id", "left_anti")
+    new.write.parquet(path, mode="append", partitionBy=["feed"] if by_feed else [])
     return saved().count() - n_known

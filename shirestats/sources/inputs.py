@@ -6,7 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from shirestats.sources.schemas import SCHEMAS
-from shirestats.storage.files import fingerprint
+from shirestats.storage.files import Folder, exactly, fingerprint
 
 
 class InputError(ValueError):
@@ -29,7 +29,8 @@ class Inputs:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
-            self._tables[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+            reader = self.spark.read.schema(SCHEMAS[name])
+            self._tables[name] = reader.parquet(exactly(self.path(name)))
         return self._tables[name]
 
     def path(self, name: str) -> str:
@@ -49,8 +50,10 @@ class Inputs:
             raise InputError("; ".join(problems))
 
     def _problems(self, name: str) -> list[str]:
+        if not Folder(self.spark, self.path(name)).exists(""):
+            return [f"{self.path(name)} does not exist"]
         try:
-            found = dict(self.spark.read.parquet(self.path(name)).dtypes)
+            found = dict(self.spark.read.parquet(exactly(self.path(name))).dtypes)
         except AnalysisException as error:
             return [f"{name} cannot be read ({error.getCondition()})"]
         return [

@@ -178,7 +178,11 @@ def parse_county_list(responses: DataFrame) -> DataFrame:
         .where("NOT record <=> ''")
         .select("*", *named(cells=split_fields("record")))
     )
-    fields = {"fips": "get(cells, 0)", "county_name": "get(cells, 1)", "state_abbr": "get(cells, 2)"}
+    fields = {
+        "fips": "get(cells, 0)",
+        "county_name": "get(cells, 1)",
+        "state_abbr": "get(cells, 2)",
+    }
     problem = """CASE WHEN size(cells) <> 3 THEN 'wrong_field_count'
                       WHEN array_contains(cells, '') THEN 'empty_field' END"""
     return typed_rows(lines, fields, problem, text="record")

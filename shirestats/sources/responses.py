@@ -84,8 +84,9 @@ def json_records(responses: DataFrame, feed: str) -> DataFrame:
 
 def text_records(responses: DataFrame, feed: str) -> DataFrame:
     """The responses of a text feed with their lines as ``records``, or a ``reason``."""
+    lines = r"split(replace(payload, '\r\n', '\n'), '\n')"
     return responses.where(f"feed = {literal(feed)}").select(
-        "*", *named(reason=_DELIVERY_PROBLEM, records=r"split(replace(payload, '\r\n', '\n'), '\n')")
+        "*", *named(reason=_DELIVERY_PROBLEM, records=lines)
     )
 
 
@@ -99,7 +100,7 @@ def one_row_per_record(opened: DataFrame, carry: Sequence[str] = (), skip: int =
             records="CASE WHEN reason IS NULL THEN records END",
         ),
     )
-    rows = split.selectExpr(*envelope, "rejected", "posexplode_outer(records) AS (position, record)")
+    rows = split.selectExpr("*", "posexplode_outer(records) AS (position, record)").drop("records")
     return rows.where(f"reason IS NOT NULL OR position >= {skip}")
 
 
@@ -162,7 +163,8 @@ def _with_json(responses: DataFrame, feeds: Sequence[str]) -> DataFrame:
     wrapped = f"""CASE WHEN _problem IS NULL AND {one_of("feed", feeds)}
         THEN concat('{{"', feed, '":', payload, ',"closed":true}}') END"""
     bodies = ", ".join(f"{feed} {JSON_LAYOUTS[feed].payload_type}" for feed in feeds)
-    declared = F.from_json(F.expr(wrapped), f"{bodies}, closed boolean, failure string", _STRICT_JSON)
+    schema = f"{bodies}, closed boolean, failure string"
+    declared = F.from_json(F.expr(wrapped), schema, _STRICT_JSON)
     fits = "(_declared.failure IS NULL AND _declared.closed <=> true)"
 
     records = {}

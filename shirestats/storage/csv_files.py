@@ -5,6 +5,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from shirestats.storage.files import exactly
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -24,4 +26,5 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     # Under the default null marker, which is empty text, "" would come back as null.
     unused_marker = uuid4().hex
     options = {"multiLine": True, "enforceSchema": False, "nullValue": unused_marker}
-    return spark.read.schema(schema).options(**_DIALECT, **options, mode="FAILFAST").csv(path)
+    reader = spark.read.schema(schema).options(**_DIALECT, **options, mode="FAILFAST")
+    return reader.csv(exactly(path))

@@ -1,9 +1,10 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import re
 from collections.abc import Sequence
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -21,6 +22,9 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._at(name))
 
+    def is_file(self, name: str) -> bool:
+        return self._fs.isFile(self._at(name))
+
     def make(self, name: str) -> None:
         self._fs.mkdirs(self._at(name))
 
@@ -54,12 +58,23 @@ class Folder:
         return self._hadoop_path(self.locate(name))
 
 
+def exactly(path: str) -> str:
+    """The path for a Spark reader, which would take brackets, braces and stars for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def all_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """One row per non-empty file under the paths. ``content`` is read only if it is selected."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return reader.load([exactly(path) for path in paths])
+
+
 def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
     """A short text that changes when a file under the paths is added, removed or rewritten.
 
     Spark folds the listing; no file is opened.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    files = all_files(spark, paths)
     summary = files.selectExpr("count(1)", "hex(bit_xor(xxhash64(path, length, modificationTime)))")
     n_files, digest = summary.first()
     return f"{n_files}:{digest}"

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shirestats.session import run_together
 from shirestats.storage.csv_files import write_csv
+from shirestats.storage.files import exactly
 from shirestats.storage.tables import Table
 
 
@@ -51,7 +52,7 @@ class Publication:
 
         labelled = rows.toDF(*(self.labels.get(name, name) for name in self.columns))
         labelled.write.parquet(table.folder.locate(parquet))
-        draft = spark.read.schema(labelled.schema).parquet(table.folder.locate(parquet))
+        draft = spark.read.schema(labelled.schema).parquet(exactly(table.folder.locate(parquet)))
         steps = {
             "key": lambda: self._check_key(draft.toDF(*self.columns)),
             "csv": lambda: write_csv(draft, table.folder.locate(csv)),

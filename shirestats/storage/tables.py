@@ -15,7 +15,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shirestats.storage.files import Folder
+from shirestats.storage.files import Folder, exactly
 
 _VERSIONS = "_versions"
 
@@ -82,9 +82,9 @@ class Table:
         """The path of a companion folder of the current version."""
         return self.folder.locate(self._required().companions[role])
 
-    def overwrite(self, rows: DataFrame, stamp: str | None = None) -> DataFrame:
-        """Replace the table by the rows, and return them as read back."""
-        layer = self._write_layer(rows)
+    def overwrite(self, rows: DataFrame, stamp: str | None = None, **options) -> DataFrame:
+        """Replace the table by the rows and return them as read back. ``options`` go to Spark."""
+        layer = self._write_layer(rows, **options)
         self.commit([layer], rows.schema, stamp=stamp)
         return self._read_layer(layer, rows.schema.jsonValue())
 
@@ -120,14 +120,15 @@ class Table:
             raise FileNotFoundError(f"no table has been written at {self.folder.path}")
         return version
 
-    def _write_layer(self, rows: DataFrame) -> str:
+    def _write_layer(self, rows: DataFrame, **options) -> str:
         name = self.new_subfolder()
-        rows.write.parquet(self.folder.locate(name), partitionBy=self.partition_by)
+        writer = rows.write.options(**options).partitionBy(*self.partition_by)
+        writer.parquet(self.folder.locate(name))
         return name
 
     def _read_layer(self, name: str, schema: dict) -> DataFrame:
         declared = StructType.fromJson(schema)
-        rows = self.spark.read.schema(declared).parquet(self.folder.locate(name))
+        rows = self.spark.read.schema(declared).parquet(exactly(self.folder.locate(name)))
         return rows if rows.columns == declared.names else rows.select(*declared.names)
 
     def _combine(self, layers: Sequence[DataFrame]) -> DataFrame:

@@ -26,11 +26,9 @@ class DistrictEmployment(LiveRollUp):
     def members(self) -> DataFrame:
         return self.fixed(district_counties(self.inputs))
 
-    def select(self, batch: DataFrame) -> DataFrame:
-        levels = batch.selectExpr(
-            "area_fips AS fips", *EMPLOYMENT_SLICE, "annual_avg_emplvl", "fetched_at"
-        )
-        return levels.join(self.members, "fips")
+    def figures_of(self, batch: DataFrame) -> DataFrame:
+        levels = latest_fetch(batch, EMPLOYMENT_LOG.figure, ["annual_avg_emplvl"])
+        return levels.withColumnRenamed("area_fips", "fips").join(self.members, "fips")
 
     def merge(self, rows: DataFrame) -> DataFrame:
         return latest_fetch(rows, ["fips", *self.scope], ["annual_avg_emplvl"])

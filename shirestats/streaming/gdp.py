@@ -37,14 +37,15 @@ class AreaGdp(LiveRollUp):
         finally:
             parsed.unpersist()
 
-    def select(self, batch: DataFrame) -> DataFrame:
-        return batch.where(is_gdp_figure(self.settings.gdp_years)).selectExpr(
+    def figures_of(self, batch: DataFrame) -> DataFrame:
+        levels = batch.where(is_gdp_figure(self.settings.gdp_years)).selectExpr(
             "geo_fips",
             f"{year_start('time_period')} AS date",
             "fetched_at",
             "response_id",
             "data_value AS gdp_level",
         )
+        return self.merge(levels)
 
     def merge(self, rows: DataFrame) -> DataFrame:
         return winning_rows(rows, self.key, ["gdp_level"])

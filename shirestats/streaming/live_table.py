@@ -9,6 +9,7 @@ after a stop therefore changes nothing, whichever of its writes had been finishe
 """
 
 import hashlib
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from functools import cached_property
@@ -16,16 +17,18 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from shirestats.operators.joins import salted_join
+from shirestats.operators.joins import FEW_SALTS, salted_join
 from shirestats.settings import DEFAULTS, Settings
 from shirestats.sources.inputs import Inputs
 from shirestats.sources.schemas import SCHEMAS
+from shirestats.storage.files import exactly
 from shirestats.storage.layers import GrowingTable, KeyedTable
 from shirestats.storage.tables import Table
 from shirestats.storage.workspace import output_folder
 
-MIN_CATCH_UP_BATCHES = 3
+CATCH_UP_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
+_MAX_ROWS_PER_FILE = 500_000
 # By default Spark skips a file that lands with a modification time over a week old.
 _ANY_AGE = "36500d"
 
@@ -71,7 +74,7 @@ class LiveTable(ABC):
         stream = self.inputs.spark.readStream.schema(SCHEMAS[self.source]).options(**options)
         progress = f"{self.folder}/progress/{hashlib.sha256(path.encode()).hexdigest()[:16]}"
         return (
-            stream.parquet(path)
+            stream.parquet(exactly(path))
             .writeStream.foreachBatch(lambda batch, _: self.apply(batch))
             .option("checkpointLocation", progress)
             .trigger(**(trigger or {"processingTime": "1 minute"}))
@@ -81,7 +84,7 @@ class LiveTable(ABC):
     def catch_up(self) -> DataFrame:
         """Take in all files that have landed, in several batches, and return the result."""
         path, n_files = self._landed_files()
-        files_per_batch = min(max(n_files // MIN_CATCH_UP_BATCHES, 1), MAX_FILES_PER_BATCH)
+        files_per_batch = min(max(round(n_files / CATCH_UP_BATCHES), 1), MAX_FILES_PER_BATCH)
         query = self.follow(path, files_per_batch, availableNow=True)
         try:
             query.awaitTermination()
@@ -107,13 +110,14 @@ class LiveTable(ABC):
         """
         log = self.inputs[self.source]
         n_files = len(log.inputFiles())
-        if not 0 < n_files < MIN_CATCH_UP_BATCHES:
+        if not 0 < n_files < CATCH_UP_BATCHES:
             return self.inputs.path(self.source), n_files
         unpacked = Table(self.inputs.spark, f"{self.folder}/unpacked")
         stamp = self.inputs.fingerprint([self.source])
         if not unpacked.was_built_from(stamp):
-            unpacked.overwrite(log.repartition(MIN_CATCH_UP_BATCHES, "fetched_at"), stamp)
-        return unpacked.location(), MIN_CATCH_UP_BATCHES
+            rows_per_file = min(math.ceil(log.count() / CATCH_UP_BATCHES), _MAX_ROWS_PER_FILE)
+            unpacked.overwrite(log, stamp, maxRecordsPerFile=rows_per_file)
+        return unpacked.location(), len(unpacked.read().inputFiles())
 
 
 class LiveRollUp(LiveTable):
@@ -131,12 +135,12 @@ class LiveRollUp(LiveTable):
     member: str
 
     @abstractmethod
-    def select(self, batch: DataFrame) -> DataFrame:
-        """The rows of a batch that matter, in the shape that :meth:`merge` takes."""
+    def figures_of(self, batch: DataFrame) -> DataFrame:
+        """One row per figure of a batch that matters. Repeats are collapsed before any join."""
 
     @abstractmethod
     def merge(self, rows: DataFrame) -> DataFrame:
-        """Reduce selected or already merged rows to one per figure."""
+        """Reduce the figures of several batches to one row each."""
 
     @abstractmethod
     def derive(self, figures: DataFrame) -> DataFrame:
@@ -148,9 +152,11 @@ class LiveRollUp(LiveTable):
 
     def apply(self, batch: DataFrame) -> None:
         earlier = self.figures.read() if self.figures.exists() else None
-        current = self.figures.append(self.merge(self.select(batch)))
+        current = self.figures.append(self.figures_of(batch))
         if earlier is not None:
             touched = current.select(*self.scope).distinct()
-            affected = salted_join(earlier, touched, self.scope, [self.member], "left_semi", salts=4)
-            current = self.merge(current.unionByName(affected))
+            others = salted_join(
+                earlier, touched, self.scope, [self.member], "left_semi", FEW_SALTS
+            )
+            current = self.merge(current.unionByName(others))
         self.results.upsert(self.derive(current))

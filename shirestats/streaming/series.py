@@ -51,12 +51,10 @@ class AnnualAverages(LiveRollUp):
     def monthly_series(self) -> DataFrame:
         return self.fixed(series_of_frequency(self.inputs, MONTHLY))
 
-    def select(self, batch: DataFrame) -> DataFrame:
-        return (
-            batch.where(since("obs_date", self.settings.history_from))
-            .join(self.monthly_series, "series_id", "left_semi")
-            .select("*", *named(year="year(obs_date)"))
-        )
+    def figures_of(self, batch: DataFrame) -> DataFrame:
+        recent = batch.where(since("obs_date", self.settings.history_from))
+        figures = self.merge(recent.select("*", *named(year="year(obs_date)")))
+        return figures.join(self.monthly_series, "series_id", "left_semi")
 
     def merge(self, rows: DataFrame) -> DataFrame:
         return latest_fetch(rows, ["series_id", "year", "obs_date"], ["obs_value"])
@@ -83,10 +81,11 @@ class CountyUnemployment(LiveRollUp):
     def series_ids(self) -> DataFrame:
         return self.fixed(county_series_ids(self.inputs, LABOUR))
 
-    def select(self, batch: DataFrame) -> DataFrame:
+    def figures_of(self, batch: DataFrame) -> DataFrame:
         first_years = dict.fromkeys(LABOUR, self.settings.county_base_year)
+        wanted = batch.where(wanted_series(COUNTY_SERIES, first_years))
         return (
-            batch.where(wanted_series(COUNTY_SERIES, first_years))
+            latest_fetch(wanted, SERIES_LOG.figure, ["obs_value"])
             .join(self.series_ids, "series_id")
             .selectExpr("fips", "measure", "obs_date AS date", "obs_value", "fetched_at")
         )

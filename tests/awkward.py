@@ -17,7 +17,7 @@ STATES = [
     ("DD", "00004", "00004000000", "Dunmark", -(2**63), 2**63 - 1),
 ]
 NAMES = [
-    *("Alder", "Birch", "O'Hazel", "St. Elm", "Peñasco", "Peñasco", "Alder", "Larch"),
+    *("Alder", "Birch", "O'Hazel", "St. Elm", "Pe\u00f1asco", "Pen\u0303asco", "Alder", "Larch"),
     *("Oak County Line", "Yew", "Yews", "Rowan", "Maple", "Ash", "Aspen", "Žalia 😀"),
 ]
 COUNTIES = [
@@ -84,8 +84,12 @@ class _Maker:
         return [year for year in range(first, last + 1) if not self.chance(0.07)]
 
     def district_members(self) -> Iterator[tuple]:
-        entries = [(s, n, f"Vale {i // 2 % 6}") for i, (_, n, s) in enumerate(COUNTIES) if i % 9 != 7]
-        misspelt = ["larch", " Larch ", "Lrach", "Penasco", "Yewz", "Y", "", "Zalia 😀", "Defunct"]
+        entries = [
+            (state, name, f"Vale {i // 2 % 6}")
+            for i, (_, name, state) in enumerate(COUNTIES)
+            if i % 9 != 7
+        ]
+        misspelt = ["larch", " Larch ", "Lrach", "Penasco", "Yewz", "Y", "", "Zalia 😀", "Gone"]
         entries += [("AA", name, "Fell") for name in ["Birch", "Hollow", "Hollow", *misspelt]]
         entries += [("QQ", "Alder", "Fell"), ("AAB", "Maple", "Vale 0")]
         return ((10 * i, *entry) for i, entry in enumerate(entries))
@@ -139,7 +143,8 @@ class _Maker:
             for year in [*map(str, self.years(2014, 2024)), *ODD_PERIODS[:2]]:
                 for number in [2] if self.chance(0.05) else range(1, 14):
                     for estimate, time in self.fetches(4_000 if number in (1, 6) else 800, 0.01):
-                        place, moe = spellings[time.hour % 6], [None, 9, 400][(number + time.day) % 3]
+                        place = spellings[time.hour % 6]
+                        moe = [None, 9, 400][(number + time.day) % 3]
                         yield area, place, year, f"S1501_C01_{number:03d}", estimate, moe, time
 
     def regional(self) -> Iterator[tuple]:
@@ -158,7 +163,8 @@ class _Maker:
                     yield table, line, period, "Current dollars", 6, value, time
 
     def catalog(self) -> Iterator[tuple]:
-        labels = ["Real GDP", "rgdps", "G D P", None, "", "a!!!b!!!!c !!", "!!".join("abcdefghijkl")]
+        labels = ["Real GDP", "rgdps", "G D P", None, "", "a!!!b!!!!c !!"]
+        labels.append("!!".join("abcdefghijkl"))
         for series_id, (frequency, _) in self.series().items():
             if frequency and not self.chance(0.05):
                 yield series_id, "series", self.random.choice(labels), frequency
@@ -259,7 +265,8 @@ class _Maker:
     def county_list(self, state: str) -> str:
         pads = ["{}", "{}", " {}  ", '"{}"', ' "{}" ']
         rows = [("FIPS", "Name", "State"), *(county for county in COUNTIES if county[2] == state)]
-        rows += [(rows[1][0], "Aa", state), ("7", "", state), ("see note",), ("a", "b", "c", "d"), ()]
+        rows += [(rows[1][0], "Aa", state), ("7", "", state)]
+        rows += [("see note",), ("a", "b", "c", "d"), ()]
         lines = ["\t".join(self.random.choice(pads).format(cell) for cell in row) for row in rows]
         return self.random.choice(["\n", "\r\n"]).join(lines)
 

@@ -44,7 +44,8 @@ def data_dir(request) -> str:
 
 @pytest.fixture
 def output_dir(tmp_path) -> str:
-    return str(tmp_path / "output")
+    """A folder whose name would also be a valid file pattern."""
+    return str(tmp_path / "output [1]")
 
 
 @pytest.fixture

@@ -43,7 +43,8 @@ def test_downloaded_files_are_imported_once_and_parsed(spark, tmp_path, output_d
         assert main(["import", str(tmp_path / "downloads"), "--input", data_dir]) == 0
         assert capsys.readouterr().out == f"{added} responses added\n"
 
-    assert main(["run", "read_county_list", "--input", data_dir, "--output", output_dir]) == 0
+    folders = ["--input", data_dir, "--output", output_dir]
+    assert main(["run", "read_county_list", *folders, "--keep-result"]) == 0
     assert_same_rows(
         Table(spark, f"{output_dir}/results/read_county_list").read().drop("response_id"),
         [("01001", "Peñasco", "AA", datetime(2001, 9, 9, 1, 46, 40))],

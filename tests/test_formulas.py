@@ -11,8 +11,8 @@ from shirestats.functions.expressions import label_of, literal, one_of
 
 
 def evaluate(spark, formula: str, schema: str, rows: list) -> list:
-    frame = spark.createDataFrame([row if isinstance(row, tuple) else (row,) for row in rows], schema)
-    return [row[0] for row in frame.selectExpr(formula).collect()]
+    tuples = [row if isinstance(row, tuple) else (row,) for row in rows]
+    return [row[0] for row in spark.createDataFrame(tuples, schema).selectExpr(formula).collect()]
 
 
 def nearest_double(x: float, digits: int) -> float:

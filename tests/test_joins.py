@@ -18,11 +18,13 @@ def largest_partition_share(frame) -> float:
 def test_salted_join_equals_the_plain_join(spark, how):
     members = spark.range(500).selectExpr("nullif(least(id % 50, 4), 0) AS g", "id")
     groups = spark.createDataFrame([(1, "a"), (4, "b"), (9, "c"), (None, "d")], "g long, v string")
-    assert_same_rows(salted_join(members, groups, ["g"], ["id"], how), members.join(groups, "g", how))
+    plain = members.join(groups, "g", how)
+    assert_same_rows(salted_join(members, groups, ["g"], ["id"], how), plain)
 
 
 def test_salted_join_spreads_a_single_group(spark):
-    members, group = spark.range(4_000).selectExpr("id DIV 9999 AS g", "id"), spark.range(1).toDF("g")
+    members = spark.range(4_000).selectExpr("id DIV 9999 AS g", "id")
+    group = spark.range(1).toDF("g")
     assert largest_partition_share(salted_join(members, group, ["g"], ["id"], "inner")) < 0.4
 
 
@@ -44,7 +46,9 @@ def test_range_join_agrees_with_brute_force(spark):
 
 def test_alignment_matches_nulls_and_multiplies_copies(spark):
     left = spark.createDataFrame([(1, None, "l")] * 2 + [(2, 2, "only")], "a int, b int, x string")
-    right = spark.createDataFrame([(1, None, "r")] * 3 + [(3, None, None)], "a int, b int, y string")
+    right = spark.createDataFrame(
+        [(1, None, "r")] * 3 + [(3, None, None)], "a int, b int, y string"
+    )
     assert_same_rows(
         align_on_shared_columns(left, right),
         [(1, None, "l", "r")] * 6 + [(2, 2, "only", None), (3, None, None, None)],

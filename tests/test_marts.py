@@ -8,8 +8,8 @@ import pytest
 from shirestats import Inputs, Settings
 from shirestats.plans import marts
 from shirestats.plans.loading import feeds
+from shirestats.plans.marts.catalog import MARTS
 from shirestats.plans.marts.county import COUNTY_MART, build_county_mart
-from shirestats.plans.marts.refresh import MARTS
 from shirestats.plans.reshaping import county_gdp_sorted_export
 from shirestats.sources.inputs import InputError
 from shirestats.statements import statement_of
@@ -43,7 +43,11 @@ def small_mart(spark, tmp_path_factory):
     data_dir = write_tables(
         tmp_path_factory.mktemp("small"),
         counties=[("01001", "Elm", "AA"), ("01003", "Yew", "AA"), ("01005", "Ash", "AA")],
-        district_members=[(3, "AA", "Elm", "Fell"), (1, "AA", "Elm", "Vale"), (2, "AA", "Yew", "Vale")],
+        district_members=[
+            (3, "AA", "Elm", "Fell"),
+            (1, "AA", "Elm", "Vale"),
+            (2, "AA", "Yew", "Vale"),
+        ],
         series_observations=[
             (series_id, jan(year), value, fetched(1))
             for series_id, values in series.items()
@@ -124,7 +128,9 @@ def test_adding_a_year_lists_exactly_what_changed(spark, data_dir, output_dir):
     assert_matches_sql(COUNTY_MART.read(spark, output_dir), data_dir, through_2024)
 
 
-def test_a_refresh_redoes_only_unfinished_and_outdated_tables(spark, tmp_path, output_dir, monkeypatch):
+def test_a_refresh_redoes_only_unfinished_and_outdated_tables(
+    spark, tmp_path, output_dir, monkeypatch
+):
     data_dir = write_tables(tmp_path / "input", **awkward_tables())
     report = marts.refresh_all_marts(spark, data_dir, output_dir).collect()
     assert_same_rows(marts.refresh_all_marts(spark, data_dir, output_dir), report)
@@ -143,6 +149,11 @@ def test_a_refresh_redoes_only_unfinished_and_outdated_tables(spark, tmp_path, o
     assert versions(spark, output_dir) == {"county": 1, "state": 2, "national": 2}
     assert_matches_sql(resumed, data_dir, statement_of(marts.refresh_all_marts))
 
+    for name, mart in MARTS.items():
+        monkeypatch.setitem(MARTS, name, replace(mart, build=stop))
+    from_published = marts.county_benchmarks(spark, data_dir, output_dir)
+    assert_matches_sql(from_published, data_dir, statement_of(marts.county_benchmarks))
+
 
 def test_a_refresh_checks_every_input_before_writing(spark, tmp_path, output_dir):
     for name in ("counties", "states"):
@@ -150,11 +161,13 @@ def test_a_refresh_checks_every_input_before_writing(spark, tmp_path, output_dir
     with pytest.raises(InputError) as raised:
         marts.refresh_all_marts(spark, str(tmp_path), output_dir)
     assert "states.state_fips should be string but is missing" in str(raised.value)
-    assert "national_accounts cannot be read" in str(raised.value)
+    assert "national_accounts.parquet does not exist" in str(raised.value)
     assert not Path(output_dir).exists()
 
 
-def test_a_stopped_run_does_not_parse_finished_feeds_again(spark, awkward_dir, output_dir, monkeypatch):
+def test_a_stopped_run_does_not_parse_finished_feeds_again(
+    spark, awkward_dir, output_dir, monkeypatch
+):
     finished, unfinished = (feeds.SERIES, feeds.EMPLOYMENT), feeds.REGIONAL
     monkeypatch.setattr(feeds, "FEEDS", (*finished, replace(unfinished, parse=stop)))
     with pytest.raises(RuntimeError, match="stopped"):

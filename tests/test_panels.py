@@ -52,8 +52,8 @@ def test_a_withdrawn_figure_stays_withdrawn(spark):
 
 
 def test_parsed_rows_win_by_time_then_response_then_value(spark):
-    winners = [("time", fetched(2), 1, None), ("id", fetched(1), 2, 1.0), ("v", fetched(1), 1, -1.0)]
-    losers = [("time", fetched(1), 9, 9.0), ("id", fetched(1), 1, 9.0), ("v", fetched(1), 1, None)]
+    winners = [("at", fetched(2), 1, None), ("id", fetched(1), 2, 1.0), ("v", fetched(1), 1, -1.0)]
+    losers = [("at", fetched(1), 9, 9.0), ("id", fetched(1), 1, 9.0), ("v", fetched(1), 1, None)]
     parsed = spark.createDataFrame(
         [*losers, *winners, (None, fetched(1), 1, 1.0)],
         "k string, fetched_at timestamp_ntz, response_id bigint, v double",
@@ -75,7 +75,8 @@ def test_a_panel_tells_absent_facts_from_null_ones(spark):
 def test_an_unfinished_year_has_no_annual_value(spark):
     months = [("s", date(2020, m, 1), m) for m in range(1, 13)]
     months += [("s", date(2021, m, 1), m if m < 9 else None) for m in range(1, 13)]
-    means = annual_means(spark.createDataFrame(months, "s string, day date, v int"), ["s"], "day", "v")
+    figures = spark.createDataFrame(months, "s string, day date, v int")
+    means = annual_means(figures, ["s"], "day", "v")
     assert_same_rows(
         means.selectExpr("date", "n_values", finished_mean(12)),
         [(jan(2020), 12, 6.5), (jan(2021), 8, None)],

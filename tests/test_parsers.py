@@ -68,7 +68,9 @@ def test_no_cut_of_a_payload_passes_for_complete(spark):
     assert {row.verdict for row in judged.collect()} == {"malformed"}
 
 
-def test_triage_keeps_unusable_payloads_and_asks_again_only_where_needed(spark, tmp_path, output_dir):
+def test_triage_keeps_unusable_payloads_and_asks_again_only_where_needed(
+    spark, tmp_path, output_dir
+):
     attempts = [("a", 503, "busy"), ("a", 200, SERIES), ("b", 200, SERIES[:9])]
     responses = [(i, "series", path, fetched(1), *rest) for i, (path, *rest) in enumerate(attempts)]
     triage = response_triage(spark, write_tables(tmp_path, saved_responses=responses), output_dir)
@@ -89,7 +91,8 @@ def test_a_failed_response_gives_one_quarantine_row_and_nothing_else(load, feed)
 def test_series(load):
     values = [("2020-01-01", "4.5"), ("2020-01-01", 4.5), ("2021-01-01", "."), ("1999-01-01", "1")]
     elements = [{"date": day, "value": value} for day, value in [*values, ("2021-02-30", "1")]]
-    rows, quarantine = load(feeds.SERIES, "series_id=X", json.dumps({"observations": [*elements, 7]}))
+    payload = json.dumps({"observations": [*elements, 7]})
+    rows, quarantine = load(feeds.SERIES, "series_id=X", payload)
     assert_same_rows(rows, [("X", jan(2020), 4.5), ("X", jan(2020), 4.5), ("X", jan(2021), None)])
     assert_same_rows(
         quarantine, [("bad_date", '{"date":"2021-02-30","value":"1"}'), ("bad_date", None)]
@@ -109,7 +112,8 @@ def test_employment(load, spark, output_dir):
         rows, [("01001", 0, None, 2020, None, 4500), ("US000", None, None, 2021, None, None)]
     )
     assert_same_rows(quarantine, [("wrong_field_count", lines[-1])])
-    assert {path.split("/")[-2] for path in rows.inputFiles()} == {"data_year=2020", "data_year=2021"}
+    folders = {path.split("/")[-2] for path in rows.inputFiles()}
+    assert folders == {"data_year=2020", "data_year=2021"}
 
 
 def test_employment_without_its_header(load):

@@ -8,7 +8,7 @@ from shirestats import Inputs
 from shirestats.jobs import JOBS
 from shirestats.operators.joins import salted_join
 from shirestats.plans.loading.feeds import FEEDS
-from shirestats.plans.marts.refresh import MARTS
+from shirestats.plans.marts.catalog import MARTS
 
 UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython")
 

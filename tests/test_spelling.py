@@ -30,7 +30,7 @@ def test_no_near_spelling_is_missed(spark, letters, longest):
     typed = {mistype(name, letters, rng) for name in sorted(known) for _ in range(6)}
     pairs = near_spellings(
         spark.createDataFrame([(1, name) for name in typed], "scope int, typed string"),
-        spark.createDataFrame([(s, name) for name in known for s in (1, 2)], "scope int, known string"),
+        spark.createDataFrame([(s, k) for k in known for s in (1, 2)], "scope int, known string"),
         scope=["scope"],
         typed_name="typed",
         known_name="known",

@@ -13,7 +13,7 @@ from shirestats.storage.tables import Table
 from shirestats.storage.workspace import CHECKPOINT_SETTING, output_folder, shared_folder
 from tests.compare import assert_same_rows
 
-RATES = Publication("rates", {"k": "int", "rate": "double"}, key=["k"], labels={"rate": "Rate, in %"})
+RATES = Publication("rates", {"k": "int", "rate": "double"}, ["k"], labels={"rate": "Rate, in %"})
 
 
 def pairs(spark, rows):
@@ -78,8 +78,9 @@ def test_folding_shrinks_appended_rows(spark, output_dir, monkeypatch):
 
 
 def test_csv_gives_back_every_text(spark, output_dir):
-    texts = ["007", "", None, " padded ", 'say "hi", twice', "a\\b\\", "x\r\ny\nz", "cr\r", "#1", "é😀"]
-    rows = spark.createDataFrame([(text, i / 3) for i, text in enumerate(texts)], "t string, x double")
+    texts = ["007", "", None, " padded ", 'say "hi", twice']
+    texts += ["a\\b\\", "x\r\ny\nz", "cr\r", "#1", "é😀"]
+    rows = spark.createDataFrame([(t, i / 3) for i, t in enumerate(texts)], "t string, x double")
     write_csv(rows, output_dir)
     assert_same_rows(read_csv(spark, output_dir, rows.schema), rows)
 

@@ -32,7 +32,9 @@ def land(data_dir: Path, table: str, name: str, rows: list[tuple]) -> Path:
 
 
 @pytest.mark.parametrize("kind", LIVE_TABLES, ids=lambda kind: kind.name)
-def test_stops_and_late_files_lose_and_repeat_nothing(spark, tmp_path, output_dir, monkeypatch, kind):
+def test_stops_and_late_files_lose_and_repeat_nothing(
+    spark, tmp_path, output_dir, monkeypatch, kind
+):
     monkeypatch.setattr(layers, "MAX_LAYERS", 3)
     tables = awkward_tables()
     log = tables.pop(kind.source)
@@ -78,8 +80,8 @@ def test_a_running_stream_corrects_the_year_after_a_revision(spark, tmp_path, ou
     jobless, workers = "LAUCN010010000000004A", "LAUCN010010000000006A"
     deliveries = [
         ([(workers, jan(year), 100.0, fetched(1)) for year in (2016, 2017)], (None, None)),
-        ([(jobless, jan(year), 5.0, fetched(2)) for year in (2016, 2017)], (5.0, 0.0)),
-        ([(jobless, jan(2016), 4.0, fetched(3)), (jobless, jan(2017), 9.0, fetched(1))], (5.0, 25.0)),
+        ([(jobless, jan(year), 5.0, fetched(2)) for year in (2016, 2017)], (5, 0)),
+        ([(jobless, jan(2016), 4.0, fetched(3)), (jobless, jan(2017), 9.0, fetched(1))], (5, 25)),
     ]
     (tmp_path / "series_observations.parquet").mkdir()
     live = CountyUnemployment(Inputs(spark, str(tmp_path)), output_dir)
@@ -100,6 +102,5 @@ def test_unusable_gdp_responses_are_quarantined_without_stopping(spark, tmp_path
     responses = [(i, f, f, fetched(i + 1), *rest) for i, (f, *rest) in enumerate(attempts)]
     live = AreaGdp(Inputs(spark, write_tables(tmp_path, saved_responses=responses)), output_dir)
     assert live.catch_up().collect() == []
-    assert_same_rows(
-        live.quarantine.read().select("response_id", "reason"), [(0, "malformed"), (1, "http_error")]
-    )
+    reasons = live.quarantine.read().select("response_id", "reason")
+    assert_same_rows(reasons, [(0, "malformed"), (1, "http_error")])

@@ -49,7 +49,7 @@ def test_estimates_agree_with_brute_force(spark, data_dir):
 
 def test_states_too_large_for_one_task_give_the_same_estimates(spark, awkward_dir):
     cells = suppressed_cells(Inputs(spark, awkward_dir))
-    block_sizes = [row["count"] for row in cells.groupBy("state_abbr", "data_year").count().collect()]
+    block_sizes = [n for *_, n in cells.groupBy("state_abbr", "data_year").count().collect()]
     assert min(block_sizes) <= 2 < max(block_sizes)
     raked = rake(cells, "workplaces", STATE_SECTOR, COUNTY, SWEEPS, limit=2)
     assert_same_rows(

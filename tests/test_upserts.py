@@ -40,7 +40,9 @@ def test_each_incoming_figure_is_reported_and_merged(spark, delivery, output_dir
     assert_same_rows(levels(spark, output_dir), MERGED)
 
 
-def test_a_merge_stopped_before_its_commit_can_be_run_again(spark, delivery, output_dir, monkeypatch):
+def test_a_merge_stopped_before_its_commit_can_be_run_again(
+    spark, delivery, output_dir, monkeypatch
+):
     commit = KeyedTable.commit
 
     def commit_only_the_seed(table, *args, **kwargs):
