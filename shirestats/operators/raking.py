@@ -69,7 +69,8 @@ def _rake_within_tasks(
             estimate[scalable] *= target[scalable] / total[scalable]
         return bundle.drop(columns="_bundle").assign(estimate=estimate)
 
-    n_bundles = cells.count() // _CELLS_PER_BUNDLE + 1
+    n_cores = cells.sparkSession.sparkContext.defaultParallelism
+    n_bundles = max(cells.count() // _CELLS_PER_BUNDLE, n_cores)
     bundled = cells.select("*", *named(_bundle=f"pmod(xxhash64({', '.join(block)}), {n_bundles})"))
     schema = StructType([*cells.schema, StructField("estimate", DoubleType())])
     return bundled.groupBy("_bundle").applyInPandas(rake_bundle, schema)

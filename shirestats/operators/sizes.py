@@ -1,4 +1,4 @@
-"""Choosing a plan by measured size, where Spark's own estimates would come too late."""
+"""Choosing a plan by measured size, where Spark's own estimates are wrong or come too late."""
 
 from collections.abc import Sequence
 
@@ -9,6 +9,20 @@ from shirestats.storage.workspace import checkpoint
 
 MAX_BROADCAST_KEYS = 1_000_000
 MAX_ROWS_PER_TASK = 1_000_000
+# Rows in memory are several times as large as in a compressed file.
+_EXPANSION = 4
+
+
+def broadcast_if_small(lookup: DataFrame, source: DataFrame, fan_out: int = 1) -> DataFrame:
+    """Mark for broadcast a lookup with at most ``fan_out`` rows per row of a small ``source``.
+
+    Spark takes a join to be as large as the product of its sides, and so would rather broadcast
+    the facts than a lookup that was itself joined. This applies the session's broadcast threshold
+    to the source's files instead. Beyond it, or if their size is unknown, nothing is marked.
+    """
+    threshold = source.sparkSession._jconf.autoBroadcastJoinThreshold()
+    source_bytes = int(source._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return F.broadcast(lookup) if source_bytes * fan_out * _EXPANSION <= threshold else lookup
 
 
 def split_crowded(

@@ -12,7 +12,7 @@ from shirestats.functions.expressions import named
 from shirestats.operators.changes import rows_earlier
 from shirestats.operators.ordering import median_from_standing, with_standing
 from shirestats.operators.panels import to_panel
-from shirestats.plans.shared.geography import DISTRICT, EVERYWHERE, district_counties
+from shirestats.plans.shared.geography import DISTRICT, EVERYWHERE, in_districts
 from shirestats.plans.shared.measures import county_incomes, county_series
 from shirestats.settings import DEFAULTS, Settings
 from shirestats.sources.inputs import Inputs
@@ -67,7 +67,7 @@ def district_income_spread(
         to_panel(facts, "fips", names)
         .select("*", *named(income="household_income", people=whole_persons("population")))
         .where("income IS NOT NULL AND people > 0")
-        .join(district_counties(inputs), "fips")
+        .transform(in_districts, inputs)
         .groupBy(*group, "income")
         .agg(*named(n="count(1)", people="sum(people)"))
     )

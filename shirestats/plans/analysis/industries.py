@@ -7,7 +7,7 @@ from shirestats.functions.expressions import literal, named, one_of
 from shirestats.operators.changes import FIVE_YEARS, Change, with_changes
 from shirestats.operators.figures import latest
 from shirestats.operators.joins import salted_join
-from shirestats.plans.shared.geography import DISTRICT, district_counties, district_sizes
+from shirestats.plans.shared.geography import DISTRICT, district_sizes, in_districts
 from shirestats.plans.shared.measures import EMPLOYMENT_SLICE, IS_PRIVATE_SECTOR, current_employment
 from shirestats.settings import DEFAULTS, Settings
 from shirestats.sources.codes import NATION_AREA
@@ -55,7 +55,7 @@ def district_partial_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return (
         current_employment(inputs)
-        .join(district_counties(inputs), "fips")
+        .transform(in_districts, inputs)
         .groupBy(*DISTRICT, *EMPLOYMENT_SLICE)
         .agg(*totals)
         .join(district_sizes(inputs), DISTRICT)
@@ -90,7 +90,7 @@ def district_top_industries(
         PARTITION BY {", ".join(DISTRICT)} ORDER BY job_gain DESC, industry_code)"""
     return (
         sector_spans(inputs, settings)
-        .join(district_counties(inputs), "fips")
+        .transform(in_districts, inputs)
         .groupBy(*DISTRICT, "industry_code")
         .agg(*named(**totals))
         .select(*DISTRICT, *named(place=place), "industry_code", *totals)
@@ -112,7 +112,7 @@ def district_shift_share(
     nation = spans.where(f"fips = {literal(NATION_AREA)} AND first_jobs > 0")
     by_sector = nation.select("industry_code", *named(sector_rate="last_jobs / first_jobs - 1"))
     overall_rate = nation.selectExpr("sum(last_jobs) / sum(first_jobs) - 1").scalar()
-    members = spans.join(district_counties(inputs), "fips")
+    members = in_districts(spans, inputs)
     totals = named(
         base_jobs="sum(first_jobs)",
         job_gain="sum(last_jobs) - sum(first_jobs)",

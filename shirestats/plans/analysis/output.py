@@ -8,7 +8,7 @@ from shirestats.functions.expressions import named
 from shirestats.operators.changes import Change, with_changes, years_earlier
 from shirestats.operators.joins import salted_join
 from shirestats.plans.shared import measures
-from shirestats.plans.shared.geography import DISTRICT, district_counties, listed, state_areas
+from shirestats.plans.shared.geography import DISTRICT, in_districts, listed, state_areas
 from shirestats.settings import DEFAULTS, Settings
 from shirestats.sources.codes import NATIONAL_REAL_GDP_TABLE
 from shirestats.sources.inputs import Inputs
@@ -81,7 +81,7 @@ def district_growth_contributions(
         measures.area_gdp(inputs, settings.gdp_years)
         .select("*", *named(prior_gdp=years_earlier("gdp", 1, ["fips"], "year(date)")))
         .where("gdp IS NOT NULL AND prior_gdp IS NOT NULL")
-        .join(district_counties(inputs), "fips")
+        .transform(in_districts, inputs)
     )
     totals = members.groupBy(*group).agg(*named(total="sum(gdp)", prior_total="sum(prior_gdp)"))
     parts = named(

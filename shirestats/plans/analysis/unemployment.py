@@ -7,7 +7,12 @@ from shirestats.functions.arithmetic import percent
 from shirestats.functions.expressions import literal, named
 from shirestats.operators.figures import latest, latest_fetch
 from shirestats.operators.panels import to_panel
-from shirestats.plans.shared.geography import DISTRICT, EVERYWHERE, county_series_ids, with_district
+from shirestats.plans.shared.geography import (
+    DISTRICT,
+    EVERYWHERE,
+    county_series_ids,
+    with_geography,
+)
 from shirestats.plans.shared.measures import LABOUR, county_series, wanted_series
 from shirestats.settings import DEFAULTS, Settings
 from shirestats.sources.codes import COUNTY_SERIES
@@ -27,7 +32,7 @@ def pooled_unemployment_hierarchy(
     counties = (
         to_panel(facts, "fips", LABOUR)
         .where("num_unemployed IS NOT NULL AND clf IS NOT NULL")
-        .join(with_district(inputs["counties"], inputs), "fips")
+        .transform(with_geography, inputs)
     )
     levels = [[*DISTRICT, "date"], ["state_abbr", "date"], ["date"]]
     totals = named(

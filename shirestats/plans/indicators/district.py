@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shirestats.functions.dates import since
 from shirestats.plans.indicators import county_rows, definitions
 from shirestats.plans.indicators.definitions import Indicator, district_indicators
-from shirestats.plans.shared.geography import district_counties
+from shirestats.plans.shared.geography import in_districts
 from shirestats.settings import DEFAULTS, Settings
 from shirestats.sources.inputs import Inputs
 
@@ -80,4 +80,4 @@ def district_population_change(
 
 
 def _roll_up(rows: DataFrame, inputs: Inputs, indicator: Indicator) -> DataFrame:
-    return district_indicators(rows.join(district_counties(inputs), "fips"), [indicator])
+    return district_indicators(in_districts(rows, inputs), [indicator])

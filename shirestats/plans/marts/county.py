@@ -12,7 +12,7 @@ from shirestats.operators.panels import stack, to_facts, to_panel
 from shirestats.plans.indicators import definitions
 from shirestats.plans.indicators.definitions import county_indicators, district_indicators
 from shirestats.plans.shared import measures
-from shirestats.plans.shared.geography import DISTRICT, with_district
+from shirestats.plans.shared.geography import DISTRICT, with_geography
 from shirestats.settings import DEFAULTS, Settings
 from shirestats.sources.codes import COUNTY_SERIES
 from shirestats.sources.inputs import Inputs
@@ -95,7 +95,7 @@ def build_county_mart(inputs: Inputs, settings: Settings = DEFAULTS) -> DataFram
     The county and the district figures read the same shuffle of the aligned sources, so each
     log is scanned once. A county without a district has null district figures.
     """
-    panel = county_panel(inputs, settings).join(with_district(inputs["counties"], inputs), "fips")
+    panel = with_geography(county_panel(inputs, settings), inputs)
     published = since("date", settings.publish_from)
     counties = with_county_figures(panel, settings).where(published)
     districts = district_figures(panel.where("district IS NOT NULL"), settings).where(published)

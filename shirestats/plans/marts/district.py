@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shirestats.functions.dates import since
 from shirestats.functions.expressions import literal, rows_of
 from shirestats.plans.marts.county import COUNTY_MART, MEASURES, county_panel, district_figures
-from shirestats.plans.shared.geography import DISTRICT, district_counties
+from shirestats.plans.shared.geography import DISTRICT, in_districts
 from shirestats.settings import DEFAULTS, Settings
 from shirestats.sources.inputs import Inputs
 from shirestats.storage.publishing import Publication
@@ -64,4 +64,4 @@ def district_blank_causes(
 
 
 def _member_rows(inputs: Inputs, settings: Settings) -> DataFrame:
-    return county_panel(inputs, settings).join(district_counties(inputs), "fips")
+    return in_districts(county_panel(inputs, settings), inputs)

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 
 from shirestats.functions.expressions import literal, named, rows_of
 from shirestats.functions.text import fill_template
+from shirestats.operators.joins import FEW_SALTS, salted_join
+from shirestats.operators.sizes import broadcast_if_small
 from shirestats.sources.codes import COUNTY_SERIES, STATE_SERIES
 from shirestats.sources.inputs import Inputs
 
@@ -26,12 +28,13 @@ def with_district(counties: DataFrame, inputs: Inputs, how: str = "left") -> Dat
         .groupBy(*COUNTY_NAME)
         .agg(*named(district="min_by(district, entry_id)", entry_id="min(entry_id)"))
     )
-    return counties.join(first_entries, COUNTY_NAME, how)
+    return salted_join(counties, first_entries, COUNTY_NAME, ["fips"], how, FEW_SALTS)
 
 
 def with_abbreviation(counties: DataFrame, inputs: Inputs) -> DataFrame:
     """Add the ``abbreviation`` that population series ids use; null without one."""
-    return counties.join(inputs["county_abbreviations"].distinct(), COUNTY_NAME, "left")
+    abbreviations = inputs["county_abbreviations"].distinct()
+    return salted_join(counties, abbreviations, COUNTY_NAME, ["fips"], "left", FEW_SALTS)
 
 
 def district_counties(inputs: Inputs) -> DataFrame:
@@ -39,6 +42,17 @@ def district_counties(inputs: Inputs) -> DataFrame:
     return with_district(inputs["counties"], inputs, "inner").select("fips", *DISTRICT)
 
 
+def in_districts(rows: DataFrame, inputs: Inputs) -> DataFrame:
+    """The rows of counties that have a district, with ``state_abbr`` and ``district``."""
+    return rows.join(broadcast_if_small(district_counties(inputs), inputs["counties"]), "fips")
+
+
+def with_geography(rows: DataFrame, inputs: Inputs) -> DataFrame:
+    """The rows of listed counties, with their name, state and district, which may be null."""
+    counties = inputs["counties"]
+    return rows.join(broadcast_if_small(with_district(counties, inputs), counties), "fips")
+
+
 def district_sizes(inputs: Inputs) -> DataFrame:
     """The number of listed counties in every district, as ``district_size``."""
     return district_counties(inputs).groupBy(*DISTRICT).agg(*named(district_size="count(1)"))

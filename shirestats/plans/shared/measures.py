@@ -7,12 +7,14 @@ keeps the latest fetch of every figure. Areas are not limited to listed counties
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shirestats.functions.arithmetic import row_total, whole_persons
 from shirestats.functions.dates import is_year_start, since, year_start
 from shirestats.functions.expressions import literal, named, one_of
 from shirestats.functions.text import fits_template
 from shirestats.operators.figures import latest, latest_fetch
+from shirestats.operators.sizes import broadcast_if_small
 from shirestats.plans.shared.geography import county_series_ids, state_series_ids
 from shirestats.settings import Settings
 from shirestats.sources import codes
@@ -69,7 +71,9 @@ def wanted_series(templates: Mapping[str, str], first_years: Mapping[str, int])
 def county_series(inputs: Inputs, first_years: Mapping[str, int]) -> DataFrame:
     """Facts of listed counties, with ``state_abbr`` and ``fetched_at``, by measure's first year."""
     observations = current_observations(inputs, wanted_series(codes.COUNTY_SERIES, first_years))
-    return observations.join(county_series_ids(inputs, first_years), "series_id").selectExpr(
+    ids = county_series_ids(inputs, first_years)
+    lookup = broadcast_if_small(ids, inputs["counties"], fan_out=len(first_years))
+    return observations.join(lookup, "series_id").selectExpr(
         "fips", "state_abbr", "measure", "obs_date AS date", "obs_value AS amount", "fetched_at"
     )
 
@@ -83,13 +87,18 @@ def county_series_history(inputs: Inputs, settings: Settings) -> DataFrame:
 def state_series(inputs: Inputs, first_years: Mapping[str, int]) -> DataFrame:
     """Facts of states, by measure's first year.
 
-    County population ids look like state ones, so the join drops them before anything else.
+    The many county population ids fit the states' template too. They are longer, so a test of
+    length drops them at the scan.
     """
+    ids = state_series_ids(inputs, first_years)
+    lengths = ids.selectExpr("collect_set(length(series_id))").scalar()
     log = inputs[SERIES_LOG.table].where(wanted_series(codes.STATE_SERIES, first_years))
-    fetches = log.join(state_series_ids(inputs, first_years), "series_id").selectExpr(
-        "state_abbr", "measure", "obs_date AS date", "obs_value AS amount", "fetched_at"
+    fetches = log.where(F.array_contains(lengths, F.length("series_id")))
+    return (
+        latest_fetch(fetches, SERIES_LOG.figure, [SERIES_LOG.value])
+        .join(ids, "series_id")
+        .selectExpr("state_abbr", "measure", "obs_date AS date", "obs_value AS amount")
     )
-    return latest_fetch(fetches, ["state_abbr", "measure", "date"], ["amount"]).drop("fetched_at")
 
 
 def county_incomes(inputs: Inputs, first_year: int) -> DataFrame:

@@ -84,7 +84,7 @@ class LiveTable(ABC):
     def catch_up(self) -> DataFrame:
         """Take in all files that have landed, in several batches, and return the result."""
         path, n_files = self._landed_files()
-        files_per_batch = min(max(round(n_files / CATCH_UP_BATCHES), 1), MAX_FILES_PER_BATCH)
+        files_per_batch = min(max(math.ceil(n_files / CATCH_UP_BATCHES), 1), MAX_FILES_PER_BATCH)
         query = self.follow(path, files_per_batch, availableNow=True)
         try:
             query.awaitTermination()
@@ -154,9 +154,12 @@ class LiveRollUp(LiveTable):
         earlier = self.figures.read() if self.figures.exists() else None
         current = self.figures.append(self.figures_of(batch))
         if earlier is not None:
-            touched = current.select(*self.scope).distinct()
-            others = salted_join(
-                earlier, touched, self.scope, [self.member], "left_semi", FEW_SALTS
-            )
-            current = self.merge(current.unionByName(others))
+            current = self.merge(current.unionByName(self._in_groups_of(current, earlier)))
         self.results.upsert(self.derive(current))
+
+    def _in_groups_of(self, arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+        """Groups are matched by a hash. A collision merely derives one more whole group again."""
+        group = f"xxhash64({', '.join(self.scope)}) AS _group"
+        touched, stored = arrived.selectExpr(group).distinct(), earlier.selectExpr("*", group)
+        found = salted_join(stored, touched, ["_group"], [self.member], "left_semi", FEW_SALTS)
+        return found.drop("_group")

@@ -75,6 +75,16 @@ def test_awkward_joins_are_partitioned_equi_joins(spark, sample_dir, name):
         assert not node.startswith(("BroadcastExchange", "Exchange SinglePartition"))
 
 
+@pytest.mark.parametrize("threshold, broadcast", [("10m", True), ("1k", False)])
+def test_geography_is_broadcast_only_while_the_county_list_is_small(
+    spark, sample_dir, settings_of, threshold, broadcast
+):
+    with settings_of({"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        nodes = executed_nodes(JOBS["district_gdp_growth"](spark, sample_dir))
+    (join,) = (node for node in nodes if "Join [fips" in node)
+    assert (join.startswith("BroadcastHashJoin") and "BuildRight" in join) == broadcast
+
+
 @pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
 def test_a_payload_is_parsed_once_and_without_a_shuffle(spark, sample_dir, feed):
     plan = "\n".join(executed_nodes(feed.parse(Inputs(spark, sample_dir)["saved_responses"])))
