@@ -34,8 +34,10 @@ def salted_join(
     sits directly on an aggregate with the same keys.
     """
     salt = f"pmod(hash({', '.join(spread_by)}), {salts}) AS _salt"
-    copies = groups.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
-    return members.selectExpr("*", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
+    # Unlike explode, unpivot shows the copies in the size estimate that decides on a broadcast.
+    every_salt = groups.selectExpr("*", *(f"{i} AS _salt_{i}" for i in range(salts)))
+    copies = every_salt.unpivot(groups.columns, None, "_copy", "_salt")
+    return members.selectExpr("*", salt).join(copies, [*keys, "_salt"], how).drop("_copy", "_salt")
 
 
 def range_join(points: DataFrame, ranges: DataFrame, point: str, low: str, high: str) -> DataFrame:

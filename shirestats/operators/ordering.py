@@ -25,6 +25,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     """
     pinned = checkpoint(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
     partition = f"CAST(shiftright(_id, {_ROW_BITS}) AS INT)"
+    # One count per partition is collected, never the rows.
     sizes = dict(pinned.groupBy(F.expr(partition)).count().collect())
     starts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=1)
     start = f"array({', '.join(f'{number}L' for number in starts)})[{partition}]"

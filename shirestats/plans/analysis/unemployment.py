@@ -61,6 +61,7 @@ def county_unemployment_as_of(
     """
     inputs = Inputs(spark, data_dir)
     log = inputs["series_observations"].select("*", *named(fetch_year="year(fetched_at)"))
+    # One value per calendar year, however long the log is.
     loading_years = log.select("fetch_year").distinct().agg(F.collect_list("fetch_year")).scalar()
     wanted = log.where(wanted_series(COUNTY_SERIES, dict.fromkeys(LABOUR, settings.publish_from)))
     counts = {name: latest("obs_value", where=f"measure = {literal(name)}") for name in LABOUR}

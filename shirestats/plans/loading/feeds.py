@@ -107,7 +107,8 @@ def parsed_inputs(inputs: Inputs, tables: Iterable[str], output_dir: str) -> Inp
 
     Feeds that are already stored for the same response files are not parsed again.
     """
-    responses, stamp = inputs["saved_responses"], inputs.fingerprint(["saved_responses"])
+    stamp = inputs.fingerprint(["saved_responses"])
+    responses = inputs.reopened()["saved_responses"]
 
     def load(feed: Feed) -> DataFrame:
         rows = feed.winners(feed.load(responses, output_dir, stamp)).drop("response_id")

@@ -29,7 +29,7 @@ class Mart:
         """Publish the table, unless it was already built from the same files and settings."""
         stamp = self._stamp(inputs, settings)
         if not self.publication.table(inputs.spark, output_dir).was_built_from(stamp):
-            self.publication.publish(self.build(inputs, settings), output_dir, stamp)
+            self.publication.publish(self.build(inputs.reopened(), settings), output_dir, stamp)
 
     def current_rows(self, inputs: Inputs, output_dir: str, settings: Settings) -> DataFrame:
         """The published rows if a refresh has left them up to date, or else a new build."""

@@ -44,11 +44,8 @@ def import_downloads(inputs: Inputs, downloads: str) -> int:
     table.make("")
     by_feed = all(name.startswith(("feed=", "_", ".")) for name in table.names())
 
-    def saved() -> DataFrame:
-        return Inputs(spark, inputs.folder)["saved_responses"]
-
-    known = saved()
+    known = inputs.reopened()["saved_responses"]
     n_known = known.count()
     new = read_downloads(spark, downloads).join(known, "response_id", "left_anti")
     new.write.parquet(path, mode="append", partitionBy=["feed"] if by_feed else [])
-    return saved().count() - n_known
+    return inputs.reopened()["saved_responses"].count() - n_known

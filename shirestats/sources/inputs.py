@@ -25,6 +25,7 @@ class Inputs:
             raise InputError(f"unknown input tables: {sorted(unknown)}")
         self.spark = spark
         self.folder = folder
+        self._given = tables
         self._tables = dict(tables)
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -36,8 +37,15 @@ class Inputs:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
+    def reopened(self) -> "Inputs":
+        """The same inputs with their files listed anew. A table is listed when it is first read."""
+        return Inputs(self.spark, self.folder, **self._given)
+
     def fingerprint(self, names: Iterable[str]) -> str:
-        """A text that stays the same as long as the files of these tables do."""
+        """A text that stays the same as long as the files of these tables do.
+
+        Read from :meth:`reopened` afterwards, so that it never covers a file that was not read.
+        """
         return fingerprint(self.spark, [self.path(name) for name in names])
 
     def check(self, names: Iterable[str]) -> None:

@@ -108,13 +108,13 @@ class LiveTable(ABC):
         A stream takes whole files, so a log that was packed into one or two is first copied into
         several. The copy is reused until the log changes.
         """
-        log = self.inputs[self.source]
-        n_files = len(log.inputFiles())
+        n_files = len(self.inputs.reopened()[self.source].inputFiles())
         if not 0 < n_files < CATCH_UP_BATCHES:
             return self.inputs.path(self.source), n_files
         unpacked = Table(self.inputs.spark, f"{self.folder}/unpacked")
         stamp = self.inputs.fingerprint([self.source])
         if not unpacked.was_built_from(stamp):
+            log = self.inputs.reopened()[self.source]
             rows_per_file = min(math.ceil(log.count() / CATCH_UP_BATCHES), _MAX_ROWS_PER_FILE)
             unpacked.overwrite(log, stamp, maxRecordsPerFile=rows_per_file)
         return unpacked.location(), len(unpacked.read().inputFiles())

@@ -9,6 +9,12 @@ from shirestats.session import build_session
 from tests.awkward import awkward_tables
 from tests.folders import write_tables
 
+# Keep tiny inputs in many partitions and shuffle every join, as large inputs would be.
+LIKE_A_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -69,10 +75,5 @@ def settings_of(spark):
 
 @pytest.fixture
 def like_a_cluster(settings_of) -> Iterator[None]:
-    """Keep tiny inputs in many partitions and shuffle every join, as large inputs would be."""
-    conf = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings_of(conf):
+    with settings_of(LIKE_A_CLUSTER):
         yield

@@ -4,6 +4,7 @@ from pathlib import Path
 
 from shirestats.cli import main
 from shirestats.jobs import JOBS
+from shirestats.storage.files import exactly
 from shirestats.storage.tables import Table
 from tests.compare import assert_same_rows
 
@@ -20,9 +21,9 @@ def test_run_takes_years_and_locate_finds_the_files(spark, awkward_dir, output_d
     capsys.readouterr()
     assert main(["locate", f"{output_dir}/state_mart"]) == 0
     paths = dict(line.split("\t") for line in capsys.readouterr().out.splitlines())
-    published = spark.read.parquet(paths["parquet"])
+    published = spark.read.parquet(exactly(paths["parquet"]))
     assert min(row.date.year for row in published.collect()) == 2021
-    assert "Median Household Income" in spark.read.csv(paths["csv"], header=True).columns
+    assert "Median Household Income" in spark.read.csv(exactly(paths["csv"]), header=True).columns
 
 
 def test_mistakes_end_with_a_message(spark, awkward_dir, output_dir, capsys):

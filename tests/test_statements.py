@@ -1,22 +1,42 @@
 """Every job that has a SQL statement returns its columns, types and rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from shirestats.jobs import JOBS
 from shirestats.statements import statement_of
 from tests.compare import assert_matches_sql
+from tests.conftest import LIKE_A_CLUSTER
 
 STATED = [name for name, job in JOBS.items() if statement_of(job)]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(JOBS[name](spark, sample_dir), sample_dir, statement_of(JOBS[name]))
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir):
+    """The selected comparisons, started side by side because each leaves most cores idle.
+
+    The sample tables take Spark's broadcast plans and the awkward ones its shuffled plans.
+    """
+    shuffling = spark.newSession()
+    for key, value in LIKE_A_CLUSTER.items():
+        shuffling.conf.set(key, value)
+    setups = {"sample": (spark, sample_dir), "awkward": (shuffling, awkward_dir)}
+
+    def compare(tables: str, name: str) -> None:
+        session, data_dir = setups[tables]
+        assert_matches_sql(JOBS[name](session, data_dir), data_dir, statement_of(JOBS[name]))
+
+    selected = (item for item in request.session.items if "comparisons" in item.fixturenames)
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {item.nodeid: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_awkward_tables_with_shuffled_joins(spark, awkward_dir, like_a_cluster, name):
-    assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, statement_of(JOBS[name]))
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_job_matches_its_statement(request, comparisons, tables, name):
+    comparisons[request.node.nodeid].result()
 
 
 def test_jobs_without_a_statement_are_those_with_tests_of_their_own():

@@ -6,7 +6,7 @@ from pyspark.errors import PySparkException
 
 from shirestats.storage import layers
 from shirestats.storage.csv_files import read_csv, write_csv
-from shirestats.storage.files import fingerprint
+from shirestats.storage.files import exactly, fingerprint
 from shirestats.storage.layers import GrowingTable, KeyedTable
 from shirestats.storage.publishing import Publication, PublicationError
 from shirestats.storage.tables import Table
@@ -88,7 +88,7 @@ def test_csv_gives_back_every_text(spark, output_dir):
 def test_both_published_copies_carry_the_labels(spark, output_dir):
     published = RATES.publish(pairs(spark, [(1, 2.5), (2, None)]), output_dir)
     table = RATES.table(spark, output_dir)
-    parquet = spark.read.parquet(table.location())
+    parquet = spark.read.parquet(exactly(table.location()))
     assert (published.columns, parquet.columns) == (["k", "rate"], ["k", "Rate, in %"])
     assert_same_rows(read_csv(spark, table.companion("csv"), parquet.schema), published)
 

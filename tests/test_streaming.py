@@ -1,3 +1,4 @@
+import json
 import os
 from pathlib import Path
 
@@ -5,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shirestats import Inputs, streaming
+from shirestats.sources.downloads import import_downloads
 from shirestats.statements import statement_of
 from shirestats.storage import layers
 from shirestats.streaming.employment import DistrictEmployment
@@ -75,6 +77,27 @@ def test_a_packed_log_arrives_in_several_batches_and_only_once(spark, awkward_di
         assert live.results.current().number == 3
 
 
+def test_catching_up_again_sees_each_new_file(spark, tmp_path, output_dir):
+    live = CurrentObservations(Inputs(spark, str(tmp_path)), output_dir)
+    for day in (1, 2, 3):
+        land(tmp_path, live.source, str(day), [("S", jan(2020), float(day), fetched(day))])
+        assert_same_rows(live.catch_up(), [("S", jan(2020), day, fetched(day), fetched(1))])
+
+
+def test_imported_downloads_can_be_streamed(spark, tmp_path, output_dir):
+    inputs = Inputs(spark, str(tmp_path / "input"))
+    folder = tmp_path / "downloads" / "regional" / "state=AA"
+    folder.mkdir(parents=True)
+    for year, level in {2020: "1,000", 2021: "1,100", 2022: "(D)"}.items():
+        line = {"Code": "CAGDP2-1", "GeoFips": "01", "TimePeriod": str(year), "DataValue": level}
+        (folder / f"{year}.json").write_text(json.dumps({"BEAAPI": {"Results": {"Data": [line]}}}))
+        assert import_downloads(inputs, str(tmp_path / "downloads")) == 1
+    assert_same_rows(
+        AreaGdp(inputs, output_dir).catch_up().select("gdp_level", "gdp_growth"),
+        [(1000, None), (1100, 10), (None, None)],
+    )
+
+
 def test_a_running_stream_corrects_the_year_after_a_revision(spark, tmp_path, output_dir):
     write_file(tmp_path / "counties.parquet", "counties", [("01001", "Elm", "AA")])
     jobless, workers = "LAUCN010010000000004A", "LAUCN010010000000006A"
