@@ -20,8 +20,7 @@ LIKE_A_CLUSTER = {
 def spark() -> Iterator[SparkSession]:
     conf = {
         "spark.driver.memory": "3g",
-        # The inputs are too small to repay the optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",

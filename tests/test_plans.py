@@ -41,7 +41,7 @@ def full_descriptions(settings_of, like_a_cluster):
 
 
 @pytest.mark.parametrize("name, n_windows", [("county", 2), ("state", 1), ("national", 1)])
-def test_a_mart_scans_each_log_once_with_pushed_filters(spark, sample_dir, name, n_windows):
+def test_a_mart_scans_and_aligns_its_filtered_logs_once(spark, sample_dir, name, n_windows):
     nodes = executed_nodes(MARTS[name].build(Inputs(spark, sample_dir)))
     pushed = {
         "series_observations": "GreaterThanOrEqual(obs_date,2000-01-01)",
@@ -54,6 +54,7 @@ def test_a_mart_scans_each_log_once_with_pushed_filters(spark, sample_dir, name,
         (scan,) = scans(nodes, table)
         assert pushed[table] in scan
         assert not re.search("wkly_wage|moe|place_name|geo_name", scan)
+    assert sum("REPARTITION_BY_COL" in node for node in nodes) == 1
     assert sum(node.startswith("Window") for node in nodes) == n_windows
     assert not any(UNSCALABLE.search(node) or "SinglePartition" in node for node in nodes)
 
