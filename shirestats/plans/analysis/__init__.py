@@ -8,6 +8,7 @@ from shirestats.plans.analysis.income import (
 )
 from shirestats.plans.analysis.industries import (
     approx_reporting_areas,
+    county_location_quotients,
     district_partial_totals,
     district_shift_share,
     district_top_industries,
@@ -29,6 +30,7 @@ __all__ = [
     "attainment_margins",
     "county_gdp_per_capita",
     "county_income_ranks",
+    "county_location_quotients",
     "county_real_gdp_growth",
     "county_unemployment_as_of",
     "district_growth_contributions",

@@ -2,15 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shirestats.functions.arithmetic import strict_sum
+from shirestats.functions.arithmetic import ratio, strict_sum
 from shirestats.functions.expressions import literal, named, one_of
 from shirestats.operators.changes import FIVE_YEARS, Change, with_changes
 from shirestats.operators.figures import latest
 from shirestats.operators.joins import salted_join
-from shirestats.plans.shared.geography import DISTRICT, district_sizes, in_districts
+from shirestats.plans.shared.geography import DISTRICT, district_sizes, in_districts, listed
 from shirestats.plans.shared.measures import EMPLOYMENT_SLICE, IS_PRIVATE_SECTOR, current_employment
 from shirestats.settings import DEFAULTS, Settings
-from shirestats.sources.codes import NATION_AREA
+from shirestats.sources.codes import ALL_INDUSTRIES, NATION_AREA, PRIVATE_OWNERS
 from shirestats.sources.inputs import Inputs
 
 # 2**14 buckets give a standard error of about 0.8 percent in a sketch of at most 16 KB.
@@ -41,6 +41,32 @@ def industry_employment_change(
     )
 
 
+def county_location_quotients(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each sector's share of a county's private jobs in the last year, against its national share.
+
+    A quotient well above 1 marks a sector that the county depends on. Suppressed sectors are
+    left out; the shares of the others are still of the published total.
+    """
+    inputs = Inputs(spark, data_dir)
+    is_total = f"industry_code = {literal(ALL_INDUSTRIES)}"
+    total = f"max(CASE WHEN {is_total} THEN jobs END) OVER (PARTITION BY fips)"
+    wanted = f"own_code = {PRIVATE_OWNERS} AND data_year = {settings.last_year}"
+    shares = (
+        current_employment(inputs, wanted)
+        .selectExpr("fips", "industry_code", "annual_avg_emplvl AS jobs")
+        .select("*", *named(county_share_pct=ratio("100D * jobs", total)))
+        .where(f"NOT {is_total} AND jobs IS NOT NULL")
+    )
+    nation = shares.where(f"fips = {literal(NATION_AREA)}").select(
+        "industry_code", *named(nation_share_pct="county_share_pct")
+    )
+    quotient = named(location_quotient=ratio("county_share_pct", "nation_share_pct"))
+    compared = salted_join(listed(shares, inputs), nation, ["industry_code"], spread_by=["fips"])
+    return compared.select(*shares.columns, "nation_share_pct", *quotient)
+
+
 def district_partial_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """District employment by ownership, industry and year, with how complete each total is.
 
