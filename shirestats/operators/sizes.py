@@ -4,10 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from shirestats.storage.workspace import checkpoint
 
-MAX_BROADCAST_KEYS = 1_000_000
+MAX_BROADCAST_BYTES = 32 << 20
 MAX_ROWS_PER_TASK = 1_000_000
 # Rows in memory are several times as large as in a compressed file.
 _EXPANSION = 4
@@ -21,8 +22,29 @@ def broadcast_if_small(lookup: DataFrame, source: DataFrame, fan_out: int = 1) -
     to the source's files instead. Beyond it, or if their size is unknown, nothing is marked.
     """
     threshold = source.sparkSession._jconf.autoBroadcastJoinThreshold()
-    source_bytes = int(source._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return F.broadcast(lookup) if source_bytes * fan_out * _EXPANSION <= threshold else lookup
+    small = estimated_bytes(source) * fan_out * _EXPANSION <= threshold
+    return F.broadcast(lookup) if small else lookup
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate, which for a plain scan is the size of its files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fits_broadcast(table: DataFrame, limit: int = MAX_BROADCAST_BYTES) -> bool:
+    """Whether the table's rows take at most ``limit`` bytes and the session allows broadcasts.
+
+    This reads the table, which should therefore be stored or cheap to compute.
+    """
+    if table.sparkSession._jconf.autoBroadcastJoinThreshold() < 0:
+        return False
+    row_bytes = F.lit(8 + 8 * len(table.columns)).cast("long")
+    for field in table.schema:
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            row_bytes += F.zeroifnull(F.octet_length(field.name))
+        elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
+            row_bytes += _EXPANSION * F.zeroifnull(F.octet_length(F.to_json(field.name)))
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
 def split_crowded(
@@ -34,10 +56,9 @@ def split_crowded(
     """
     sizes = rows.groupBy(*keys).count()
     crowded = checkpoint(sizes.where(f"count > {limit}").select(*keys))
-    n_crowded = crowded.count()
-    if not n_crowded:
+    if crowded.isEmpty():
         return rows, None
-    if n_crowded <= MAX_BROADCAST_KEYS:
+    if fits_broadcast(crowded):
         crowded = F.broadcast(crowded)
     return rows.join(crowded, list(keys), "left_anti"), rows.join(crowded, list(keys), "left_semi")
 
@@ -49,6 +70,6 @@ def narrowed_to(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataF
     broadcast, all rows are returned and that join does the work.
     """
     present = checkpoint(other.select(*keys).distinct())
-    if present.count() > MAX_BROADCAST_KEYS:
+    if not fits_broadcast(present):
         return rows
     return rows.join(F.broadcast(present), list(keys), "left_semi")

@@ -4,8 +4,11 @@ import pytest
 
 from shirestats.operators import sizes
 from shirestats.operators.joins import align_on_shared_columns, range_join, repeat_rows, salted_join
+from shirestats.operators.lookups import lookup, salted_lookup, with_salt
 from tests.compare import assert_same_rows
 
+THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
+
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
 
@@ -66,11 +69,38 @@ def test_many_copies_of_one_row_are_made_by_many_tasks(spark):
     assert largest_partition_share(copies) < 0.3
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 100])
-def test_size_checks_keep_all_rows_that_matter(spark, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(sizes, "MAX_BROADCAST_KEYS", broadcast_limit)
-    rows = spark.range(10).selectExpr("least(id, 3) AS k")
-    quiet, crowded = sizes.split_crowded(rows, ["k"], limit=6)
-    assert (quiet.count(), crowded.count()) == (3, 7)
-    assert sizes.split_crowded(rows, ["k"], limit=7)[1] is None
-    assert sizes.narrowed_to(rows, crowded, ["k"]).count() == (7 if broadcast_limit else 10)
+@pytest.mark.parametrize("broadcasts", [False, True])
+def test_size_checks_keep_all_rows_that_matter(spark, settings_of, broadcasts):
+    with settings_of({THRESHOLD: "1m" if broadcasts else "-1"}):
+        rows = spark.range(10).selectExpr("least(id, 3) AS k")
+        quiet, crowded = sizes.split_crowded(rows, ["k"], limit=6)
+        assert (quiet.count(), crowded.count()) == (3, 7)
+        assert sizes.split_crowded(rows, ["k"], limit=7)[1] is None
+        assert sizes.narrowed_to(rows, crowded, ["k"]).count() == (7 if broadcasts else 10)
+
+
+def test_a_broadcast_is_bounded_by_bytes_and_respects_a_disabled_threshold(spark, settings_of):
+    short, long = (spark.range(10).selectExpr(f"repeat('x', {n}) AS k") for n in (1, 1000))
+    assert not sizes.fits_broadcast(short)
+    with settings_of({THRESHOLD: "1m"}):
+        assert sizes.fits_broadcast(short, limit=1000)
+        assert not sizes.fits_broadcast(long, limit=1000)
+
+
+@pytest.mark.parametrize("threshold", ["-1", "1m"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_equals_a_join_in_which_nulls_match(spark, settings_of, how, threshold):
+    rows = spark.range(3_000).selectExpr("nullif(least(id % 50, 4), 0) AS g", "id", "1 AS _salt")
+    table = spark.createDataFrame([(1, "a"), (4, "b"), (9, "c"), (None, "d")], "g long, v string")
+    plain = rows.join(table, rows.g.eqNullSafe(table.g), how).drop(table.g)
+    with settings_of({THRESHOLD: threshold}):
+        assert_same_rows(lookup(rows, table, ["g"], ["id"], how), plain)
+
+
+def test_only_crowded_keys_are_salted(spark):
+    rows = spark.range(30_000).selectExpr("IF(id % 3 = 0, -1, id DIV 10) AS g", "id")
+    salted = with_salt(rows, ["g"], ["id"], "salt")
+    assert salted.where("g >= 0 AND salt > 0").isEmpty()
+    assert salted.where("g < 0").select("salt").distinct().count() == 40
+    joined = salted_lookup(rows, spark.range(-1, 3_000).toDF("g"), ["g"], ["id"])
+    assert largest_partition_share(joined) < 0.2
