@@ -1,12 +1,18 @@
 """The shared folder for checkpoints and for output that the caller gives no place for."""
 
+import io
 import re
 import tempfile
+from pathlib import Path
 from uuid import uuid4
+from zipfile import ZipFile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shirestats.storage.files import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_LIBRARY_ARCHIVE = "shirestats-library.zip"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,3 +43,20 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return rows.checkpoint()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let Python workers import this library, also where it is not installed on the executors.
+
+    A library that was itself loaded from an archive came with ``--py-files`` and is there already.
+    """
+    context, package = spark.sparkContext, Path(__file__).parents[1]
+    if not package.is_dir() or any(path.endswith(_LIBRARY_ARCHIVE) for path in context.listFiles):
+        return
+    content = io.BytesIO()
+    with ZipFile(content, "w") as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    folder = Folder(spark, output_folder(spark, None))
+    folder.create(_LIBRARY_ARCHIVE, content.getvalue())
+    context.addPyFile(folder.locate(_LIBRARY_ARCHIVE))
