@@ -23,7 +23,7 @@ from shirestats.storage.workspace import checkpoint, ship_library
 
 MAX_STEPS = 12
 # The steps end once no log determinant falls by more than this.
-_TOLERANCE = 0.05
+_TOLERANCE = 0.01
 _RINGS_PER_DOUBLING = 64
 _NORMAL_QUARTILE_SPAN = 1.349
 _MODEL = "cohort bigint, center array<double>, precision array<double>, log_det double, gain double"
