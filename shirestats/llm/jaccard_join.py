@@ -28,7 +28,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shirestats.functions.expressions import named
-from shirestats.llm.batches import distinct, map_texts, run_starts, slices
+from shirestats.llm.batches import map_texts, run_starts, slices
 from shirestats.llm.components import connected_components
 from shirestats.llm.parity_sketches import Similarity
 from shirestats.operators.lookups import lookup, salted_lookup, unused_name
@@ -143,13 +143,14 @@ def _classes(sets: DataFrame) -> DataFrame:
 
 
 def _screen(docs: DataFrame, similarity: Similarity, n_shingles: int) -> DataFrame:
-    """The ``digest`` of every set that has one of its fullest blocks in common with another set.
+    """Per ``digest`` a ``count``, never too low, of its fullest blocks that other sets have too.
 
     This is the one shuffle that covers the whole corpus, so keys travel in packs and not in rows.
     A task sends each key of a pack once, however many of its sets hold it.
     """
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    n_buckets = max(similarity.max_difference(n_shingles) // _KEYS_PER_PACK, cores)
+    # Several buckets to a partition even out the luck of hashing them.
+    n_partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_buckets = max(similarity.max_difference(n_shingles) // _KEYS_PER_PACK, 4 * n_partitions)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pack in _key_packs(batches, similarity):
@@ -171,11 +172,11 @@ def _screen(docs: DataFrame, similarity: Similarity, n_shingles: int) -> DataFra
             np.frombuffer(b"".join(bucket[name].to_pylist()), np.int64)
             for name in ("keys", "owners", "met")
         )
-        return pa.table({"digest": distinct(np.append(met, _collapse(keys, owners)[2]))})
+        return pa.table({"digest": np.append(met, _collapse(keys, owners)[2])})
 
     columns = "bucket bigint, keys binary, owners binary, met binary"
     packs = docs.select("text").mapInArrow(send, columns)
-    return packs.groupBy("bucket").applyInArrow(receive, "digest bigint").distinct()
+    return packs.groupBy("bucket").applyInArrow(receive, "digest bigint").groupBy("digest").count()
 
 
 def _key_packs(
@@ -197,12 +198,12 @@ def _key_packs(
 
 
 def _collapse(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct keys in order, one owner of each, and all owners that share a key."""
+    """The distinct keys in order, one owner of each, and the owners of every shared key."""
     order = np.argsort(keys)
     keys, owners = keys[order], owners[order]
     meet = (keys[1:] == keys[:-1]) & (owners[1:] != owners[:-1])
     starts = run_starts(keys)
-    return keys[starts], owners[starts], distinct(np.append(owners[1:][meet], owners[:-1][meet]))
+    return keys[starts], owners[starts], owners[np.append(meet, False) | np.append(False, meet)]
 
 
 class _Search:
@@ -282,8 +283,10 @@ class _Search:
     def _screened_sets(self, docs: DataFrame, classes: DataFrame) -> DataFrame:
         """``doc_id`` and packed ``shingles`` of the representatives that may have a partner."""
         similarity = self.similarity
-        passed = _screen(docs, similarity, classes.agg(F.sum("n_shingles")).first()[0] or 0)
-        wanted = checkpoint(classes.join(passed, "digest").selectExpr("class_id AS doc_id"))
+        met = _screen(docs, similarity, classes.agg(F.sum("n_shingles")).first()[0] or 0)
+        enough = f"count >= {similarity.least_common_blocks('n_shingles')}"
+        passed = classes.join(met, "digest").where(enough)
+        wanted = checkpoint(passed.selectExpr("class_id AS doc_id"))
         texts = lookup(_texts(docs), wanted, ["doc_id"], ["doc_id"], "left_semi").distinct()
 
         def describe(texts: pa.Array) -> dict[str, Iterable]:

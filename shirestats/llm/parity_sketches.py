@@ -26,6 +26,7 @@ from shirestats.llm.words import Words, mix
 _FIRST_BAND = 64
 # Sketch bits per shingle of a band's largest set. Fewer would let more differences cancel.
 _BITS_PER_SHINGLE = 4
+_SHINGLES_PER_SURPLUS = 32
 
 
 @dataclass(frozen=True)
@@ -65,11 +66,13 @@ class Similarity:
             return range(0)
         return range(_band_of(size), _band_of(size * 100 // self.percent) + 1)
 
-    def blocks(self, shingles: np.ndarray, band: int) -> tuple[np.ndarray, np.ndarray]:
+    def blocks(
+        self, shingles: np.ndarray, band: int, overlap: int = 1
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The key of every used block of the band's sketch, and the number of shingles in it.
 
-        Unused blocks would be equal in too many sets. Only two sets that both use no more blocks
-        than may differ can lack a common used one, so such sets get one more key, the same for all.
+        Unused blocks would be equal in too many sets. Linked sets still have ``overlap`` equal
+        keys, because a set that uses too few blocks for that is filled up with fixed ones.
         """
         n_blocks = ceil(2 * (_FIRST_BAND << band) * (100 - self.percent) / self.percent)
         block = (shingles >> 32) * np.uint64(n_blocks) >> 32
@@ -77,14 +80,24 @@ class Similarity:
         place = block[starts] << 8 | np.uint64(band)
         keys = np.bitwise_xor.reduceat(shingles, starts) ^ mix(place)
         loads = np.append(starts[1:], len(shingles)) - starts
-        if len(keys) <= self.max_difference(len(shingles)):
-            return np.append(keys, np.uint64(band)), np.append(loads, 0)
+        if (lacking := self.max_difference(len(shingles)) + overlap - len(keys)) > 0:
+            fillers = np.arange(lacking, dtype=np.uint64) << 8 | np.uint64(band)
+            return np.append(keys, fillers), np.pad(loads, (0, lacking))
         return keys, loads
 
     def fullest_blocks(self, shingles: np.ndarray, band: int) -> np.ndarray:
-        """Just enough block keys that every linked set has one of them among its own."""
-        keys, loads = self.blocks(shingles, band)
-        return keys[np.argsort(-loads, kind="stable")[: self.max_difference(len(shingles)) + 1]]
+        """The keys of as many blocks as may differ, and of a surplus that grows with the set.
+
+        Two linked sets have at least the surplus of the smaller one in common.
+        """
+        surplus = 1 + len(shingles) // _SHINGLES_PER_SURPLUS
+        keys, loads = self.blocks(shingles, band, surplus)
+        fullest_first = np.argsort(-loads, kind="stable")
+        return keys[fullest_first[: self.max_difference(len(shingles)) + surplus]]
+
+    def least_common_blocks(self, size: str) -> str:
+        """Formula: how many of its fullest blocks a set shares with any set linked to it."""
+        return f"1 + {size} * {self.percent} DIV {100 * _SHINGLES_PER_SURPLUS}"
 
     def links(
         self, sets: Sequence[np.ndarray], band: int, split: int, spanning: bool
