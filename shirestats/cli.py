@@ -4,7 +4,7 @@ import argparse
 import inspect
 import sys
 from collections.abc import Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
 
 from pyspark.errors import AnalysisException
 
@@ -13,7 +13,7 @@ from shirestats.session import build_session
 from shirestats.settings import Settings
 from shirestats.sources.downloads import import_downloads
 from shirestats.sources.inputs import Inputs
-from shirestats.storage.tables import Table
+from shirestats.storage.tables import Table, expire_superseded
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -43,6 +43,11 @@ def _parser() -> argparse.ArgumentParser:
         action="store_true",
         help="store the returned rows even if the job writes tables of its own",
     )
+    run.add_argument(
+        "--expire",
+        action="store_true",
+        help="at the end, remove the copies that this run wrote and then superseded",
+    )
     for setting in fields(Settings):
         flag = f"--{setting.name.replace('_', '-')}"
         run.add_argument(flag, type=int, metavar="YEAR", help=f"default: {setting.default}")
@@ -54,7 +59,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest.set_defaults(command=_import)
 
     locate = commands.add_parser("locate", help="show where a table's current files are")
-    locate.add_argument("table", help="a table's folder, such as <output>/county_mart")
+    locate.add_argument("table", help="a table's folder, such as <output>/current/series")
     locate.set_defaults(command=_locate)
     return parser
 
@@ -73,7 +78,8 @@ def _run(arguments: argparse.Namespace) -> None:
     years = {name: year for name, year in given.items() if year is not None}
     if years and "settings" not in accepted:
         raise ValueError(f"{arguments.job} covers all years and takes no year settings")
-    options = {"output_dir": arguments.output, "settings": Settings(**years)}
+    defaults = accepted["settings"].default if "settings" in accepted else Settings()
+    options = {"output_dir": arguments.output, "settings": replace(defaults, **years)}
 
     spark = build_session()
     rows = job(spark, arguments.input, **{k: v for k, v in options.items() if k in accepted})
@@ -84,6 +90,8 @@ def _run(arguments: argparse.Namespace) -> None:
     print(f"{arguments.job}: {rows.count()} rows, written under {place}")
     if arguments.show:
         rows.show(arguments.show, truncate=False)
+    if arguments.expire:
+        print(f"{len(expire_superseded(spark, arguments.output))} superseded folders removed")
 
 
 def _import(arguments: argparse.Namespace) -> None:

@@ -11,7 +11,7 @@ from shirestats.operators.changes import rows_earlier
 from shirestats.plans.indicators import county_rows, definitions
 from shirestats.plans.indicators.definitions import county_indicators
 from shirestats.plans.shared.geography import listed
-from shirestats.settings import DEFAULTS, Settings
+from shirestats.settings import DEFAULTS, POPULATION_DEFAULTS, Settings
 from shirestats.sources.inputs import Inputs
 
 
@@ -73,9 +73,9 @@ def county_employment_change(
 
 
 def county_population_change(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings = POPULATION_DEFAULTS
 ) -> DataFrame:
     """Population of every county with an abbreviation, and its ten-year change."""
     rows = county_rows.population(Inputs(spark, data_dir), settings)
     changes = county_indicators(rows, [definitions.COUNTY_POPULATION])
-    return changes.where(since("date", settings.county_series_from))
+    return changes.where(since("date", settings.publish_from))

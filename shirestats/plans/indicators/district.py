@@ -10,7 +10,7 @@ from shirestats.functions.dates import since
 from shirestats.plans.indicators import county_rows, definitions
 from shirestats.plans.indicators.definitions import Indicator, district_indicators
 from shirestats.plans.shared.geography import in_districts
-from shirestats.settings import DEFAULTS, Settings
+from shirestats.settings import DEFAULTS, POPULATION_DEFAULTS, Settings
 from shirestats.sources.inputs import Inputs
 
 
@@ -70,13 +70,13 @@ def district_employment_change(
 
 
 def district_population_change(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings = POPULATION_DEFAULTS
 ) -> DataFrame:
     """Population of every district as the sum of its counties, and its ten-year change."""
     inputs = Inputs(spark, data_dir)
     rows = county_rows.population(inputs, settings)
     changes = _roll_up(rows, inputs, definitions.DISTRICT_POPULATION)
-    return changes.where(since("date", settings.county_series_from))
+    return changes.where(since("date", settings.publish_from))
 
 
 def _roll_up(rows: DataFrame, inputs: Inputs, indicator: Indicator) -> DataFrame:

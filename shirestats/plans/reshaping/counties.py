@@ -106,7 +106,8 @@ def county_gdp_sorted_export(
     labelled = numbered.select(*EXPORT_HEADINGS).toDF(*EXPORT_HEADINGS.values())
 
     export = Table(spark, f"{output_folder(spark, output_dir)}/county_gdp_sorted_export")
-    subfolder = export.new_subfolder()
-    write_csv(labelled, export.folder.locate(subfolder))
-    export.commit([], labelled.schema, companions={"csv": subfolder})
+    parquet, csv = export.new_subfolder(), export.new_subfolder()
+    labelled.write.parquet(export.folder.locate(parquet))
+    write_csv(labelled, export.folder.locate(csv))
+    export.commit([parquet], labelled.schema, companions={"csv": csv})
     return read_csv(spark, export.companion("csv"), labelled.schema).toDF(*EXPORT_HEADINGS)

@@ -43,6 +43,11 @@ class Settings:
         """The first year of county series that a published yearly change can depend on."""
         return max(self.base_year, self.county_series_from)
 
+    @property
+    def first_series_year(self) -> int:
+        """The first year that any series is read for."""
+        return min(self.history_from, self.county_series_from)
+
     @property
     def published_years(self) -> range:
         return range(self.publish_from, self.last_year + 1)
@@ -61,3 +66,5 @@ class Settings:
 
 
 DEFAULTS = Settings()
+# Population series reach far enough back for their changes to be shown from an earlier year.
+POPULATION_DEFAULTS = Settings(publish_from=2010)

@@ -41,6 +41,10 @@ class Inputs:
         """The same inputs with their files listed anew. A table is listed when it is first read."""
         return Inputs(self.spark, self.folder, **self._given)
 
+    def replacing(self, **tables: DataFrame) -> "Inputs":
+        """The same inputs, listed anew, with these frames in place of tables."""
+        return Inputs(self.spark, self.folder, **self._given | tables)
+
     def fingerprint(self, names: Iterable[str]) -> str:
         """A text that stays the same as long as the files of these tables do.
 

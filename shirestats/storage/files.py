@@ -6,6 +6,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+_WRITTEN_IN_THIS_RUN: set[tuple[str, str]] = set()
+
 
 class Folder:
     """A folder on shared storage. Names are relative to it."""
@@ -57,10 +59,30 @@ class Folder:
         if self.exists(name) or not self._fs.rename(draft, self._at(name)):
             raise FileExistsError(self.locate(name))
 
+    def move(self, name: str, to: str) -> None:
+        """Rename a file or folder to a name that is not taken."""
+        if self.exists(to) or not self._fs.rename(self._at(name), self._at(to)):
+            raise OSError(f"{self.locate(name)} could not be moved to {self.locate(to)}")
+
+    def new_name(self, prefix: str) -> str:
+        """An unused name for something that this run is about to write."""
+        name = f"{prefix}{uuid4().hex}"
+        _WRITTEN_IN_THIS_RUN.add((self.path, name))
+        return name
+
+    def remove_if_own(self, name: str) -> bool:
+        """Remove what this run wrote under a :meth:`new_name`. Anything else is left alone."""
+        return (self.path, name) in _WRITTEN_IN_THIS_RUN and self._fs.delete(self._at(name), True)
+
     def _at(self, name: str):
         return self._hadoop_path(self.locate(name))
 
 
+def folders_written_to() -> list[str]:
+    """The folders in which this run has taken a :meth:`Folder.new_name`."""
+    return sorted({path for path, _ in _WRITTEN_IN_THIS_RUN.copy()})
+
+
 def exactly(path: str) -> str:
     """The path for a Spark reader, which would take brackets, braces and stars for a pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

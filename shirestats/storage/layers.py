@@ -4,12 +4,15 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from shirestats.functions.expressions import named
+from shirestats.functions.expressions import named, one_of
 from shirestats.operators.panels import stack
 from shirestats.storage.tables import Table
 
 MAX_LAYERS = 8
+BUCKETS = 16
+SLOTS_PER_BUCKET = 64
 
 
 class GrowingTable(Table):
@@ -18,6 +21,9 @@ class GrowingTable(Table):
     Once there are more than ``MAX_LAYERS``, the newest layers are folded into one, passing
     through ``shrink``. A large old layer joins in only when the later ones have reached its size,
     so the cost of writing follows the deliveries and not the table.
+
+    With ``cluster_by``, a hash of those columns gives each row a slot. A layer has one folder per
+    bucket of slots, with files sorted by slot, so that :meth:`read_near` skips most of it.
     """
 
     def __init__(
@@ -26,20 +32,41 @@ class GrowingTable(Table):
         path: str,
         partition_by: Sequence[str] = (),
         shrink: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        cluster_by: Sequence[str] = (),
     ) -> None:
-        super().__init__(spark, path, partition_by)
+        super().__init__(spark, path, [*partition_by, "bucket"] if cluster_by else partition_by)
         self._shrink = shrink
-
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add the rows in one step, and return them as stored."""
+        hashed = f"pmod(xxhash64({', '.join(cluster_by)}), {BUCKETS * SLOTS_PER_BUCKET})"
+        self._slot = hashed if cluster_by else None
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows in the slots of ``rows``, which include all with equal ``cluster_by``."""
+        slots = [slot for (slot,) in rows.selectExpr(self._slot).distinct().collect()]
+        buckets = {slot // SLOTS_PER_BUCKET for slot in slots}
+        near = f"{one_of('bucket', buckets)} AND {one_of('slot', slots)}"
+        version = self._required()
+        placed = StructType.fromJson(version.schema).add("slot", "long").add("bucket", "long")
+        layers = (self._read_layer(name, placed.jsonValue()) for name in version.layers)
+        return self._combine([layer.where(near).drop("slot", "bucket") for layer in layers])
+
+    def append(self, rows: DataFrame, stamp: str | None = None) -> DataFrame:
+        """Add the rows in one step and return them as stored. Without a stamp the old one stays."""
         previous, schema = self.current(), rows.schema.jsonValue()
         written = self._write_layer(rows)
         layers = [*previous.layers, written] if previous else [written]
         if len(layers) > MAX_LAYERS:
             layers = self._fold_newest(layers, schema)
-        self.commit(layers, rows.schema, after=previous)
+        self.commit(layers, rows.schema, stamp=stamp or previous and previous.stamp, after=previous)
         return self._read_layer(written, schema)
 
+    def _write_layer(self, rows: DataFrame, **options) -> str:
+        if self._slot:
+            place = named(slot=self._slot, bucket=f"{self._slot} DIV {SLOTS_PER_BUCKET}")
+            # Rebalancing, unlike repartitioning, splits a crowded bucket over several tasks.
+            placed = rows.select("*", *place).hint("rebalance", "bucket")
+            rows = placed.sortWithinPartitions(*self.partition_by, "slot")
+        return super()._write_layer(rows, **options)
+
     def _fold_newest(self, layers: list[str], schema: dict) -> list[str]:
         sizes = [self.folder.size(name) for name in layers]
         last = len(layers) - 2
@@ -55,14 +82,19 @@ class KeyedTable(GrowingTable):
     """A table with one row per key (never null): a later layer hides the keys of earlier ones."""
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        partition_by: Sequence[str] = (),
+        cluster_by: Sequence[str] = (),
     ) -> None:
-        super().__init__(spark, path, partition_by)
+        super().__init__(spark, path, partition_by, cluster_by=cluster_by)
         self.keys = list(keys)
 
-    def upsert(self, rows: DataFrame) -> None:
+    def upsert(self, rows: DataFrame, stamp: str | None = None) -> None:
         """Insert the rows, whose keys must be distinct, or put them in place of stored ones."""
-        self.append(rows)
+        self.append(rows, stamp)
 
     def _combine(self, layers: Sequence[DataFrame]) -> DataFrame:
         """The anti join spares the large first layer a shuffle while the later ones are small."""

@@ -1,13 +1,18 @@
-"""Checking a dashboard table and publishing it as Parquet and CSV."""
+"""Checking a dashboard table and publishing it as Parquet and CSV.
+
+A dashboard reads the fixed folders ``<name>`` (Parquet) and ``<name>_csv``. The library's own jobs
+read the versions in ``history/<name>``, which a later publication does not change under them.
+"""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shirestats.session import run_together
 from shirestats.storage.csv_files import write_csv
-from shirestats.storage.files import exactly
+from shirestats.storage.files import Folder, exactly
 from shirestats.storage.tables import Table
 
 
@@ -31,36 +36,58 @@ class Publication:
     key: Sequence[str]
     labels: Mapping[str, str]
 
+    @property
+    def figures(self) -> list[str]:
+        """The numeric columns."""
+        return [name for name, kind in self.columns.items() if kind in ("double", "bigint")]
+
     def table(self, spark: SparkSession, output_dir: str) -> Table:
-        return Table(spark, f"{output_dir}/{self.name}")
+        return Table(spark, f"{output_dir}/history/{self.name}")
 
     def read(self, spark: SparkSession, output_dir: str) -> DataFrame:
         """The published rows under their column names."""
         return self.table(spark, output_dir).read().toDF(*self.columns)
 
     def publish(self, rows: DataFrame, output_dir: str, stamp: str | None = None) -> DataFrame:
-        """Replace the Parquet and CSV copies in one step and return the rows read back.
+        """Replace the Parquet and CSV copies and return the rows read back.
 
-        The rows are computed once, into a draft. The key check and the CSV copy read the draft,
-        which becomes the published table only if both succeed.
+        The rows are computed once, into a draft. The key check and the two copies read the draft,
+        and only if all three succeed are the copies renamed to their fixed paths.
         """
         spark = rows.sparkSession
         self._check_columns(rows)
         table = self.table(spark, output_dir)
-        subfolder = table.new_subfolder()
-        parquet, csv = f"{subfolder}/parquet", f"{subfolder}/csv"
+        parquet, copy, csv = (table.new_subfolder() for _ in range(3))
 
         labelled = rows.toDF(*(self.labels.get(name, name) for name in self.columns))
         labelled.write.parquet(table.folder.locate(parquet))
         draft = spark.read.schema(labelled.schema).parquet(exactly(table.folder.locate(parquet)))
         steps = {
             "key": lambda: self._check_key(draft.toDF(*self.columns)),
+            "parquet": lambda: draft.write.parquet(table.folder.locate(copy)),
             "csv": lambda: write_csv(draft, table.folder.locate(csv)),
         }
         run_together(spark, steps)
-        table.commit([parquet], labelled.schema, companions={"csv": csv}, stamp=stamp)
+        self._swap_in(Folder(spark, output_dir), {self.name: copy, f"{self.name}_csv": csv})
+        table.commit([parquet], labelled.schema, stamp=stamp)
         return table.read().toDF(*self.columns)
 
+    def _swap_in(self, output: Folder, drafts: Mapping[str, str]) -> None:
+        """Put drafts at their fixed paths and keep what was there. A failure undoes all moves."""
+        history, moves, done = f"history/{self.name}", [], []
+        for fixed, draft in drafts.items():
+            if output.exists(fixed):
+                moves.append((fixed, f"{history}/data-{uuid4().hex}"))
+            moves.append((f"{history}/{draft}", fixed))
+        try:
+            for source, target in moves:
+                output.move(source, target)
+                done.append((source, target))
+        except BaseException:
+            for source, target in reversed(done):
+                output.move(target, source)
+            raise
+
     def _check_columns(self, rows: DataFrame) -> None:
         declared = list(self.columns.items())
         if rows.dtypes != declared:

@@ -2,20 +2,19 @@
 
 Spark's own overwrite deletes the old files before the new ones exist. Here new rows go into a
 new subfolder, and a small numbered file in ``_versions`` then names the subfolders that make up
-the table. Until that file exists, readers see the previous version. Nothing is ever deleted;
-:meth:`Table.superseded` lists what may be.
+the table. Until that file exists, readers see the previous version. Nothing is deleted
+unasked; :meth:`Table.superseded` lists what may be.
 """
 
 import json
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shirestats.storage.files import Folder, exactly
+from shirestats.storage.files import Folder, exactly, folders_written_to
 
 _VERSIONS = "_versions"
 
@@ -90,7 +89,7 @@ class Table:
 
     def new_subfolder(self) -> str:
         """An unused name to write under before :meth:`commit`."""
-        return f"data-{uuid4().hex}"
+        return self.folder.new_name("data-")
 
     def commit(
         self,
@@ -114,6 +113,14 @@ class Table:
         unused = (n for n in self.folder.names() if n.startswith("data-") and n not in in_use)
         return sorted(self.folder.locate(name) for name in unused)
 
+    def expire(self) -> list[str]:
+        """Remove the superseded folders that this very run wrote, and return their paths.
+
+        Frames that were read from them stop working. Folders of earlier runs are never touched.
+        """
+        paths = self.superseded() if self.exists() else []
+        return [path for path in paths if self.folder.remove_if_own(path.rpartition("/")[2])]
+
     def _required(self) -> Version:
         version = self.current()
         if version is None:
@@ -137,5 +144,11 @@ class Table:
         return layers[0]
 
 
+def expire_superseded(spark: SparkSession, output_dir: str) -> list[str]:
+    """:meth:`Table.expire` every table that this run wrote inside the folder."""
+    inside = (path for path in folders_written_to() if path.startswith(f"{output_dir}/"))
+    return [removed for path in inside for removed in Table(spark, path).expire()]
+
+
 def _version_file(number: int) -> str:
     return f"{_VERSIONS}/{number:08d}.json"

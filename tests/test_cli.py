@@ -19,11 +19,21 @@ def test_run_takes_years_and_locate_finds_the_files(spark, awkward_dir, output_d
     folders = ["--input", awkward_dir, "--output", output_dir]
     assert main(["run", "state_mart", *folders, "--publish-from", "2021"]) == 0
     capsys.readouterr()
-    assert main(["locate", f"{output_dir}/state_mart"]) == 0
+    assert main(["locate", f"{output_dir}/history/state_mart"]) == 0
     paths = dict(line.split("\t") for line in capsys.readouterr().out.splitlines())
     published = spark.read.parquet(exactly(paths["parquet"]))
     assert min(row.date.year for row in published.collect()) == 2021
-    assert "Median Household Income" in spark.read.csv(exactly(paths["csv"]), header=True).columns
+    csv = spark.read.csv(exactly(f"{output_dir}/state_mart_csv"), header=True)
+    assert "Median Household Income" in csv.columns
+
+
+def test_population_changes_start_at_the_first_published_year(spark, awkward_dir, output_dir):
+    run = ["run", "county_population_change", "--input", awkward_dir, "--output", output_dir]
+    result = Table(spark, f"{output_dir}/results/county_population_change")
+    for options, first_year in (([], 2010), (["--publish-from", "2021", "--expire"], 2021)):
+        assert main([*run, *options]) == 0
+        assert min(row.date.year for row in result.read().collect()) == first_year
+    assert result.superseded() == []
 
 
 def test_mistakes_end_with_a_message(spark, awkward_dir, output_dir, capsys):

@@ -1,3 +1,4 @@
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -6,10 +7,10 @@ from pyspark.errors import PySparkException
 
 from shirestats.storage import layers
 from shirestats.storage.csv_files import read_csv, write_csv
-from shirestats.storage.files import exactly, fingerprint
+from shirestats.storage.files import Folder, exactly, fingerprint
 from shirestats.storage.layers import GrowingTable, KeyedTable
 from shirestats.storage.publishing import Publication, PublicationError
-from shirestats.storage.tables import Table
+from shirestats.storage.tables import Table, expire_superseded
 from shirestats.storage.workspace import CHECKPOINT_SETTING, output_folder, shared_folder
 from tests.compare import assert_same_rows
 
@@ -85,12 +86,43 @@ def test_csv_gives_back_every_text(spark, output_dir):
     assert_same_rows(read_csv(spark, output_dir, rows.schema), rows)
 
 
-def test_both_published_copies_carry_the_labels(spark, output_dir):
-    published = RATES.publish(pairs(spark, [(1, 2.5), (2, None)]), output_dir)
-    table = RATES.table(spark, output_dir)
-    parquet = spark.read.parquet(exactly(table.location()))
-    assert (published.columns, parquet.columns) == (["k", "rate"], ["k", "Rate, in %"])
-    assert_same_rows(read_csv(spark, table.companion("csv"), parquet.schema), published)
+def assert_dashboards_see(spark, output_dir: str, rows: list[tuple]) -> None:
+    parquet = spark.read.parquet(exactly(f"{output_dir}/rates"))
+    assert parquet.columns == ["k", "Rate, in %"]
+    assert_same_rows(parquet, rows)
+    assert_same_rows(read_csv(spark, f"{output_dir}/rates_csv", parquet.schema), rows)
+
+
+def test_the_fixed_paths_hold_exactly_the_current_rows_under_their_labels(spark, output_dir):
+    for rows in ([(1, 2.5), (2, None)], [(3, 1.0)]):
+        assert RATES.publish(pairs(spark, rows), output_dir).columns == ["k", "rate"]
+        assert_dashboards_see(spark, output_dir, rows)
+
+
+def test_a_publication_stopped_between_its_moves_is_undone(spark, output_dir, monkeypatch):
+    RATES.publish(pairs(spark, [(1, 2.5)]), output_dir)
+    move, calls = Folder.move, count(1)
+
+    def failing_move(*arguments) -> None:
+        if next(calls) == 4:
+            raise OSError("stopped")
+        move(*arguments)
+
+    monkeypatch.setattr(Folder, "move", failing_move)
+    with pytest.raises(OSError, match="stopped"):
+        RATES.publish(pairs(spark, [(7, 7.0)]), output_dir)
+    assert_dashboards_see(spark, output_dir, [(1, 2.5)])
+
+
+def test_expiry_removes_only_what_this_run_wrote_and_superseded(spark, output_dir):
+    table = Table(spark, f"{output_dir}/numbers")
+    table.overwrite(spark.range(1))
+    old_location = table.location()
+    table.overwrite(spark.range(2))
+    Path(output_dir, "numbers", "data-of-another-run").mkdir()
+    assert expire_superseded(spark, output_dir) == [old_location]
+    assert table.superseded() == [f"{output_dir}/numbers/data-of-another-run"]
+    assert table.read().count() == 2
 
 
 @pytest.mark.parametrize(
@@ -106,6 +138,7 @@ def test_a_table_that_fails_its_checks_is_not_published(spark, output_dir, spoil
     with pytest.raises(PublicationError, match=complaint):
         RATES.publish(spoil(pairs(spark, [(7, 7.0)])), output_dir)
     assert_same_rows(RATES.read(spark, output_dir), [(1, 2.5)])
+    assert_dashboards_see(spark, output_dir, [(1, 2.5)])
 
 
 def test_a_fingerprint_follows_nested_files(spark, tmp_path):
