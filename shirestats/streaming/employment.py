@@ -1,7 +1,5 @@
 """A live table over the employment log."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 
 from shirestats.functions.expressions import named
@@ -22,13 +20,12 @@ class DistrictEmployment(LiveRollUp):
     key = scope = (*DISTRICT, *EMPLOYMENT_SLICE)
     member = "fips"
 
-    @cached_property
-    def members(self) -> DataFrame:
-        return self.fixed(district_counties(self.inputs))
+    def lookup_of(self, inputs: Inputs) -> DataFrame:
+        return district_counties(inputs)
 
     def figures_of(self, batch: DataFrame) -> DataFrame:
         levels = latest_fetch(batch, EMPLOYMENT_LOG.figure, ["annual_avg_emplvl"])
-        return levels.withColumnRenamed("area_fips", "fips").join(self.members, "fips")
+        return levels.withColumnRenamed("area_fips", "fips").join(self.lookup, "fips")
 
     def merge(self, rows: DataFrame) -> DataFrame:
         return latest_fetch(rows, ["fips", *self.scope], ["annual_avg_emplvl"])

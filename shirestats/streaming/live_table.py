@@ -2,7 +2,7 @@
 
 A revision may arrive years late, so there is no watermark and state could never be evicted. What
 has to be remembered is therefore kept in stored tables and not in executors' memory. A batch
-writes only the rows that it touches.
+reads only the slots of those tables that it touches, and writes only the rows that it changes.
 
 Merging keeps the latest fetch and so ignores order and repeats. A batch that is delivered again
 after a stop therefore changes nothing, whichever of its writes had been finished.
@@ -19,9 +19,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shirestats.operators.joins import FEW_SALTS, salted_join
 from shirestats.settings import DEFAULTS, Settings
-from shirestats.sources.inputs import Inputs
+from shirestats.sources.inputs import InputError, Inputs
 from shirestats.sources.schemas import SCHEMAS
-from shirestats.storage.files import exactly
+from shirestats.storage.files import Folder, exactly
 from shirestats.storage.layers import GrowingTable, KeyedTable
 from shirestats.storage.tables import Table
 from shirestats.storage.workspace import output_folder
@@ -40,11 +40,13 @@ class LiveTable(ABC):
         name: the folder inside the output folder.
         source: the input table that is followed.
         key: the columns that identify a result row.
+        cluster_by: the columns by which batches look up earlier result rows, if they do.
     """
 
     name: str
     source: str
     key: Sequence[str]
+    cluster_by: Sequence[str] = ()
 
     def __init__(
         self, inputs: Inputs, output_dir: str | None = None, settings: Settings = DEFAULTS
@@ -52,7 +54,9 @@ class LiveTable(ABC):
         self.inputs = inputs
         self.settings = settings
         self.folder = f"{output_folder(inputs.spark, output_dir)}/{self.name}"
-        self.results = KeyedTable(inputs.spark, f"{self.folder}/results", self.key)
+        self.results = KeyedTable(
+            inputs.spark, f"{self.folder}/results", self.key, cluster_by=self.cluster_by
+        )
 
     @abstractmethod
     def apply(self, batch: DataFrame) -> None:
@@ -69,6 +73,7 @@ class LiveTable(ABC):
 
         ``trigger`` is passed to Spark. A restarted query goes on after its last finished batch.
         """
+        self.lookup = self._checked_lookup()
         path = path or self.inputs.path(self.source)
         options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": _ANY_AGE}
         stream = self.inputs.spark.readStream.schema(SCHEMAS[self.source]).options(**options)
@@ -94,23 +99,39 @@ class LiveTable(ABC):
             self.apply(self.inputs[self.source].where("false"))
         return self.read()
 
-    def fixed(self, lookup: DataFrame) -> DataFrame:
-        """A static lookup as it was when the table was started.
+    def lookup_of(self, inputs: Inputs) -> DataFrame | None:
+        """The static rows, if any, that decide which of the source's rows matter."""
+        return None
 
-        Stored results rest on it, so it outlives restarts. To use a new one, start a new folder.
-        """
-        stored = Table(self.inputs.spark, f"{self.folder}/lookup")
-        return stored.read() if stored.exists() else stored.overwrite(lookup)
+    @cached_property
+    def lookup(self) -> DataFrame | None:
+        """The stored :meth:`lookup_of`. Every start checks that it is still current."""
+        return self._checked_lookup()
+
+    def _checked_lookup(self) -> DataFrame | None:
+        rows = self.lookup_of(self.inputs.reopened())
+        if rows is None:
+            return None
+        table = Table(self.inputs.spark, f"{self.folder}/lookup")
+        if not table.exists():
+            return table.overwrite(rows)
+        stored = table.read()
+        if not rows.subtract(stored).union(stored.subtract(rows)).isEmpty():
+            raise InputError(
+                f"the lists behind {self.folder} have changed, and rows that it has passed over "
+                "may now matter; start the stream in a new output folder"
+            )
+        return stored
 
     def _landed_files(self) -> tuple[str, int]:
         """The folder to follow and its number of files.
 
-        A stream takes whole files, so a log that was packed into one or two is first copied into
-        several. The copy is reused until the log changes.
+        A folder is followed as it is. Spark cannot follow a plain file, so that is first copied
+        into a folder of several; the copy is reused until the file is replaced.
         """
-        n_files = len(self.inputs.reopened()[self.source].inputFiles())
-        if not 0 < n_files < CATCH_UP_BATCHES:
-            return self.inputs.path(self.source), n_files
+        path = self.inputs.path(self.source)
+        if not Folder(self.inputs.spark, path).is_file(""):
+            return path, len(self.inputs.reopened()[self.source].inputFiles())
         unpacked = Table(self.inputs.spark, f"{self.folder}/unpacked")
         stamp = self.inputs.fingerprint([self.source])
         if not unpacked.was_built_from(stamp):
@@ -148,18 +169,19 @@ class LiveRollUp(LiveTable):
 
     @cached_property
     def figures(self) -> GrowingTable:
-        return GrowingTable(self.inputs.spark, f"{self.folder}/figures", shrink=self.merge)
+        path = f"{self.folder}/figures"
+        return GrowingTable(self.inputs.spark, path, shrink=self.merge, cluster_by=self.scope)
 
     def apply(self, batch: DataFrame) -> None:
-        earlier = self.figures.read() if self.figures.exists() else None
+        is_first = not self.figures.exists()
         current = self.figures.append(self.figures_of(batch))
-        if earlier is not None:
-            current = self.merge(current.unionByName(self._in_groups_of(current, earlier)))
+        if not is_first:
+            current = self.merge(self._in_groups_of(current, self.figures.read_near(current)))
         self.results.upsert(self.derive(current))
 
-    def _in_groups_of(self, arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+    def _in_groups_of(self, arrived: DataFrame, near: DataFrame) -> DataFrame:
         """Groups are matched by a hash. A collision merely derives one more whole group again."""
         group = f"xxhash64({', '.join(self.scope)}) AS _group"
-        touched, stored = arrived.selectExpr(group).distinct(), earlier.selectExpr("*", group)
+        touched, stored = arrived.selectExpr(group).distinct(), near.selectExpr("*", group)
         found = salted_join(stored, touched, ["_group"], [self.member], "left_semi", FEW_SALTS)
         return found.drop("_group")

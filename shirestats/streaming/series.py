@@ -1,7 +1,5 @@
 """Live tables over the log of series observations."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 
 from shirestats.functions.dates import since
@@ -24,12 +22,14 @@ class CurrentObservations(LiveTable):
     name = "current_observations"
     source = SERIES_LOG.table
     key = SERIES_LOG.figure
+    cluster_by = ("series_id",)
 
     def apply(self, batch: DataFrame) -> None:
         rows = batch.select("*", *named(first_fetched_at="fetched_at"))
         if self.results.exists():
             touched = batch.select(*self.key).distinct()
-            rows = rows.unionByName(self.read().join(touched, list(self.key), "left_semi"))
+            near = self.results.read_near(batch)
+            rows = rows.unionByName(near.join(touched, list(self.key), "left_semi"))
         merged = named(
             obs_value=latest("obs_value"),
             fetched_at="max(fetched_at)",
@@ -47,14 +47,13 @@ class AnnualAverages(LiveRollUp):
     scope = ("series_id", "year")
     member = "obs_date"
 
-    @cached_property
-    def monthly_series(self) -> DataFrame:
-        return self.fixed(series_of_frequency(self.inputs, MONTHLY))
+    def lookup_of(self, inputs: Inputs) -> DataFrame:
+        return series_of_frequency(inputs, MONTHLY)
 
     def figures_of(self, batch: DataFrame) -> DataFrame:
         recent = batch.where(since("obs_date", self.settings.history_from))
         figures = self.merge(recent.select("*", *named(year="year(obs_date)")))
-        return figures.join(self.monthly_series, "series_id", "left_semi")
+        return figures.join(self.lookup, "series_id", "left_semi")
 
     def merge(self, rows: DataFrame) -> DataFrame:
         return latest_fetch(rows, ["series_id", "year", "obs_date"], ["obs_value"])
@@ -77,16 +76,15 @@ class CountyUnemployment(LiveRollUp):
     scope = ("fips",)
     member = "date"
 
-    @cached_property
-    def series_ids(self) -> DataFrame:
-        return self.fixed(county_series_ids(self.inputs, LABOUR))
+    def lookup_of(self, inputs: Inputs) -> DataFrame:
+        return county_series_ids(inputs, LABOUR)
 
     def figures_of(self, batch: DataFrame) -> DataFrame:
         first_years = dict.fromkeys(LABOUR, self.settings.county_base_year)
         wanted = batch.where(wanted_series(COUNTY_SERIES, first_years))
         return (
             latest_fetch(wanted, SERIES_LOG.figure, ["obs_value"])
-            .join(self.series_ids, "series_id")
+            .join(self.lookup, "series_id")
             .selectExpr("fips", "measure", "obs_date AS date", "obs_value", "fetched_at")
         )
 

@@ -2,11 +2,14 @@ import json
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from shirestats import Inputs, streaming
 from shirestats.sources.downloads import import_downloads
+from shirestats.sources.inputs import InputError
+from shirestats.sources.schemas import SCHEMAS
 from shirestats.statements import statement_of
 from shirestats.storage import layers
 from shirestats.streaming.employment import DistrictEmployment
@@ -77,11 +80,48 @@ def test_a_packed_log_arrives_in_several_batches_and_only_once(spark, awkward_di
         assert live.results.current().number == 3
 
 
-def test_catching_up_again_sees_each_new_file(spark, tmp_path, output_dir):
-    live = CurrentObservations(Inputs(spark, str(tmp_path)), output_dir)
-    for day in (1, 2, 3):
+def test_each_file_of_a_growing_folder_is_read_exactly_once(spark, tmp_path, output_dir):
+    live, delivered = CurrentObservations(Inputs(spark, str(tmp_path)), output_dir), []
+    apply = live.apply
+    live.apply = lambda batch: delivered.extend(batch.collect()) or apply(batch)
+    for day in (1, 2, 3, 4):
         land(tmp_path, live.source, str(day), [("S", jan(2020), float(day), fetched(day))])
         assert_same_rows(live.catch_up(), [("S", jan(2020), day, fetched(day), fetched(1))])
+    assert [row.obs_value for row in delivered] == [1, 2, 3, 4]
+
+
+@pytest.mark.parametrize(
+    "kind, state", [(CurrentObservations, "results"), (CountyUnemployment, "figures")]
+)
+def test_a_batch_reads_only_the_stored_files_that_it_touches(
+    spark, tmp_path, output_dir, kind, state
+):
+    counties = [(f"{i:05d}", "Elm", "AA") for i in range(300)]
+    log = [(f"LAUCN{fips}0000000004A", jan(2020), 1.0, fetched(1)) for fips, *_ in counties]
+    inputs = Inputs(spark, write_tables(tmp_path, counties=counties, series_observations=log))
+    live = kind(inputs, output_dir)
+    live.apply(inputs[kind.source])
+    files = {path: path.read_bytes() for path in Path(live.folder, state).rglob("*.parquet")}
+    others = [path for path in files if "00123" not in str(pq.ParquetFile(path).read().to_pylist())]
+    assert len(others) >= 0.9 * len(files)
+
+    # Reading any of the other files would now fail.
+    for path in others:
+        path.write_bytes(b"spoilt on purpose")
+    revision = [("LAUCN001230000000004A", jan(2020), 2.0, fetched(2))]
+    live.apply(spark.createDataFrame(revision, SCHEMAS[kind.source]))
+    for path in others:
+        path.write_bytes(files[path])
+    assert sorted(row[2] for row in live.read().collect()) == [1] * 299 + [2]
+
+
+def test_a_changed_lookup_stops_the_stream_with_a_message(spark, tmp_path, output_dir):
+    counties = [("01001", "Elm", "AA"), ("01003", "Yew", "AA")]
+    data_dir = write_tables(tmp_path, counties=counties[:1])
+    streaming.stream_county_unemployment(spark, data_dir, output_dir)
+    write_file(tmp_path / "counties.parquet", "counties", counties)
+    with pytest.raises(InputError, match="have changed"):
+        streaming.stream_county_unemployment(spark, data_dir, output_dir)
 
 
 def test_imported_downloads_can_be_streamed(spark, tmp_path, output_dir):
