@@ -9,7 +9,7 @@ response is unusable, the record's ``position``.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shirestats.functions.expressions import literal, named, one_of
@@ -29,9 +29,8 @@ class JsonLayout:
     path: Sequence[str]
     record: str
 
-    @property
-    def payload_type(self) -> str:
-        declared = f"array<{self.record}>"
+    def payload_type(self, record: str | None = None) -> str:
+        declared = f"array<{record or self.record}>"
         for field in reversed(self.path):
             declared = f"struct<{field}: {declared}>"
         return declared
@@ -155,27 +154,39 @@ def _judged(responses: DataFrame, json_feeds: Sequence[str]) -> DataFrame:
 def _with_json(responses: DataFrame, feeds: Sequence[str]) -> DataFrame:
     """Add ``_complete`` and the records of each feed.
 
-    Spark's JSON parsers stop after the first value and overlook what follows it, so the payload
-    is wrapped in an object whose last field is only reached if nothing is missing or left over.
+    Spark's JSON parsers stop after the first value and overlook what follows it. The payload is
+    therefore read as a field of an object and counted as an element of an array, each time with
+    something after it. A tail may fit into one of the two, but no tail fits into both.
+
     The declared schema is fast but gives up on a whole array over one element of another type.
-    The few payloads that it rejects are read again as variants, which lose only that element.
+    The few payloads that it rejects are read again as variants, which lose only that element, or
+    element by element if a key repeats, which a variant cannot hold.
     """
-    wrapped = f"""CASE WHEN _problem IS NULL AND {one_of("feed", feeds)}
-        THEN concat('{{"', feed, '":', payload, ',"closed":true}}') END"""
-    bodies = ", ".join(f"{feed} {JSON_LAYOUTS[feed].payload_type}" for feed in feeds)
-    schema = f"{bodies}, closed boolean, failure string"
-    declared = F.from_json(F.expr(wrapped), schema, _STRICT_JSON)
-    fits = "(_declared.failure IS NULL AND _declared.closed <=> true)"
+    payload = f"CASE WHEN _problem IS NULL AND {one_of('feed', feeds)} THEN payload END"
+    wrapped = F.expr(f"""concat('{{"', feed, '":', {payload}, ',"closed":true}}')""")
+
+    def parsed(record: str | None = None) -> Column:
+        bodies = ", ".join(f"{feed} {JSON_LAYOUTS[feed].payload_type(record)}" for feed in feeds)
+        return F.from_json(wrapped, f"{bodies}, closed boolean, failure string", _STRICT_JSON)
+
+    def whole(reading: str) -> str:
+        return f"({reading}.failure IS NULL AND {reading}.closed <=> true)"
 
     records = {}
     for feed in feeds:
         layout = JSON_LAYOUTS[feed]
         path = ".".join([feed, *layout.path])
-        loose = f"try_variant_get(_variant, '$.{path}', 'array<{layout.record}>')"
-        records[f"_{feed}"] = f"IF({fits}, _declared.{path}, {loose})"
-    complete = f"{fits} OR try_variant_get(_variant, '$.closed', 'boolean') <=> true"
+        records[f"_{feed}"] = f"""CASE
+            WHEN {whole("_declared")} THEN _declared.{path}
+            WHEN _variant IS NULL
+                THEN transform(_elements.{path}, element -> from_json(element, '{layout.record}'))
+            ELSE try_variant_get(_variant, '$.{path}', 'array<{layout.record}>') END"""
+    complete = f"""({whole("_declared")} OR _variant IS NOT NULL OR {whole("_elements")})
+        AND json_array_length(concat('[', {payload}, ',0]')) <=> 2"""
+    rejected = F.expr(f"NOT {whole('_declared')}")
+    again = {"_variant": F.try_parse_json(wrapped), "_elements": parsed("string")}
     return (
-        responses.withColumn("_declared", declared)
-        .select("*", *named(_variant=f"CASE WHEN NOT {fits} THEN try_parse_json({wrapped}) END"))
+        responses.withColumn("_declared", parsed())
+        .withColumns({name: F.when(rejected, reading) for name, reading in again.items()})
         .select(*responses.columns, *named(_complete=complete, **records))
     )

@@ -68,6 +68,25 @@ def test_no_cut_of_a_payload_passes_for_complete(spark):
     assert {row.verdict for row in judged.collect()} == {"malformed"}
 
 
+def test_no_tail_passes_for_complete(spark):
+    accounts = '{"BEAAPI":{"Results":{"Data":[{"TimePeriod":"2020"}]}}}'
+    payloads = {"series": SERIES, "survey": '[["S1501_C01_001E","us"],["5","1"]]'}
+    payloads |= {"regional": accounts, "national": accounts}
+    tails = [',"count":1', ',"closed":true} junk', ",1", '],"x":[1', ",0]", "]", " x", ","]
+    cases = [(feed, payload + tail) for feed, payload in payloads.items() for tail in tails]
+    rows = [(i, feed, feed, fetched(1), 200, payload) for i, (feed, payload) in enumerate(cases)]
+    responses = spark.createDataFrame(rows, SCHEMAS["saved_responses"])
+    assert {row.verdict for row in with_verdict(responses).collect()} == {"malformed"}
+    for feed in (feeds.SERIES, feeds.SCHOOLING, feeds.REGIONAL, feeds.NATIONAL):
+        assert [row.reason for row in feed.parse(responses).collect()] == ["malformed"] * len(tails)
+
+
+def test_a_repeated_key_beside_a_stray_element_loses_no_row(load):
+    payload = '{"a":1,"a":2,"observations":[7,{"date":"2020-01-01","value":"4.5"}]}'
+    rows, _ = load(feeds.SERIES, "series_id=S", payload)
+    assert_same_rows(rows, [("S", jan(2020), 4.5)])
+
+
 def test_triage_keeps_unusable_payloads_and_asks_again_only_where_needed(
     spark, tmp_path, output_dir
 ):
