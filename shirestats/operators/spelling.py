@@ -3,7 +3,11 @@
 A known name is cut into eight segments. Two edits touch at most two of them, so a near spelling
 holds the other six unchanged and shifted by at most two places. Hashing those six gives 28
 signatures per known name, however long it is, and each covers three quarters of the name, so few
-unrelated names share one. No match is missed, and candidates are verified on the whole names.
+unrelated names share one.
+
+Names with a long common stem or suffix do crowd a signature. There the two touched segments are
+keyed as well, by what is left of them after deleting up to two characters, in which any two near
+spellings agree. No match is missed, and candidates are verified on the whole names.
 """
 
 from collections.abc import Sequence
@@ -12,9 +16,12 @@ from itertools import combinations, product
 from pyspark.sql import DataFrame
 
 from shirestats.functions.expressions import named
+from shirestats.operators.joins import salted_join
 
 MAX_EDITS = 2
 _SEGMENTS = 8
+# A signature with more known names than this is crowded.
+_CROWD = 8
 # By how many characters the first and the second touched segment can have grown.
 _GROWTHS = [
     (first, second)
@@ -31,17 +38,38 @@ def near_spellings(
     Both inputs must be distinct on scope and name. ``distance`` counts insertions, deletions
     and substitutions of code points.
     """
-    probes = _with_signatures(typed, typed_name, _GROWTHS)
-    index = _with_signatures(known, known_name, [(0, 0)])
     return (
-        probes.join(index, [*scope, "_signature"])
-        .drop("_signature")
+        candidate_spellings(typed, known, scope, typed_name, known_name)
         .select("*", *named(distance=f"levenshtein({typed_name}, {known_name}, {MAX_EDITS})"))
         .where("distance >= 0")
         .distinct()
     )
 
 
+def candidate_spellings(
+    typed: DataFrame, known: DataFrame, scope: Sequence[str], typed_name: str, known_name: str
+) -> DataFrame:
+    """The pairs that :func:`near_spellings` has to verify, some of them more than once."""
+    signature = [*scope, "_signature"]
+    probes = _with_signatures(typed, typed_name, _GROWTHS)
+    index = _with_signatures(known, known_name, [(0, 0)])
+    crowded = index.groupBy(*signature).agg(*named(_crowd="count(1)")).where(f"_crowd > {_CROWD}")
+
+    # Deleting at place 0 deletes nothing.
+    shortened = """array_distinct(flatten(transform(sequence(0, length(_touched)), i ->
+        transform(sequence(i, length(_touched)), j -> concat(
+            left(_touched, i - 1), substr(_touched, i + 1, j - i - 1), substr(_touched, j + 1)
+        )))))"""
+
+    def keyed(rows: DataFrame, name: str) -> DataFrame:
+        rest = f"explode(IF(_crowd IS NULL, array(''), {shortened})) AS _rest"
+        marked = salted_join(rows, crowded, signature, spread_by=[name])
+        return marked.selectExpr("*", rest).drop("_crowd", "_touched")
+
+    pairs = keyed(probes, typed_name).join(keyed(index, known_name), [*signature, "_rest"])
+    return pairs.drop("_signature", "_rest")
+
+
 def _with_signatures(rows: DataFrame, name: str, growths: Sequence[tuple[int, int]]) -> DataFrame:
     """One row per choice of two touched segments and of how much each has grown."""
 
@@ -54,11 +82,15 @@ def _with_signatures(rows: DataFrame, name: str, growths: Sequence[tuple[int, in
     head = f"substr({name}, 1, {edge('_i')})"
     middle = f"substr({name}, {edge('_i + 1')} + _di + 1, {edge('_j')} - {edge('_i + 1')})"
     tail = f"substr({name}, {edge('_j + 1')} + _di + _dj + 1)"
+    first = f"substr({name}, {edge('_i')} + 1, {edge('_i + 1')} - {edge('_i')} + _di)"
+    second = f"substr({name}, {edge('_j')} + _di + 1, {edge('_j + 1')} - {edge('_j')} + _dj)"
+    keys = named(
+        _signature=f"xxhash64(_length, _i, _j, {head}, {middle}, {tail})",
+        _touched=f"concat({first}, {second})",
+    )
     return (
         rows.selectExpr("*", f"{each(growths)} AS (_di, _dj)")
         .selectExpr("*", f"length({name}) - _di - _dj AS _length")
         .selectExpr("*", f"{each(list(combinations(range(_SEGMENTS), 2)))} AS (_i, _j)")
-        .select(
-            *rows.columns, *named(_signature=f"xxhash64(_length, _i, _j, {head}, {middle}, {tail})")
-        )
+        .select(*rows.columns, *keys)
     )

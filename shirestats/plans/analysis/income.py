@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shirestats.functions.arithmetic import whole_persons
 from shirestats.functions.expressions import named
 from shirestats.operators.changes import rows_earlier
+from shirestats.operators.lookups import salted_lookup
 from shirestats.operators.ordering import median_from_standing, with_standing
 from shirestats.operators.panels import to_panel
 from shirestats.plans.shared.geography import DISTRICT, EVERYWHERE, in_districts
@@ -47,7 +48,10 @@ def county_income_ranks(
         *in_nation, *named(national_rank="n_before + 1", n_ranked="n_total")
     )
     gained = f"{rows_earlier('national_rank', 1, ['fips'])} - national_rank"
-    ranked = incomes.join(state_ranks, in_state).join(national_ranks, in_nation)
+    ranked = incomes
+    for ranks, keys in ((state_ranks, in_state), (national_ranks, in_nation)):
+        ties = incomes.groupBy(*keys).count()
+        ranked = salted_lookup(ranked, ranks, keys, spread_by=["fips"], sizes=ties)
     return ranked.select(
         *incomes.columns, "state_rank", "national_rank", "n_ranked", *named(places_gained=gained)
     )

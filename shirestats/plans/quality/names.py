@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shirestats.functions.expressions import named
 from shirestats.functions.text import county_of
-from shirestats.operators.joins import salted_join
+from shirestats.operators.joins import FEW_SALTS, salted_join
 from shirestats.operators.panels import stack_tagged
 from shirestats.operators.spelling import near_spellings
 from shirestats.plans.shared.geography import COUNTY_NAME
@@ -65,10 +65,10 @@ def crosswalk_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     folded = "lower(trim(county_name))"
-    unmatched = (
-        inputs["district_members"]
-        .join(inputs["counties"], COUNTY_NAME, "left_anti")
-        .select("entry_id", "state_abbr", *named(entry_name="county_name", typed=folded))
+    entries, names = inputs["district_members"], inputs["counties"].select(*COUNTY_NAME).distinct()
+    unknown = salted_join(entries, names, COUNTY_NAME, ["entry_id"], "left_anti", FEW_SALTS)
+    unmatched = unknown.select(
+        "entry_id", "state_abbr", *named(entry_name="county_name", typed=folded)
     )
     known = (
         inputs["counties"]

@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from shirestats.operators.spelling import near_spellings
+from shirestats.operators.spelling import candidate_spellings, near_spellings
 from tests.compare import assert_same_rows
 
 
@@ -38,3 +38,17 @@ def test_no_near_spelling_is_missed(spark, letters, longest):
     close_in_length = ((a, b) for a in typed for b in known if abs(len(a) - len(b)) <= 2)
     expected = [(1, a, b, d) for a, b in close_in_length if (d := edit_distance(a, b)) <= 2]
     assert_same_rows(pairs, expected)
+
+
+def test_a_common_suffix_neither_pairs_all_names_nor_hides_a_match(spark):
+    rng, letters = random.Random(1), "abcdefghijklmnopqrstuvwxyz"
+    known = {"".join(rng.choices(letters, k=5)) + " charter township" for _ in range(500)}
+    typed = {mistype(name, letters, rng) for name in sorted(known)[::10]}
+    sides = (
+        spark.createDataFrame([(1, name) for name in typed], "scope int, typed string"),
+        spark.createDataFrame([(1, name) for name in known], "scope int, known string"),
+    )
+    candidates = candidate_spellings(*sides, ["scope"], "typed", "known")
+    assert candidates.distinct().count() < 10 * len(typed)
+    expected = [(1, a, b, d) for a in typed for b in known if (d := edit_distance(a, b)) <= 2]
+    assert_same_rows(near_spellings(*sides, ["scope"], "typed", "known"), expected)
