@@ -25,17 +25,32 @@ def salted_join(
     spread_by: Sequence[str],
     how: str = "left",
     salts: int = SALTS,
+    used: str | None = None,
 ) -> DataFrame:
-    """Join every member row to the row of its group (``inner``, ``left`` or ``left_semi``).
+    """Join every member row to the row of its group (``inner`` or any kind of ``left``).
 
     Each group row is copied ``salts`` times and a member picks its copy by ``spread_by``, so a
     crowded group goes to several tasks. The salt also gives both sides a shuffle of their own,
     which adaptive execution needs to split those tasks further; it cannot split a join that
     sits directly on an aggregate with the same keys.
+
+    Groups that were aggregated from the members can name a column of :func:`used_salts`. They are
+    then copied only for the salts that occur, so the copies never outnumber the members.
     """
-    salt = f"pmod(hash({', '.join(spread_by)}), {salts}) AS _salt"
     copies = groups.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
-    return members.selectExpr("*", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
+    if used:
+        copies = copies.where(f"bit_get({used}, _salt) = 1").drop(used)
+    salted = members.selectExpr("*", f"{_salt(spread_by, salts)} AS _salt")
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def used_salts(spread_by: Sequence[str]) -> str:
+    """Aggregate: one bit for every salt that a group's members have in :func:`salted_join`."""
+    return f"bit_or(shiftleft(1L, {_salt(spread_by, SALTS)}))"
+
+
+def _salt(spread_by: Sequence[str], salts: int) -> str:
+    return f"pmod(hash({', '.join(spread_by)}), {salts})"
 
 
 def range_join(points: DataFrame, ranges: DataFrame, point: str, low: str, high: str) -> DataFrame:

@@ -21,9 +21,13 @@ def broadcast_if_small(lookup: DataFrame, source: DataFrame, fan_out: int = 1) -
     the facts than a lookup that was itself joined. This applies the session's broadcast threshold
     to the source's files instead. Beyond it, or if their size is unknown, nothing is marked.
     """
+    return F.broadcast(lookup) if is_small(source, fan_out) else lookup
+
+
+def is_small(source: DataFrame, fan_out: int = 1) -> bool:
+    """Whether ``fan_out`` times the source's files fit within the session's broadcast threshold."""
     threshold = source.sparkSession._jconf.autoBroadcastJoinThreshold()
-    small = estimated_bytes(source) * fan_out * _EXPANSION <= threshold
-    return F.broadcast(lookup) if small else lookup
+    return estimated_bytes(source) * fan_out * _EXPANSION <= threshold
 
 
 def estimated_bytes(rows: DataFrame) -> int:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shirestats.functions.arithmetic import ratio, strict_sum
-from shirestats.functions.expressions import literal, named, one_of
+from shirestats.functions.expressions import literal, named, one_of, rows_of
 from shirestats.operators.changes import FIVE_YEARS, Change, with_changes
 from shirestats.operators.figures import latest
 from shirestats.operators.joins import salted_join
@@ -21,9 +21,8 @@ def industry_employment_change(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Five-year employment change of every area, ownership and industry, beside the nation's."""
-    in_years = one_of("data_year", settings.employment_years)
     changes = with_changes(
-        current_employment(Inputs(spark, data_dir), in_years),
+        _levels_by_year(Inputs(spark, data_dir), settings.employment_years),
         ["fips", "own_code", "industry_code"],
         [Change("change_5yr", "annual_avg_emplvl", FIVE_YEARS, base="lag_5yr")],
         order="data_year",
@@ -189,3 +188,25 @@ def approx_reporting_areas(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("industry_code", "period")
         .agg(*named(n_rows="sum(n_rows)", approx_areas="hll_sketch_estimate(hll_union_agg(areas))"))
     )
+
+
+def _levels_by_year(inputs: Inputs, years: range) -> DataFrame:
+    """Current employment levels, with all years of an area, ownership and industry in one task.
+
+    One aggregation picks the latest fetch of each year, so a window over them needs no shuffle.
+    """
+    picks, rows = {}, []
+    for year in years:
+        picks[f"jobs_{year}"] = latest("annual_avg_emplvl", f"data_year = {year}")
+        picks[f"has_{year}"] = f"max(data_year = {year})"
+        level = {"annual_avg_emplvl": f"jobs_{year}", "present": f"has_{year}"}
+        rows.append({"data_year": literal(year), **level})
+    return (
+        inputs["area_employment"]
+        .where(one_of("data_year", years))
+        .groupBy(*named(fips="area_fips"), "own_code", "industry_code")
+        .agg(*named(**picks))
+        .selectExpr("fips", "own_code", "industry_code", f"inline({rows_of(rows)})")
+        .where("present")
+        .drop("present")
+    )

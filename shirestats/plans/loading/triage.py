@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shirestats.functions.expressions import named
-from shirestats.operators.joins import salted_join
+from shirestats.operators.joins import salted_join, used_salts
 from shirestats.sources.inputs import Inputs
 from shirestats.sources.responses import OK, with_verdict
 from shirestats.storage.tables import Table
@@ -26,10 +26,10 @@ def response_triage(spark: SparkSession, data_dir: str, output_dir: str | None =
     verdicts = stored.select("response_id", "feed", "request_path", "verdict")
     unanswered = (
         verdicts.groupBy("request_path")
-        .agg(*named(never_ok=f"every(verdict <> '{OK}')"))
+        .agg(*named(never_ok=f"every(verdict <> '{OK}')", salts=used_salts(["response_id"])))
         .where("never_ok")
     )
-    flagged = salted_join(verdicts, unanswered, ["request_path"], spread_by=["response_id"])
+    flagged = salted_join(verdicts, unanswered, ["request_path"], ["response_id"], used="salts")
     return flagged.select(*verdicts.columns, *named(needs_refetch="never_ok IS NOT NULL"))
 
 

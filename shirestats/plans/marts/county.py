@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shirestats.functions.arithmetic import strict_sum, whole_persons
 from shirestats.functions.dates import since
-from shirestats.operators.joins import salted_join
+from shirestats.operators.joins import salted_join, used_salts
 from shirestats.operators.panels import stack, to_facts, to_panel
 from shirestats.plans.indicators import definitions
 from shirestats.plans.indicators.definitions import county_indicators, district_indicators
@@ -99,7 +99,7 @@ def build_county_mart(inputs: Inputs, settings: Settings = DEFAULTS) -> DataFram
     published = since("date", settings.publish_from)
     counties = with_county_figures(panel, settings).where(published)
     districts = district_figures(panel.where("district IS NOT NULL"), settings).where(published)
-    rows = salted_join(counties, districts, [*DISTRICT, "date"], spread_by=["fips"])
+    rows = salted_join(counties, districts, [*DISTRICT, "date"], spread_by=["fips"], used="salts")
     return rows.selectExpr(*COUNTY_MART.columns)
 
 
@@ -154,15 +154,21 @@ def district_figures(members: DataFrame, settings: Settings) -> DataFrame:
     A member that has any figure for a date must have all of them, or the district's total is
     null. Population is the exception: it is added up over the members that have a series.
     """
+    return district_indicators(members, district_definitions(settings))
+
+
+def district_definitions(settings: Settings) -> list[definitions.Indicator]:
+    """The seven district indicators, each with the rows over which its change is counted."""
     recent = since("date", settings.base_year)
     population = replace(
         definitions.DISTRICT_POPULATION,
         levels={
             "add_pop": strict_sum("county_population", among="has_population"),
             "any_population": "max(has_population)",
+            "salts": used_salts(["fips"]),
         },
     )
-    indicators = [
+    return [
         population.among("any_population"),
         definitions.DISTRICT_EMPLOYMENT,
         definitions.DISTRICT_GDP.among(recent),
@@ -171,4 +177,3 @@ def district_figures(members: DataFrame, settings: Settings) -> DataFrame:
         definitions.DISTRICT_POVERTY.among(recent),
         definitions.DISTRICT_EDUCATION.among(recent),
     ]
-    return district_indicators(members, indicators)

@@ -1,11 +1,13 @@
 """The state table. States publish their own figures; nothing is summed from counties."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shirestats.functions.dates import since
 from shirestats.functions.expressions import named
 from shirestats.operators.changes import FIVE_YEARS, TEN_YEARS, Change, with_changes
 from shirestats.operators.panels import annual_means, stack, to_facts, to_panel
+from shirestats.operators.sizes import is_small
 from shirestats.plans.shared import measures
 from shirestats.plans.shared.geography import state_areas
 from shirestats.settings import DEFAULTS, Settings
@@ -76,6 +78,7 @@ def build_state_mart(inputs: Inputs, settings: Settings = DEFAULTS) -> DataFrame
 
     Each change looks back over the years of its own source; the five series count as one.
     """
+    inputs = _without_other_areas(inputs)
     observations = measures.state_series(inputs, dict.fromkeys(STATE_SERIES, settings.history_from))
     series = annual_means(observations, ["state_abbr", "measure"], "date", "amount")
     employment = measures.total_employment(inputs, settings.employment_years)
@@ -103,3 +106,15 @@ def build_state_mart(inputs: Inputs, settings: Settings = DEFAULTS) -> DataFrame
     )
     rows = with_changes(levels, ["state_abbr"], _CHANGES)
     return rows.where(since("date", settings.publish_from)).selectExpr(*STATE_MART.columns)
+
+
+def _without_other_areas(inputs: Inputs) -> Inputs:
+    """Drop the counties' fetches at the scan, while the states are few enough to broadcast."""
+    if not is_small(inputs["states"]):
+        return inputs
+    codes = F.broadcast(inputs["states"].select("state_fips"))
+    logs = {
+        table: inputs[table].join(codes, F.col(area) == F.col("state_fips"), "left_semi")
+        for table, area in {"area_employment": "area_fips", "regional_accounts": "geo_fips"}.items()
+    }
+    return inputs.replacing(states=inputs["states"], **logs)

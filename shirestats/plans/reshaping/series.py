@@ -29,8 +29,9 @@ def annual_series_average(
         .where("needed > 1")
     )
     annual_value = finished_mean("coalesce(needed, 1)")
+    # The calendar bounds a series' current observations, and one shuffle serves mean and join.
     return (
-        annual_means(observations, ["series_id"], "obs_date", "obs_value")
+        annual_means(observations.repartition("series_id"), ["series_id"], "obs_date", "obs_value")
         .join(more_than_annual, "series_id", "left")
         .select("series_id", "date", "n_values", *named(annual_value=annual_value))
     )

@@ -2,8 +2,15 @@ import random
 
 import pytest
 
+from shirestats.functions.expressions import named
 from shirestats.operators import sizes
-from shirestats.operators.joins import align_on_shared_columns, range_join, repeat_rows, salted_join
+from shirestats.operators.joins import (
+    align_on_shared_columns,
+    range_join,
+    repeat_rows,
+    salted_join,
+    used_salts,
+)
 from shirestats.operators.lookups import lookup, salted_lookup, with_salt
 from tests.compare import assert_same_rows
 
@@ -31,6 +38,14 @@ def test_salted_join_spreads_a_single_group(spark):
     assert largest_partition_share(salted_join(members, group, ["g"], ["id"], "inner")) < 0.4
 
 
+def test_a_group_is_copied_only_for_the_salts_of_its_members(spark):
+    members = spark.range(300).selectExpr("least(id, 100) AS g", "id")
+    groups = members.groupBy("g").agg(*named(salts=used_salts(["id"])))
+    # A full join shows every copy that no member picked as a row of its own.
+    assert_same_rows(salted_join(members, groups, ["g"], ["id"], "full", used="salts"), members)
+    assert salted_join(members, groups, ["g"], ["id"], "inner", used="salts").count() == 300
+
+
 def test_range_join_agrees_with_brute_force(spark):
     rng = random.Random(3)
     lows = [rng.randint(-300, 300) for _ in range(60)]

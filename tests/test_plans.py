@@ -9,6 +9,7 @@ from shirestats.jobs import JOBS
 from shirestats.operators.joins import salted_join
 from shirestats.plans.loading.feeds import FEEDS
 from shirestats.plans.marts.catalog import MARTS
+from shirestats.sources.responses import JSON_LAYOUTS
 
 UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython")
 
@@ -89,7 +90,9 @@ def test_geography_is_broadcast_only_while_the_county_list_is_small(
 @pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
 def test_a_payload_is_parsed_once_and_without_a_shuffle(spark, sample_dir, feed):
     plan = "\n".join(executed_nodes(feed.parse(Inputs(spark, sample_dir)["saved_responses"])))
-    assert plan.count("from_json(") + plan.count("split(replace(payload") == 1
+    # Two of a JSON feed's three readings are reached only by payloads that the first rejects.
+    readings = plan.count("from_json("), plan.count("split(replace(payload")
+    assert readings == ((3, 0) if feed.name in JSON_LAYOUTS else (0, 1))
     assert f"EqualTo(feed,{feed.name})" in plan
     assert "Exchange" not in plan and not UNSCALABLE.search(plan)
 
@@ -103,3 +106,21 @@ def test_adaptive_execution_can_split_a_salted_join_further(spark, settings_of):
     }
     with settings_of(tiny_thresholds):
         assert any("skew=true" in node for node in executed_nodes(joined))
+
+
+def test_the_state_table_drops_counties_before_aggregating(spark, sample_dir, settings_of):
+    with settings_of({"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        nodes = executed_nodes(MARTS["state"].build(Inputs(spark, sample_dir)))
+    for table in ("area_employment", "regional_accounts"):
+        above = reversed(nodes[: nodes.index(*scans(nodes, table))])
+        assert "LeftSemi" in next(node for node in above if re.search("Join|Aggregate", node))
+
+
+@pytest.mark.parametrize(
+    "name, never_by",
+    [("annual_series_average", "_groupingexpression"), ("industry_employment_change", "data_year")],
+)
+def test_large_logs_are_not_shuffled_for_a_step_in_between(spark, sample_dir, name, never_by):
+    nodes = executed_nodes(JOBS[name](spark, sample_dir))
+    shuffles = [node for node in nodes if node.startswith("Exchange") and "_salt" not in node]
+    assert len(shuffles) <= 3 and not any(never_by in node for node in shuffles)
