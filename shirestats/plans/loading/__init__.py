@@ -11,7 +11,12 @@ from shirestats.plans.loading.feeds import (
 )
 from shirestats.plans.loading.manifests import employment_request_manifest, series_request_manifest
 from shirestats.plans.loading.triage import response_triage
-from shirestats.plans.loading.upserts import upsert_employment_files, upsert_series_responses
+from shirestats.plans.loading.upserts import (
+    upsert_accounts_responses,
+    upsert_employment_files,
+    upsert_series_responses,
+    upsert_survey_responses,
+)
 
 __all__ = [
     "employment_request_manifest",
@@ -24,6 +29,8 @@ __all__ = [
     "read_survey_responses",
     "response_triage",
     "series_request_manifest",
+    "upsert_accounts_responses",
     "upsert_employment_files",
     "upsert_series_responses",
+    "upsert_survey_responses",
 ]

@@ -1,7 +1,7 @@
 """Parsing each feed of saved responses into a stored table and a quarantine."""
 
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shirestats.functions.expressions import named
 from shirestats.operators.figures import winning_rows
 from shirestats.session import run_together
+from shirestats.settings import DEFAULTS, Settings
 from shirestats.sources import parsers, schemas
 from shirestats.sources.inputs import Inputs
 from shirestats.sources.responses import QUARANTINE_SCHEMA, accepted
@@ -41,9 +42,20 @@ class Feed:
 
     @classmethod
     def of_log(
-        cls, name: str, parse: Parser, log: schemas.LoadLog, partition_by: Sequence[str] = ()
+        cls,
+        name: str,
+        parse: Parser,
+        log: schemas.LoadLog,
+        *beside_value: str,
+        partition_by: Sequence[str] = (),
     ) -> "Feed":
-        return cls(name, parse, log.table, log.figure, [log.value], partition_by)
+        return cls(name, parse, log.table, log.figure, [log.value, *beside_value], partition_by)
+
+    def for_years_of(self, settings: Settings) -> "Feed":
+        """The feed with a parser that reaches as far back as the settings. Only series are cut."""
+        if self.replaces != schemas.SERIES_LOG.table:
+            return self
+        return replace(self, parse=partial(self.parse, first_year=settings.first_series_year))
 
     def table(self, spark: SparkSession, output_dir: str) -> Table:
         return Table(spark, f"{output_dir}/parsed/{self.name}")
@@ -82,9 +94,13 @@ SERIES = Feed.of_log("series", parsers.parse_series, schemas.SERIES_LOG)
 EMPLOYMENT = Feed.of_log(
     "employment", parsers.parse_employment, schemas.EMPLOYMENT_LOG, partition_by=["data_year"]
 )
-SCHOOLING = Feed.of_log("survey", parsers.parse_schooling, schemas.SCHOOLING_LOG)
-REGIONAL = Feed.of_log("regional", parsers.parse_regional_accounts, schemas.REGIONAL_LOG)
-NATIONAL = Feed.of_log("national", parsers.parse_national_accounts, schemas.NATIONAL_LOG)
+SCHOOLING = Feed.of_log("survey", parsers.parse_schooling, schemas.SCHOOLING_LOG, "moe")
+REGIONAL = Feed.of_log(
+    "regional", parsers.parse_regional_accounts, schemas.REGIONAL_LOG, "unit_mult"
+)
+NATIONAL = Feed.of_log(
+    "national", parsers.parse_national_accounts, schemas.NATIONAL_LOG, "unit_mult"
+)
 COUNTY_LIST = Feed(
     "county_list",
     parsers.parse_county_list,
@@ -99,19 +115,23 @@ ABBREVIATIONS = Feed(
     key=["state_abbr", "county_name"],
     values=["abbreviation"],
 )
-FEEDS = (SERIES, EMPLOYMENT, SCHOOLING, REGIONAL, NATIONAL, COUNTY_LIST, ABBREVIATIONS)
+FIGURE_FEEDS = (SERIES, EMPLOYMENT, SCHOOLING, REGIONAL, NATIONAL)
+FEEDS = (*FIGURE_FEEDS, COUNTY_LIST, ABBREVIATIONS)
 
 
-def parsed_inputs(inputs: Inputs, tables: Iterable[str], output_dir: str) -> Inputs:
+def parsed_inputs(
+    inputs: Inputs, tables: Iterable[str], output_dir: str, settings: Settings = DEFAULTS
+) -> Inputs:
     """Inputs in which those of ``tables`` that have a feed come from the saved responses.
 
-    Feeds that are already stored for the same response files are not parsed again.
+    Feeds that are already stored for the same response files and years are not parsed again.
     """
-    stamp = inputs.fingerprint(["saved_responses"])
+    stamp = f"{inputs.fingerprint(['saved_responses'])} from {settings.first_series_year}"
     responses = inputs.reopened()["saved_responses"]
 
     def load(feed: Feed) -> DataFrame:
-        rows = feed.winners(feed.load(responses, output_dir, stamp)).drop("response_id")
+        parsed = feed.for_years_of(settings).load(responses, output_dir, stamp)
+        rows = feed.winners(parsed).drop("response_id")
         is_log = any(log.table == feed.replaces for log in schemas.LOAD_LOGS)
         return rows if is_log else rows.drop("fetched_at")
 

@@ -1,18 +1,19 @@
 """Merging new downloads into the stored tables of current figures.
 
-The stored table is seeded from its load log on the first run. A merge writes only the figures
+A stored table is seeded from its load log, and takes in newer log rows whenever the log's files
+have changed. It thus holds what a run in a fresh folder would. A merge writes only the figures
 that it inserts or replaces and takes effect in one step, so it can be stopped or repeated.
 """
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shirestats.functions.expressions import named
 from shirestats.operators.figures import latest_fetch
+from shirestats.operators.panels import stack_tagged
 from shirestats.operators.sizes import narrowed_to
-from shirestats.plans.loading.feeds import EMPLOYMENT, SERIES, Feed
+from shirestats.plans.loading.feeds import EMPLOYMENT, NATIONAL, REGIONAL, SCHOOLING, SERIES, Feed
 from shirestats.plans.shared.measures import EMPLOYMENT_SLICE
 from shirestats.session import run_together
 from shirestats.sources.inputs import Inputs
@@ -20,6 +21,17 @@ from shirestats.storage.layers import KeyedTable
 from shirestats.storage.tables import Table
 from shirestats.storage.workspace import output_folder
 
+# The key columns that the figures of one download share, by feed.
+_DOWNLOADS = {
+    SERIES.name: ["series_id"],
+    EMPLOYMENT.name: EMPLOYMENT_SLICE,
+    SCHOOLING.name: ["data_year"],
+    REGIONAL.name: ["line_code"],
+    NATIONAL.name: ["table_code"],
+}
+_AGAINST_THE_LOG = """CASE WHEN logged_at IS NULL THEN 'inserted'
+                           WHEN fetched_at > logged_at THEN 'replaced' ELSE 'kept' END AS action"""
+
 
 def upsert_series_responses(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -29,11 +41,11 @@ def upsert_series_responses(
     ``action`` tells whether this merge ``inserted``, ``replaced`` or ``kept`` each row.
     """
     output_dir = output_folder(spark, output_dir)
-    comparison = merge_feed(SERIES, Inputs(spark, data_dir), output_dir, ["series_id"])
+    comparison = merge_feed(SERIES, Inputs(spark, data_dir), output_dir)
     actions = comparison.where("wins").select(
         *SERIES.key, *named(action="IF(was_stored, 'replaced', 'inserted')")
     )
-    merged = current_figures(SERIES, spark, output_dir).read()
+    merged = current_figures(SERIES, spark, output_dir).read().drop("logged_at")
     return merged.join(actions, list(SERIES.key), "left").fillna({"action": "kept"})
 
 
@@ -46,7 +58,7 @@ def upsert_employment_files(
     the same level (``confirmed``) or another (``revised``).
     """
     output_dir = output_folder(spark, output_dir)
-    comparison = merge_feed(EMPLOYMENT, Inputs(spark, data_dir), output_dir, EMPLOYMENT_SLICE)
+    comparison = merge_feed(EMPLOYMENT, Inputs(spark, data_dir), output_dir)
     action = """CASE WHEN NOT was_stored THEN 'inserted'
                      WHEN NOT wins THEN 'stale'
                      WHEN annual_avg_emplvl <=> stored_value THEN 'confirmed'
@@ -57,34 +69,95 @@ def upsert_employment_files(
     )
 
 
+def upsert_survey_responses(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Merge downloaded schooling estimates with their margins, and return the merged table.
+
+    ``action`` tells whether a download ``inserted`` the row, ``replaced`` that of the load log, or
+    the log's was ``kept``. It is the same on a rerun.
+    """
+    return _merged(SCHOOLING, Inputs(spark, data_dir), output_folder(spark, output_dir))
+
+
+def upsert_accounts_responses(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Merge downloaded regional and national accounts, and return both merged tables as one.
+
+    ``subject`` is the area or the national table, and ``action`` is as for the survey.
+    """
+    inputs, output_dir = Inputs(spark, data_dir), output_folder(spark, output_dir)
+    merges = {f.name: partial(_merged, f, inputs, output_dir) for f in (REGIONAL, NATIONAL)}
+    merged = {
+        name: rows.toDF("subject", "line", *rows.columns[2:])
+        for name, rows in run_together(spark, merges).items()
+    }
+    key = "dataset", "subject", "line", "time_period"
+    both = stack_tagged(merged, "dataset")
+    return both.select(*key, "unit_mult", "data_value", "fetched_at", "action")
+
+
 def current_figures(feed: Feed, spark: SparkSession, output_dir: str) -> KeyedTable:
-    """The stored table that a feed of figures is merged into."""
+    """The stored table that a feed of figures is merged into.
+
+    Beside a figure's values and ``fetched_at``, ``logged_at`` is its latest fetch in the load log.
+    """
     return KeyedTable(spark, f"{output_dir}/current/{feed.name}", feed.key, feed.partition_by)
 
 
-def merge_feed(feed: Feed, inputs: Inputs, output_dir: str, download: Sequence[str]) -> DataFrame:
+def take_in_log(feed: Feed, inputs: Inputs, output_dir: str) -> KeyedTable:
+    """Bring the stored table up to date with the load log, which wins a tie with a download."""
+    table, key = current_figures(feed, inputs.spark, output_dir), list(feed.key)
+    stamp = inputs.fingerprint([feed.replaces])
+    if table.was_built_from(stamp):
+        return table
+    fetches = inputs.reopened()[feed.replaces]
+    logged = latest_fetch(fetches, key, feed.values).selectExpr("*", "fetched_at AS logged_at")
+    if not table.exists():
+        table.overwrite(logged, stamp)
+        return table
+    figure = [*feed.values, "fetched_at"]
+    stored = table.read().select(*key, *named(stored=f"struct({', '.join(figure)}, logged_at)"))
+    newer = {name: f"IF(stored.fetched_at > fetched_at, stored.{name}, {name})" for name in figure}
+    added = logged.join(stored, key, "left").where("coalesce(logged_at > stored.logged_at, true)")
+    table.upsert(added.select(*key, *named(**newer), "logged_at"), stamp)
+    return table
+
+
+def merge_feed(feed: Feed, inputs: Inputs, output_dir: str) -> DataFrame:
     """Merge a feed of figures and return the stored comparison of incoming and stored rows.
 
-    ``download`` names the key columns that one download shares. Stored rows outside the delivered
-    downloads are dropped at the scan, so a small delivery does not shuffle the whole table.
+    Stored rows outside the delivered downloads are dropped at the scan, so a small delivery does
+    not shuffle the whole table.
     """
-    spark, key, (value,) = inputs.spark, list(feed.key), feed.values
-    table = current_figures(feed, spark, output_dir)
-
-    def seed() -> DataFrame:
-        if table.exists():
-            return table.read()
-        return table.overwrite(latest_fetch(inputs[feed.replaces], key, [value]))
-
-    parse = partial(feed.load, inputs["saved_responses"], output_dir)
-    sides = run_together(spark, {"stored": seed, "parsed": parse})
-    stored = narrowed_to(sides["stored"], sides["parsed"], download).select(
-        *key, *named(stored_value=value, stored_at="fetched_at")
+    spark, key, values = inputs.spark, list(feed.key), f"struct({', '.join(feed.values)})"
+    steps = {
+        "stored": partial(take_in_log, feed, inputs, output_dir),
+        "parsed": partial(feed.load, inputs["saved_responses"], output_dir),
+    }
+    table, parsed = run_together(spark, steps).values()
+    stored = narrowed_to(table.read(), parsed, _DOWNLOADS[feed.name]).select(
+        *key,
+        "logged_at",
+        *named(stored_value=feed.values[0], stored=values, stored_at="fetched_at"),
     )
+    # A stored download gives way to one of the same moment that has since come to outrank it.
+    outranked = f"fetched_at = stored_at AND NOT (logged_at <=> stored_at OR stored <=> {values})"
     outcome = named(
-        was_stored="stored_at IS NOT NULL", wins="stored_at IS NULL OR fetched_at > stored_at"
+        was_stored="stored_at IS NOT NULL",
+        wins=f"stored_at IS NULL OR fetched_at > stored_at OR {outranked}",
     )
-    compared = feed.winners(sides["parsed"]).join(stored, key, "left").select("*", *outcome)
-    comparison = Table(spark, f"{output_dir}/merges/{feed.name}").overwrite(compared)
-    table.upsert(comparison.where("wins").select(*key, value, "fetched_at"))
+    compared = feed.winners(parsed).join(stored, key, "left").select("*", *outcome)
+    report = Table(spark, f"{output_dir}/merges/{feed.name}")
+    comparison = report.overwrite(compared.drop("stored"))
+    winners = comparison.where("wins").select(*key, *feed.values, "fetched_at", "logged_at")
+    if not winners.isEmpty():
+        table.upsert(winners)
     return comparison
+
+
+def _merged(feed: Feed, inputs: Inputs, output_dir: str) -> DataFrame:
+    merge_feed(feed, inputs, output_dir)
+    rows = current_figures(feed, inputs.spark, output_dir).read()
+    return rows.selectExpr(*feed.key, *feed.values, "fetched_at", _AGAINST_THE_LOG)

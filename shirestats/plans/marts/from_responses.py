@@ -36,5 +36,5 @@ def national_mart_from_responses(
 
 def _publish(mart: Mart, inputs: Inputs, output_dir: str | None, settings: Settings) -> DataFrame:
     output_dir = output_folder(inputs.spark, output_dir)
-    rows = mart.build(parsed_inputs(inputs, mart.tables, output_dir), settings)
+    rows = mart.build(parsed_inputs(inputs, mart.tables, output_dir, settings), settings)
     return mart.publication.publish(rows, output_dir)

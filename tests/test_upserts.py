@@ -1,10 +1,20 @@
+from pathlib import Path
+
 import pytest
 
-from shirestats.plans.loading import feeds, upsert_employment_files, upsert_series_responses
+from shirestats import Inputs
+from shirestats.plans.loading import (
+    feeds,
+    upsert_accounts_responses,
+    upsert_employment_files,
+    upsert_series_responses,
+    upsert_survey_responses,
+)
 from shirestats.plans.loading.upserts import current_figures
 from shirestats.storage.layers import KeyedTable
+from tests.awkward import awkward_tables
 from tests.compare import assert_same_rows
-from tests.folders import fetched, write_tables
+from tests.folders import fetched, write_file, write_tables
 
 # Area, stored level and day of fetch. The made-up download below is fetched on day 5.
 STORED = [("stale", 1, 5), ("confirmed", None, 1), ("revised", 3, 1), ("untouched", 4, 1)]
@@ -65,3 +75,61 @@ def test_merging_the_same_series_again_changes_no_value(spark, awkward_dir, outp
     assert {row.action for row in first.collect()} == {"inserted", "replaced", "kept"}
     assert {row.action for row in second.collect()} == {"kept"}
     assert_same_rows(second.drop("action"), first.drop("action"))
+
+
+@pytest.mark.parametrize(
+    "job, feed",
+    [(upsert_series_responses, feeds.SERIES), (upsert_employment_files, feeds.EMPLOYMENT)],
+)
+def test_after_the_inputs_grow_a_rerun_equals_a_fresh_run(spark, tmp_path, output_dir, job, feed):
+    tables, fresh_dir = awkward_tables(), str(tmp_path / "fresh")
+    for step in (2, 1):
+        for name in (feed.replaces, "saved_responses"):
+            write_file(tmp_path / f"{name}.parquet", name, tables[name][::step])
+        job(spark, str(tmp_path), output_dir)
+    job(spark, str(tmp_path), fresh_dir)
+    assert_same_rows(*(current_figures(feed, spark, d).read() for d in (output_dir, fresh_dir)))
+
+
+def test_a_late_log_row_wins_a_tie_with_a_download_but_not_if_older(spark, delivery, output_dir):
+    upsert_employment_files(spark, delivery, output_dir)
+    log = [*STORED, ("revised", 33, 5), ("inserted", 55, 2), ("new", 6, 1)]
+    rows = [(area, 0, "10", 2020, None, 1, n, 1, fetched(day)) for area, n, day in log]
+    write_file(Path(delivery, "area_employment.parquet"), "area_employment", rows)
+    upsert_employment_files(spark, delivery, output_dir)
+    assert dict(levels(spark, output_dir).collect()) == dict(MERGED, revised=33, new=6)
+
+
+def merged_by_hand(spark, data_dir: str, output_dir: str, feed, shown: list[str]) -> list[tuple]:
+    def latest(rows, standing) -> dict:
+        def order(row) -> list:
+            return [(row[name] is not None, row[name]) for name in standing]
+
+        return {tuple(row[k] for k in feed.key): row for row in sorted(rows.collect(), key=order)}
+
+    logged = latest(Inputs(spark, data_dir)[feed.replaces], ["fetched_at"])
+    parsed = feed.table(spark, output_dir).read()
+    merged = {key: (row, "kept") for key, row in logged.items()}
+    for key, row in latest(parsed, ["fetched_at", "response_id", *feed.values]).items():
+        if None not in key and (key not in logged or row.fetched_at > logged[key].fetched_at):
+            merged[key] = row, "replaced" if key in logged else "inserted"
+    assert len({action for _, action in merged.values()}) > 1
+    columns = [*shown, "fetched_at"]
+    return [(*key, *(row[c] for c in columns), action) for key, (row, action) in merged.items()]
+
+
+def test_merged_survey_estimates_equal_brute_force_on_every_run(spark, sample_dir, output_dir):
+    runs = [upsert_survey_responses(spark, sample_dir, output_dir) for _ in range(2)]
+    expected = merged_by_hand(spark, sample_dir, output_dir, feeds.SCHOOLING, ["estimate", "moe"])
+    for rows in runs:
+        assert_same_rows(rows, expected)
+
+
+def test_merged_accounts_equal_brute_force(spark, sample_dir, output_dir):
+    rows = upsert_accounts_responses(spark, sample_dir, output_dir)
+    expected = [
+        (feed.name, *row)
+        for feed in (feeds.REGIONAL, feeds.NATIONAL)
+        for row in merged_by_hand(spark, sample_dir, output_dir, feed, ["unit_mult", "data_value"])
+    ]
+    assert_same_rows(rows, expected)
