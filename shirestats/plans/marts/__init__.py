@@ -1,7 +1,8 @@
 """The three dashboard tables, and the jobs that refresh, extend and blend them."""
 
+from shirestats.plans.marts.blanks import district_blank_causes
 from shirestats.plans.marts.county import county_mart
-from shirestats.plans.marts.district import district_blank_causes, district_mart
+from shirestats.plans.marts.district import district_mart
 from shirestats.plans.marts.extracts import county_benchmarks, county_latest_scorecard
 from shirestats.plans.marts.from_responses import (
     county_mart_from_responses,
@@ -9,7 +10,12 @@ from shirestats.plans.marts.from_responses import (
     state_mart_from_responses,
 )
 from shirestats.plans.marts.national import national_mart
-from shirestats.plans.marts.refresh import county_mart_add_year, refresh_all_marts
+from shirestats.plans.marts.refresh import (
+    county_mart_add_year,
+    refresh_all_marts,
+    refresh_marts_with_downloads,
+)
+from shirestats.plans.marts.revisions import county_mart_apply_revisions
 from shirestats.plans.marts.state import state_mart
 
 __all__ = [
@@ -17,12 +23,14 @@ __all__ = [
     "county_latest_scorecard",
     "county_mart",
     "county_mart_add_year",
+    "county_mart_apply_revisions",
     "county_mart_from_responses",
     "district_blank_causes",
     "district_mart",
     "national_mart",
     "national_mart_from_responses",
     "refresh_all_marts",
+    "refresh_marts_with_downloads",
     "state_mart",
     "state_mart_from_responses",
 ]

@@ -25,20 +25,29 @@ class Mart:
     gdp_growth: str
     gdp: str
 
-    def refresh(self, inputs: Inputs, output_dir: str, settings: Settings) -> None:
-        """Publish the table, unless it was already built from the same files and settings."""
-        stamp = self._stamp(inputs, settings)
+    def refresh(
+        self, inputs: Inputs, output_dir: str, settings: Settings, edition: str = ""
+    ) -> None:
+        """Publish the table, unless it was already built from the same files and settings.
+
+        ``edition`` names what else the rows depend on, where frames stand in for input tables.
+        """
+        stamp = self.stamp(inputs, settings) + edition
         if not self.publication.table(inputs.spark, output_dir).was_built_from(stamp):
             self.publication.publish(self.build(inputs.reopened(), settings), output_dir, stamp)
 
+    def is_current(self, inputs: Inputs, output_dir: str, settings: Settings) -> bool:
+        """Whether the published table is what these input files and settings give."""
+        table = self.publication.table(inputs.spark, output_dir)
+        return table.exists() and table.was_built_from(self.stamp(inputs, settings))
+
     def current_rows(self, inputs: Inputs, output_dir: str, settings: Settings) -> DataFrame:
         """The published rows if a refresh has left them up to date, or else a new build."""
-        table = self.publication.table(inputs.spark, output_dir)
-        if table.exists() and table.was_built_from(self._stamp(inputs, settings)):
+        if self.is_current(inputs, output_dir, settings):
             return self.publication.read(inputs.spark, output_dir)
         return self.build(inputs, settings)
 
-    def _stamp(self, inputs: Inputs, settings: Settings) -> str:
+    def stamp(self, inputs: Inputs, settings: Settings) -> str:
         return f"{inputs.fingerprint(self.tables)} {settings}"
 
 

@@ -1,10 +1,9 @@
-"""The district figures of the county table on rows of their own, and why some are blank."""
+"""The district figures of the county table on rows of their own."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shirestats.functions.dates import since
-from shirestats.functions.expressions import literal, rows_of
-from shirestats.plans.marts.county import COUNTY_MART, MEASURES, county_panel, district_figures
+from shirestats.plans.marts.county import COUNTY_MART, county_panel, district_figures
 from shirestats.plans.shared.geography import DISTRICT, in_districts
 from shirestats.settings import DEFAULTS, Settings
 from shirestats.sources.inputs import Inputs
@@ -32,36 +31,11 @@ def district_mart(
 
     The county table repeats these figures on every member's row, where a sum counts them twice.
     """
-    figures = district_figures(_member_rows(Inputs(spark, data_dir), settings), settings)
+    figures = district_figures(member_rows(Inputs(spark, data_dir), settings), settings)
     rows = figures.where(since("date", settings.publish_from)).selectExpr(*DISTRICT_MART.columns)
     return DISTRICT_MART.publish(rows, output_folder(spark, output_dir))
 
 
-def district_blank_causes(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """The member counties whose missing measures blank their district's published figures.
-
-    ``cause`` is ``null`` if the source withheld the figure and ``absent`` if it was never loaded.
-    Years that a source is not read for are no county's fault and are left out.
-    """
-    years_read = dict.fromkeys(("total_hsg", "total_18up_pop"), settings.survey_years)
-    years_read |= {"annual_avg_emplvl": settings.employment_years, "gdp": settings.gdp_years}
-
-    def cause(measure: str) -> str:
-        years = years_read.get(measure)
-        expected = f"year(date) BETWEEN {years[0]} AND {years[-1]}" if years else "true"
-        kind = f"IF(has_{measure}, 'null', 'absent')"
-        return f"CASE WHEN {expected} AND {measure} IS NULL THEN {kind} END"
-
-    causes = rows_of({"measure": literal(name), "cause": cause(name)} for name in MEASURES)
-    return (
-        _member_rows(Inputs(spark, data_dir), settings)
-        .where(since("date", settings.publish_from))
-        .selectExpr(*DISTRICT, "date", "fips", f"inline({causes})")
-        .where("cause IS NOT NULL")
-    )
-
-
-def _member_rows(inputs: Inputs, settings: Settings) -> DataFrame:
+def member_rows(inputs: Inputs, settings: Settings) -> DataFrame:
+    """The aligned sources of every county that has a district."""
     return in_districts(county_panel(inputs, settings), inputs)

@@ -5,16 +5,20 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shirestats.functions.expressions import named
+from shirestats.functions.expressions import literal, named
 from shirestats.operators.differences import changed_cells
 from shirestats.operators.panels import stack_tagged
-from shirestats.plans.marts.catalog import MARTS
-from shirestats.plans.marts.county import COUNTY_MART, build_county_mart
+from shirestats.plans.loading.feeds import FIGURE_FEEDS
+from shirestats.plans.loading.upserts import current_figures, merge_feed, take_in_log
+from shirestats.plans.marts.catalog import MARTS, Mart
 from shirestats.session import run_together
 from shirestats.settings import DEFAULTS, Settings
 from shirestats.sources.inputs import Inputs
+from shirestats.storage.tables import Table
 from shirestats.storage.workspace import output_folder
 
+_GEO_IDS = {"county": "fips", "state": "state_abbr", "national": literal("US")}
+
 
 def refresh_all_marts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
@@ -23,17 +27,40 @@ def refresh_all_marts(
 
     All input schemas are checked before anything is written. A table that was already built
     from the same files and settings is left alone, so a stopped run resumes where it stopped.
-    A table that fails keeps its last published version.
+    A table that fails keeps its last published version. Where downloads have been merged into
+    the output folder, the merged figures take the place of their load log.
     """
     inputs, output_dir = Inputs(spark, data_dir), output_folder(spark, output_dir)
-    inputs.check(sorted({table for mart in MARTS.values() for table in mart.tables}))
-    refreshes = {
-        name: partial(mart.refresh, inputs, output_dir, settings) for name, mart in MARTS.items()
-    }
-    run_together(spark, refreshes)
+    inputs.check(_tables_of_all_marts())
+    _refresh(inputs, output_dir, settings)
     return publication_report(spark, output_dir)
 
 
+def refresh_marts_with_downloads(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Merge the downloads of all five sources, publish the three tables and list what changed.
+
+    The list is stored as well. It holds every figure that differs from what the load logs alone
+    would give, so it shows the effect of the downloads and is the same on a rerun.
+    """
+    inputs, output_dir = Inputs(spark, data_dir), output_folder(spark, output_dir)
+    inputs.check([*_tables_of_all_marts(), "saved_responses"])
+    feeds = (feed.for_years_of(settings) for feed in FIGURE_FEEDS)
+    run_together(spark, {f.name: partial(merge_feed, f, inputs, output_dir) for f in feeds})
+    _refresh(inputs, output_dir, settings)
+
+    cell = "date", "column_name", "old_value", "new_value"
+    changes = {
+        name: _changes(mart, mart.build(inputs, settings), output_dir).selectExpr(
+            f"{_GEO_IDS[name]} AS geo_id", *cell
+        )
+        for name, mart in MARTS.items()
+    }
+    listed = stack_tagged(changes, "mart").select("mart", "geo_id", *cell)
+    return Table(spark, f"{output_dir}/changes/downloads").overwrite(listed)
+
+
 def publication_report(spark: SparkSession, output_dir: str) -> DataFrame:
     """Per published table and date: its rows, how many have each headline figure, and total GDP."""
     headlines = {
@@ -61,14 +88,43 @@ def county_mart_add_year(
 ) -> DataFrame:
     """Extend the published county table by one year and list every figure that changed.
 
-    The new last year is the one after ``settings.last_year``. If nothing is published yet, the
-    table through ``settings.last_year`` is published first. Repeating the update lists nothing.
+    The new last year is the one after ``settings.last_year``. The table through the old one is
+    first brought up to date, so that the list holds the effects of the added year and no
+    revisions. The list is stored; repeating the update writes nothing and returns it again.
     """
     inputs, output_dir = Inputs(spark, data_dir), output_folder(spark, output_dir)
-    if not COUNTY_MART.table(spark, output_dir).exists():
-        COUNTY_MART.publish(build_county_mart(inputs, settings), output_dir)
-    old = COUNTY_MART.read(spark, output_dir)
-    extended = replace(settings, last_year=settings.last_year + 1)
-    new = COUNTY_MART.publish(build_county_mart(inputs, extended), output_dir)
-    figures = [name for name, kind in COUNTY_MART.columns.items() if kind in ("double", "bigint")]
-    return changed_cells(old, new, COUNTY_MART.key, figures)
+    mart, extended = MARTS["county"], replace(settings, last_year=settings.last_year + 1)
+    if not mart.is_current(inputs, output_dir, extended):
+        mart.refresh(inputs, output_dir, settings)
+    old = mart.current_rows(inputs, output_dir, settings)
+    mart.refresh(inputs, output_dir, extended)
+    changes, stamp = Table(spark, f"{output_dir}/changes/added_year"), mart.stamp(inputs, extended)
+    if not changes.was_built_from(stamp):
+        changes.overwrite(_changes(mart, old, output_dir), stamp)
+    return changes.read()
+
+
+def _tables_of_all_marts() -> list[str]:
+    return sorted({table for mart in MARTS.values() for table in mart.tables})
+
+
+def _refresh(inputs: Inputs, output_dir: str, settings: Settings) -> None:
+    merged = {
+        feed.replaces: take_in_log(feed, inputs, output_dir)
+        for feed in FIGURE_FEEDS
+        if current_figures(feed, inputs.spark, output_dir).exists()
+    }
+    editions = {name: f" {name}@{table.current().number}" for name, table in merged.items()}
+    figures = inputs.replacing(**{name: table.read() for name, table in merged.items()})
+
+    def refresh(mart: Mart) -> None:
+        edition = "".join(editions.get(name, "") for name in mart.tables)
+        mart.refresh(figures, output_dir, settings, edition)
+
+    run_together(inputs.spark, {name: partial(refresh, mart) for name, mart in MARTS.items()})
+
+
+def _changes(mart: Mart, old: DataFrame, output_dir: str) -> DataFrame:
+    """The figures in which the published table differs from the old rows."""
+    new = mart.publication.read(old.sparkSession, output_dir)
+    return changed_cells(old, new, mart.publication.key, mart.publication.figures)

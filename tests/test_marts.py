@@ -123,8 +123,12 @@ def test_adding_a_year_lists_exactly_what_changed(spark, data_dir, output_dir):
             if a != b and (None in (a, b) or not math.isclose(a, b, rel_tol=1e-9)):
                 expected.append((*key, name, a, b, key not in old))
 
-    assert_same_rows(marts.county_mart_add_year(spark, data_dir, output_dir), expected)
-    assert marts.county_mart_add_year(spark, data_dir, output_dir).collect() == []
+    # What was published before rests on other figures, which are no effect of the added year.
+    outdated = spark.createDataFrame([], ", ".join(map(" ".join, COUNTY_MART.columns.items())))
+    COUNTY_MART.publish(outdated, output_dir)
+    for _ in range(2):
+        assert_same_rows(marts.county_mart_add_year(spark, data_dir, output_dir), expected)
+        assert COUNTY_MART.table(spark, output_dir).current().number == 3
     assert_matches_sql(COUNTY_MART.read(spark, output_dir), data_dir, through_2024)
 
 
@@ -181,8 +185,9 @@ def test_a_stopped_run_does_not_parse_finished_feeds_again(
 
 def test_exported_files_continue_one_another(spark, awkward_dir, output_dir, like_a_cluster):
     n_rows = county_gdp_sorted_export(spark, awkward_dir, output_dir).count()
-    folder = Table(spark, f"{output_dir}/county_gdp_sorted_export").companion("csv")
-    files, numbers = sorted(Path(folder).glob("*.csv")), []
+    export = Table(spark, f"{output_dir}/county_gdp_sorted_export")
+    assert export.read().count() == n_rows
+    files, numbers = sorted(Path(export.companion("csv")).glob("*.csv")), []
     for path in files:
         with path.open(newline="", encoding="utf-8") as file:
             header, *rows = csv.reader(file)
