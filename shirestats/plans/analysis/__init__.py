@@ -1,5 +1,6 @@
 """Comparisons that go beyond the dashboard tables: ranks, shares, spreads and industries."""
 
+from shirestats.plans.analysis.correlations import indicator_correlations
 from shirestats.plans.analysis.education import attainment_margins
 from shirestats.plans.analysis.income import (
     approx_income_quantiles,
@@ -38,6 +39,7 @@ __all__ = [
     "district_partial_totals",
     "district_shift_share",
     "district_top_industries",
+    "indicator_correlations",
     "industry_employment_change",
     "pooled_unemployment_hierarchy",
 ]

@@ -1,5 +1,6 @@
 """Checks of the inputs. They report problems as rows and never fail on them."""
 
+from shirestats.plans.quality.consistency import county_consistency_audit
 from shirestats.plans.quality.figures import (
     gdp_revision_impact,
     panel_coverage_gaps,
@@ -14,6 +15,7 @@ from shirestats.plans.quality.names import (
 )
 
 __all__ = [
+    "county_consistency_audit",
     "crosswalk_audit",
     "crosswalk_name_suggestions",
     "gdp_revision_impact",

@@ -43,11 +43,13 @@ SCHOOLING_VARIABLES = {
     "bach_25_up": "S1501_C01_012",
     "grad_25_up": "S1501_C01_013",
 }
+SCHOOLING_CODE = "S1501_C01_{:03d}"
 ADULTS = ("pop_18_24", "pop_25_up")
 GRADUATES = tuple(alias for alias in SCHOOLING_VARIABLES if alias not in ADULTS)
 
 # Ownership and industry codes of the employment files, and where a state's annual file is saved.
 ALL_OWNERS = 0
+PUBLIC_OWNERS = 3
 PRIVATE_OWNERS = 5
 ALL_INDUSTRIES = "10"
 EMPLOYMENT_REQUEST = "employment/year={data_year}/qtr=a/industry=10/state={state_abbr}"

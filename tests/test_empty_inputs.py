@@ -8,9 +8,11 @@ EAGER_JOBS = [
     "county_gdp_nowcast",
     "county_gdp_sorted_export",
     "county_income_ranks",
+    "county_mart_apply_revisions",
     "county_mart_from_responses",
     "county_peer_groups",
     "fill_suppressed_employment",
+    "indicator_correlations",
     "refresh_all_marts",
     "response_triage",
     "series_revision_history",

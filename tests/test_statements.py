@@ -43,7 +43,15 @@ def test_jobs_without_a_statement_are_those_with_tests_of_their_own():
     assert JOBS.keys() - STATED == {
         "approx_income_quantiles",
         "approx_reporting_areas",
+        "county_consistency_audit",
         "county_mart_add_year",
+        "county_mart_apply_revisions",
         "county_peer_groups",
+        "district_blank_causes",
         "fill_suppressed_employment",
+        "indicator_correlations",
+        "refresh_marts_with_downloads",
+        "seasonally_adjusted_series",
+        "upsert_accounts_responses",
+        "upsert_survey_responses",
     }
