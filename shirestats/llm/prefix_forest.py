@@ -18,6 +18,7 @@ from shirestats.storage.workspace import ship_library
 
 HASH_BITS = 32
 _HASHED_AT_ONCE = 2048
+_LEAST_SHARDS = 3
 
 
 @dataclass(frozen=True)
@@ -124,7 +125,7 @@ def nearest_neighbours(
         raise ValueError("k must be at least 1")
     ship_library(vectors.sparkSession)
     vectors, queries = _usable(vectors), _usable(queries)
-    n_shards = _count_tasks(vectors, shape)
+    n_shards = max(_count_tasks(vectors, shape), _LEAST_SHARDS)
     n_blocks = _count_tasks(queries, shape)
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
