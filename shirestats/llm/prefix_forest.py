@@ -18,6 +18,7 @@ from shirestats.storage.workspace import ship_library
 
 HASH_BITS = 32
 _HASHED_AT_ONCE = 2048
+_SCORED_AT_ONCE = 512
 _LEAST_SHARDS = 3
 
 
@@ -53,7 +54,8 @@ class PrefixForest:
         lengths = np.hypot.reduce(vectors, axis=1, initial=0)
         self.longest = lengths.max()
         lift = np.sqrt(1 - (lengths / self.longest) ** 2)
-        strings = np.concatenate(list(self._strings(vectors / self.longest, lift))).T.copy()
+        self.scaled = (vectors / self.longest).astype(np.float32)
+        strings = np.concatenate(list(self._strings(self.scaled, lift))).T.copy()
         self.rows = np.concatenate([np.argsort(tree).astype(np.int32) for tree in strings])
         strings.sort(axis=1)
         self.strings = strings.ravel()
@@ -73,27 +75,42 @@ class PrefixForest:
             unseen = np.arange(len(self.vectors)) != own
             rows, scores = np.zeros(0, dtype=int), np.zeros(0)
             for depth, entering in self._ascend(probes):
-                fresh = distinct(entering[unseen[entering]])
-                unseen[fresh] = False
-                products = np.einsum("ij,j->i", self.vectors.take(fresh, axis=0), query)
-                good = products >= (scores[-1] if len(rows) == k else -np.inf)
-                rows, scores = np.append(rows, fresh[good]), np.append(scores, products[good])
-                best = np.lexsort((rows, -scores))[:k]
-                rows, scores = rows[best], scores[best]
+                if len(fresh := distinct(entering[unseen[entering]])):
+                    unseen[fresh] = False
+                    rows = self._contenders(np.append(rows, fresh), query / length, k)
+                    scores = np.einsum("ij,j->i", self.vectors[rows], query)
+                    best = np.lexsort((rows, -scores))[:k]
+                    rows, scores = rows[best], scores[best]
                 if len(rows) == k and self._is_enough(scores[-1] / length / self.longest, depth):
                     break
             yield rows, scores
 
+    def _contenders(self, rows: np.ndarray, direction: np.ndarray, k: int) -> np.ndarray:
+        """The rows that single precision, with a margin for its error, leaves among the best k."""
+        if len(rows) <= k:
+            return rows
+        direction = direction.astype(np.float32)
+        parts = (rows[i : i + _SCORED_AT_ONCE] for i in range(0, len(rows), _SCORED_AT_ONCE))
+        rough = np.concatenate([self.scaled.take(part, axis=0) @ direction for part in parts])
+        margin = 2 * (len(direction) + 2) * np.finfo(np.float32).eps
+        return rows[rough >= np.partition(rough, -k)[-k] - margin]
+
     def _ascend(self, probes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """For ever shorter prefixes, the rows that newly share one with a probe in some tree."""
         low = high = np.searchsorted(self.strings, probes)
         beside = self.strings.take([low - 1, low], mode="clip")
-        for free in range(int((beside ^ probes).min()).bit_length(), HASH_BITS + 1):
+        free = int((beside ^ probes).min()).bit_length()
+        while True:
             first = probes >> free << free
             wider = np.searchsorted(self.strings, [first, first + (1 << free)])
             gained = np.append(low - wider[0], wider[1] - high)
             yield HASH_BITS - free, self.rows[ranges(np.append(wider[0], high), gained)]
+            if free == HASH_BITS:
+                return
             low, high = wider
+            # A bit doubles the rows, so while they are few, several go at once.
+            step = max(len(probes) // int((high - low).sum()), 1).bit_length()
+            free = min(free + step, HASH_BITS)
 
     def _is_enough(self, cosine: float, depth: int) -> bool:
         same_bit = 1 - np.arccos(max(min(cosine, 1), -1)) / np.pi
