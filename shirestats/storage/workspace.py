@@ -4,6 +4,7 @@ import io
 import re
 import tempfile
 from pathlib import Path
+from threading import Lock
 from uuid import uuid4
 from zipfile import ZipFile
 
@@ -13,6 +14,7 @@ from shirestats.storage.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _LIBRARY_ARCHIVE = "shirestats-library.zip"
+_SHIPPING = Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,12 +53,16 @@ def ship_library(spark: SparkSession) -> None:
     A library that was itself loaded from an archive came with ``--py-files`` and is there already.
     """
     context, package = spark.sparkContext, Path(__file__).parents[1]
-    if not package.is_dir() or any(path.endswith(_LIBRARY_ARCHIVE) for path in context.listFiles):
-        return
+    with _SHIPPING:
+        if package.is_dir() and not any(f.endswith(_LIBRARY_ARCHIVE) for f in context.listFiles):
+            folder = Folder(spark, output_folder(spark, None))
+            folder.create(_LIBRARY_ARCHIVE, _zipped(package))
+            context.addPyFile(folder.locate(_LIBRARY_ARCHIVE))
+
+
+def _zipped(package: Path) -> bytes:
     content = io.BytesIO()
     with ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    folder = Folder(spark, output_folder(spark, None))
-    folder.create(_LIBRARY_ARCHIVE, content.getvalue())
-    context.addPyFile(folder.locate(_LIBRARY_ARCHIVE))
+    return content.getvalue()
