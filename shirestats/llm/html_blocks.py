@@ -18,6 +18,7 @@ _BLOCKS |= set("section details summary hgroup legend".split())
 _UNREAD = set("title script style noscript template svg iframe select textarea button".split())
 _EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 _ENDED_BY_NEXT = set("li dt dd tr td th".split())
+_NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 
 # Words in an element's class, id or role that say what it holds.
 _FURNITURE_NAME = re.compile(
@@ -127,7 +128,9 @@ class _BlockParser(HTMLParser):
     def _element(self, tag: str, attrs: dict[str, str | None]) -> _Element:
         parent, name = self._open[-1], ""
         if attrs and tag in _BLOCKS and tag not in ("html", "body", "main"):
-            name = " ".join(attrs.get(key) or "" for key in ("class", "id", "role", "itemprop"))
+            # A heading's id is usually made from its words and says nothing about its part.
+            keys = ("class",) if _STYLES.get(tag) == "heading" else _NAMING_ATTRIBUTES
+            name = " ".join(attrs.get(key) or "" for key in keys)
             name = _DESCRIBES_ANOTHER.sub("", re.sub("(?<=[a-z])(?=[A-Z])", "-", name).lower())
         mark = {"article": 2, "main": 1}.get(tag, 0)
         if name and tag in _CONTAINERS:
@@ -148,8 +151,10 @@ class _BlockParser(HTMLParser):
             element.furniture = element
             in_article = element.content_mark == 2 and not parent.furniture
             element.heads_article = in_article and "header" in f"{tag} {name}"
-        elif not (tag == "h1" and parent.furniture and parent.furniture.heads_article):
+        else:
             element.furniture = parent.furniture
+        if tag == "h1" and element.furniture and element.furniture.heads_article:
+            element.furniture = None
         return element
 
     def _end_block(self) -> None:

@@ -14,7 +14,6 @@ import corpus_pipeline
 from shirestats.llm import queries
 from shirestats.session import run_together
 from shirestats.storage.tables import Table
-from shirestats.storage.workspace import ship_library
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, edited, prose, table
 from tests.test_lost_executors import lose_executor
@@ -34,7 +33,6 @@ def results(spark, sample_dir) -> dict[str, pd.DataFrame]:
         given = pd.read_parquet(f"{sample_dir}/{name}.parquet")
         return lambda: given.merge(job(spark, sample_dir).toPandas(), "left", key, validate="1:1")
 
-    ship_library(spark)
     jobs = {
         "components": beside(queries.jaccard_components),
         "quality": beside(queries.quality_verdicts, "labels"),

@@ -61,6 +61,14 @@ def test_empty_repeated_and_very_long_pages(spark, tree):
     assert extracted(spark, tree, []) == []
 
 
+def test_an_article_keeps_its_title_and_headings_whatever_they_are_called(spark, tree):
+    pages = [
+        '<article><header><h1>Title</h1>by me</header><h2 id="related-work">More</h2><p>Text.',
+        '<article><h1 class="entry-header">Title</h1><h2>More</h2><p>Text.',
+    ]
+    assert extracted(spark, tree, pages) == ["Title More Text."] * 2
+
+
 def test_the_tree_follows_its_labelled_table(spark):
     pages = [("<p>short one</p><p>" + "long " * n + "</p>", "short one") for n in range(20, 30)]
     contrary = fit_block_tree(table(spark, [*pages, (None, None)], "html string, main_text string"))
