@@ -6,10 +6,10 @@ heap over their linked bytes, in time proportional to ``n log n`` however long a
 """
 
 import base64
-from array import array
-from collections.abc import Callable, Iterable, Mapping
-from functools import cached_property, lru_cache, partial
+from collections.abc import Iterable, Mapping
+from functools import cached_property
 from heapq import heapify, heappop, heappush
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -27,9 +27,10 @@ from shirestats.storage.workspace import ship_library
 # The split pattern of the public 50,000-token byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A worker remembers the merges of so many pieces of up to so many bytes, in about 80 MB.
-_REMEMBERED_PIECES = 350_000
-_REMEMBERED_BYTES = 32
+# A worker remembers the ids of so many pieces with up to so many bytes and ids, in 59 MB.
+_REMEMBERED_PIECES = 1 << 20
+_REMEMBERED_BYTES = 20
+_REMEMBERED_IDS = 9
 _SLICE_BYTES = 1 << 20
 _UNKNOWN = "\N{REPLACEMENT CHARACTER}".encode()
 
@@ -63,22 +64,19 @@ class BytePairCodec:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of texts that are not null."""
-        pieces = pa.array(list(map(self.splitter.findall, texts.to_pylist())), pa.list_(pa.utf8()))
-        coded = pieces.flatten().cast(pa.binary()).dictionary_encode()
+        # Unless told otherwise, the splitter gives up the interpreter's lock around every match.
+        found = (self.splitter.findall(text, concurrent=False) for text in texts.to_pylist())
+        pieces = [pa.array(of_text, pa.binary()) for of_text in found]
+        coded = pa.chunked_array(pieces, pa.binary()).combine_chunks().dictionary_encode()
         whole = self.whole_tokens(coded.dictionary)
-        missed = whole < 0
-        remembered = self._remembered_merge
-        merged = [
-            remembered(piece) if len(piece) <= _REMEMBERED_BYTES else merge_bytes(self.ranks, piece)
-            for piece in coded.dictionary.filter(missed).to_pylist()
-        ]
-
-        pool = np.append(whole, np.frombuffer(b"".join(merged), np.int32))
+        missed = np.flatnonzero(whole < 0)
+        merged, merged_starts, merged_lengths = self._merger.merge(coded.dictionary.take(missed))
+
+        pool = np.append(whole, merged)
         starts, lengths = np.arange(len(whole)), np.ones(len(whole), dtype=np.int64)
-        lengths[missed] = np.fromiter(map(len, merged), np.int64) // pool.itemsize
-        starts[missed] = len(whole) + offsets_of(lengths[missed])[:-1]
+        starts[missed], lengths[missed] = len(whole) + merged_starts, merged_lengths
         order = coded.indices.to_numpy()
-        offsets = offsets_of(lengths[order])[pieces.offsets.to_numpy()]
+        offsets = offsets_of(lengths[order])[offsets_of(list(map(len, pieces)))]
         return pa.ListArray.from_arrays(offsets, pool[ranges(starts[order], lengths[order])])
 
     def whole_tokens(self, pieces: pa.BinaryArray) -> np.ndarray:
@@ -97,8 +95,39 @@ class BytePairCodec:
         return pa.Array.from_buffers(pa.binary(), len(token_ids), buffers)
 
     @cached_property
-    def _remembered_merge(self) -> Callable[[bytes], bytes]:
-        return lru_cache(_REMEMBERED_PIECES)(partial(merge_bytes, self.ranks))
+    def _merger(self) -> "_Merger":
+        return _Merger(self.ranks)
+
+
+class _Merger:
+    """Merges pieces, and remembers short ones in a table where each hash has a single place."""
+
+    def __init__(self, ranks: Mapping[bytes, int]) -> None:
+        self._ranks = ranks
+        self._pieces = np.zeros((_REMEMBERED_PIECES, _REMEMBERED_BYTES), dtype=np.uint8)
+        self._ids = np.zeros((_REMEMBERED_PIECES, _REMEMBERED_IDS), dtype=np.int32)
+
+    def merge(self, pieces: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all pieces, and where those of each piece start and how many they are."""
+        data, offsets = flat_bytes(pieces)
+        places = (_hashes(pieces) % _REMEMBERED_PIECES).astype(np.intp)
+        spelt, short = _as_rows(data, np.diff(offsets), _REMEMBERED_BYTES)
+        known = short & (self._pieces.take(places, axis=0) == spelt).all(axis=1)
+        recalled = self._ids.take(places[known], axis=0)
+
+        new = np.flatnonzero(~known)
+        merged = [merge_bytes(self._ranks, piece) for piece in pieces.take(new).to_pylist()]
+        new_ids = np.fromiter(chain.from_iterable(merged), np.int32)
+        new_lengths = np.fromiter(map(len, merged), np.int64)
+        rows, few = _as_rows(new_ids, new_lengths, _REMEMBERED_IDS)
+        fitting = np.flatnonzero(few & short[new])
+        taken, first = np.unique(places[new[fitting]], return_index=True)
+        self._pieces[taken], self._ids[taken] = spelt[new[fitting[first]]], rows[fitting[first]]
+
+        lengths = np.append(np.count_nonzero(recalled, axis=1), new_lengths)
+        position = np.where(known, known.cumsum(), len(recalled) + (~known).cumsum()) - 1
+        ids = np.append(recalled[recalled > 0] - 1, new_ids)
+        return ids, offsets_of(lengths)[position], lengths[position]
 
 
 def encode_texts(docs: DataFrame, codec: BytePairCodec, round_trip: bool = False) -> DataFrame:
@@ -135,8 +164,8 @@ def decode_tokens(rows: DataFrame, codec: BytePairCodec) -> DataFrame:
     return rows.select("doc_id", decoded("token_ids").alias("decoded"))
 
 
-def merge_bytes(ranks: Mapping[bytes, int], piece: bytes) -> bytes:
-    """The packed ids of a piece: neighbouring parts merge, lowest rank first, while any can.
+def merge_bytes(ranks: Mapping[bytes, int], piece: bytes) -> list[int]:
+    """The ids of a piece: neighbouring parts merge, lowest rank first, while any can.
 
     A part is named by its first byte's position and linked to the parts before and after it. The
     heap holds (rank, start, end) of pairs; one that an earlier merge has undone is skipped.
@@ -155,9 +184,20 @@ def merge_bytes(ranks: Mapping[bytes, int], piece: bytes) -> bytes:
             heappush(heap, (rank, before[start], end))
         if end < size and (rank := rank_of(piece[start : after[end]])) is not None:
             heappush(heap, (rank, start, after[end]))
-    return array("i", [ranks[piece[i : after[i]]] for i in range(size) if after[i] > 0]).tobytes()
+    return [ranks[piece[i : after[i]]] for i in range(size) if after[i] > 0]
 
 
 def _hashes(pieces: pa.BinaryArray) -> np.ndarray:
     data, offsets = flat_bytes(pieces)
     return hash_spans(data, offsets[:-1], offsets[1:])
+
+
+def _as_rows(values: np.ndarray, lengths: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Consecutive runs of values as rows, and which runs fit. Values are raised by 1; 0 pads.
+
+    No byte of UTF-8 is 255, so raising a byte never wraps around.
+    """
+    fits = lengths <= width
+    rows = np.zeros((len(lengths), width), dtype=values.dtype)
+    rows[np.arange(width) < (lengths * fits)[:, None]] = values[np.repeat(fits, lengths)] + 1
+    return rows, fits
