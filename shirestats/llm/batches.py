@@ -63,6 +63,13 @@ def slices(
         slice_of_row = (np.cumsum(sizes) - sizes) // slice_bytes
         for start, end in pairwise([*run_starts(slice_of_row), len(batch)]):
             yield batch.slice(start, end - start)
+        _release_memory()
+
+
+def _release_memory() -> None:
+    """Workers outlive their tasks, and allocators would keep whatever they once needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:

@@ -37,7 +37,8 @@ from shirestats.storage.workspace import checkpoint
 SHINGLES_PER_TILE = 1_000_000
 # A smaller set counts as so many shingles, which bounds the number of sets in a tile as well.
 _LEAST_WEIGHT = 1_000
-_KEYS_PER_PACK = 1_000_000
+_KEYS_PER_PACK = 400_000
+_KEYS_PER_BUCKET = 1_000_000
 # Blocks whose numbers of holders lie within one power of this count as equally rare.
 _RARITY_STEP = 32
 
@@ -150,7 +151,7 @@ def _screen(docs: DataFrame, similarity: Similarity, n_shingles: int) -> DataFra
     """
     # Several buckets to a partition even out the luck of hashing them.
     n_partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_buckets = max(similarity.max_difference(n_shingles) // _KEYS_PER_PACK, 4 * n_partitions)
+    n_buckets = max(similarity.max_difference(n_shingles) // _KEYS_PER_BUCKET, 4 * n_partitions)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pack in _key_packs(batches, similarity):
@@ -182,7 +183,7 @@ def _screen(docs: DataFrame, similarity: Similarity, n_shingles: int) -> DataFra
 def _key_packs(
     batches: Iterator[pa.RecordBatch], similarity: Similarity
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Keys of fullest blocks beside the digests of their sets, about a million at a time."""
+    """Keys of fullest blocks beside the digests of their sets, a bounded number at a time."""
     keys, owners, n_keys = [], [], 0
     for part in slices(batches, "text"):
         for shingles in similarity.shingle_sets(part["text"].fill_null("")):
