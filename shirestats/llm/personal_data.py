@@ -156,7 +156,8 @@ def _matches(docs: DataFrame) -> DataFrame:
     ends = running_totals("transform(found, (value, i) -> length(gaps[i]) + length(value))")
     matches = f"""transform(found, (value, i) -> named_struct(
         'value', value, 'start', ends[i] - length(value), 'end', ends[i],
-        'before', right(gaps[i], {_CONTEXT_CHARS}), 'after', left(gaps[i + 1], {_CONTEXT_CHARS})))"""
+        'before', right(gaps[i], {_CONTEXT_CHARS}),
+        'after', left(gaps[i + 1], {_CONTEXT_CHARS})))"""
     return (
         docs.where(F.col("text").rlike("[0-9_@]"))
         .selectExpr("doc_id", "xxhash64(text) AS digest", "text")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 CLASHING = """count size score label root digest value kind start end row rank page side blocks
     weight bin chance copies kept distance cohort cuts _salt _place _doc_id_looked_up""".split()
 
+SYLLABLES = "ba do ki lu me no pa ri so tu"
 ODD_TEXTS = [
     None,
     "",
@@ -33,7 +34,7 @@ def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
     return table(spark, enumerate(texts), "doc_id long, text string")
 
 
-def prose(rng: random.Random, n_words: int, syllables: str = "ba do ki lu me no pa ri so tu") -> str:
+def prose(rng: random.Random, n_words: int, syllables: str = SYLLABLES) -> str:
     choices = syllables.split()
     return " ".join("".join(rng.choices(choices, k=rng.randint(1, 4))) for _ in range(n_words))
 

@@ -13,6 +13,8 @@ from shirestats.llm.queries import training_codec
 from tests.llm.brute_force import library_tokenizer
 from tests.llm.corpus import ODD_TEXTS, documents, plan_of, prose, table
 
+CHARACTERS = st.sampled_from(" \n'stel1") | st.characters(exclude_categories=["Cn", "Cs"])
+
 
 @pytest.fixture(scope="module")
 def codec() -> BytePairCodec:
@@ -36,7 +38,7 @@ def test_documents_equal_the_library_and_survive_the_round_trip(spark, codec):
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.lists(st.text(st.sampled_from(" \n'stel1") | st.characters(exclude_categories=["Cn", "Cs"]))))
+@given(st.lists(st.text(CHARACTERS)))
 def test_any_text_equals_the_library(codec_and_library, texts):
     codec, library = codec_and_library
     ids = codec.encode(pa.array(texts, pa.string()))
@@ -46,7 +48,8 @@ def test_any_text_equals_the_library(codec_and_library, texts):
 
 def test_decoding_tolerates_nulls_and_unknown_ids(spark, codec):
     lists = [[15496, 995], None, [], [None, -5, 10**9, 0]]
-    decoded = decode_tokens(table(spark, enumerate(lists), "doc_id long, token_ids array<int>"), codec)
+    rows = table(spark, enumerate(lists), "doc_id long, token_ids array<int>")
+    decoded = decode_tokens(rows, codec)
     texts = [row.decoded.decode() for row in sorted(decoded.collect())]
     assert texts == ["Hello world", "", "", "���!"]
 

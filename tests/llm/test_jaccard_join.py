@@ -76,7 +76,8 @@ def test_components_of_chains_and_stars_need_no_large_task(spark):
     rng = random.Random(3)
     edges = [(i, i + 1) for i in range(300)] + [(1000, i) for i in range(700, 1000)]
     edges += [(rng.randint(-200, -1), rng.randint(-200, -1)) for _ in range(120)]
-    roots = connected_components(spark.createDataFrame(edges, "a long, b long"), edges_per_piece=120)
+    graph = spark.createDataFrame(edges, "a long, b long")
+    roots = connected_components(graph, edges_per_piece=120)
     nodes = {node for edge in edges for node in edge}
     assert dict(roots.collect()) == brute_force.components(nodes, edges)
 

@@ -35,7 +35,8 @@ def test_held_out_texts_of_any_length_get_their_language(spark, model):
 
 def test_only_texts_without_a_letter_are_undetermined(spark, model):
     assert model.languages == list(SYLLABLES)
-    for text, row in zip(ODD_TEXTS * 2, sorted(model.predict(documents(spark, ODD_TEXTS * 2)).collect())):
+    texts = ODD_TEXTS * 2
+    for text, row in zip(texts, sorted(model.predict(documents(spark, texts)).collect())):
         if any(map(str.isalpha, text or "")):
             assert row.lang_pred in SYLLABLES and 0 <= row.score <= 1
         else:

@@ -79,7 +79,7 @@ def test_rows_are_repeated_with_their_columns(spark, mix, by_source):
     assert Counter(row.doc_id for row in mixed.select("doc_id").collect()) == copies
 
 
-def test_a_rerun_in_other_partitions_and_without_broadcasts_agrees(spark, rows, mix, like_a_cluster):
+def test_a_rerun_in_other_partitions_without_broadcasts_agrees(spark, rows, mix, like_a_cluster):
     docs = table(spark, rows[::-1], SCHEMA).repartition(5)
     again = Mix(docs, repeating_weights(docs, [3, 1, 2]), RECIPE)
     first, second = (m.allocation().select("doc_id", "taken").collect() for m in (mix, again))

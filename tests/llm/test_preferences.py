@@ -44,7 +44,8 @@ def test_pages_join_up_to_what_brute_force_gives(spark, like_a_cluster, turns_pe
         start, end = turns(rng.choice([0, 1, 4, 9, 150])), turns(rng.choice([0, 6]))
         pairs[conv_id] = [start + turns(rng.randint(0, 2)) + end for _ in range(2)]
     sides = [[(c, i, *t) for c, p in pairs.items() for i, t in enumerate(p[s])] for s in (0, 1)]
-    pages = sorted(formatted(spark, sides[0] * 2, sides[1], turns_per_page=turns_per_page).collect())
+    pages = formatted(spark, sides[0] * 2, sides[1], turns_per_page=turns_per_page)
+    pages = sorted(pages.collect())
 
     for conv_id, pair in pairs.items():
         a, b = ([(role or "unknown", text or "") for role, text in side] for side in pair)

@@ -39,7 +39,7 @@ def test_a_search_reads_few_rows_where_neighbours_are_close():
 
 
 def test_ties_repeats_other_widths_and_unusable_vectors(spark):
-    usable = [(0, [1.0, 0.0]), (5, [2.0, 1.0]), (3, [2.0, -1.0]), (3, [2.0, -1.0]), (4, [-3.0, 0.0])]
+    usable = [(0, [1.0, 0.0]), (5, [2.0, 1.0]), (4, [-3.0, 0.0])] + [(3, [2.0, -1.0])] * 2
     bad = [None, [], [0.0, -0.0], [1.0, None], [1.0, np.nan], [np.inf, 1.0], [1.0, -np.inf]]
     rows = [*usable, (None, [9.0, 9.0]), (6, [1.0]), (7, [-2.0]), *enumerate(bad, 10)]
     vectors = table(spark, rows, SCHEMA)

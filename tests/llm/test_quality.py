@@ -22,7 +22,8 @@ def corpus() -> dict[str, list[tuple]]:
     def columns(text: str) -> str:
         return text.replace(" ", "| ")
 
-    lines = ["a b c d\n\na b c d\n \na b c d \n \n#$%&|<>* a b", "é é é é", "x\r\nx\nx", "a b a b a"]
+    lines = ["a b c d\n\na b c d\n \na b c d \n \n#$%&|<>* a b", "é é é é", "x\r\nx\nx"]
+    lines.append("a b a b a")
     return {
         "clean": some(150) + some(70, lang="b", syllables=LONG_SYLLABLES),
         "usual in its source": some(70, source="tables", change=columns),
@@ -83,7 +84,7 @@ def test_a_quarter_of_outliers_does_not_move_the_estimate(spark, like_a_cluster)
     rng, covariance = np.random.default_rng(0), np.array([[100.0, 80], [80, 100]])
     bulk = rng.multivariate_normal([5, -5], covariance, 3000)
     points = np.vstack([bulk, rng.normal([40, -40], 2, (1000, 2))]).tolist()
-    rows = spark.createDataFrame([(7, *point) for point in points], "cohort long, x double, y double")
+    rows = spark.createDataFrame([(7, x, y) for x, y in points], "cohort long, x double, y double")
     (model,) = fit_cohorts(rows, ["x", "y"], support=0.5, min_points=10).collect()
     scatter = np.linalg.inv(np.reshape(model.precision, (2, 2)))
     assert model.center == pytest.approx([5, -5], abs=1.5)
