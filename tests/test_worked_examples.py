@@ -91,13 +91,14 @@ def test_district_table(run):
 
 
 def test_blank_causes_name_base_years_and_single_variables(run):
+    labour = [f"LAUCN0100{county}000000000{measure}A" for county in "13" for measure in "46"]
     rows = run(
         "district_blank_causes",
         series_observations=[
             *series("MHIAA01001A052NCEN", {2016: None, 2017: 1}),
             *series("MHIAA01003A052NCEN", {2016: 1, 2017: 1}),
             *series("AAELMPOP", {2017: 1}),
-            *(r for c in "13" for m in "46" for r in series(f"LAUCN0100{c}000000000{m}A", {2017: 0})),
+            *(row for series_id in labour for row in series(series_id, {2017: 0})),
         ],
         survey_estimates=schooling("01001", 2017, 50, without="pop_18_24")
         + schooling("01003", 2017, 50, pop_25_up=None),
@@ -176,9 +177,10 @@ def test_interpolation(run):
 
 
 def test_coverage_gaps(run):
-    rows = run("panel_coverage_gaps", regional_accounts=gdp("01001", {2018: 1, 2019: None, 2021: 1}))
+    accounts = gdp("01001", {2018: 1, 2019: None, 2021: 1})
+    rows = run("panel_coverage_gaps", regional_accounts=accounts).where("measure = 'gdp'")
     gaps = [("01001", 2017, 2017, 0), ("01001", 2019, 2020, 1), ("01001", 2022, 2023, 0)]
-    assert_same_rows(rows.where("measure = 'gdp'").drop("measure"), [*gaps, ("01003", 2017, 2023, 0)])
+    assert_same_rows(rows.drop("measure"), [*gaps, ("01003", 2017, 2023, 0)])
 
 
 def test_rates_as_of_each_year_of_loading(run):
@@ -200,7 +202,7 @@ def test_seasonal_adjustment_recovers_a_flat_level(run):
         source_catalog=[(name, "series", None, "m") for name in ("S", "short")],
     )
     trends = [None] * 6 + [50] * 12 + [None] * 6
-    expected = [("S", d, 50 * pattern[d], trend, pattern[d], 50) for d, trend in zip(months, trends)]
+    expected = [("S", d, 50 * pattern[d], t, pattern[d], 50) for d, t in zip(months, trends)]
     assert_same_rows(rows.where("series_id = 'S'"), expected)
     assert {row.seasonal_factor for row in rows.where("series_id = 'short'").collect()} == {None}
 
@@ -212,6 +214,6 @@ def test_correlations_equal_those_of_pandas(spark, sample_dir):
             for pair in combinations(INDICATORS, 2):
                 if len(both := rows[list(pair)].dropna()) >= 3:
                     found = [float(values.corr().iloc[0, 1]) for values in (both, both.rank())]
-                    varies = both.nunique().min() > 1
-                    expected.append((level, *group, *pair, len(both), *(found if varies else [None] * 2)))
+                    found = found if both.nunique().min() > 1 else [None, None]
+                    expected.append((level, *group, *pair, len(both), *found))
     assert_same_rows(JOBS["indicator_correlations"](spark, sample_dir), expected)
