@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,6 +15,9 @@ from shirestats.storage.workspace import ship_library
 
 # Working arrays are some thirty times as large as the text that they describe.
 SLICE_BYTES = 512 << 10
+# A batch on its way to Python exists several times over, outside the JVM's heap.
+MAX_BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def map_texts(
@@ -28,7 +31,7 @@ def map_texts(
 
     ``describe`` sees a null text as an empty one. All other columns pass through.
     """
-    ship_library(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     new_fields = StructType.fromDDL(added)
     arrow_fields = to_arrow_schema(new_fields)
 
@@ -44,7 +47,7 @@ def map_texts(
 
 def keep_texts(rows: DataFrame, accept: Callable[[pa.Array], np.ndarray]) -> DataFrame:
     """The rows whose ``text`` is accepted, a null one as if empty. Only texts leave the JVM."""
-    ship_library(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
 
     @F.arrow_udf("boolean")
     def accepted(texts: pa.Array) -> pa.Array:
@@ -66,6 +69,13 @@ def slices(
         _release_memory()
 
 
+def _prepare_workers(spark: SparkSession) -> None:
+    """Ship the library, and lower the session's bound on Arrow batches if it is higher."""
+    ship_library(spark)
+    if spark._jconf.arrowMaxBytesPerBatch() > MAX_BATCH_BYTES:
+        spark.conf.set(_BATCH_SETTING, MAX_BATCH_BYTES)
+
+
 def _release_memory() -> None:
     """Workers outlive their tasks, and allocators would keep whatever they once needed."""
     pa.default_memory_pool().release_unused()
