@@ -15,12 +15,12 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shirestats.llm.batches import map_texts, offsets_of, ranges
 from shirestats.llm.perfect_hash import MinimalPerfectHash
+from shirestats.llm.pieces import Splitter
 from shirestats.llm.words import flat_bytes, hash_spans
 from shirestats.storage.workspace import ship_library
 
@@ -39,11 +39,9 @@ class BytePairCodec:
     """A vocabulary: each token's bytes with its rank, which is both its id and its merge order."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
-        self.ranks, self.splitter = dict(ranks), regex.compile(pattern)
+        self.ranks, self.splitter = dict(ranks), Splitter(pattern)
         if b"" in ranks or any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a vocabulary needs a token for every byte, and no empty one")
-        if self.splitter.groups:
-            raise ValueError("the split pattern must have no capturing group")
         by_id = {rank: token for token, rank in ranks.items()}
         # The place after the last id is for all ids that the vocabulary lacks.
         self._tokens = pa.array([by_id.get(i, _UNKNOWN) for i in range(max(by_id) + 2)])
@@ -64,9 +62,7 @@ class BytePairCodec:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of texts that are not null."""
-        # Unless told otherwise, the splitter gives up the interpreter's lock around every match.
-        found = (self.splitter.findall(text, concurrent=False) for text in texts.to_pylist())
-        pieces = [pa.array(of_text, pa.binary()) for of_text in found]
+        pieces = [pa.array(of_text, pa.binary()) for of_text in self.splitter.split(texts)]
         coded = pa.chunked_array(pieces, pa.binary()).combine_chunks().dictionary_encode()
         whole = self.whole_tokens(coded.dictionary)
         missed = np.flatnonzero(whole < 0)

@@ -1,5 +1,7 @@
 import os
 import random
+import unicodedata
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +15,7 @@ from shirestats.llm.queries import training_codec
 from tests.llm.brute_force import library_tokenizer
 from tests.llm.corpus import ODD_TEXTS, documents, plan_of, prose, table
 
-CHARACTERS = st.sampled_from(" \n'stel1") | st.characters(exclude_categories=["Cn", "Cs"])
+CHARACTERS = st.sampled_from(" \n'stel1") | st.characters(exclude_categories=["Cs"])
 
 
 @pytest.fixture(scope="module")
@@ -46,6 +48,14 @@ def test_any_text_equals_the_library(codec_and_library, texts):
     assert codec.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+def test_recent_letters_and_numbers_split_as_in_the_library(codec):
+    # Only after a letter or a number is the apostrophe free to start a contraction.
+    recent = (c for c in map(chr, range(0x40000)) if unicodedata.category(c) == "Cn")
+    texts = ["".join(f"a{c}'s 1{c}2 " for c in some) for some in batched(recent, 500)]
+    library, ids = library_tokenizer(), codec.encode(pa.array(texts))
+    assert ids.to_pylist() == [library.encode_ordinary(text) for text in texts]
+
+
 def test_decoding_tolerates_nulls_and_unknown_ids(spark, codec):
     lists = [[15496, 995], None, [], [None, -5, 10**9, 0]]
     rows = table(spark, enumerate(lists), "doc_id long, token_ids array<int>")
