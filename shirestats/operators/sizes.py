@@ -12,6 +12,7 @@ MAX_BROADCAST_BYTES = 32 << 20
 MAX_ROWS_PER_TASK = 1_000_000
 # Rows in memory are several times as large as in a compressed file.
 _EXPANSION = 4
+_PARTS = 1024
 
 
 def broadcast_if_small(lookup: DataFrame, source: DataFrame, fan_out: int = 1) -> DataFrame:
@@ -64,7 +65,12 @@ def split_crowded(
         return rows, None
     if fits_broadcast(crowded):
         crowded = F.broadcast(crowded)
-    return rows.join(crowded, list(keys), "left_anti"), rows.join(crowded, list(keys), "left_semi")
+    else:
+        # A shuffle by the keys alone would itself send each crowded group to a single task.
+        rows = rows.withColumn("_part", F.pmod(F.xxhash64("*"), F.lit(_PARTS)))
+        crowded = crowded.selectExpr("*", f"explode(sequence(0L, {_PARTS - 1})) AS _part")
+    quiet, rest = (rows.join(crowded, crowded.columns, how) for how in ("left_anti", "left_semi"))
+    return quiet.drop("_part"), rest.drop("_part")
 
 
 def narrowed_to(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
