@@ -1,7 +1,7 @@
 """Joins that stay spread over many tasks when one key holds most of the rows.
 
-None of them forces a broadcast: Spark broadcasts a side that it measures to be small and
-shuffles otherwise.
+None of them forces a broadcast: a side is broadcast if it is measured to be small and shuffled
+otherwise.
 """
 
 from collections.abc import Sequence
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shirestats.functions.expressions import named
+from shirestats.operators.sizes import MAX_ROWS_PER_TASK, is_small, narrowed_to, split_crowded
 
 SALTS = 16
 # For groups that mostly have only a few members, where more copies would outnumber those.
@@ -44,6 +45,29 @@ def salted_join(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def sparingly_salted_join(
+    members: DataFrame,
+    groups: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    source: DataFrame,
+    how: str = "left",
+    limit: int = MAX_ROWS_PER_TASK,
+) -> DataFrame:
+    """As :func:`salted_join`, but only groups of over ``limit`` members are copied.
+
+    This suits joins that are nearly one to one. ``source`` is the stored table that the members
+    come from; while it is small no group can be crowded, and they are not counted. Keys must not
+    be null.
+    """
+    quiet, crowded = (members, None) if is_small(source) else split_crowded(members, keys, limit)
+    joined = quiet.join(groups, list(keys), how)
+    if crowded is None:
+        return joined
+    their_groups = narrowed_to(groups, crowded, keys)
+    return joined.unionByName(salted_join(crowded, their_groups, keys, spread_by, how))
+
+
 def used_salts(spread_by: Sequence[str]) -> str:
     """Aggregate: one bit for every salt that a group's members have in :func:`salted_join`."""
     return f"bit_or(shiftleft(1L, {_salt(spread_by, SALTS)}))"

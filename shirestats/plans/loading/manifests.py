@@ -1,14 +1,17 @@
 """What has to be downloaded and what already was, so that a stopped pull can go on."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shirestats.functions.expressions import named
 from shirestats.functions.text import fill_template, fits_template
-from shirestats.operators.joins import FEW_SALTS, salted_join
+from shirestats.operators.joins import sparingly_salted_join
 from shirestats.plans.shared.geography import county_series_ids
 from shirestats.plans.shared.measures import current_observations
 from shirestats.settings import DEFAULTS, Settings
-from shirestats.sources.codes import COUNTY_SERIES, EMPLOYMENT_REQUEST
+from shirestats.sources.codes import ALL_INDUSTRIES, COUNTY_SERIES, EMPLOYMENT_REQUEST, WHOLE_YEAR
 from shirestats.sources.inputs import Inputs
 
 
@@ -21,14 +24,15 @@ def series_request_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("series_id")
         .agg(*named(n_dates="count(1)", last_date="max(obs_date)", last_fetch="max(fetched_at)"))
     )
-    status = """CASE WHEN series_id IS NULL THEN 'no_id'
+    status = """CASE WHEN series_id = '' THEN 'no_id'
                      WHEN n_dates IS NULL THEN 'missing' ELSE 'loaded' END"""
-    # All counties without an abbreviation share the null id, hence the salt.
-    wanted = county_series_ids(inputs, COUNTY_SERIES)
-    return salted_join(wanted, loaded, ["series_id"], ["fips"], salts=FEW_SALTS).selectExpr(
+    # All counties without an abbreviation share the empty id, which may therefore be crowded.
+    wanted = county_series_ids(inputs, COUNTY_SERIES).fillna({"series_id": ""})
+    found = sparingly_salted_join(wanted, loaded, ["series_id"], ["fips"], inputs["counties"])
+    return found.selectExpr(
         "fips",
         "measure",
-        "series_id",
+        "nullif(series_id, '') AS series_id",
         "coalesce(n_dates, 0) AS n_dates",
         "last_date",
         "last_fetch AS last_fetched_at",
@@ -37,15 +41,24 @@ def series_request_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def employment_request_manifest(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    quarters: Sequence[str] = (WHOLE_YEAR,),
+    industries: Sequence[str] = (ALL_INDUSTRIES,),
 ) -> DataFrame:
-    """The employment file of every state and year, and whether it is still to be downloaded."""
+    """The employment file of every state and year, and whether it is still to be downloaded.
+
+    There is one file for each of the ``quarters`` and ``industries``; its path tells which.
+    """
     inputs = Inputs(spark, data_dir)
     years = f"sequence({settings.employment_from}, {settings.last_year})"
     wanted = (
         inputs["states"]
         .selectExpr("state_abbr", f"explode({years}) AS data_year")
-        .select("*", *named(request_path=fill_template(EMPLOYMENT_REQUEST)))
+        .withColumn("quarter", F.explode(F.lit(sorted(set(quarters)))))
+        .withColumn("industry", F.explode(F.lit(sorted(set(industries)))))
+        .select("state_abbr", "data_year", *named(request_path=fill_template(EMPLOYMENT_REQUEST)))
     )
     last_success = "max(fetched_at) FILTER (WHERE http_status = 200 AND payload <> '')"
     attempts = (

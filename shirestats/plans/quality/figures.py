@@ -7,6 +7,7 @@ from shirestats.functions.expressions import literal, named
 from shirestats.operators.changes import Change, with_changes
 from shirestats.operators.figures import latest
 from shirestats.operators.panels import stack, stack_tagged, to_facts
+from shirestats.operators.sizes import MAX_ROWS_PER_TASK, is_small, split_crowded
 from shirestats.plans.shared import measures
 from shirestats.plans.shared.geography import areas_by_state, listed
 from shirestats.settings import DEFAULTS, Settings
@@ -20,7 +21,7 @@ SPIKE_FACTOR = 5.0
 def source_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per load log and period: its copied rows and its refetched, conflicting and null figures."""
     inputs = Inputs(spark, data_dir)
-    figures = {log.table: _figure_summary(inputs[log.table], log) for log in LOAD_LOGS}
+    figures = {log.table: figure_summary(inputs[log.table], log) for log in LOAD_LOGS}
     counts = named(
         n_rows="sum(n_rows)",
         n_figures="count(1)",
@@ -32,7 +33,18 @@ def source_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_tagged(figures, "table_name").groupBy("table_name", "period").agg(*counts)
 
 
-def _figure_summary(rows: DataFrame, log: LoadLog) -> DataFrame:
+def figure_summary(rows: DataFrame, log: LoadLog, limit: int = MAX_ROWS_PER_TASK) -> DataFrame:
+    """Per figure its ``period``, rows and fetches, and whether it is conflicting or missing.
+
+    One shuffle by figure serves both counts. Only a series or area with over ``limit`` rows takes
+    two, so that its fetches are spread over tasks before they are counted.
+    """
+    quiet, crowded = (rows, None) if is_small(rows) else split_crowded(rows, log.figure[:1], limit)
+    summary = _summarize(quiet.repartition(*log.figure), log)
+    return summary if crowded is None else summary.union(_summarize(crowded, log))
+
+
+def _summarize(rows: DataFrame, log: LoadLog) -> DataFrame:
     fetches = rows.groupBy(*log.figure, "fetched_at").agg(
         *named(n_rows="count(1)", value=f"max({log.value})")
     )

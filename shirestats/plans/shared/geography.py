@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from shirestats.functions.expressions import literal, named, rows_of
 from shirestats.functions.text import fill_template
-from shirestats.operators.joins import FEW_SALTS, salted_join
+from shirestats.operators.joins import sparingly_salted_join
 from shirestats.operators.sizes import broadcast_if_small
 from shirestats.sources.codes import COUNTY_SERIES, STATE_SERIES
 from shirestats.sources.inputs import Inputs
@@ -28,13 +28,13 @@ def with_district(counties: DataFrame, inputs: Inputs, how: str = "left") -> Dat
         .groupBy(*COUNTY_NAME)
         .agg(*named(district="min_by(district, entry_id)", entry_id="min(entry_id)"))
     )
-    return salted_join(counties, first_entries, COUNTY_NAME, ["fips"], how, FEW_SALTS)
+    return _join_by_name(counties, first_entries, inputs, how)
 
 
 def with_abbreviation(counties: DataFrame, inputs: Inputs) -> DataFrame:
     """Add the ``abbreviation`` that population series ids use; null without one."""
     abbreviations = inputs["county_abbreviations"].distinct()
-    return salted_join(counties, abbreviations, COUNTY_NAME, ["fips"], "left", FEW_SALTS)
+    return _join_by_name(counties, abbreviations, inputs, "left")
 
 
 def district_counties(inputs: Inputs) -> DataFrame:
@@ -89,6 +89,10 @@ def areas_by_state(inputs: Inputs) -> DataFrame:
     return counties.unionByName(state_areas(inputs).selectExpr("*", "true AS is_state"))
 
 
+def _join_by_name(counties: DataFrame, entries: DataFrame, inputs: Inputs, how: str) -> DataFrame:
+    return sparingly_salted_join(counties, entries, COUNTY_NAME, ["fips"], inputs["counties"], how)
+
+
 def _ids(templates: Mapping[str, str]) -> str:
     ids = ({"measure": literal(m), "series_id": fill_template(t)} for m, t in templates.items())
     return f"inline({rows_of(ids)})"

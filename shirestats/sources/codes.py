@@ -52,7 +52,10 @@ ALL_OWNERS = 0
 PUBLIC_OWNERS = 3
 PRIVATE_OWNERS = 5
 ALL_INDUSTRIES = "10"
-EMPLOYMENT_REQUEST = "employment/year={data_year}/qtr=a/industry=10/state={state_abbr}"
+WHOLE_YEAR = "a"
+EMPLOYMENT_REQUEST = (
+    "employment/year={data_year}/qtr={quarter}/industry={industry}/state={state_abbr}"
+)
 
 # The tables and lines of the economic accounts that hold GDP, at current and at fixed prices.
 REGIONAL_GDP_LINE = "CAGDP2-1"

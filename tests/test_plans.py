@@ -1,15 +1,18 @@
 """The physical plans keep the properties that let the jobs scale."""
 
 import re
+from collections import Counter
 
 import pytest
 
 from shirestats import Inputs
 from shirestats.jobs import JOBS
-from shirestats.operators.joins import salted_join
+from shirestats.operators.joins import salted_join, sparingly_salted_join
 from shirestats.plans.loading.feeds import FEEDS
 from shirestats.plans.marts.catalog import MARTS
+from shirestats.plans.quality.figures import figure_summary
 from shirestats.sources.responses import JSON_LAYOUTS
+from shirestats.sources.schemas import LOAD_LOGS
 
 UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython")
 
@@ -124,3 +127,33 @@ def test_large_logs_are_not_shuffled_for_a_step_in_between(spark, sample_dir, na
     nodes = executed_nodes(JOBS[name](spark, sample_dir))
     shuffles = [node for node in nodes if node.startswith("Exchange") and "_salt" not in node]
     assert len(shuffles) <= 3 and not any(never_by in node for node in shuffles)
+
+
+def test_the_key_audit_shuffles_each_log_once(spark, sample_dir):
+    nodes = executed_nodes(JOBS["source_key_audit"](spark, sample_dir))
+    shuffles = [node for node in nodes if node.startswith("Exchange") and "table_name" not in node]
+    assert len(shuffles) == len(LOAD_LOGS)
+
+
+@pytest.mark.parametrize("log", LOAD_LOGS[:2], ids=lambda log: log.table)
+def test_the_key_audit_spreads_the_fetches_of_crowded_keys(spark, sample_dir, log):
+    rows = Inputs(spark, sample_dir)[log.table]
+    largest = rows.groupBy(log.figure[0]).count().agg({"count": "max"}).first()[0]
+    split = figure_summary(rows, log, limit=largest - 1)
+    assert any(re.match("Exchange.*fetched_at", node) for node in executed_nodes(split))
+    assert Counter(split.collect()) == Counter(figure_summary(rows, log).collect())
+
+
+@pytest.mark.parametrize("name", ["county_district_assignment", "series_request_manifest"])
+def test_lists_without_a_crowded_key_are_not_copied(spark, sample_dir, name):
+    assert not any("_salt" in node for node in executed_nodes(JOBS[name](spark, sample_dir)))
+
+
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_a_sparingly_salted_join_spreads_a_crowded_key(spark, how):
+    members = spark.range(3_000).selectExpr("greatest(id, 2000) AS g", "id")
+    groups = spark.range(2_500).selectExpr("id AS g", "-id AS label")
+    joined = sparingly_salted_join(members, groups, ["g"], ["id"], members, how, limit=100)
+    assert sorted(joined.collect()) == sorted(members.join(groups, "g", how).collect())
+    tasks = Counter(joined.selectExpr("spark_partition_id()", "label < 0").collect())
+    assert max(tasks.values()) < 1_000

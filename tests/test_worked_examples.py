@@ -7,6 +7,7 @@ import pytest
 
 from shirestats.jobs import JOBS
 from shirestats.plans.analysis.correlations import INDICATORS
+from shirestats.plans.loading.manifests import employment_request_manifest
 from shirestats.sources.codes import ADULTS, SCHOOLING_VARIABLES
 from tests.compare import assert_same_rows
 from tests.folders import fetched, jan, write_tables
@@ -217,3 +218,15 @@ def test_correlations_equal_those_of_pandas(spark, sample_dir):
                     found = found if both.nunique().min() > 1 else [None, None]
                     expected.append((level, *group, *pair, len(both), *found))
     assert_same_rows(JOBS["indicator_correlations"](spark, sample_dir), expected)
+
+
+def test_employment_requests_for_chosen_quarters_and_industries(spark, tmp_path):
+    path = "employment/year=2023/qtr={}/industry=62/state=AA"
+    folder = write_tables(
+        tmp_path,
+        states=[("AA", "01", "01000", "Alder", 1001, 1999)],
+        saved_responses=[(1, "employment", path.format(1), fetched(1), 200, "area_fips")],
+    )
+    files = employment_request_manifest(spark, folder, quarters=["1", "2", "2"], industries=["62"])
+    rows = files.where("data_year = 2023").select("request_path", "pending").collect()
+    assert sorted(rows) == [(path.format(1), False), (path.format(2), True)]
