@@ -8,8 +8,6 @@ heap over their linked bytes, in time proportional to ``n log n`` however long a
 import base64
 from collections.abc import Iterable, Mapping
 from functools import cached_property
-from heapq import heapify, heappop, heappush
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -19,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shirestats.llm.batches import map_texts, offsets_of, ranges
+from shirestats.llm.merge_heaps import MergeHeaps
 from shirestats.llm.perfect_hash import MinimalPerfectHash
 from shirestats.llm.pieces import Splitter
 from shirestats.llm.words import flat_bytes, hash_spans
@@ -99,7 +98,7 @@ class _Merger:
     """Merges pieces, and remembers short ones in a table where each hash has a single place."""
 
     def __init__(self, ranks: Mapping[bytes, int]) -> None:
-        self._ranks = ranks
+        self._heaps = MergeHeaps(ranks)
         self._pieces = np.zeros((_REMEMBERED_PIECES, _REMEMBERED_BYTES), dtype=np.uint8)
         self._ids = np.zeros((_REMEMBERED_PIECES, _REMEMBERED_IDS), dtype=np.int32)
 
@@ -112,9 +111,7 @@ class _Merger:
         recalled = self._ids.take(places[known], axis=0)
 
         new = np.flatnonzero(~known)
-        merged = [merge_bytes(self._ranks, piece) for piece in pieces.take(new).to_pylist()]
-        new_ids = np.fromiter(chain.from_iterable(merged), np.int32)
-        new_lengths = np.fromiter(map(len, merged), np.int64)
+        new_ids, new_lengths = self._heaps.merge(pieces.take(new))
         rows, few = _as_rows(new_ids, new_lengths, _REMEMBERED_IDS)
         fitting = np.flatnonzero(few & short[new])
         taken, first = np.unique(places[new[fitting]], return_index=True)
@@ -160,29 +157,6 @@ def decode_tokens(rows: DataFrame, codec: BytePairCodec) -> DataFrame:
     return rows.select("doc_id", decoded("token_ids").alias("decoded"))
 
 
-def merge_bytes(ranks: Mapping[bytes, int], piece: bytes) -> list[int]:
-    """The ids of a piece: neighbouring parts merge, lowest rank first, while any can.
-
-    A part is named by its first byte's position and linked to the parts before and after it. The
-    heap holds (rank, start, end) of pairs; one that an earlier merge has undone is skipped.
-    """
-    rank_of, size = ranks.get, len(piece)
-    before, after = list(range(-1, size)), list(range(1, size + 2))
-    heap = [(r, i, i + 2) for i in range(size - 1) if (r := rank_of(piece[i : i + 2])) is not None]
-    heapify(heap)
-    while heap:
-        _, start, end = heappop(heap)
-        middle = after[start]
-        if middle < 0 or after[middle] != end:
-            continue
-        after[start], after[middle], before[end] = end, -1, start
-        if start and (rank := rank_of(piece[before[start] : end])) is not None:
-            heappush(heap, (rank, before[start], end))
-        if end < size and (rank := rank_of(piece[start : after[end]])) is not None:
-            heappush(heap, (rank, start, after[end]))
-    return [ranks[piece[i : after[i]]] for i in range(size) if after[i] > 0]
-
-
 def _hashes(pieces: pa.BinaryArray) -> np.ndarray:
     data, offsets = flat_bytes(pieces)
     return hash_spans(data, offsets[:-1], offsets[1:])

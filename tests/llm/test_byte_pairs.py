@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shirestats.llm.byte_pairs import BytePairCodec, decode_tokens, encode_texts
+from shirestats.llm.merge_heaps import MergeHeaps, merge_bytes
 from shirestats.llm.perfect_hash import MinimalPerfectHash
 from shirestats.llm.queries import training_codec
 from tests.llm.brute_force import library_tokenizer
@@ -56,6 +57,20 @@ def test_recent_letters_and_numbers_split_as_in_the_library(codec):
     assert ids.to_pylist() == [library.encode_ordinary(text) for text in texts]
 
 
+def test_heaps_side_by_side_equal_single_ones_at_every_length(codec):
+    rng = random.Random(2)
+    alphabets = rng.choices([b"a", b"ab", b"0-", b"etaoinsr", "éß漢".encode()], k=20_000)
+    pieces = [bytes(rng.choices(alphabet, k=rng.randint(1, 40))) for alphabet in alphabets]
+    ids, counts = MergeHeaps(codec.ranks).merge(pa.array(pieces))
+    merged = [part.tolist() for part in np.split(ids, counts.cumsum()[:-1])]
+    assert merged == [merge_bytes(codec.ranks, piece) for piece in pieces]
+
+
+def test_a_vocabulary_without_merges_gives_single_bytes():
+    codec = BytePairCodec({bytes([byte]): byte for byte in range(256)})
+    assert codec.encode(pa.array(["ab é"])).to_pylist() == [list("ab é".encode())]
+
+
 def test_decoding_tolerates_nulls_and_unknown_ids(spark, codec):
     lists = [[15496, 995], None, [], [None, -5, 10**9, 0]]
     rows = table(spark, enumerate(lists), "doc_id long, token_ids array<int>")
