@@ -33,6 +33,10 @@ STEM_LENGTHS = range(3, 8)
 # and must be so many times as common in toxic texts as in others.
 MIN_STATISTIC = 15.1
 MIN_LIFT = 4
+# A stem under several endings in one text is more evidence than under one, which matters where a
+# language has few toxic examples. These bounds keep any single text from making a term telling.
+MAX_FORMS_PER_TEXT = 4
+MIN_TOXIC_TEXTS = 2
 # Added to a neighbour's distance, so that an identical example does not outvote all others.
 _NEARNESS = 0.05
 _ROW_BITS = 20
@@ -179,7 +183,7 @@ def fit_toxicity_model(
     examples = _without_near_copies(sample.rows)
     sizes = defaultdict(int, examples.groupBy("label").count().collect())
 
-    vocabulary = _select_terms(examples, sizes[True], sizes[False], max_terms)
+    vocabulary = _select_terms(examples, max_terms)
     counted = map_texts(examples, lambda t: {"counts": vocabulary.count(t)}, "counts binary")
     neighbours = Neighbours(counted.collect(), _inverse_frequencies(docs, vocabulary), k)
     stands_for = [sample.population.get(label, 0) / max(sizes[label], 1) for label in (False, True)]
@@ -219,37 +223,51 @@ def _without_near_copies(examples: DataFrame) -> DataFrame:
     return examples.join(F.broadcast(checkpoint(firsts)), ["doc_id", "label"], "left_semi")
 
 
-def _select_terms(examples: DataFrame, n_toxic: int, n_clean: int, max_terms: int) -> Vocabulary:
-    """The terms whose presence goes most significantly with the toxic label."""
-    if not (n_toxic and n_clean):
-        return Vocabulary([])
+def _term_tallies(examples: DataFrame) -> DataFrame:
+    """Per ``term`` the different words that have it in each text, summed over the ``toxic`` and
+    over the ``clean`` examples, and the number of ``toxic_texts`` with it.
+    """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             text, forms = _word_forms(part["text"].fill_null(""))
-            text = text.astype(np.uint64)
-            cells = np.sort(np.concatenate([h << _ROW_BITS | text[words] for words, h in forms]))
-            cells = cells[run_starts(cells)]
+            cells = [hashes << _ROW_BITS | text[words].astype(np.uint64) for words, hashes in forms]
+            is_new_word = np.zeros(len(text), dtype=bool)
+            is_new_word[np.unique(cells[0], return_index=True)[1]] = True
+            of_new_words = [found[is_new_word[words]] for found, (words, _) in zip(cells, forms)]
+            cells, n_forms = np.unique(np.concatenate(of_new_words), return_counts=True)
+            n_forms = np.minimum(n_forms, MAX_FORMS_PER_TEXT)
             starts = run_starts(cells >> _ROW_BITS)
             toxic = part["label"].to_numpy(zero_copy_only=False)[cells & _ROW_MASK]
             yield pa.record_batch(
                 {
                     "term": (cells[starts] >> _ROW_BITS).astype(np.int64),
-                    "toxic": np.add.reduceat(toxic, starts, dtype=np.int64),
-                    "clean": np.add.reduceat(~toxic, starts, dtype=np.int64),
+                    "toxic": np.add.reduceat(n_forms * toxic, starts),
+                    "clean": np.add.reduceat(n_forms * ~toxic, starts),
+                    "toxic_texts": np.add.reduceat(toxic, starts, dtype=np.int64),
                 }
             )
 
+    columns = "term bigint, toxic bigint, clean bigint, toxic_texts bigint"
+    sums = named(toxic="sum(toxic)", clean="sum(clean)", toxic_texts="sum(toxic_texts)")
+    return checkpoint(examples.mapInArrow(tally, columns).groupBy("term").agg(*sums))
+
+
+def _select_terms(examples: DataFrame, max_terms: int) -> Vocabulary:
+    """The terms that go most significantly with the toxic label."""
+    tallies = _term_tallies(examples)
+    n_toxic, n_clean = tallies.selectExpr("sum(toxic)", "sum(clean)").first()
+    if not (n_toxic and n_clean):
+        return Vocabulary([])
+
     def entropy(a: object, b: object) -> str:
-        parts = (f"({n}) * ln(greatest({n}, 1))" for n in (f"{a} + {b}", a, b))
+        parts = (f"({n}) * ln(greatest({n}, 1))" for n in (f"bigint({a}) + {b}", a, b))
         return f"({' - '.join(parts)})"
 
     absent = entropy(f"{n_toxic} - toxic", f"{n_clean} - clean")
     statistic = f"2 * ({entropy(n_toxic, n_clean)} - {entropy('toxic', 'clean')} - {absent})"
     best = (
-        examples.mapInArrow(tally, "term bigint, toxic bigint, clean bigint")
-        .groupBy("term")
-        .agg(*named(toxic="sum(toxic)", clean="sum(clean)"))
+        tallies.where(f"toxic_texts >= {MIN_TOXIC_TEXTS}")
         .where(f"toxic / {n_toxic} >= {MIN_LIFT} * clean / {n_clean}")
         .select("term", *named(statistic=statistic))
         .where(f"statistic >= {MIN_STATISTIC}")
