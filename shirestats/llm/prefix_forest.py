@@ -2,10 +2,14 @@
 
 The vectors are dealt into shards by id, so copies of one vector crowd no task. A task builds the
 forest of one shard and searches it for one block of queries, and Spark merges the shards' results.
+
+Shards are searched in waves of growing size. A query's k-th score so far is its *floor* in the next
+wave, where searches therefore stop at longer prefixes and report only rows that can still count.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import repeat
 from math import ceil
 
 import numpy as np
@@ -14,12 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shirestats.llm.batches import distinct, ranges, run_starts
-from shirestats.storage.workspace import ship_library
+from shirestats.storage.workspace import checkpoint, ship_library
 
 HASH_BITS = 32
 _HASHED_AT_ONCE = 2048
 _SCORED_AT_ONCE = 512
 _LEAST_SHARDS = 3
+_WAVE_GROWTH = 8
 
 
 @dataclass(frozen=True)
@@ -61,17 +66,22 @@ class PrefixForest:
         self.strings = strings.ravel()
 
     def search(
-        self, queries: np.ndarray, excluded: np.ndarray, k: int
+        self,
+        queries: np.ndarray,
+        excluded: np.ndarray,
+        k: int,
+        floors: Iterable[float] = repeat(-np.inf),
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Per query its ``k`` best rows and their inner products, but for one excluded row or -1.
 
         A search starts at the longest prefix that any tree matches and shortens it in all trees
-        together, until a row as good as the k-th would most likely have been seen.
+        together, until a row as good as the k-th would most likely have been seen. Rows that
+        score below the query's floor are neither sought nor returned.
         """
         lengths = np.hypot.reduce(queries, axis=1, initial=0)
         parts = self._strings(queries / lengths[:, None], np.zeros(len(queries)))
         strings = (string for part in parts for string in part)
-        for query, length, probes, own in zip(queries, lengths, strings, excluded):
+        for query, length, probes, own, floor in zip(queries, lengths, strings, excluded, floors):
             unseen = np.arange(len(self.vectors)) != own
             rows, scores = np.zeros(0, dtype=int), np.zeros(0)
             for depth, entering in self._ascend(probes):
@@ -80,8 +90,10 @@ class PrefixForest:
                     rows = self._contenders(np.append(rows, fresh), query / length, k)
                     scores = np.einsum("ij,j->i", self.vectors[rows], query)
                     best = np.lexsort((rows, -scores))[:k]
+                    best = best[scores[best] >= floor]
                     rows, scores = rows[best], scores[best]
-                if len(rows) == k and self._is_enough(scores[-1] / length / self.longest, depth):
+                    floor = scores[-1] if len(rows) == k else floor
+                if self._is_enough(floor / length / self.longest, depth):
                     break
             yield rows, scores
 
@@ -144,27 +156,43 @@ def nearest_neighbours(
     vectors, queries = _usable(vectors), _usable(queries)
     n_shards = max(_count_tasks(vectors, shape), _LEAST_SHARDS)
     n_blocks = _count_tasks(queries, shape)
-
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-        if len(shard) and len(block):
-            (ids, indexed), (query_ids, asked) = _by_id(shard), _by_id(block)
-            own = np.where(np.isin(query_ids, ids), np.searchsorted(ids, query_ids), -1)
-            results = PrefixForest(indexed, shape).search(asked, own, k)
-            for query_id, (rows, scores) in zip(query_ids, results):
-                found.append((np.full(len(rows), query_id), ids[rows], scores))
-        return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
-
-    cell = "width", "shard", "block"
-    shards = _dealt(vectors, "shard", n_shards, "block", n_blocks).groupBy(*cell)
-    blocks = _dealt(queries, "block", n_blocks, "shard", n_shards).groupBy(*cell)
+    shards = _dealt(vectors, "shard", n_shards, "block", range(n_blocks))
+
+    def search(wave: range, floored: DataFrame) -> DataFrame:
+        cell = "width", "shard", "block"
+        indexed = shards.where(F.col("shard").between(wave[0], wave[-1])).groupBy(*cell)
+        asked = _dealt(floored, "block", n_blocks, "shard", wave).groupBy(*cell)
+        return indexed.cogroup(asked).applyInArrow(
+            lambda shard, block: _search_shard(shard, block, k, shape),
+            "query_id bigint, vec_id bigint, score double",
+        )
+
+    wave = range(min(_WAVE_GROWTH, n_shards))
+    best = _best(search(wave, queries.withColumn("floor", F.lit(None).cast("double"))), k)
+    while wave := range(wave.stop, min(wave.stop * _WAVE_GROWTH, n_shards)):
+        best = checkpoint(best)
+        floors = best.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
+        found = search(wave, queries.join(floors.hint("merge"), "vec_id", "left"))
+        best = _best(best.drop("rank").unionByName(found), k)
+    return best
+
+
+def _search_shard(shard: pa.Table, block: pa.Table, k: int, shape: ForestShape) -> pa.Table:
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+    if len(shard) and len(block):
+        shard, block = _one_per_id(shard), _one_per_id(block)
+        ids, query_ids = shard["id"].to_numpy(), block["id"].to_numpy()
+        own = np.where(np.isin(query_ids, ids), np.searchsorted(ids, query_ids), -1)
+        floors = block["floor"].fill_null(-np.inf).to_numpy()
+        results = PrefixForest(_matrix(shard), shape).search(_matrix(block), own, k, floors)
+        for query_id, (rows, scores) in zip(query_ids, results):
+            found.append((np.full(len(rows), query_id), ids[rows], scores))
+    return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
     rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
-    return (
-        shards.cogroup(blocks)
-        .applyInArrow(search, "query_id bigint, vec_id bigint, score double")
-        .selectExpr("query_id", rank, "vec_id", "score")
-        .where(F.col("rank") <= k)
-    )
+    return found.selectExpr("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -182,21 +210,25 @@ def _count_tasks(rows: DataFrame, shape: ForestShape) -> int:
     return ceil((values or 1) / shape.values_per_task)
 
 
-def _dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-    """Put each row in one of its own side's parts, once for every part of the other side."""
+def _dealt(rows: DataFrame, own: str, n_own: int, other: str, others: range) -> DataFrame:
+    """Put each row in one of its own side's parts, once for each given part of the other side."""
     return rows.selectExpr(
+        *rows.drop("vec_id", "embedding").columns,
         "vec_id AS id",
         "embedding AS vector",
         "xxhash64(embedding) AS digest",
         "size(embedding) AS width",
         f"CAST(pmod(xxhash64(vec_id), {n_own}) AS INT) AS {own}",
-        f"explode(sequence(0, {n_other - 1})) AS {other}",
+        f"explode(sequence({others[0]}, {others[-1]})) AS {other}",
     )
 
 
-def _by_id(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids in order, and one vector of each."""
+def _one_per_id(rows: pa.Table) -> pa.Table:
+    """One row of each id, in the order of the ids."""
     rows = rows.sort_by([("id", "ascending"), ("digest", "ascending")])
-    rows = rows.take(run_starts(rows["id"].to_numpy()))
+    return rows.take(run_starts(rows["id"].to_numpy()))
+
+
+def _matrix(rows: pa.Table) -> np.ndarray:
     values = rows["vector"].combine_chunks().flatten().to_numpy().astype(np.float64)
-    return rows["id"].to_numpy(), values.reshape(len(rows), -1)
+    return values.reshape(len(rows), -1)

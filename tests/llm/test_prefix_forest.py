@@ -7,14 +7,18 @@ from tests.llm.corpus import table
 SCHEMA = "vec_id long, embedding array<float>"
 
 
-@pytest.mark.parametrize("spread_of_lengths", [0, 0.7])
-def test_recall_against_brute_force_over_many_shards(spark, spread_of_lengths):
+@pytest.mark.parametrize(
+    "spread_of_lengths, values_per_task",
+    [(0, 16_000), (0.7, 16_000), (0, 4_000), (0.7, 4_000)],
+    ids=["equal lengths", "unequal lengths", "equal, two waves", "unequal, two waves"],
+)
+def test_recall_against_brute_force_over_many_shards(spark, spread_of_lengths, values_per_task):
     rng = np.random.default_rng(0)
     points = rng.normal(size=(3_000, 24))
     lengths = rng.lognormal(0, spread_of_lengths, 3_000) / np.linalg.norm(points, axis=1)
     points = (points * lengths[:, None]).astype(np.float32).astype(float)
     vectors = table(spark, enumerate(points.tolist()), SCHEMA)
-    shape = ForestShape(n_trees=32, values_per_task=16_000)
+    shape = ForestShape(n_trees=32, values_per_task=values_per_task)
     found = nearest_neighbours(vectors, vectors.where("vec_id % 5 = 0"), 10, shape).toPandas()
 
     hits = 0
@@ -38,6 +42,16 @@ def test_a_search_reads_few_rows_where_neighbours_are_close():
     assert set(rows) < set(range(1, 50)) and len(seen) < 200
 
 
+def test_a_floor_ends_a_search_early_and_keeps_the_rows_that_reach_it():
+    points = np.random.default_rng(2).normal(size=(10_000, 32))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    forest, seen = PrefixForest(points, ForestShape()), set()
+    ascend = forest._ascend
+    forest._ascend = lambda probes: ((d, seen.update(rows) or rows) for d, rows in ascend(probes))
+    ((rows, _),) = forest.search(points[7:8], np.array([-1]), 10, floors=[0.9])
+    assert rows.tolist() == [7] and len(seen) < 200
+
+
 def test_ties_repeats_other_widths_and_unusable_vectors(spark):
     usable = [(0, [1.0, 0.0]), (5, [2.0, 1.0]), (4, [-3.0, 0.0])] + [(3, [2.0, -1.0])] * 2
     bad = [None, [], [0.0, -0.0], [1.0, None], [1.0, np.nan], [np.inf, 1.0], [1.0, -np.inf]]
@@ -47,9 +61,10 @@ def test_ties_repeats_other_widths_and_unusable_vectors(spark):
     assert sorted(found.collect()) == [(0, 1, 3, 2), (0, 2, 5, 2), (0, 3, 4, -3), (7, 1, 6, -2)]
 
 
-def test_copies_of_one_vector_give_the_smallest_ids(spark):
+@pytest.mark.parametrize("values_per_task", [20_000, 1_000], ids=["one wave", "three waves"])
+def test_copies_of_one_vector_give_the_smallest_ids(spark, values_per_task):
     vectors = table(spark, [(i, [0.1, 0.7, -0.3]) for i in range(1_000)], SCHEMA)
-    shape = ForestShape(values_per_task=20_000)
+    shape = ForestShape(values_per_task=values_per_task)
     found = nearest_neighbours(vectors, vectors.where("vec_id = 2"), 4, shape)
     assert [row.vec_id for row in sorted(found.collect())] == [0, 1, 3, 4]
 
