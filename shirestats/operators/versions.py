@@ -8,6 +8,9 @@ from shirestats.functions.expressions import named
 from shirestats.operators.sizes import MAX_ROWS_PER_TASK, split_crowded
 from shirestats.storage.workspace import checkpoint
 
+# Truncating would pass through the session's time zone, in which hours are skipped or repeated.
+_HOUR_OF_FETCH = "24L * unix_date(CAST(fetched_at AS DATE)) + hour(fetched_at)"
+
 
 def version_history(
     log: DataFrame, keys: Sequence[str], value: str, limit: int = MAX_ROWS_PER_TASK
@@ -18,11 +21,11 @@ def version_history(
     ``n_fetches``. Rows that share their keys and ``fetched_at`` are copies and count once.
 
     Rows are first counted by the leading key, which is cheap. Up to ``limit`` rows, one window
-    per figure does everything. Beyond it, a figure's fetches are spread over tasks by day.
+    per figure does everything. Beyond it, a figure's fetches are spread over tasks by hour.
     """
     quiet, crowded = split_crowded(log.select(*keys, "fetched_at", value), keys[:1], limit)
     history = _runs(quiet, keys, value).withColumnRenamed("_run", "version_no")
-    return history if crowded is None else history.unionByName(_by_day(crowded, keys, value))
+    return history if crowded is None else history.unionByName(_by_hour(crowded, keys, value))
 
 
 def _runs(fetches: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -44,14 +47,14 @@ def _runs(fetches: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     )
 
 
-def _by_day(log: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def _by_hour(log: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """The history of figures with any number of fetches.
 
-    A run inside a day is already a whole version. Only the first and last run of each day meet
+    A run inside an hour is already a whole version. Only the first and last run of each hour meet
     in the window over the figure, which the calendar therefore bounds.
     """
-    fetches = log.distinct().select("*", *named(_day="CAST(fetched_at AS DATE)"))
-    runs = checkpoint(_runs(fetches, [*keys, "_day"], value))
+    fetches = log.distinct().select("*", *named(_hour=_HOUR_OF_FETCH))
+    runs = checkpoint(_runs(fetches, [*keys, "_hour"], value))
     in_order = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY valid_from)"
     continues = f"_run = 1 AND row_number() {in_order} > 1 AND {value} <=> lag({value}) {in_order}"
     edges = (
@@ -70,11 +73,11 @@ def _by_day(log: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
         .groupBy(*keys, "version_no")
         .agg(*joined_up)
     )
-    # The last run of a day with inner runs knows both its version and its place in the day.
-    offsets = edges.where("_run > 2").select(*keys, "_day", *named(_offset="version_no - _run"))
+    # The last run of an hour with inner runs knows both its version and its place in the hour.
+    offsets = edges.where("_run > 2").select(*keys, "_hour", *named(_offset="version_no - _run"))
     inner = (
         runs.where("_run > 1 AND valid_to IS NOT NULL")
-        .join(offsets, [*keys, "_day"])
+        .join(offsets, [*keys, "_hour"])
         .select("*", *named(version_no="_offset + _run"))
     )
     return outer.unionByName(inner.select(*outer.columns))

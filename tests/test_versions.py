@@ -19,14 +19,15 @@ def brute_force(log: list[tuple]) -> list[tuple]:
     return versions
 
 
-@pytest.mark.parametrize("limit", [0, 100, 10**6], ids=["all by day", "mixed", "none by day"])
-def test_history_agrees_with_brute_force(spark, like_a_cluster, limit):
+@pytest.mark.parametrize("minutes", [2, 60], ids=["many an hour", "hours apart"])
+@pytest.mark.parametrize("limit", [0, 100, 10**6], ids=["all by hour", "mixed", "none by hour"])
+def test_history_agrees_with_brute_force(spark, like_a_cluster, limit, minutes):
     rng, log = random.Random(8), []
     shapes = {"restless": (400, 0.7), "steady": (400, 0.03), "short": (9, 0.5), "once": (1, 1)}
     for key, (n_fetches, p_change) in shapes.items():
         time, value = datetime(2025, 3, 7), None
         for _ in range(n_fetches):
-            time += timedelta(hours=rng.choice([1, 1, 3, 6, 50]))
+            time += timedelta(minutes=minutes * rng.choice([1, 1, 3, 6, 50]))
             value = rng.choice([None, 1.0, 2.0]) if rng.random() < p_change else value
             log += [(key, time, value)] * rng.choice([1, 1, 3])
     rng.shuffle(log)
