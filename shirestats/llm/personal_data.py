@@ -9,6 +9,9 @@ it goes with are known to be personal, and a candidate takes the score of its mo
 pattern. Candidates that are accepted vouch for further patterns in the next round, a little less
 strongly each time. Dates, versions and quantities are counterexamples and count against a pattern.
 
+One pattern is trusted from the start, as a small corpus has too few seeds to learn any: a code
+with a digit that is assigned to a name for secrets, such as ``password`` or ``api_key``.
+
 The texts are scanned once, and only the mentions are shuffled.
 """
 
@@ -45,6 +48,12 @@ COUNTEREXAMPLES = (
     r"\d{4}-\d\d-\d\d(T.*)?|\d\d?[.-]\d\d?[.-](\d\d){1,2}|(19|20)\d\d-(\d\d){1,2}"
     r"|[+-]?\d+\.\d+|v?\d{1,2}\.\d+\.\d+|\d{1,4}[A-Za-z-]+|[_@.+-]+"
 )
+_SECRET_ASSIGNMENT = (
+    r"(?i)(token|secret|pass(word|wd|phrase)|(api|access|secret|private)[\x20_-]?key)"
+    r"""["']?\h*[:=]\h*["']?\z"""
+)
+_SECRET_PATTERN = "<secret name> = _"
+_SECRET_CONFIDENCE = 0.9
 _OCTET = "0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _SHORTEST_CANDIDATE = 6
 _CONTEXT_CHARS = 60
@@ -58,9 +67,11 @@ class Bootstrap:
     Attributes:
         rounds: how often the graph is scored; 0 finds the seeds only.
         min_confidence: what a pattern needs to accept its candidates.
-        min_support: how many different accepted values a pattern needs.
+        min_support: how many different accepted values a learned pattern needs.
         unknown_weight, counter_weight: how much a candidate that is not yet accepted, and a
-            counterexample, count against a pattern; an accepted value counts 1.
+            counterexample, count against a pattern; an accepted value counts 1. No more such
+            candidates count than the pattern has accepted values: they may all be secrets, so
+            their number alone must not keep it from being trusted.
     """
 
     rounds: int = 3
@@ -143,7 +154,8 @@ def _spans(docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
 def _matches(docs: DataFrame) -> DataFrame:
     """Every match of every kind, with its place and the text on either side.
 
-    The gaps between the matches give all three, so no match has to be searched for again.
+    The gaps between the matches give all three, so no match has to be searched for again. The
+    ``lead`` reaches back into the previous match, since a name like ``api_key`` is one itself.
     """
     scans = rows_of(
         {
@@ -157,6 +169,7 @@ def _matches(docs: DataFrame) -> DataFrame:
     matches = f"""transform(found, (value, i) -> named_struct(
         'value', value, 'start', ends[i] - length(value), 'end', ends[i],
         'before', right(gaps[i], {_CONTEXT_CHARS}),
+        'lead', right(concat_ws('', get(found, i - 1), gaps[i]), {_CONTEXT_CHARS}),
         'after', left(gaps[i + 1], {_CONTEXT_CHARS})))"""
     return (
         docs.where(F.col("text").rlike("[0-9_@]"))
@@ -189,7 +202,9 @@ def _mentions(docs: DataFrame) -> DataFrame:
     """Seeds, and the tokens that touch nothing shaped like a seed, each with its ``patterns``."""
     words = "regexp_extract_all(lower({}), '\\\\p{{L}}+', 0)"
     last, second_last = (f"try_element_at({words.format('before')}, {i})" for i in (-1, -2))
+    assigned = f"lead RLIKE {literal(_SECRET_ASSIGNMENT)} AND value RLIKE '[0-9]'"
     patterns = f"""array_compact(array(
+        IF({assigned}, {literal(_SECRET_PATTERN)}, NULL),
         {last} || ' _',
         {second_last} || ' ' || {last} || ' _',
         '_ ' || get({words.format('after')}, 0),
@@ -229,15 +244,18 @@ def _discover(edges: DataFrame, bootstrap: Bootstrap) -> DataFrame:
 
 
 def _trusted_patterns(edges: DataFrame, accepted: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+    undecided = "least(count_if(standing = 'candidate' AND score IS NULL), count(score))"
     # Half a value more in the divisor keeps a pattern with few values from being certain.
-    confidence = f"""round(sum(score) / (count(score) + 0.5D
-        + {literal(bootstrap.unknown_weight)} * count_if(standing = 'candidate' AND score IS NULL)
+    learned = f"""round(sum(score) / (count(score) + 0.5D
+        + {literal(bootstrap.unknown_weight)} * {undecided}
         + {literal(bootstrap.counter_weight)} * count_if(standing = 'counterexample')), 6)"""
+    given = f"pattern = {literal(_SECRET_PATTERN)}"
+    confidence = f"greatest({learned}, IF({given}, {literal(_SECRET_CONFIDENCE)}, NULL))"
     return (
         lookup(edges, accepted, ["value"], ["pattern"], "left")
         .withColumn("score", F.expr("IF(standing = 'seed', 1D, score)"))
         .groupBy("pattern")
         .agg(*named(confidence=confidence, support="count(score)"))
         .where(F.col("confidence") >= bootstrap.min_confidence)
-        .where(F.col("support") >= bootstrap.min_support)
+        .where(F.expr(given) | (F.col("support") >= bootstrap.min_support))
     )

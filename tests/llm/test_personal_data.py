@@ -13,7 +13,7 @@ from shirestats.llm.personal_data import (
 )
 from tests.compare import assert_same_rows
 from tests.llm import brute_force
-from tests.llm.corpus import ODD_TEXTS, documents, plan_of, table
+from tests.llm.corpus import ODD_TEXTS, documents, plan_of, prose, table
 
 EDGE_CASES = [
     "a@b.c_d@e.f x@y é.j@h-1.org. 😀 q@1.2.3.4",
@@ -39,6 +39,14 @@ def crew() -> list[str]:
     return texts + ["Signed boss@example.org"] * 50 + ["Signed draft0007"]
 
 
+def identifiers(spark, texts: list[str]) -> list[list[str]]:
+    rows = sorted(find_personal_data(documents(spark, texts)).collect())
+    return [
+        [text[span.start : span.end] for span in row.spans if span.kind == "identifier"]
+        for text, row in zip(texts, rows, strict=True)
+    ]
+
+
 def test_seeds_equal_brute_force_on_odd_long_and_random_texts(spark):
     rng = random.Random(1)
     parts = [*"0123456789" * 2, *"..  -+@()aé_\n", "255", "4111111111111111", "a@b.c", "1.2.3"]
@@ -58,6 +66,30 @@ def test_trust_spreads_round_by_round_and_spares_other_codes(spark, like_a_clust
         assert text[span.start : span.end] == text.split()[-1] and 0.7 <= span.confidence < 1
 
 
+def test_a_source_full_of_secrets_loses_none(spark):
+    rng = random.Random(2)
+    # Made-up secrets, which share nothing with the addresses but chance neighbours.
+    secrets = ["k7" + "".join(rng.choices("abcdef", k=30)) for _ in range(2_000)]
+    texts = [f"{prose(rng, 5)} voucher {secret} {prose(rng, 5)}" for secret in secrets]
+    others = [f"{prose(rng, 5)} user{i}@example.org {prose(rng, 5)}" for i in range(100)]
+    others += [f"Part ZZ{90_000 + i} shipped" for i in range(500)]
+    assert identifiers(spark, texts + others) == [[s] for s in secrets] + [[]] * len(others)
+
+
+def test_named_secrets_are_found_without_any_seed(spark):
+    # Made-up credentials.
+    cases = {
+        'ba token = "0a1b2c3d4e5f" do': ["0a1b2c3d4e5f"],
+        "PASSWORD=madeup123": ["madeup123"],
+        '{"api_key": "zz-77-madeup"}': ["zz-77-madeup"],
+        "token = next_token": [],
+        "secret: 2024-01-15": [],
+        "a token ZZ90210": [],
+        'part = "9f8e7d6c5b4a"': [],
+    }
+    assert identifiers(spark, list(cases)) == list(cases.values())
+
+
 def test_learned_patterns_can_be_reviewed(spark):
     patterns = {row.pattern for row in learned_patterns(documents(spark, crew())).collect()}
     assert {"contact _", "badge _"} <= patterns and not {"from _", "signed _"} & patterns
