@@ -86,9 +86,10 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
 
     A span has a ``kind`` from :data:`KINDS`, a ``start`` and an ``end`` in code points from 0 with
     the end excluded, and a ``confidence``. Spans are ordered by start, then by kind. Seeds of
-    different kinds may overlap; a discovered identifier overlaps nothing, and a match that failed
-    its kind's check is not tried again. A null or empty text has no spans. Rows with a null or
-    repeated id each get the spans of their own text, and an empty table gives no rows.
+    different kinds may overlap; a discovered identifier overlaps no other span. A match that
+    failed its kind's check is not tried again, but a longer token around it is. A null or empty
+    text has no spans. Rows with a null or repeated id each get the spans of their own text, and an
+    empty table gives no rows.
     """
     order = label_of("kind", {kind: place for place, kind in enumerate(KINDS)})
     ordered = f"sort_array(collect_list(struct(start, {order} AS place, kind, end, confidence)))"
@@ -199,7 +200,7 @@ def _standing() -> str:
 
 
 def _mentions(docs: DataFrame) -> DataFrame:
-    """Seeds, and the tokens that touch nothing shaped like a seed, each with its ``patterns``."""
+    """Seeds, and tokens that neither touch one nor lie in a failed match, with ``patterns``."""
     words = "regexp_extract_all(lower({}), '\\\\p{{L}}+', 0)"
     last, second_last = (f"try_element_at({words.format('before')}, {i})" for i in (-1, -2))
     assigned = f"lead RLIKE {literal(_SECRET_ASSIGNMENT)} AND value RLIKE '[0-9]'"
@@ -212,17 +213,17 @@ def _mentions(docs: DataFrame) -> DataFrame:
     described = named(standing=_standing(), patterns=patterns, value="xxhash64(value)")
 
     document = f"PARTITION BY {', '.join(_DOCUMENT)}"
-    shaped = f"kind <> '{IDENTIFIER}'"
-    touches = f"""max(IF({shaped}, end, NULL)) OVER ({document} ORDER BY start) > start
-        OR min(IF({shaped}, start, NULL)) OVER ({document} ORDER BY start DESC) < end"""
+    covered = f"""max(IF(standing = 'seed', end, NULL)) OVER ({document} ORDER BY start) > start
+        OR max(IF(standing = 'failed', end, NULL)) OVER ({document} ORDER BY start) >= end
+        OR min(IF(standing = 'seed', start, NULL)) OVER ({document} ORDER BY start DESC) < end"""
     return (
         _matches(docs)
         .select(*_DOCUMENT, "kind", "start", "end", *described)
         .where("standing IS NOT NULL")
         .distinct()
-        .selectExpr("*", f"coalesce({touches}, false) AS touches")
-        .where("standing = 'seed' OR NOT touches")
-        .drop("touches")
+        .selectExpr("*", f"coalesce({covered}, false) AS covered")
+        .where("standing = 'seed' OR NOT covered")
+        .drop("covered")
     )
 
 

@@ -90,6 +90,16 @@ def test_named_secrets_are_found_without_any_seed(spark):
     assert identifiers(spark, list(cases)) == list(cases.values())
 
 
+def test_a_failed_match_hides_only_what_lies_inside_it(spark):
+    # Made-up keys around 14 digits that fail the Luhn check.
+    digits = "12345678901234"
+    keys = [f"ab{digits}cd", f"{digits}ef", f"fe{digits}"]
+    others = [digits, "256.1.1.1", "123456 78901234", "4111111111111111"]
+    others += [f"user{i}@example.org" for i in range(12)]
+    found = identifiers(spark, [f"Please contact {value}" for value in keys + others])
+    assert found == [[key] for key in keys] + [[]] * len(others)
+
+
 def test_learned_patterns_can_be_reviewed(spark):
     patterns = {row.pattern for row in learned_patterns(documents(spark, crew())).collect()}
     assert {"contact _", "badge _"} <= patterns and not {"from _", "signed _"} & patterns
