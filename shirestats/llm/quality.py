@@ -30,12 +30,13 @@ FURTHER_COUNTS = ["n_lines", "n_letters", "n_capitals"]
 
 # Logarithms and square roots bring ratios and shares close to a normal distribution. Each divisor
 # is a difference that means nothing even among documents that are otherwise all alike.
+# Repeated lines take no root: it would bring a third of them (ordinary) too close to a half (junk).
 FEATURES = {
     "word_length": "ln(word_chars / n_words) / 0.08D",
     "symbols": "sqrt(n_symbols / word_chars) / 0.03D",
     "non_letters": "sqrt(1 - n_letters / word_chars) / 0.06D",
     "capitals": "sqrt(n_capitals / word_chars) / 0.05D",
-    "repeated_lines": "sqrt(n_dup_lines / n_lines) / 0.15D",
+    "repeated_lines": "n_dup_lines / n_lines / 0.067D",
     "repeated_words": "sqrt(n_repeat_words / n_words) / 0.15D",
 }
 

@@ -70,6 +70,22 @@ def test_verdicts(judged, kind, kept, compared_with):
     assert {(row.kept, row.compared_with) for row in judged[kind]} == {(kept, compared_with)}
 
 
+def test_half_the_lines_duplicated_reject_a_text_but_a_third_do_not(spark):
+    rng = random.Random(3)
+
+    def repeating(n_copies: int, n_words: int) -> str:
+        """Twelve made-up lines, of which so many repeat an earlier one."""
+        lines = [prose(rng, 30) for _ in range(11 - n_copies)]
+        return "\n".join(lines + [prose(rng, n_words)] * (n_copies + 1))
+
+    texts = [repeating(6, 1), repeating(6, 20), repeating(4, 1), repeating(4, 30)]
+    texts += [prose(rng, rng.randint(60, 300)) for _ in range(100)]
+    rows = [(i, "a", "s", text) for i, text in enumerate(texts)]
+    verdicts = sorted(judge_quality(table(spark, rows, SCHEMA)).collect())
+    assert not any(row.base_failed for row in verdicts)
+    assert [row.doc_id for row in verdicts if not row.kept] == [0, 1]
+
+
 def test_a_tiny_table_is_judged_by_the_base_rules_alone(spark):
     rows = [(None, "a", "s", prose(random.Random(2), 60))] * 2
     verdicts = judge_quality(table(spark, rows, SCHEMA)).select("doc_id", "kept", "distance")
