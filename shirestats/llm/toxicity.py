@@ -169,7 +169,6 @@ def fit_toxicity_model(
     labels: DataFrame,
     k: int = 7,
     max_examples: int = 20_000,
-    max_terms: int = 4_096,
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` of the ``docs`` whose ``doc_id`` has a label.
 
@@ -183,7 +182,7 @@ def fit_toxicity_model(
     examples = _without_near_copies(sample.rows)
     sizes = defaultdict(int, examples.groupBy("label").count().collect())
 
-    vocabulary = _select_terms(examples, max_terms)
+    vocabulary = _select_terms(examples)
     counted = map_texts(examples, lambda t: {"counts": vocabulary.count(t)}, "counts binary")
     neighbours = Neighbours(counted.collect(), _inverse_frequencies(docs, vocabulary), k)
     stands_for = [sample.population.get(label, 0) / max(sizes[label], 1) for label in (False, True)]
@@ -253,8 +252,8 @@ def _term_tallies(examples: DataFrame) -> DataFrame:
     return checkpoint(examples.mapInArrow(tally, columns).groupBy("term").agg(*sums))
 
 
-def _select_terms(examples: DataFrame, max_terms: int) -> Vocabulary:
-    """The terms that go most significantly with the toxic label."""
+def _select_terms(examples: DataFrame) -> Vocabulary:
+    """Every term that goes significantly with the toxic label, the most significant first."""
     tallies = _term_tallies(examples)
     n_toxic, n_clean = tallies.selectExpr("sum(toxic)", "sum(clean)").first()
     if not (n_toxic and n_clean):
@@ -272,7 +271,6 @@ def _select_terms(examples: DataFrame, max_terms: int) -> Vocabulary:
         .select("term", *named(statistic=statistic))
         .where(f"statistic >= {MIN_STATISTIC}")
         .orderBy(F.desc("statistic"), "term")
-        .limit(max_terms)
     )
     return Vocabulary(row.term for row in best.collect())
 
