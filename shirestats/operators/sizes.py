@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from shirestats.operators.bloom import bloom_filtered
 from shirestats.storage.workspace import checkpoint
 
 MAX_BROADCAST_BYTES = 32 << 20
@@ -76,10 +77,22 @@ def split_crowded(
 def narrowed_to(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop, without a shuffle, rows whose ``keys`` do not occur in ``other``.
 
-    This only prepares a join on finer keys. If ``other`` has too many distinct keys to
-    broadcast, all rows are returned and that join does the work.
+    This only prepares a join. If ``other`` has too many distinct keys to broadcast, a Bloom filter
+    stands in for them, and that join drops the few rows that pass by chance.
     """
     present = checkpoint(other.select(*keys).distinct())
     if not fits_broadcast(present):
-        return rows
+        return bloom_filtered(rows, present, keys, present.count())
     return rows.join(F.broadcast(present), list(keys), "left_semi")
+
+
+def narrowed_to_list(
+    rows: DataFrame, wanted: DataFrame, source: DataFrame, fan_out: int = 1
+) -> DataFrame:
+    """As :func:`narrowed_to`, for keys of which a row of ``source`` gives at most ``fan_out``.
+
+    ``wanted`` holds just the key columns. Nothing is run to measure it while the source is small.
+    """
+    if is_small(source, fan_out):
+        return rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
+    return bloom_filtered(rows, wanted, wanted.columns, source.count() * fan_out)
