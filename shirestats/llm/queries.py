@@ -14,7 +14,9 @@ from shirestats.llm.byte_pairs import BytePairCodec, encode_texts
 from shirestats.llm.jaccard_join import near_duplicate_groups
 from shirestats.llm.language import fit_language_model
 from shirestats.llm.main_text import fit_block_tree, labelled_pages
+from shirestats.llm.minmax_hashing import MinMaxHashing, min_max_groups
 from shirestats.llm.mixing import Mix, Recipe, repeating_weights
+from shirestats.llm.periodic_runs import find_periodic_runs
 from shirestats.llm.personal_data import IDENTIFIER, SEED_KINDS, find_personal_data
 from shirestats.llm.prefix_forest import nearest_neighbours
 from shirestats.llm.quality import judge_quality
@@ -105,6 +107,27 @@ def token_round_trip(
     return encoded.select("doc_id", "n_tokens", *digests)
 
 
+def min_max_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates: 80 percent of four-word shingles in common."""
+    return min_max_groups(read_table(spark, data_dir, "documents"), MinMaxHashing(shingle_words=4))
+
+
+def summarise_runs(docs: DataFrame) -> DataFrame:
+    """Every document's longest periodic run, and digests of all runs and of its collapsed text."""
+    longest = "array_min(transform(runs, r -> struct(-r.length, r.start, r.period, r.length)))"
+    lines = r"transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\n'))"
+    summary = named(
+        n_runs="bigint(size(runs))",
+        start="longest.start",
+        length="longest.length",
+        period="longest.period",
+        exponent_milli="1000 * longest.length DIV longest.period",
+        runs_sha256=f"sha2(array_join({lines}, ''), 256)",
+        collapsed_sha256="sha2(collapsed, 256)",
+    )
+    return find_periodic_runs(docs).select("*", *named(longest=longest)).select("doc_id", *summary)
+
+
 def training_mix(docs: DataFrame) -> Mix:
     """The mix that weighs sources 3, 1 and 2 in turn and is half as large again as the corpus."""
     return Mix(docs, repeating_weights(docs, SOURCE_WEIGHTS), RECIPE)

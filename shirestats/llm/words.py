@@ -1,7 +1,9 @@
 """Words, characters and 64-bit hashes of many texts at once, without a Python step per word."""
 
+import re
 import sys
 import unicodedata
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
 
@@ -9,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shirestats.llm.batches import offsets_of, ranges
+from shirestats.llm.batches import SLICE_BYTES, offsets_of, ranges
 
 # A word is a run of anything but ASCII white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -20,6 +22,8 @@ _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], dtype=np.uint64)
 _IN_WORD = np.array([byte not in WHITE_SPACE for byte in range(256)])
+_WORD_END = re.compile(rb"[\x20\x09-\x0D]|\Z")
+_WORDS_PER_PIECE = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -60,6 +64,42 @@ class Words:
         return windows, words_left >= size
 
 
+def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word of the texts, and the offsets that divide them among the texts."""
+    data, text_offsets = flat_bytes(pc.binary_join_element_wise(texts.cast("string"), "", "\n"))
+    hashes, offsets = [np.empty(0, np.uint64)], np.zeros_like(text_offsets)
+    for start, end in word_pieces(data):
+        piece = data[start:end]
+        starts, ends = true_runs(_IN_WORD[piece])
+        hashes.append(hash_spans(piece, starts, ends))
+        offsets += np.searchsorted(starts, text_offsets - start)
+    return np.concatenate(hashes), offsets
+
+
+def word_pieces(data: np.ndarray, piece_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Spans of about ``piece_bytes`` that cover the bytes of a text and cut no word."""
+    start = 0
+    while start < len(data):
+        end = _WORD_END.search(data, start + piece_bytes).start()
+        yield start, end
+        start = end
+
+
+def window_hashes(hashes: np.ndarray, offsets: np.ndarray, size: int) -> np.ndarray:
+    """Per word the hash of ``size`` words from it on, or of those that its text has left."""
+    windows = np.empty_like(hashes)
+    for start in range(0, len(hashes), _WORDS_PER_PIECE):
+        end = min(start + _WORDS_PER_PIECE, len(hashes))
+        piece = np.pad(hashes[start : end + size], (0, size))
+        text_ends = np.repeat(offsets[1:], np.diff(offsets.clip(start, end)))
+        words_left = text_ends - np.arange(start, end)
+        folded = np.zeros(end - start, dtype=np.uint64)
+        for step in range(size):
+            folded = mix(folded + piece[step : step + end - start] * (words_left > step))
+        windows[start:end] = folded
+    return windows
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values one to one."""
     values = values + _GOLDEN

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 from pathlib import Path
 
+import numpy as np
 import tiktoken
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -44,6 +45,45 @@ def components(nodes, edges) -> dict[int, int]:
     return roots
 
 
+def runs(found: list[str], min_repeats: int = 4, min_words: int = 6) -> list[tuple[int, int, int]]:
+    """Start, length and smallest period of every run, by trying every period at every word."""
+    numbers = np.unique(np.array(found, dtype=object), return_inverse=True)[1]
+    period_of = {}
+    for period in range(1, len(found) // min_repeats + 1):
+        same = np.concatenate([[False], numbers[period:] == numbers[:-period], [False]])
+        starts, ends = np.flatnonzero(np.diff(same)).reshape(-1, 2).T
+        lengths = ends - starts + period
+        enough = lengths >= max(min_words, min_repeats * period)
+        for stretch in zip(starts[enough].tolist(), lengths[enough].tolist()):
+            period_of.setdefault(stretch, period)
+    return sorted(((*stretch, q) for stretch, q in period_of.items()), key=lambda run: run[::2])
+
+
+def collapsed(found: list[str], its_runs: list[tuple[int, int, int]]) -> str:
+    dropped = {i for start, length, q in its_runs for i in range(start + q, start + length)}
+    return " ".join(word for i, word in enumerate(found) if i not in dropped)
+
+
+def one_edit_apart(a: str, b: str) -> bool:
+    if len(a) == len(b):
+        return sum(x != y for x, y in zip(a, b)) == 1
+    a, b = sorted((a, b), key=len)
+    return len(b) == len(a) + 1 and any(b[:i] + b[i + 1 :] == a for i in range(len(b)))
+
+
+def spelling_groups(counts: dict[str, int], near: dict[str, list[str]], ratio: int = 5) -> list:
+    best = {w: min(near[w], key=lambda o: (-counts[o], o)) for w in counts if near[w]}
+    forms = {word: other for word, other in best.items() if counts[other] >= ratio * counts[word]}
+
+    def root(word: str) -> str:
+        return root(forms[word]) if word in forms else word
+
+    return [
+        (word, forms.get(word), root(word), n, len(near[word]), counts.get(forms.get(word)))
+        for word, n in counts.items()
+    ]
+
+
 def text_counts(text: str | None) -> tuple[int, int, int, int, int]:
     found = words(text)
     lines = [line for line in (text or "").split("\n") if words(line)]

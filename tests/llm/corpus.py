@@ -1,8 +1,10 @@
 """Small corpora for the tests. All texts are made up."""
 
 import random
-from collections.abc import Iterable
+import tracemalloc
+from collections.abc import Callable, Iterable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ ODD_TEXTS = [
     "12345 !!! ???",
     "a" * 70_000,
 ]
+# A pool must outlive every buffer that it has handed out.
+_POOLS = []
 
 
 def table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
@@ -48,5 +52,36 @@ def edited(rng: random.Random, text: str, n_edits: int) -> str:
     return " ".join(words)
 
 
+def near_copies() -> list[str | None]:
+    """Families around the threshold at many sizes, a crowd, a chain and a shared passage."""
+    rng = random.Random(1)
+    texts = [*ODD_TEXTS, *ODD_TEXTS, "two\nwords", "ÉCOLE a", "École A", "école a"]
+    for n_words in (5, 8, 9, 12, 30, 60, 68, 75, 130, 140, 600, 20_000):
+        base = prose(rng, n_words)
+        n_edits = (rng.randint(1, 2 + n_words // 25) for _ in range(4))
+        texts += [base, base.upper(), *(edited(rng, base, n) for n in n_edits)]
+        texts += [" ".join(base.split()[: 4 + (n_words - 4) * n // 100]) for n in (79, 80, 82)]
+    crowd, chain, passage = prose(rng, 150), prose(rng, 700).split(), prose(rng, 90)
+    texts += [edited(rng, crowd, rng.randint(1, 5)) for _ in range(150)] + [crowd] * 300
+    texts += [" ".join(chain[start : start + 200]) for start in range(0, 500, 20)]
+    texts += [f"{passage} {prose(rng, rng.randint(5, 60))}" for _ in range(60)]
+    rng.shuffle(texts)
+    return texts
+
+
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def peak_bytes(work: Callable[[], object]) -> int:
+    """The most memory that Python and NumPy held at once during the work, plus Arrow's most."""
+    usual, counting = pa.default_memory_pool(), pa.proxy_memory_pool(pa.default_memory_pool())
+    _POOLS.append(counting)
+    pa.set_memory_pool(counting)
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1] + counting.max_memory()
+    finally:
+        tracemalloc.stop()
+        pa.set_memory_pool(usual)

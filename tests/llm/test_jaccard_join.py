@@ -12,25 +12,12 @@ from shirestats.llm.jaccard_join import drop_near_duplicates, near_duplicate_gro
 from shirestats.llm.parity_sketches import Similarity, bit_sketch
 from tests.compare import assert_same_rows
 from tests.llm import brute_force
-from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, table
+from tests.llm.corpus import documents, edited, near_copies, prose, table
 
 
 @pytest.fixture(scope="module")
 def texts() -> list[str | None]:
-    """Families around the threshold at many sizes, a crowd, a chain and a shared passage."""
-    rng = random.Random(1)
-    texts = [*ODD_TEXTS, *ODD_TEXTS, "two\nwords", "ÉCOLE a", "École A", "école a"]
-    for n_words in (5, 8, 9, 12, 30, 60, 68, 75, 130, 140, 600, 20_000):
-        base = prose(rng, n_words)
-        n_edits = (rng.randint(1, 2 + n_words // 25) for _ in range(4))
-        texts += [base, base.upper(), *(edited(rng, base, n) for n in n_edits)]
-        texts += [" ".join(base.split()[: 4 + (n_words - 4) * n // 100]) for n in (79, 80, 82)]
-    crowd, chain, passage = prose(rng, 150), prose(rng, 700).split(), prose(rng, 90)
-    texts += [edited(rng, crowd, rng.randint(1, 5)) for _ in range(150)] + [crowd] * 300
-    texts += [" ".join(chain[start : start + 200]) for start in range(0, 500, 20)]
-    texts += [f"{passage} {prose(rng, rng.randint(5, 60))}" for _ in range(60)]
-    rng.shuffle(texts)
-    return texts
+    return near_copies()
 
 
 def expected_groups(texts: list[str | None]) -> list[tuple]:
