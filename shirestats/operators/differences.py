@@ -6,24 +6,37 @@ from pyspark.sql import DataFrame
 
 from shirestats.functions.expressions import literal, named
 
+TOLERANCE = 1e-9
+
+
+def as_doubles(columns: Sequence[str]) -> str:
+    """Formula: the numeric columns as one array."""
+    return f"array({', '.join(f'CAST({column} AS DOUBLE)' for column in columns)})"
+
+
+def differ(old: str, new: str, tolerance: float = TOLERANCE) -> str:
+    """Whether exactly one value is null, or they are over ``tolerance`` of the larger apart.
+
+    That hides the noise of sums that were added in another order.
+    """
+    allowed = f"{literal(tolerance)} * greatest(abs({old}), abs({new}))"
+    return f"({old} IS NULL) <> ({new} IS NULL) OR abs({old} - {new}) > {allowed}"
+
 
 def changed_cells(
     old: DataFrame,
     new: DataFrame,
     keys: Sequence[str],
     columns: Sequence[str],
-    tolerance: float = 1e-9,
+    tolerance: float = TOLERANCE,
 ) -> DataFrame:
     """One row per key and numeric column whose value differs between two keyed tables.
 
-    Values differ if exactly one is null, or if they are more than ``tolerance`` apart relative
-    to the larger, which hides the noise of sums added in another order. A row that one table
-    lacks counts as all null there; ``is_new_row`` marks those that the old table lacks.
+    A row that one table lacks counts as all null there; ``is_new_row`` marks those that the old
+    table lacks.
     """
-    values = f"array({', '.join(f'CAST({column} AS DOUBLE)' for column in columns)})"
+    values = as_doubles(columns)
     names = f"array({', '.join(map(literal, columns))})"
-    apart = f"""(old_value IS NULL) <> (new_value IS NULL) OR abs(old_value - new_value)
-        > {literal(tolerance)} * greatest(abs(old_value), abs(new_value))"""
     return (
         old.select(*keys, *named(_old=values))
         .join(new.select(*keys, *named(_new=values)), list(keys), "full")
@@ -34,5 +47,5 @@ def changed_cells(
             "column_name",
             *named(old_value="_old[_place]", new_value="_new[_place]", is_new_row="_old IS NULL"),
         )
-        .where(apart)
+        .where(differ("old_value", "new_value", tolerance))
     )

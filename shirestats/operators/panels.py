@@ -31,18 +31,26 @@ def to_facts(
     return panel.selectExpr(entity, "date", f"inline({facts})", *keep)
 
 
-def to_panel(facts: DataFrame, entity: str, measures: Iterable[str]) -> DataFrame:
+def to_panel(facts: DataFrame, entity: str, measures: Iterable[str], **further: str) -> DataFrame:
     """Align facts: one row per entity and date that any measure has.
 
     Each measure gives its amount and ``has_<measure>``, which tells an absent fact from a null
     one. This is a full outer join of any number of sources in one shuffle. The shuffle is by
     entity alone, whose facts the calendar bounds, so windows over its dates need no other.
+    ``further`` names more aggregates over the facts of a row.
     """
+    return align_in_place(facts.repartition(entity), entity, measures, **further)
+
+
+def align_in_place(
+    facts: DataFrame, entity: str, measures: Iterable[str], **further: str
+) -> DataFrame:
+    """:func:`to_panel` for facts that are partitioned by entity already, such as stored buckets."""
     cells = {}
     for measure in measures:
         cells[measure] = f"max(amount) FILTER (WHERE measure = {literal(measure)})"
         cells[f"has_{measure}"] = f"max(measure = {literal(measure)})"
-    return facts.repartition(entity).groupBy(entity, "date").agg(*named(**cells))
+    return facts.groupBy(entity, "date").agg(*named(**cells, **further))
 
 
 def annual_means(figures: DataFrame, keys: Sequence[str], day: str, value: str) -> DataFrame:

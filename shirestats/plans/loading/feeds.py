@@ -6,15 +6,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shirestats.functions.expressions import named
 from shirestats.operators.figures import winning_rows
 from shirestats.session import run_together
 from shirestats.settings import DEFAULTS, Settings
 from shirestats.sources import parsers, schemas
-from shirestats.sources.inputs import Inputs
-from shirestats.sources.responses import QUARANTINE_SCHEMA, accepted
-from shirestats.storage.files import exactly
-from shirestats.storage.tables import Table
+from shirestats.sources.inputs import Inputs, StandIn
+from shirestats.sources.ledger import ResponseLedger
 from shirestats.storage.workspace import output_folder
 
 Parser = Callable[[DataFrame], DataFrame]
@@ -31,6 +28,7 @@ class Feed:
         key: the columns that identify a row of that table.
         values: the columns that settle a tie between rows of one response.
         partition_by: the folders of the stored rows.
+        variant: the settings of the parser, in words.
     """
 
     name: str
@@ -39,6 +37,7 @@ class Feed:
     key: Sequence[str]
     values: Sequence[str]
     partition_by: Sequence[str] = ()
+    variant: str = "as usual"
 
     @classmethod
     def of_log(
@@ -51,39 +50,34 @@ class Feed:
     ) -> "Feed":
         return cls(name, parse, log.table, log.figure, [log.value, *beside_value], partition_by)
 
+    @property
+    def log(self) -> schemas.LoadLog | None:
+        """The load log of a feed of figures."""
+        return next((log for log in schemas.LOAD_LOGS if log.table == self.replaces), None)
+
     def for_years_of(self, settings: Settings) -> "Feed":
         """The feed with a parser that reaches as far back as the settings. Only series are cut."""
-        if self.replaces != schemas.SERIES_LOG.table:
+        first = settings.first_series_year
+        if self.log != schemas.SERIES_LOG or first == DEFAULTS.first_series_year:
             return self
-        return replace(self, parse=partial(self.parse, first_year=settings.first_series_year))
+        return replace(self, parse=partial(self.parse, first_year=first), variant=f"from {first}")
 
-    def table(self, spark: SparkSession, output_dir: str) -> Table:
-        return Table(spark, f"{output_dir}/parsed/{self.name}")
+    def table(self, spark: SparkSession, output_dir: str) -> ResponseLedger:
+        path = f"{output_dir}/parsed/{self.name}"
+        return ResponseLedger(spark, path, self.name, self.parse, self.variant, self.partition_by)
 
-    def load(self, responses: DataFrame, output_dir: str, stamp: str | None = None) -> DataFrame:
-        """Parse and store the responses, and return the good rows as read back.
+    def load(self, responses: DataFrame, output_dir: str) -> DataFrame:
+        """Store the parsed responses and return the good rows as read back.
 
-        One write sorts good and bad rows into two folders, so payloads are parsed once and the
-        table and its quarantine change together. With a ``stamp``, finished work is not redone.
+        Responses that an earlier run has stored in the folder are not parsed again.
         """
         table = self.table(responses.sparkSession, output_dir)
-        if stamp is None or not table.was_built_from(stamp):
-            parsed = self.parse(responses)
-            subfolder = table.new_subfolder()
-            outcome = named(outcome="IF(reason IS NULL, 'accepted', 'quarantined')")
-            parsed.select("*", *outcome).write.parquet(
-                table.folder.locate(subfolder), partitionBy=["outcome", *self.partition_by]
-            )
-            good, bad = f"{subfolder}/outcome=accepted", f"{subfolder}/outcome=quarantined"
-            table.folder.make(good)
-            table.folder.make(bad)
-            table.commit([good], accepted(parsed).schema, {"quarantine": bad}, stamp)
+        table.mirror(responses)
         return table.read()
 
     def quarantine(self, spark: SparkSession, output_dir: str) -> DataFrame:
-        """The responses and records that the last :meth:`load` set aside, with their reasons."""
-        reader = spark.read.schema(QUARANTINE_SCHEMA).option("recursiveFileLookup", True)
-        return reader.parquet(exactly(self.table(spark, output_dir).companion("quarantine")))
+        """The responses and records that were set aside, with their reasons."""
+        return self.table(spark, output_dir).quarantine()
 
     def winners(self, rows: DataFrame) -> DataFrame:
         """One parsed row per key."""
@@ -122,21 +116,16 @@ FEEDS = (*FIGURE_FEEDS, COUNTY_LIST, ABBREVIATIONS)
 def parsed_inputs(
     inputs: Inputs, tables: Iterable[str], output_dir: str, settings: Settings = DEFAULTS
 ) -> Inputs:
-    """Inputs in which those of ``tables`` that have a feed come from the saved responses.
-
-    Feeds that are already stored for the same response files and years are not parsed again.
-    """
-    stamp = f"{inputs.fingerprint(['saved_responses'])} from {settings.first_series_year}"
+    """Inputs in which those of ``tables`` that have a feed come from the saved responses."""
     responses = inputs.reopened()["saved_responses"]
 
-    def load(feed: Feed) -> DataFrame:
-        parsed = feed.for_years_of(settings).load(responses, output_dir, stamp)
-        rows = feed.winners(parsed).drop("response_id")
-        is_log = any(log.table == feed.replaces for log in schemas.LOAD_LOGS)
-        return rows if is_log else rows.drop("fetched_at")
+    def load(feed: Feed) -> StandIn:
+        parsed = feed.for_years_of(settings).load(responses, output_dir)
+        rows = feed.winners(parsed).drop("response_id", *([] if feed.log else ["fetched_at"]))
+        return StandIn(lambda: rows, has_downloads=True, is_settled=True)
 
     loads = {feed.replaces: partial(load, feed) for feed in FEEDS if feed.replaces in tables}
-    return Inputs(inputs.spark, inputs.folder, **run_together(inputs.spark, loads))
+    return inputs.with_stand_ins(run_together(inputs.spark, loads))
 
 
 def read_series_responses(

@@ -1,8 +1,7 @@
-"""Merging new downloads into the stored tables of current figures.
+"""Merging one feed's downloads into its current figures, with a report on every figure.
 
-A stored table is seeded from its load log, and takes in newer log rows whenever the log's files
-have changed. It thus holds what a run in a fresh folder would. A merge writes only the figures
-that it inserts or replaces and takes effect in one step, so it can be stopped or repeated.
+See :mod:`shirestats.plans.loading.current` for the stored tables. After a merge, one holds what a
+run in a fresh folder would give.
 """
 
 from functools import partial
@@ -10,25 +9,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from shirestats.functions.expressions import named
-from shirestats.operators.figures import latest_fetch
 from shirestats.operators.panels import stack_tagged
-from shirestats.operators.sizes import narrowed_to
+from shirestats.plans.loading.current import CurrentFigures
 from shirestats.plans.loading.feeds import EMPLOYMENT, NATIONAL, REGIONAL, SCHOOLING, SERIES, Feed
-from shirestats.plans.shared.measures import EMPLOYMENT_SLICE
 from shirestats.session import run_together
 from shirestats.sources.inputs import Inputs
-from shirestats.storage.layers import KeyedTable
 from shirestats.storage.tables import Table
 from shirestats.storage.workspace import output_folder
 
-# The key columns that the figures of one download share, by feed.
-_DOWNLOADS = {
-    SERIES.name: ["series_id"],
-    EMPLOYMENT.name: EMPLOYMENT_SLICE,
-    SCHOOLING.name: ["data_year"],
-    REGIONAL.name: ["line_code"],
-    NATIONAL.name: ["table_code"],
-}
 _AGAINST_THE_LOG = """CASE WHEN logged_at IS NULL THEN 'inserted'
                            WHEN fetched_at > logged_at THEN 'replaced' ELSE 'kept' END AS action"""
 
@@ -45,7 +33,7 @@ def upsert_series_responses(
     actions = comparison.where("wins").select(
         *SERIES.key, *named(action="IF(was_stored, 'replaced', 'inserted')")
     )
-    merged = current_figures(SERIES, spark, output_dir).read().drop("logged_at")
+    merged = CurrentFigures(SERIES, spark, output_dir).read().drop("logged_at", "response_id")
     return merged.join(actions, list(SERIES.key), "left").fillna({"action": "kept"})
 
 
@@ -98,60 +86,28 @@ def upsert_accounts_responses(
     return both.select(*key, "unit_mult", "data_value", "fetched_at", "action")
 
 
-def current_figures(feed: Feed, spark: SparkSession, output_dir: str) -> KeyedTable:
-    """The stored table that a feed of figures is merged into.
-
-    Beside a figure's values and ``fetched_at``, ``logged_at`` is its latest fetch in the load log.
-    """
-    return KeyedTable(spark, f"{output_dir}/current/{feed.name}", feed.key, feed.partition_by)
-
-
-def take_in_log(feed: Feed, inputs: Inputs, output_dir: str) -> KeyedTable:
-    """Bring the stored table up to date with the load log, which wins a tie with a download."""
-    table, key = current_figures(feed, inputs.spark, output_dir), list(feed.key)
-    stamp = inputs.fingerprint([feed.replaces])
-    if table.was_built_from(stamp):
-        return table
-    fetches = inputs.reopened()[feed.replaces]
-    logged = latest_fetch(fetches, key, feed.values).selectExpr("*", "fetched_at AS logged_at")
-    if not table.exists():
-        table.overwrite(logged, stamp)
-        return table
-    figure = [*feed.values, "fetched_at"]
-    stored = table.read().select(*key, *named(stored=f"struct({', '.join(figure)}, logged_at)"))
-    newer = {name: f"IF(stored.fetched_at > fetched_at, stored.{name}, {name})" for name in figure}
-    added = logged.join(stored, key, "left").where("coalesce(logged_at > stored.logged_at, true)")
-    table.upsert(added.select(*key, *named(**newer), "logged_at"), stamp)
-    return table
-
-
 def merge_feed(feed: Feed, inputs: Inputs, output_dir: str) -> DataFrame:
     """Merge a feed of figures and return the stored comparison of incoming and stored rows.
 
     Stored rows outside the delivered downloads are dropped at the scan, so a small delivery does
     not shuffle the whole table.
     """
-    spark, key, values = inputs.spark, list(feed.key), f"struct({', '.join(feed.values)})"
+    table, key = CurrentFigures(feed, inputs.spark, output_dir), list(feed.key)
     steps = {
-        "stored": partial(take_in_log, feed, inputs, output_dir),
+        "stored": partial(table.take_in_log, inputs),
         "parsed": partial(feed.load, inputs["saved_responses"], output_dir),
     }
-    table, parsed = run_together(spark, steps).values()
-    stored = narrowed_to(table.read(), parsed, _DOWNLOADS[feed.name]).select(
-        *key,
-        "logged_at",
-        *named(stored_value=feed.values[0], stored=values, stored_at="fetched_at"),
+    parsed = run_together(inputs.spark, steps)["parsed"]
+    stored = table.read_beside(parsed).select(
+        *key, "logged_at", *named(stored_value=feed.values[0], stored=table.standing)
     )
-    # A stored download gives way to one of the same moment that has since come to outrank it.
-    outranked = f"fetched_at = stored_at AND NOT (logged_at <=> stored_at OR stored <=> {values})"
     outcome = named(
-        was_stored="stored_at IS NOT NULL",
-        wins=f"stored_at IS NULL OR fetched_at > stored_at OR {outranked}",
+        was_stored="stored IS NOT NULL", wins=f"stored IS NULL OR {table.standing} > stored"
     )
     compared = feed.winners(parsed).join(stored, key, "left").select("*", *outcome)
-    report = Table(spark, f"{output_dir}/merges/{feed.name}")
+    report = Table(inputs.spark, f"{output_dir}/merges/{feed.name}")
     comparison = report.overwrite(compared.drop("stored"))
-    winners = comparison.where("wins").select(*key, *feed.values, "fetched_at", "logged_at")
+    winners = comparison.where("wins").select(*table.columns)
     if not winners.isEmpty():
         table.upsert(winners)
     return comparison
@@ -159,5 +115,5 @@ def merge_feed(feed: Feed, inputs: Inputs, output_dir: str) -> DataFrame:
 
 def _merged(feed: Feed, inputs: Inputs, output_dir: str) -> DataFrame:
     merge_feed(feed, inputs, output_dir)
-    rows = current_figures(feed, inputs.spark, output_dir).read()
+    rows = CurrentFigures(feed, inputs.spark, output_dir).read()
     return rows.selectExpr(*feed.key, *feed.values, "fetched_at", _AGAINST_THE_LOG)

@@ -1,82 +1,59 @@
 """The three dashboard tables side by side, for the jobs that treat them alike."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame
-
-from shirestats.plans.marts.county import COUNTY_MART, COUNTY_MART_INPUTS, build_county_mart
-from shirestats.plans.marts.national import NATIONAL_MART, NATIONAL_MART_INPUTS, build_national_mart
-from shirestats.plans.marts.state import STATE_MART, STATE_MART_INPUTS, build_state_mart
-from shirestats.settings import Settings
-from shirestats.sources.inputs import Inputs
-from shirestats.storage.publishing import Publication
-
-
-@dataclass(frozen=True)
-class Mart:
-    """A dashboard table, how it is built, and the columns that the refresh report counts."""
-
-    publication: Publication
-    build: Callable[[Inputs, Settings], DataFrame]
-    tables: Sequence[str]
-    income: str
-    unemployment: str
-    gdp_growth: str
-    gdp: str
-
-    def refresh(
-        self, inputs: Inputs, output_dir: str, settings: Settings, edition: str = ""
-    ) -> None:
-        """Publish the table, unless it was already built from the same files and settings.
-
-        ``edition`` names what else the rows depend on, where frames stand in for input tables.
-        """
-        stamp = self.stamp(inputs, settings) + edition
-        if not self.publication.table(inputs.spark, output_dir).was_built_from(stamp):
-            self.publication.publish(self.build(inputs.reopened(), settings), output_dir, stamp)
-
-    def is_current(self, inputs: Inputs, output_dir: str, settings: Settings) -> bool:
-        """Whether the published table is what these input files and settings give."""
-        table = self.publication.table(inputs.spark, output_dir)
-        return table.exists() and table.was_built_from(self.stamp(inputs, settings))
-
-    def current_rows(self, inputs: Inputs, output_dir: str, settings: Settings) -> DataFrame:
-        """The published rows if a refresh has left them up to date, or else a new build."""
-        if self.is_current(inputs, output_dir, settings):
-            return self.publication.read(inputs.spark, output_dir)
-        return self.build(inputs, settings)
-
-    def stamp(self, inputs: Inputs, settings: Settings) -> str:
-        return f"{inputs.fingerprint(self.tables)} {settings}"
-
-
-MARTS = {
-    "county": Mart(
-        COUNTY_MART,
-        build_county_mart,
-        COUNTY_MART_INPUTS,
-        income="household_income",
-        unemployment="co_unemployment_rate",
-        gdp_growth="county_gdp_growth",
-        gdp="county_gdp_level",
-    ),
-    "state": Mart(
-        STATE_MART,
-        build_state_mart,
-        STATE_MART_INPUTS,
-        income="median_household_income",
-        unemployment="unemployment_rate",
-        gdp_growth="gdp_growth",
-        gdp="gdp_in_thousands",
-    ),
-    "national": Mart(
-        NATIONAL_MART,
-        build_national_mart,
-        NATIONAL_MART_INPUTS,
-        income="us_median_household_income",
-        unemployment="us_unemployment_rate",
-        gdp_growth="us_gdp_growth",
-        gdp="us_gdp_in_thousands",
-    ),
+from shirestats.functions.expressions import literal
+from shirestats.plans.marts.county import COUNTY
+from shirestats.plans.marts.national import NATIONAL
+from shirestats.plans.marts.state import STATE
+
+MARTS = {"county": COUNTY, "state": STATE, "national": NATIONAL}
+MART_INPUTS = sorted({table for mart in MARTS.values() for table in mart.tables})
+
+# Formulas for the state of a row and for its own area, by geographic level.
+_NATION = literal("US")
+STATE_OF = dict.fromkeys(["county", "district", "state"], "state_abbr") | {"national": _NATION}
+AREA_OF = {"county": "fips", "district": "district", "state": "state_abbr", "national": _NATION}
+
+# The column that shows each headline indicator at each geographic level.
+HEADLINES = {
+    "county": {
+        "gdp_growth": "county_gdp_growth",
+        "education": "co_hsg",
+        "income": "household_income",
+        "poverty": "co_percent_in_pov",
+        "unemployment": "co_unemployment_rate",
+        "employment_change": "county_emp_5_yr_rounded",
+        "population_change": "county_pop_change_10_yr_rounded",
+    },
+    "district": {
+        "gdp_growth": "add_gdp_chg",
+        "education": "add_hsg",
+        "income": "add_hhi",
+        "poverty": "add_percent_in_pov",
+        "unemployment": "add_ur",
+        "employment_change": "add_emp_chg_5_yr",
+        "population_change": "add_pop_change_10_yr_rounded",
+    },
+    "state": {
+        "gdp_growth": "gdp_growth",
+        "education": "high_school_graduation_rate",
+        "income": "median_household_income",
+        "poverty": "poverty_rate",
+        "unemployment": "unemployment_rate",
+        "employment_change": "employment_change_5_yr",
+        "population_change": "population_change_10_yr",
+    },
+    "national": {
+        "gdp_growth": "us_gdp_growth",
+        "education": "us_hsg",
+        "income": "us_median_household_income",
+        "poverty": "us_poverty_rate",
+        "unemployment": "us_unemployment_rate",
+        "employment_change": "us_employment_change_5_yr",
+        "population_change": "us_population_change_10_yr",
+    },
+}
+GDP_LEVELS = {
+    "county": "county_gdp_level",
+    "state": "gdp_in_thousands",
+    "national": "us_gdp_in_thousands",
 }

@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 from shirestats.functions.arithmetic import strict_sum, whole_persons
 from shirestats.functions.dates import since
 from shirestats.operators.joins import salted_join, used_salts
-from shirestats.operators.panels import stack, to_facts, to_panel
+from shirestats.operators.panels import align_in_place, to_panel
 from shirestats.plans.indicators import definitions
 from shirestats.plans.indicators.definitions import county_indicators, district_indicators
+from shirestats.plans.marts.facts import county_facts, store_county_facts
+from shirestats.plans.marts.mart import Mart
 from shirestats.plans.shared import measures
 from shirestats.plans.shared.geography import DISTRICT, with_geography
 from shirestats.settings import DEFAULTS, Settings
 from shirestats.sources.codes import COUNTY_SERIES
 from shirestats.sources.inputs import Inputs
 from shirestats.storage.publishing import Publication
-from shirestats.storage.workspace import output_folder
 
 COUNTY_MART = Publication(
     name="county_mart",
@@ -85,17 +86,19 @@ def county_mart(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Build and publish the county table, and return the published rows."""
-    rows = build_county_mart(Inputs(spark, data_dir), settings)
-    return COUNTY_MART.publish(rows, output_folder(spark, output_dir))
+    return COUNTY.run(Inputs(spark, data_dir), output_dir, settings)
 
 
-def build_county_mart(inputs: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
+def build_county_mart(
+    inputs: Inputs, settings: Settings = DEFAULTS, facts: DataFrame | None = None
+) -> DataFrame:
     """One row per listed county and published date that any source has.
 
     The county and the district figures read the same shuffle of the aligned sources, so each
-    log is scanned once. A county without a district has null district figures.
+    log is scanned once; stored ``facts`` take the place of both. A county without a district has
+    null district figures.
     """
-    panel = with_geography(county_panel(inputs, settings), inputs)
+    panel = with_geography(county_panel(inputs, settings, facts), inputs)
     published = since("date", settings.publish_from)
     counties = with_county_figures(panel, settings).where(published)
     districts = district_figures(panel.where("district IS NOT NULL"), settings).where(published)
@@ -103,24 +106,19 @@ def build_county_mart(inputs: Inputs, settings: Settings = DEFAULTS) -> DataFram
     return rows.selectExpr(*COUNTY_MART.columns)
 
 
-def county_panel(inputs: Inputs, settings: Settings) -> DataFrame:
-    """All four sources aligned by ``fips`` and ``date``, with their history; not only counties.
+COUNTY = Mart(COUNTY_MART, build_county_mart, COUNTY_MART_INPUTS, store_county_facts)
 
-    Apart from population, series are cut at the first year that a published figure can depend on.
-    """
-    first_needed = min(settings.base_year, settings.employment_from)
-    needed = replace(settings, county_series_from=max(settings.county_series_from, first_needed))
-    schooling = measures.schooling(inputs, settings.survey_years)
-    employment = measures.total_employment(inputs, settings.employment_years)
-    facts = stack(
-        [
-            measures.county_series_history(inputs, needed).drop("state_abbr", "fetched_at"),
-            to_facts(schooling, "fips", list(measures.SCHOOLING_TOTALS)),
-            to_facts(employment, "fips", ["annual_avg_emplvl"]),
-            to_facts(measures.area_gdp(inputs, settings.gdp_years), "fips", ["gdp"]),
-        ]
-    )
-    return to_panel(facts, "fips", MEASURES).withColumns(
+
+def county_panel(inputs: Inputs, settings: Settings, facts: DataFrame | None = None) -> DataFrame:
+    """All four sources aligned by ``fips`` and ``date``, with their history; not only counties."""
+    if facts is None:
+        return with_published_units(to_panel(county_facts(inputs, settings), "fips", MEASURES))
+    return with_published_units(align_in_place(facts, "fips", MEASURES))
+
+
+def with_published_units(panel: DataFrame) -> DataFrame:
+    """Give the levels of population, jobs and GDP the names and units of the county table."""
+    return panel.withColumns(
         {
             "county_population": F.expr(whole_persons("population")),
             "annual_avg_emplvl": F.expr("CAST(annual_avg_emplvl AS BIGINT)"),
@@ -130,13 +128,18 @@ def county_panel(inputs: Inputs, settings: Settings) -> DataFrame:
 
 
 def with_county_figures(panel: DataFrame, settings: Settings) -> DataFrame:
-    """Add every county's own rates and changes to :func:`county_panel`.
+    """Add every county's own rates and changes to :func:`county_panel`."""
+    return county_indicators(panel, county_definitions(settings))
+
+
+def county_definitions(settings: Settings) -> list[definitions.Indicator]:
+    """The seven county indicators, each with the rows over which its change is counted.
 
     Population, employment and GDP look back over their own source's rows: a year that only
     another source has neither counts as a step nor gains a base value.
     """
     recent = since("date", settings.base_year)
-    indicators = [
+    return [
         definitions.COUNTY_POPULATION.among("has_population"),
         definitions.COUNTY_EMPLOYMENT.among("has_annual_avg_emplvl"),
         definitions.COUNTY_GDP.among("has_gdp"),
@@ -145,7 +148,6 @@ def with_county_figures(panel: DataFrame, settings: Settings) -> DataFrame:
         definitions.COUNTY_POVERTY.among(recent),
         definitions.COUNTY_EDUCATION.among(recent),
     ]
-    return county_indicators(panel, indicators)
 
 
 def district_figures(members: DataFrame, settings: Settings) -> DataFrame:

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shirestats.functions.dates import since
-from shirestats.plans.marts.county import COUNTY_MART, county_panel, district_figures
+from shirestats.plans.marts.county import COUNTY, COUNTY_MART, county_panel, district_figures
+from shirestats.plans.marts.mart import Mart
 from shirestats.plans.shared.geography import DISTRICT, in_districts
 from shirestats.settings import DEFAULTS, Settings
 from shirestats.sources.inputs import Inputs
 from shirestats.storage.publishing import Publication
-from shirestats.storage.workspace import output_folder
 
 DISTRICT_MART = Publication(
     name="district_mart",
@@ -31,9 +31,14 @@ def district_mart(
 
     The county table repeats these figures on every member's row, where a sum counts them twice.
     """
-    figures = district_figures(member_rows(Inputs(spark, data_dir), settings), settings)
-    rows = figures.where(since("date", settings.publish_from)).selectExpr(*DISTRICT_MART.columns)
-    return DISTRICT_MART.publish(rows, output_folder(spark, output_dir))
+    mart = Mart(DISTRICT_MART, build_district_mart, COUNTY.tables)
+    return mart.run(Inputs(spark, data_dir), output_dir, settings)
+
+
+def build_district_mart(inputs: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
+    """One row per district and published date that any member has."""
+    figures = district_figures(member_rows(inputs, settings), settings)
+    return figures.where(since("date", settings.publish_from)).selectExpr(*DISTRICT_MART.columns)
 
 
 def member_rows(inputs: Inputs, settings: Settings) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from shirestats.functions.dates import since
 from shirestats.functions.expressions import literal, named, rows_of
 from shirestats.operators.joins import salted_join
-from shirestats.plans.marts.catalog import MARTS
+from shirestats.plans.marts.amendments import amended
+from shirestats.plans.marts.catalog import HEADLINES, MART_INPUTS, MARTS
 from shirestats.plans.marts.county import county_panel, with_county_figures
 from shirestats.plans.shared.geography import listed
 from shirestats.settings import DEFAULTS, Settings
@@ -14,50 +15,11 @@ from shirestats.sources.inputs import Inputs
 from shirestats.storage.tables import Table
 from shirestats.storage.workspace import output_folder
 
-# The column that shows each headline indicator at each geographic level.
-HEADLINES = {
-    "gdp_growth": {
-        "county_value": "county_gdp_growth",
-        "district_value": "add_gdp_chg",
-        "state_value": "gdp_growth",
-        "nation_value": "us_gdp_growth",
-    },
-    "education": {
-        "county_value": "co_hsg",
-        "district_value": "add_hsg",
-        "state_value": "high_school_graduation_rate",
-        "nation_value": "us_hsg",
-    },
-    "income": {
-        "county_value": "household_income",
-        "district_value": "add_hhi",
-        "state_value": "median_household_income",
-        "nation_value": "us_median_household_income",
-    },
-    "poverty": {
-        "county_value": "co_percent_in_pov",
-        "district_value": "add_percent_in_pov",
-        "state_value": "poverty_rate",
-        "nation_value": "us_poverty_rate",
-    },
-    "unemployment": {
-        "county_value": "co_unemployment_rate",
-        "district_value": "add_ur",
-        "state_value": "unemployment_rate",
-        "nation_value": "us_unemployment_rate",
-    },
-    "employment_change": {
-        "county_value": "county_emp_5_yr_rounded",
-        "district_value": "add_emp_chg_5_yr",
-        "state_value": "employment_change_5_yr",
-        "nation_value": "us_employment_change_5_yr",
-    },
-    "population_change": {
-        "county_value": "county_pop_change_10_yr_rounded",
-        "district_value": "add_pop_change_10_yr_rounded",
-        "state_value": "population_change_10_yr",
-        "nation_value": "us_population_change_10_yr",
-    },
+_VALUE_COLUMNS = {
+    "county": "county_value",
+    "district": "district_value",
+    "state": "state_value",
+    "national": "nation_value",
 }
 
 
@@ -68,7 +30,8 @@ def county_benchmarks(
 
     Tables that a refresh has published in the same output folder are reused while up to date.
     """
-    inputs, output_dir = Inputs(spark, data_dir), output_folder(spark, output_dir)
+    output_dir = output_folder(spark, output_dir)
+    inputs = amended(Inputs(spark, data_dir), MART_INPUTS, output_dir)
     rows = {name: mart.current_rows(inputs, output_dir, settings) for name, mart in MARTS.items()}
     blended = blend(rows["county"], rows["state"], rows["national"])
     return Table(spark, f"{output_dir}/county_benchmarks").overwrite(blended)
@@ -80,7 +43,10 @@ def blend(counties: DataFrame, states: DataFrame, nation: DataFrame) -> DataFram
     The national table has one row per calendar year, so it is always safe to broadcast.
     """
     with_states = salted_join(counties, states, ["state_abbr", "date"], spread_by=["fips"])
-    values = rows_of({"indicator": literal(name), **levels} for name, levels in HEADLINES.items())
+    values = rows_of(
+        {"indicator": literal(name), **{c: HEADLINES[lv][name] for lv, c in _VALUE_COLUMNS.items()}}
+        for name in HEADLINES["county"]
+    )
     return with_states.join(F.broadcast(nation), "date", "left").selectExpr(
         "fips", "date", f"inline({values})"
     )
@@ -95,7 +61,7 @@ def county_latest_scorecard(
     """
     inputs = Inputs(spark, data_dir)
     figures = with_county_figures(listed(county_panel(inputs, settings), inputs), settings)
-    columns = (levels["county_value"] for levels in HEADLINES.values())
+    columns = HEADLINES["county"].values()
     values = rows_of({"indicator": literal(column), "latest_value": column} for column in columns)
     newest_first = "OVER (PARTITION BY fips, indicator ORDER BY date DESC)"
     direction = """CASE WHEN latest_value > previous_value THEN 'up'

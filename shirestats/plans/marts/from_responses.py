@@ -1,16 +1,17 @@
 """The dashboard tables straight from raw downloads.
 
-Each needed feed is parsed into a stored table with a quarantine. A restarted job parses only the
-feeds that were not finished, then builds the table exactly as it would from the load logs.
+Each needed feed is parsed into a stored table with a quarantine. A later run parses only the
+responses that are new, then builds the table exactly as it would from the load logs.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shirestats.plans.loading.feeds import parsed_inputs
-from shirestats.plans.marts.catalog import MARTS, Mart
+from shirestats.plans.marts.amendments import restored_output, with_corrections
+from shirestats.plans.marts.catalog import MARTS
+from shirestats.plans.marts.mart import Mart
 from shirestats.settings import DEFAULTS, Settings
 from shirestats.sources.inputs import Inputs
-from shirestats.storage.workspace import output_folder
 
 
 def county_mart_from_responses(
@@ -35,6 +36,6 @@ def national_mart_from_responses(
 
 
 def _publish(mart: Mart, inputs: Inputs, output_dir: str | None, settings: Settings) -> DataFrame:
-    output_dir = output_folder(inputs.spark, output_dir)
-    rows = mart.build(parsed_inputs(inputs, mart.tables, output_dir, settings), settings)
-    return mart.publication.publish(rows, output_dir)
+    output_dir = restored_output(inputs.spark, output_dir)
+    parsed = parsed_inputs(inputs, mart.tables, output_dir, settings)
+    return mart.direct().publish(with_corrections(parsed, output_dir), output_dir, settings)

@@ -7,12 +7,12 @@ from shirestats.functions.dates import since
 from shirestats.functions.expressions import label_of, literal, named, one_of
 from shirestats.operators.changes import FIVE_YEARS, TEN_YEARS, Change, with_changes
 from shirestats.operators.panels import annual_means, finished_mean, stack, to_facts, to_panel
+from shirestats.plans.marts.mart import Mart
 from shirestats.plans.shared import measures
 from shirestats.settings import DEFAULTS, Settings
 from shirestats.sources import codes
 from shirestats.sources.inputs import Inputs
 from shirestats.storage.publishing import Publication
-from shirestats.storage.workspace import output_folder
 
 NATIONAL_MART = Publication(
     name="national_mart",
@@ -70,8 +70,7 @@ def national_mart(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Build and publish the national table, and return the published rows."""
-    rows = build_national_mart(Inputs(spark, data_dir), settings)
-    return NATIONAL_MART.publish(rows, output_folder(spark, output_dir))
+    return NATIONAL.run(Inputs(spark, data_dir), output_dir, settings)
 
 
 def build_national_mart(inputs: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
@@ -80,12 +79,12 @@ def build_national_mart(inputs: Inputs, settings: Settings = DEFAULTS) -> DataFr
     Unlike the county rate, the high-school share is not rounded. GDP is left in the source's
     unit, millions of dollars, although the dashboard's heading says thousands.
     """
-    schooling = measures.schooling(inputs, settings.survey_years).where(
-        f"fips = {literal(codes.NATION_GEOID)}"
-    )
-    employment = measures.total_employment(inputs, settings.employment_years).where(
-        f"fips = {literal(codes.NATION_AREA)}"
+    inputs = inputs.where(
+        survey_estimates=f"geoid = {literal(codes.NATION_GEOID)}",
+        area_employment=f"area_fips = {literal(codes.NATION_AREA)}",
     )
+    schooling = measures.schooling(inputs, settings.survey_years)
+    employment = measures.total_employment(inputs, settings.employment_years)
     gdp = measures.national_gdp(inputs, settings.gdp_years)
     totals = list(measures.SCHOOLING_TOTALS)
     facts = stack(
@@ -113,6 +112,9 @@ def build_national_mart(inputs: Inputs, settings: Settings = DEFAULTS) -> DataFr
     return rows.where(since("date", settings.publish_from)).selectExpr(*NATIONAL_MART.columns)
 
 
+NATIONAL = Mart(NATIONAL_MART, build_national_mart, NATIONAL_MART_INPUTS)
+
+
 def _annual_series(inputs: Inputs, settings: Settings) -> DataFrame:
     """The four series as yearly facts. A monthly one is null until its year is finished."""
     measure_of = {series_id: measure for measure, series_id in codes.NATIONAL_SERIES.items()}

@@ -5,19 +5,17 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shirestats.functions.expressions import literal, named
+from shirestats.functions.expressions import named
 from shirestats.operators.differences import changed_cells
 from shirestats.operators.panels import stack_tagged
-from shirestats.plans.loading.feeds import FIGURE_FEEDS
-from shirestats.plans.loading.upserts import current_figures, merge_feed, take_in_log
-from shirestats.plans.marts.catalog import MARTS, Mart
+from shirestats.plans.loading.current import merge_downloads
+from shirestats.plans.marts.amendments import amended, restored_output, with_corrections
+from shirestats.plans.marts.catalog import AREA_OF, GDP_LEVELS, HEADLINES, MART_INPUTS, MARTS
+from shirestats.plans.marts.mart import Mart
 from shirestats.session import run_together
 from shirestats.settings import DEFAULTS, Settings
 from shirestats.sources.inputs import Inputs
 from shirestats.storage.tables import Table
-from shirestats.storage.workspace import output_folder
-
-_GEO_IDS = {"county": "fips", "state": "state_abbr", "national": literal("US")}
 
 
 def refresh_all_marts(
@@ -30,9 +28,9 @@ def refresh_all_marts(
     A table that fails keeps its last published version. Where downloads have been merged into
     the output folder, the merged figures take the place of their load log.
     """
-    inputs, output_dir = Inputs(spark, data_dir), output_folder(spark, output_dir)
-    inputs.check(_tables_of_all_marts())
-    _refresh(inputs, output_dir, settings)
+    inputs, output_dir = Inputs(spark, data_dir), restored_output(spark, output_dir)
+    inputs.check(MART_INPUTS)
+    _refresh(amended(inputs, MART_INPUTS, output_dir), output_dir, settings)
     return publication_report(spark, output_dir)
 
 
@@ -42,34 +40,34 @@ def refresh_marts_with_downloads(
     """Merge the downloads of all five sources, publish the three tables and list what changed.
 
     The list is stored as well. It holds every figure that differs from what the load logs alone
-    would give, so it shows the effect of the downloads and is the same on a rerun.
+    would give, so it shows the effect of the downloads and is the same on a rerun. A rerun parses
+    and merges only new responses, and rebuilds nothing if there are none.
     """
-    inputs, output_dir = Inputs(spark, data_dir), output_folder(spark, output_dir)
-    inputs.check([*_tables_of_all_marts(), "saved_responses"])
-    feeds = (feed.for_years_of(settings) for feed in FIGURE_FEEDS)
-    run_together(spark, {f.name: partial(merge_feed, f, inputs, output_dir) for f in feeds})
-    _refresh(inputs, output_dir, settings)
-
-    cell = "date", "column_name", "old_value", "new_value"
-    changes = {
-        name: _changes(mart, mart.build(inputs, settings), output_dir).selectExpr(
-            f"{_GEO_IDS[name]} AS geo_id", *cell
-        )
-        for name, mart in MARTS.items()
-    }
-    listed = stack_tagged(changes, "mart").select("mart", "geo_id", *cell)
-    return Table(spark, f"{output_dir}/changes/downloads").overwrite(listed)
+    inputs, output_dir = Inputs(spark, data_dir), restored_output(spark, output_dir)
+    inputs.check([*MART_INPUTS, "saved_responses"])
+    merge_downloads(inputs, MART_INPUTS, output_dir, settings)
+    merged, logged = amended(inputs, MART_INPUTS, output_dir), with_corrections(inputs, output_dir)
+    _refresh(merged, output_dir, settings)
+
+    table = Table(spark, f"{output_dir}/changes/downloads")
+    stamp = f"{merged.fingerprint(MART_INPUTS)} {settings}"
+    if not table.was_built_from(stamp):
+        cell = "date", "column_name", "old_value", "new_value"
+        changes = {
+            name: _changes(mart, mart.build(logged, settings), output_dir).selectExpr(
+                f"{AREA_OF[name]} AS geo_id", *cell
+            )
+            for name, mart in MARTS.items()
+        }
+        table.overwrite(stack_tagged(changes, "mart").select("mart", "geo_id", *cell), stamp)
+    return table.read()
 
 
 def publication_report(spark: SparkSession, output_dir: str) -> DataFrame:
     """Per published table and date: its rows, how many have each headline figure, and total GDP."""
     headlines = {
-        name: mart.publication.read(spark, output_dir).selectExpr(
-            "date",
-            f"{mart.income} AS income",
-            f"{mart.unemployment} AS unemployment",
-            f"{mart.gdp_growth} AS gdp_growth",
-            f"{mart.gdp} AS gdp",
+        name: mart.publication.read(spark, output_dir).select(
+            "date", *named(**HEADLINES[name], gdp=GDP_LEVELS[name])
         )
         for name, mart in MARTS.items()
     }
@@ -92,8 +90,9 @@ def county_mart_add_year(
     first brought up to date, so that the list holds the effects of the added year and no
     revisions. The list is stored; repeating the update writes nothing and returns it again.
     """
-    inputs, output_dir = Inputs(spark, data_dir), output_folder(spark, output_dir)
     mart, extended = MARTS["county"], replace(settings, last_year=settings.last_year + 1)
+    output_dir = restored_output(spark, output_dir)
+    inputs = amended(Inputs(spark, data_dir), mart.tables, output_dir)
     if not mart.is_current(inputs, output_dir, extended):
         mart.refresh(inputs, output_dir, settings)
     old = mart.current_rows(inputs, output_dir, settings)
@@ -104,24 +103,9 @@ def county_mart_add_year(
     return changes.read()
 
 
-def _tables_of_all_marts() -> list[str]:
-    return sorted({table for mart in MARTS.values() for table in mart.tables})
-
-
 def _refresh(inputs: Inputs, output_dir: str, settings: Settings) -> None:
-    merged = {
-        feed.replaces: take_in_log(feed, inputs, output_dir)
-        for feed in FIGURE_FEEDS
-        if current_figures(feed, inputs.spark, output_dir).exists()
-    }
-    editions = {name: f" {name}@{table.current().number}" for name, table in merged.items()}
-    figures = inputs.replacing(**{name: table.read() for name, table in merged.items()})
-
-    def refresh(mart: Mart) -> None:
-        edition = "".join(editions.get(name, "") for name in mart.tables)
-        mart.refresh(figures, output_dir, settings, edition)
-
-    run_together(inputs.spark, {name: partial(refresh, mart) for name, mart in MARTS.items()})
+    tasks = {name: partial(m.refresh, inputs, output_dir, settings) for name, m in MARTS.items()}
+    run_together(inputs.spark, tasks)
 
 
 def _changes(mart: Mart, old: DataFrame, output_dir: str) -> DataFrame:

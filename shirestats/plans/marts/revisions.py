@@ -8,6 +8,7 @@ from shirestats.operators.differences import changed_cells
 from shirestats.operators.joins import FEW_SALTS, salted_join
 from shirestats.operators.panels import stack
 from shirestats.operators.sizes import narrowed_to
+from shirestats.plans.marts.amendments import amended_history, fetches_where, restored_output
 from shirestats.plans.marts.catalog import MARTS
 from shirestats.plans.marts.county import COUNTY_MART, build_county_mart
 from shirestats.plans.shared import measures
@@ -17,7 +18,7 @@ from shirestats.sources.codes import COUNTY_SERIES
 from shirestats.sources.inputs import Inputs
 from shirestats.sources.schemas import EMPLOYMENT_LOG, REGIONAL_LOG, SCHOOLING_LOG, SERIES_LOG
 from shirestats.storage.tables import Table
-from shirestats.storage.workspace import checkpoint, output_folder
+from shirestats.storage.workspace import checkpoint
 
 DEFAULT_CUT_OFF = datetime(2026, 3, 5)
 _AREA_LOGS = (SCHOOLING_LOG, EMPLOYMENT_LOG, REGIONAL_LOG)
@@ -35,30 +36,28 @@ def county_mart_apply_revisions(
     A county with a later fetch has its whole district rebuilt, or itself alone if it has none.
     The result is the published table with an ``action``: rows that were carried over are ``kept``,
     and rebuilt ones ``inserted``, ``revised`` or ``confirmed``. A finished update is not redone.
+    Downloads that were merged into the output folder count as fetches.
     """
-    inputs, output_dir = Inputs(spark, data_dir), output_folder(spark, output_dir)
-    mart, key = MARTS["county"], list(COUNTY_MART.key)
+    mart, key = MARTS["county"].direct(), list(COUNTY_MART.key)
+    output_dir = restored_output(spark, output_dir)
+    inputs = amended_history(Inputs(spark, data_dir), mart.tables, output_dir)
     stamp, edition = mart.stamp(inputs, settings), f" as of {cut_off}"
     actions = Table(spark, f"{output_dir}/changes/revisions")
     finished = actions.was_built_from(stamp + edition)
     if not (finished and mart.is_current(inputs, output_dir, settings)):
         later = f"fetched_at > TIMESTAMP_NTZ '{cut_off}'"
-        mart.refresh(_fetches(inputs, f"NOT {later}"), output_dir, settings, edition)
+        mart.refresh(fetches_where(inputs, f"NOT {later}"), output_dir, settings)
         old = COUNTY_MART.read(spark, output_dir)
-        counties = checkpoint(_affected_counties(_fetches(inputs, later), settings))
+        counties = checkpoint(_affected_counties(fetches_where(inputs, later), settings))
         rebuilt = checkpoint(build_county_mart(_only(counties, inputs), settings))
         replaced, carried = (old.join(counties, "fips", how) for how in ("left_semi", "left_anti"))
         actions.overwrite(_actions(replaced, rebuilt), stamp + edition)
-        COUNTY_MART.publish(rebuilt.unionByName(carried), output_dir, stamp)
+        has_downloads = inputs.has_downloads(mart.tables)
+        COUNTY_MART.publish(rebuilt.unionByName(carried), output_dir, stamp, has_downloads)
     rows = COUNTY_MART.read(spark, output_dir).join(actions.read(), key, "left")
     return rows.selectExpr(*COUNTY_MART.columns, "coalesce(action, 'kept') AS action")
 
 
-def _fetches(inputs: Inputs, condition: str) -> Inputs:
-    logs = (SERIES_LOG, *_AREA_LOGS)
-    return inputs.replacing(**{log.table: inputs[log.table].where(condition) for log in logs})
-
-
 def _affected_counties(later: Inputs, settings: Settings) -> DataFrame:
     """The listed counties that have an input figure in ``later``, or share a district with one."""
     areas = [

@@ -1,20 +1,21 @@
 """The state table. States publish their own figures; nothing is summed from counties."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shirestats.functions.dates import since
 from shirestats.functions.expressions import named
 from shirestats.operators.changes import FIVE_YEARS, TEN_YEARS, Change, with_changes
 from shirestats.operators.panels import annual_means, stack, to_facts, to_panel
-from shirestats.operators.sizes import is_small
+from shirestats.operators.sizes import narrowed_to_list
+from shirestats.plans.marts.mart import Mart
 from shirestats.plans.shared import measures
 from shirestats.plans.shared.geography import state_areas
 from shirestats.settings import DEFAULTS, Settings
 from shirestats.sources.codes import STATE_SERIES
 from shirestats.sources.inputs import Inputs
 from shirestats.storage.publishing import Publication
-from shirestats.storage.workspace import output_folder
 
 STATE_MART = Publication(
     name="state_mart",
@@ -69,8 +70,7 @@ def state_mart(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Build and publish the state table, and return the published rows."""
-    rows = build_state_mart(Inputs(spark, data_dir), settings)
-    return STATE_MART.publish(rows, output_folder(spark, output_dir))
+    return STATE.run(Inputs(spark, data_dir), output_dir, settings)
 
 
 def build_state_mart(inputs: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
@@ -108,13 +108,14 @@ def build_state_mart(inputs: Inputs, settings: Settings = DEFAULTS) -> DataFrame
     return rows.where(since("date", settings.publish_from)).selectExpr(*STATE_MART.columns)
 
 
+STATE = Mart(STATE_MART, build_state_mart, STATE_MART_INPUTS)
+
+
 def _without_other_areas(inputs: Inputs) -> Inputs:
-    """Drop the counties' fetches at the scan, while the states are few enough to broadcast."""
-    if not is_small(inputs["states"]):
-        return inputs
-    codes = F.broadcast(inputs["states"].select("state_fips"))
-    logs = {
-        table: inputs[table].join(codes, F.col(area) == F.col("state_fips"), "left_semi")
-        for table, area in {"area_employment": "area_fips", "regional_accounts": "geo_fips"}.items()
-    }
-    return inputs.replacing(states=inputs["states"], **logs)
+    """Drop the counties' fetches at the scan."""
+    states = inputs["states"]
+    for table, area in {"area_employment": "area_fips", "regional_accounts": "geo_fips"}.items():
+        codes = states.selectExpr(f"state_fips AS {area}")
+        narrow = partial(narrowed_to_list, wanted=codes, source=states)
+        inputs = inputs.deriving(table, narrow, "states")
+    return inputs

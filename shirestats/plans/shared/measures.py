@@ -7,19 +7,24 @@ keeps the latest fetch of every figure. Areas are not limited to listed counties
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shirestats.functions.arithmetic import row_total, whole_persons
 from shirestats.functions.dates import is_year_start, since, year_start
 from shirestats.functions.expressions import literal, named, one_of
 from shirestats.functions.text import fits_template
 from shirestats.operators.figures import latest, latest_fetch
-from shirestats.operators.sizes import broadcast_if_small
+from shirestats.operators.sizes import broadcast_if_small, narrowed_to_list
 from shirestats.plans.shared.geography import county_series_ids, state_series_ids
 from shirestats.settings import Settings
 from shirestats.sources import codes
 from shirestats.sources.inputs import Inputs
-from shirestats.sources.schemas import EMPLOYMENT_LOG, SERIES_LOG
+from shirestats.sources.schemas import (
+    EMPLOYMENT_LOG,
+    NATIONAL_LOG,
+    REGIONAL_LOG,
+    SCHOOLING_LOG,
+    SERIES_LOG,
+)
 
 SCHOOLING_TOTALS = {
     "total_hsg": row_total(codes.GRADUATES),
@@ -37,8 +42,7 @@ IS_PRIVATE_SECTOR = (
 
 def current_observations(inputs: Inputs, where: str = "true") -> DataFrame:
     """The latest fetch of the observations that meet a condition on ``series_id`` or date."""
-    log = inputs[SERIES_LOG.table].where(where)
-    return latest_fetch(log, SERIES_LOG.figure, [SERIES_LOG.value])
+    return _latest_observations(inputs, inputs[SERIES_LOG.table].where(where))
 
 
 def current_employment(inputs: Inputs, where: str = "true") -> DataFrame:
@@ -69,33 +73,41 @@ def wanted_series(templates: Mapping[str, str], first_years: Mapping[str, int])
 
 
 def county_series(inputs: Inputs, first_years: Mapping[str, int]) -> DataFrame:
-    """Facts of listed counties, with ``state_abbr`` and ``fetched_at``, by measure's first year."""
-    observations = current_observations(inputs, wanted_series(codes.COUNTY_SERIES, first_years))
+    """Facts of listed counties, with ``state_abbr`` and ``fetched_at``, by measure's first year.
+
+    The fetches of series that no listed county has are dropped before the first shuffle.
+    """
+    log = inputs[SERIES_LOG.table].where(wanted_series(codes.COUNTY_SERIES, first_years))
     ids = county_series_ids(inputs, first_years)
+    listed = narrowed_to_list(log, ids.select("series_id"), inputs["counties"], len(first_years))
+    observations = _latest_observations(inputs, listed)
     lookup = broadcast_if_small(ids, inputs["counties"], fan_out=len(first_years))
     return observations.join(lookup, "series_id").selectExpr(
         "fips", "state_abbr", "measure", "obs_date AS date", "obs_value AS amount", "fetched_at"
     )
 
 
-def county_series_history(inputs: Inputs, settings: Settings) -> DataFrame:
-    """:func:`county_series` for all five measures; population reaches further back."""
+def county_series_years(settings: Settings) -> dict[str, int]:
+    """The first year of each of the five county measures; population reaches further back."""
     first_years = dict.fromkeys(codes.COUNTY_SERIES, settings.county_series_from)
-    return county_series(inputs, first_years | {"population": settings.history_from})
+    return first_years | {"population": settings.history_from}
+
+
+def county_series_history(inputs: Inputs, settings: Settings) -> DataFrame:
+    """:func:`county_series` for all five measures."""
+    return county_series(inputs, county_series_years(settings))
 
 
 def state_series(inputs: Inputs, first_years: Mapping[str, int]) -> DataFrame:
     """Facts of states, by measure's first year.
 
-    The many county population ids fit the states' template too. They are longer, so a test of
-    length drops them at the scan.
+    The many county population ids fit the states' template too, and are dropped at the scan.
     """
     ids = state_series_ids(inputs, first_years)
-    lengths = ids.selectExpr("collect_set(length(series_id))").scalar()
     log = inputs[SERIES_LOG.table].where(wanted_series(codes.STATE_SERIES, first_years))
-    fetches = log.where(F.array_contains(lengths, F.length("series_id")))
+    listed = narrowed_to_list(log, ids.select("series_id"), inputs["states"], len(first_years))
     return (
-        latest_fetch(fetches, SERIES_LOG.figure, [SERIES_LOG.value])
+        _latest_observations(inputs, listed)
         .join(ids, "series_id")
         .selectExpr("state_abbr", "measure", "obs_date AS date", "obs_value AS amount")
     )
@@ -113,9 +125,14 @@ def county_populations(inputs: Inputs, first_year: int) -> DataFrame:
     return facts.select("fips", "date", *named(county_population=whole_persons("amount")))
 
 
+def total_employment_log(inputs: Inputs, years: Iterable[int]) -> DataFrame:
+    """Every fetch of the jobs of all owners and industries in these years."""
+    return inputs[EMPLOYMENT_LOG.table].where(IS_TOTAL_EMPLOYMENT).where(one_of("data_year", years))
+
+
 def total_employment(inputs: Inputs, years: Iterable[int]) -> DataFrame:
     """``fips``, ``date``, ``annual_avg_emplvl`` and ``fetched_at``: all owners and industries."""
-    log = inputs[EMPLOYMENT_LOG.table].where(IS_TOTAL_EMPLOYMENT).where(one_of("data_year", years))
+    log = inputs.fetches(EMPLOYMENT_LOG, total_employment_log(inputs, years))
     return latest_fetch(log, ["area_fips", "data_year"], ["annual_avg_emplvl"]).selectExpr(
         "area_fips AS fips", f"{year_start('data_year')} AS date", "annual_avg_emplvl", "fetched_at"
     )
@@ -134,7 +151,8 @@ def is_gdp_figure(years: Iterable[int]) -> str:
 
 def area_gdp(inputs: Inputs, years: Iterable[int]) -> DataFrame:
     """``fips``, ``date``, ``gdp`` (thousands of dollars) and ``fetched_at``."""
-    figures = latest_fetch(gdp_log(inputs, years), ["geo_fips", "time_period"], ["data_value"])
+    log = inputs.fetches(REGIONAL_LOG, gdp_log(inputs, years))
+    figures = latest_fetch(log, ["geo_fips", "time_period"], ["data_value"])
     return figures.select(
         *named(fips="geo_fips", date=year_start("time_period"), gdp="data_value"), "fetched_at"
     )
@@ -148,7 +166,7 @@ def national_gdp(
         f"table_code = {literal(table)} AND line_number = {literal(codes.NATIONAL_GDP_LINE)}"
         f" AND {one_of('time_period', map(str, years))}"
     )
-    return latest_fetch(log, ["time_period"], ["data_value"]).select(
+    return latest_fetch(inputs.fetches(NATIONAL_LOG, log), ["time_period"], ["data_value"]).select(
         *named(date=year_start("time_period"), gdp="data_value")
     )
 
@@ -170,7 +188,13 @@ def schooling(inputs: Inputs, years: Iterable[int], margins: bool = False) -> Da
         cells[alias] = latest("estimate", where=f"variable_code = {literal(code)}")
         if margins:
             cells[f"{alias}_moe"] = latest("moe", where=f"variable_code = {literal(code)}")
-    wide = schooling_log(inputs, years).groupBy("geoid", "data_year").agg(*named(**cells))
+    values = ["estimate", "moe"] if margins else ["estimate"]
+    log = inputs.fetches(SCHOOLING_LOG, schooling_log(inputs, years), values)
+    wide = log.groupBy("geoid", "data_year").agg(*named(**cells))
     return wide.select(
         *named(fips="geoid", date=year_start("data_year")), *cells, *named(**SCHOOLING_TOTALS)
     )
+
+
+def _latest_observations(inputs: Inputs, log: DataFrame) -> DataFrame:
+    return latest_fetch(inputs.fetches(SERIES_LOG, log), SERIES_LOG.figure, [SERIES_LOG.value])

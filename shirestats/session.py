@@ -39,7 +39,7 @@ def run_together(spark: SparkSession, tasks: Mapping[str, Callable[[], T]]) -> d
     Every task runs to its end before the first failure is raised, which lets a restarted run
     keep whatever was finished.
     """
-    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+    with ThreadPoolExecutor(max_workers=len(tasks) or 1) as pool:
         running = {
             name: pool.submit(inheritable_thread_target(spark)(task))
             for name, task in tasks.items()

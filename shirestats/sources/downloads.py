@@ -18,20 +18,29 @@ def read_downloads(spark: SparkSession, folder: str) -> DataFrame:
     are skipped, which leaves their requests open.
     """
     request_path = f"regexp_extract(path, {literal(_REQUEST_PATH)}, 1)"
-    since_epoch = "INTERVAL 1 MICROSECOND * unix_micros(modificationTime)"
+    envelope = file_envelope("path", "modificationTime")
     text = "make_valid_utf8(CAST(content AS STRING))"
     return all_files(spark, [folder]).select(
         *named(
-            response_id="xxhash64(path, modificationTime)",
+            response_id=envelope["response_id"],
             feed=f"substring_index({request_path}, '/', 1)",
             request_path=request_path,
-            fetched_at=f"TIMESTAMP_NTZ'1970-01-01' + {since_epoch}",
+            fetched_at=envelope["fetched_at"],
             http_status="200",
             payload=f"regexp_replace({text}, {literal(_BYTE_ORDER_MARK)}, '')",
         )
     )
 
 
+def file_envelope(path: str, modified: str) -> dict[str, str]:
+    """Formulas for the id and the fetch time (UTC) of a file about which nothing else is known."""
+    since_epoch = f"INTERVAL 1 MICROSECOND * unix_micros({modified})"
+    return {
+        "response_id": f"xxhash64({path}, {modified})",
+        "fetched_at": f"TIMESTAMP_NTZ'1970-01-01' + {since_epoch}",
+    }
+
+
 def import_downloads(inputs: Inputs, downloads: str) -> int:
     """Append the files that are not yet in ``saved_responses`` to it, and return their number.
 

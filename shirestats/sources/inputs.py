@@ -1,11 +1,14 @@
 """Access to the input tables."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from uuid import uuid4
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from shirestats.sources.schemas import SCHEMAS
+from shirestats.operators.conflicts import ConflictWatch
+from shirestats.sources.schemas import SCHEMAS, LoadLog
 from shirestats.storage.files import Folder, exactly, fingerprint
 
 
@@ -13,6 +16,25 @@ class InputError(ValueError):
     """An input table is missing or does not have its declared columns."""
 
 
+@dataclass(frozen=True)
+class StandIn:
+    """Rows that take the place of an input table.
+
+    Attributes:
+        read: gives the rows.
+        stamp: changes whenever they do. By default it equals no other, so nothing is reused.
+        follows_files: whether they also change with the table's own files.
+        has_downloads: whether downloads were merged into them.
+        is_settled: whether they are known to hold each figure once.
+    """
+
+    read: Callable[[], DataFrame]
+    stamp: str = field(default_factory=lambda: uuid4().hex)
+    follows_files: bool = False
+    has_downloads: bool = False
+    is_settled: bool = False
+
+
 class Inputs:
     """The tables of an input folder, each a file or folder named ``<table>.parquet``.
 
@@ -25,13 +47,13 @@ class Inputs:
             raise InputError(f"unknown input tables: {sorted(unknown)}")
         self.spark = spark
         self.folder = folder
-        self._given = tables
-        self._tables = dict(tables)
+        self._stand_ins = {name: StandIn(lambda rows=rows: rows) for name, rows in tables.items()}
+        self._watch: ConflictWatch | None = None
+        self._tables: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
-            reader = self.spark.read.schema(SCHEMAS[name])
-            self._tables[name] = reader.parquet(exactly(self.path(name)))
+            self._tables[name] = self._source(name).read()
         return self._tables[name]
 
     def path(self, name: str) -> str:
@@ -39,18 +61,59 @@ class Inputs:
 
     def reopened(self) -> "Inputs":
         """The same inputs with their files listed anew. A table is listed when it is first read."""
-        return Inputs(self.spark, self.folder, **self._given)
+        return self.with_stand_ins({})
 
     def replacing(self, **tables: DataFrame) -> "Inputs":
         """The same inputs, listed anew, with these frames in place of tables."""
-        return Inputs(self.spark, self.folder, **self._given | tables)
+        return self.with_stand_ins(Inputs(self.spark, self.folder, **tables)._stand_ins)
+
+    def with_stand_ins(self, stand_ins: Mapping[str, StandIn]) -> "Inputs":
+        inputs = Inputs(self.spark, self.folder)
+        inputs._stand_ins, inputs._watch = {**self._stand_ins, **stand_ins}, self._watch
+        return inputs
+
+    def deriving(
+        self, name: str, change: Callable[[DataFrame], DataFrame], stamp: str, **traits: bool
+    ) -> "Inputs":
+        """The same inputs with a ``change``, which ``stamp`` describes, applied to one table."""
+        source = self._source(name)
+        derived = {"read": lambda: change(source.read()), "stamp": f"{source.stamp}({stamp})"}
+        return self.with_stand_ins({name: replace(source, **derived, **traits)})
+
+    def where(self, **conditions: str) -> "Inputs":
+        """The same inputs with only those rows of the named tables that meet their condition."""
+        inputs = self
+        for name, condition in conditions.items():
+            inputs = inputs.deriving(name, lambda rows, c=condition: rows.where(c), condition)
+        return inputs
+
+    def watched_by(self, watch: ConflictWatch) -> "Inputs":
+        """The same inputs, listed anew, whose :meth:`fetches` report conflicts to the watch."""
+        inputs = self.reopened()
+        inputs._watch = watch
+        return inputs
+
+    def fetches(self, log: LoadLog, rows: DataFrame, values: Sequence[str] = ()) -> DataFrame:
+        """Rows of a log on their way to be reduced to ``values``, by default its main one.
+
+        No filter is pushed past a watch, so pass only the rows that are needed.
+        """
+        if self._watch is None or self._source(log.table).is_settled:
+            return rows
+        return self._watch.distinct_fetches(log.table, rows, log.figure, values or [log.value])
+
+    def has_downloads(self, names: Iterable[str]) -> bool:
+        return any(self._source(name).has_downloads for name in names)
 
     def fingerprint(self, names: Iterable[str]) -> str:
-        """A text that stays the same as long as the files of these tables do.
+        """A text that stays the same as long as these tables do.
 
         Read from :meth:`reopened` afterwards, so that it never covers a file that was not read.
         """
-        return fingerprint(self.spark, [self.path(name) for name in names])
+        sources = {name: self._source(name) for name in names}
+        paths = [self.path(name) for name, source in sources.items() if source.follows_files]
+        stamps = [f"{name}={source.stamp}" for name, source in sources.items() if source.stamp]
+        return " ".join([fingerprint(self.spark, paths), *stamps] if paths else stamps)
 
     def check(self, names: Iterable[str]) -> None:
         """Compare the files with the declared schemas and report all differences at once.
@@ -61,6 +124,12 @@ class Inputs:
         if problems:
             raise InputError("; ".join(problems))
 
+    def _source(self, name: str) -> StandIn:
+        def read_files() -> DataFrame:
+            return self.spark.read.schema(SCHEMAS[name]).parquet(exactly(self.path(name)))
+
+        return self._stand_ins.get(name) or StandIn(read_files, stamp="", follows_files=True)
+
     def _problems(self, name: str) -> list[str]:
         if not Folder(self.spark, self.path(name)).exists(""):
             return [f"{self.path(name)} does not exist"]

@@ -5,6 +5,8 @@ Each takes saved responses and returns typed rows together with what it could no
 all stay, and no payload can stop a job.
 """
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,17 @@ from shirestats.settings import DEFAULTS
 from shirestats.sources.codes import SCHOOLING_VARIABLES
 from shirestats.sources.responses import json_records, one_row_per_record, text_records, typed_rows
 
+# The heading and the type of each column that is taken from a comma-separated file.
+Columns = Mapping[str, tuple[str, str]]
+EMPLOYMENT_COLUMNS: Columns = {
+    "area_fips": ("area_fips", "STRING"),
+    "own_code": ("own_code", "INT"),
+    "industry_code": ("industry_code", "STRING"),
+    "data_year": ("year", "INT"),
+    "annual_avg_estabs": ("annual_avg_estabs", "BIGINT"),
+    "annual_avg_emplvl": ("annual_avg_emplvl", "BIGINT"),
+}
+
 # A field follows a comma. If it opens with a quote, commas count only after the closing one.
 _CSV_FIELD = r',((?:"[^"]*+"?+)*+[^,]*+)'
 _TOKEN = r'"[^"]*+"|[^ \t]++'
@@ -123,39 +136,38 @@ def parse_employment(responses: DataFrame) -> DataFrame:
     Spark's CSV reader applies a schema by position, so columns are looked up in each file's own
     header instead. A line with more or fewer fields than the header is rejected.
     """
-
-    def split_fields(line: str) -> str:
-        return f"regexp_extract_all(concat(',', {line}), {literal(_CSV_FIELD)}, 1)"
-
-    wanted = {
-        "area_fips": ("area_fips", "STRING"),
-        "own_code": ("own_code", "INT"),
-        "industry_code": ("industry_code", "STRING"),
-        "data_year": ("year", "INT"),
-        "annual_avg_estabs": ("annual_avg_estabs", "BIGINT"),
-        "annual_avg_emplvl": ("annual_avg_emplvl", "BIGINT"),
-    }
-    header = f"transform({split_fields('records[0]')}, field -> {_unquoted_csv('field')})"
-    layout = {f"{name}_at": _index_of("header", heading) for name, (heading, _) in wanted.items()}
-    layout["width"] = "size(header)"
-    opened = (
-        text_records(responses, "employment")
-        .select("*", *named(header=header))
-        .select("*", *named(**layout))
-    )
+    opened = with_employment_layout(text_records(responses, "employment"), "records[0]")
+    layout = [*(f"{name}_at" for name in EMPLOYMENT_COLUMNS), "width"]
+    return employment_rows(one_row_per_record(opened, layout, skip=1))
+
+
+def with_employment_layout(
+    files: DataFrame, first_line: str, columns: Columns = EMPLOYMENT_COLUMNS
+) -> DataFrame:
+    """Add each file's ``width`` and ``<column>_at``. One that names no area gets a ``reason``."""
+    header = f"transform({_csv_fields(first_line)}, field -> {_unquoted_csv('field')})"
+    places = {f"{name}_at": _index_of("header", heading) for name, (heading, _) in columns.items()}
+    opened = files.select("*", *named(header=header))
+    placed = opened.select(*files.columns, *named(**places, width="size(header)"))
+    return _require_header(placed, "area_fips_at >= 0")
+
+
+def employment_rows(
+    records: DataFrame, columns: Columns = EMPLOYMENT_COLUMNS, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Typed rows from lines (``record``) that carry the layout of their file."""
     texts = {
         name: f"CASE WHEN size(cells) = width THEN {_unquoted_csv(f'get(cells, {name}_at)')} END"
-        for name in wanted
+        for name in columns
     }
     lines = (
-        one_row_per_record(_require_header(opened, "area_fips_at >= 0"), list(layout), skip=1)
-        .where("NOT record <=> ''")
-        .select("*", *named(cells=split_fields("record")))
+        records.where("NOT record <=> ''")
+        .select("*", *named(cells=_csv_fields("record")))
         .select("*", *named(**texts))
     )
-    fields = {
+    fields = {name: name for name in keep} | {
         name: f"CASE WHEN {name} NOT IN ('', ' ') THEN try_cast({name} AS {kind}) END"
-        for name, (_, kind) in wanted.items()
+        for name, (_, kind) in columns.items()
     }
     problem = "CASE WHEN size(cells) <> width THEN 'wrong_field_count' END"
     return typed_rows(lines, fields, problem, text="record")
@@ -216,6 +228,10 @@ def _require_header(opened: DataFrame, has_header: str) -> DataFrame:
     return opened.withColumn("reason", F.expr(reason))
 
 
+def _csv_fields(line: str) -> str:
+    return f"regexp_extract_all(concat(',', {line}), {literal(_CSV_FIELD)}, 1)"
+
+
 def _index_of(header: str, name: str) -> str:
     """The place of a column for ``get``, which gives null for the -1 of an absent one."""
     return f"CAST(array_position({header}, {literal(name)}) AS INT) - 1"

@@ -15,10 +15,7 @@ from pyspark.sql import functions as F
 from shirestats.functions.expressions import literal, named, one_of
 
 OK = "ok"
-QUARANTINE_SCHEMA = """
-    response_id bigint, request_path string, fetched_at timestamp_ntz, position int,
-    reason string, rejected string"""
-QUARANTINE_COLUMNS = tuple(field.split()[0] for field in QUARANTINE_SCHEMA.split(","))
+QUARANTINE_COLUMNS = ("response_id", "request_path", "fetched_at", "position", "reason", "rejected")
 _QUARANTINE_ONLY = ("request_path", "position", "reason", "rejected")
 
 
@@ -132,12 +129,24 @@ def quarantined(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason IS NOT NULL").select(*QUARANTINE_COLUMNS)
 
 
+def with_outcome(parsed: DataFrame) -> DataFrame:
+    """Add ``outcome``, by which one write sorts a parser's good and bad rows into two folders."""
+    return parsed.select("*", *named(outcome="IF(reason IS NULL, 'accepted', 'quarantined')"))
+
+
+def unusable(judged: DataFrame) -> DataFrame:
+    """The responses that have a ``reason``, as rows of a quarantine."""
+    return quarantined(judged.select("*", *named(position="int(NULL)", rejected="payload")))
+
+
+def has_header_word(payload: str, feed: str) -> str:
+    """Whether the first line of a text feed's payload looks like its header."""
+    return rf"contains(substring_index({payload}, '\n', 1), {literal(HEADER_WORDS[feed])})"
+
+
 def _judged(responses: DataFrame, json_feeds: Sequence[str]) -> DataFrame:
     """Add ``verdict`` and, for each of the JSON feeds, its records as ``_<feed>``."""
-    has_data = {
-        feed: rf"contains(substring_index(payload, '\n', 1), {literal(word)})"
-        for feed, word in HEADER_WORDS.items()
-    }
+    has_data = {feed: has_header_word("payload", feed) for feed in HEADER_WORDS}
     has_data |= {feed: f"_{feed} IS NOT NULL" for feed in json_feeds}
     if "survey" in json_feeds:
         has_data["survey"] = "size(_survey) > 0 AND forall(_survey, row -> row IS NOT NULL)"

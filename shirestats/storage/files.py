@@ -21,6 +21,13 @@ class Folder:
     def locate(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def qualified(self) -> str:
+        """The path with its file system, which means the same in every session."""
+        return self._fs.makeQualified(self._at("")).toString()
+
+    def uri(self) -> str:
+        return self._fs.makeQualified(self._at("")).toUri().toASCIIString()
+
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._at(name))
 
@@ -78,11 +85,6 @@ class Folder:
         return self._hadoop_path(self.locate(name))
 
 
-def folders_written_to() -> list[str]:
-    """The folders in which this run has taken a :meth:`Folder.new_name`."""
-    return sorted({path for path, _ in _WRITTEN_IN_THIS_RUN.copy()})
-
-
 def exactly(path: str) -> str:
     """The path for a Spark reader, which would take brackets, braces and stars for a pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from shirestats.functions.expressions import named, one_of
 from shirestats.operators.panels import stack
-from shirestats.storage.tables import Table
+from shirestats.storage.tables import Table, no_check
 
 MAX_LAYERS = 8
 BUCKETS = 16
@@ -49,10 +49,21 @@ class GrowingTable(Table):
         layers = (self._read_layer(name, placed.jsonValue()) for name in version.layers)
         return self._combine([layer.where(near).drop("slot", "bucket") for layer in layers])
 
-    def append(self, rows: DataFrame, stamp: str | None = None) -> DataFrame:
+    def read_partition(self, value: str) -> DataFrame:
+        """The rows with one value of the first partition column. No other folder is listed."""
+        version, column = self._required(), self.partition_by[0]
+        others = StructType([f for f in StructType.fromJson(version.schema) if f.name != column])
+        folders = (f"{layer}/{column}={value}" for layer in version.layers)
+        parts = [self._read_layer(f, others.jsonValue()) for f in folders if self.folder.exists(f)]
+        return self._combine(parts) if parts else self.read().drop(column).limit(0)
+
+    def append(
+        self, rows: DataFrame, stamp: str | None = None, check: Callable[[], None] = no_check
+    ) -> DataFrame:
         """Add the rows in one step and return them as stored. Without a stamp the old one stays."""
         previous, schema = self.current(), rows.schema.jsonValue()
         written = self._write_layer(rows)
+        check()
         layers = [*previous.layers, written] if previous else [written]
         if len(layers) > MAX_LAYERS:
             layers = self._fold_newest(layers, schema)
@@ -92,9 +103,11 @@ class KeyedTable(GrowingTable):
         super().__init__(spark, path, partition_by, cluster_by=cluster_by)
         self.keys = list(keys)
 
-    def upsert(self, rows: DataFrame, stamp: str | None = None) -> None:
+    def upsert(
+        self, rows: DataFrame, stamp: str | None = None, check: Callable[[], None] = no_check
+    ) -> None:
         """Insert the rows, whose keys must be distinct, or put them in place of stored ones."""
-        self.append(rows, stamp)
+        self.append(rows, stamp, check)
 
     def _combine(self, layers: Sequence[DataFrame]) -> DataFrame:
         """The anti join spares the large first layer a shuffle while the later ones are small."""

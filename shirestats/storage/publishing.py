@@ -1,19 +1,19 @@
-"""Checking a dashboard table and publishing it as Parquet and CSV.
+"""Checking a dashboard table and publishing it.
 
-A dashboard reads the fixed folders ``<name>`` (Parquet) and ``<name>_csv``. The library's own jobs
-read the versions in ``history/<name>``, which a later publication does not change under them.
+A dashboard reads the table's name in the catalog, or the fixed folders ``<name>`` (Parquet) and
+``<name>_csv``; see :mod:`shirestats.storage.serving`. The library's own jobs read the editions in
+``history/<name>``, which a later publication does not change under them.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from uuid import uuid4
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shirestats.session import run_together
-from shirestats.storage.csv_files import write_csv
-from shirestats.storage.files import Folder, exactly
-from shirestats.storage.tables import Table
+from shirestats.storage.serving import SUFFIXES, Edition, Outlet, ServedTable
+from shirestats.storage.tables import no_check
 
 
 class PublicationError(ValueError):
@@ -41,52 +41,51 @@ class Publication:
         """The numeric columns."""
         return [name for name, kind in self.columns.items() if kind in ("double", "bigint")]
 
-    def table(self, spark: SparkSession, output_dir: str) -> Table:
-        return Table(spark, f"{output_dir}/history/{self.name}")
+    def table(self, spark: SparkSession, output_dir: str) -> ServedTable:
+        return Outlet(spark, output_dir).table(self.name)
 
     def read(self, spark: SparkSession, output_dir: str) -> DataFrame:
         """The published rows under their column names."""
         return self.table(spark, output_dir).read().toDF(*self.columns)
 
-    def publish(self, rows: DataFrame, output_dir: str, stamp: str | None = None) -> DataFrame:
-        """Replace the Parquet and CSV copies and return the rows read back.
-
-        The rows are computed once, into a draft. The key check and the two copies read the draft,
-        and only if all three succeed are the copies renamed to their fixed paths.
+    def publish(
+        self,
+        rows: DataFrame,
+        output_dir: str,
+        stamp: str | None = None,
+        has_downloads: bool = False,
+    ) -> DataFrame:
+        """Check the rows, serve them in place of the live ones, and return them as read back."""
+        outlet = Outlet(rows.sparkSession, output_dir)
+        outlet.restore()
+        outlet.switch({self.name: self.draft(rows, output_dir, stamp, has_downloads)})
+        return self.read(rows.sparkSession, output_dir)
+
+    def draft(
+        self,
+        rows: DataFrame,
+        output_dir: str,
+        stamp: str | None = None,
+        has_downloads: bool = False,
+        check: Callable[[], None] = no_check,
+    ) -> Edition:
+        """Write and check an edition without serving it.
+
+        The rows are computed once, after which ``check`` may refuse them. The key check and the
+        two copies read what was written.
         """
-        spark = rows.sparkSession
         self._check_columns(rows)
-        table = self.table(spark, output_dir)
-        parquet, copy, csv = (table.new_subfolder() for _ in range(3))
-
+        table = self.table(rows.sparkSession, output_dir)
         labelled = rows.toDF(*(self.labels.get(name, name) for name in self.columns))
-        labelled.write.parquet(table.folder.locate(parquet))
-        draft = spark.read.schema(labelled.schema).parquet(exactly(table.folder.locate(parquet)))
-        steps = {
-            "key": lambda: self._check_key(draft.toDF(*self.columns)),
-            "parquet": lambda: draft.write.parquet(table.folder.locate(copy)),
-            "csv": lambda: write_csv(draft, table.folder.locate(csv)),
-        }
-        run_together(spark, steps)
-        self._swap_in(Folder(spark, output_dir), {self.name: copy, f"{self.name}_csv": csv})
-        table.commit([parquet], labelled.schema, stamp=stamp)
-        return table.read().toDF(*self.columns)
-
-    def _swap_in(self, output: Folder, drafts: Mapping[str, str]) -> None:
-        """Put drafts at their fixed paths and keep what was there. A failure undoes all moves."""
-        history, moves, done = f"history/{self.name}", [], []
-        for fixed, draft in drafts.items():
-            if output.exists(fixed):
-                moves.append((fixed, f"{history}/data-{uuid4().hex}"))
-            moves.append((f"{history}/{draft}", fixed))
-        try:
-            for source, target in moves:
-                output.move(source, target)
-                done.append((source, target))
-        except BaseException:
-            for source, target in reversed(done):
-                output.move(target, source)
-            raise
+        layer, schema = table.new_subfolder(), labelled.schema.jsonValue()
+        labelled.write.parquet(table.folder.locate(layer))
+        check()
+
+        edition = Edition(0, schema, [layer], {}, stamp, list(self.columns), {}, has_downloads)
+        steps = {kind: partial(table.write_copy, edition, kind) for kind in SUFFIXES}
+        steps["key"] = partial(self._check_key, table.rows_of(edition).toDF(*self.columns))
+        done = run_together(rows.sparkSession, steps)
+        return replace(edition, copies={kind: done[kind] for kind in SUFFIXES})
 
     def _check_columns(self, rows: DataFrame) -> None:
         declared = list(self.columns.items())

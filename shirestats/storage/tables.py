@@ -6,17 +6,20 @@ the table. Until that file exists, readers see the previous version. Nothing is
 unasked; :meth:`Table.superseded` lists what may be.
 """
 
-import json
-import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shirestats.storage.files import Folder, exactly, folders_written_to
+from shirestats.storage.files import Folder, exactly
+from shirestats.storage.journal import Journal
 
-_VERSIONS = "_versions"
+_WRITTEN_TO: dict[str, "Table"] = {}
+
+
+def no_check() -> None:
+    """Accept whatever was written."""
 
 
 @dataclass(frozen=True)
@@ -45,18 +48,12 @@ class Table:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.partition_by = list(partition_by)
-        self._number = 0
+        self._versions = Journal(self.folder, "_versions")
 
     def current(self) -> Version | None:
         """The newest version; none before the first commit."""
-        if not self._number:
-            files = (re.fullmatch(r"(\d+)\.json", name) for name in self.folder.names(_VERSIONS))
-            self._number = max((int(file[1]) for file in files if file), default=0)
-        while self.folder.exists(_version_file(self._number + 1)):
-            self._number += 1
-        if not self._number:
-            return None
-        return Version(**json.loads(self.folder.read_text(_version_file(self._number))))
+        record = self._versions.last()
+        return Version(**record) if record else None
 
     def exists(self) -> bool:
         return self.current() is not None
@@ -81,14 +78,25 @@ class Table:
         """The path of a companion folder of the current version."""
         return self.folder.locate(self._required().companions[role])
 
-    def overwrite(self, rows: DataFrame, stamp: str | None = None, **options) -> DataFrame:
-        """Replace the table by the rows and return them as read back. ``options`` go to Spark."""
+    def overwrite(
+        self,
+        rows: DataFrame,
+        stamp: str | None = None,
+        check: Callable[[], None] = no_check,
+        **options,
+    ) -> DataFrame:
+        """Replace the table by the rows and return them as read back. ``options`` go to Spark.
+
+        ``check`` is called once the rows are written, and keeps them out of the table by raising.
+        """
         layer = self._write_layer(rows, **options)
+        check()
         self.commit([layer], rows.schema, stamp=stamp)
         return self._read_layer(layer, rows.schema.jsonValue())
 
     def new_subfolder(self) -> str:
         """An unused name to write under before :meth:`commit`."""
+        _WRITTEN_TO[self.folder.path] = self
         return self.folder.new_name("data-")
 
     def commit(
@@ -103,8 +111,7 @@ class Table:
         previous = after or self.current()
         number = previous.number + 1 if previous else 1
         version = Version(number, schema.jsonValue(), list(layers), dict(companions or {}), stamp)
-        self.folder.create_text(_version_file(number), json.dumps(asdict(version), indent=1))
-        self._number = number
+        self._versions.write(number, asdict(version))
 
     def superseded(self) -> list[str]:
         """Paths of old versions and abandoned drafts. Expire them only while no job is running."""
@@ -146,9 +153,6 @@ class Table:
 
 def expire_superseded(spark: SparkSession, output_dir: str) -> list[str]:
     """:meth:`Table.expire` every table that this run wrote inside the folder."""
-    inside = (path for path in folders_written_to() if path.startswith(f"{output_dir}/"))
-    return [removed for path in inside for removed in Table(spark, path).expire()]
-
-
-def _version_file(number: int) -> str:
-    return f"{_VERSIONS}/{number:08d}.json"
+    root = f"{Folder(spark, output_dir).qualified()}/"
+    inside = (t for t in _WRITTEN_TO.copy().values() if t.folder.qualified().startswith(root))
+    return sorted(removed for table in inside for removed in table.expire())

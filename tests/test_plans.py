@@ -2,23 +2,37 @@
 
 import re
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 
 from shirestats import Inputs
 from shirestats.jobs import JOBS
+from shirestats.operators.bloom import bloom_filtered
+from shirestats.operators.conflicts import ConflictWatch
 from shirestats.operators.joins import salted_join, sparingly_salted_join
 from shirestats.plans.loading.feeds import FEEDS
 from shirestats.plans.marts.catalog import MARTS
+from shirestats.plans.marts.county import county_panel, with_county_figures
+from shirestats.plans.marts.facts import store_county_facts
 from shirestats.plans.quality.figures import figure_summary
+from shirestats.plans.shared import measures
+from shirestats.plans.shared.geography import with_geography
+from shirestats.settings import DEFAULTS
 from shirestats.sources.responses import JSON_LAYOUTS
 from shirestats.sources.schemas import LOAD_LOGS
+from tests.compare import assert_same_rows
+from tests.folders import fetched, jan, write_tables
 
 UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython")
 
 
 def executed_nodes(frame) -> list[str]:
     """Run the frame and describe every operator of its final plan; reused parts appear once."""
+    return [node.simpleString(1_000) for node in executed_operators(frame)]
+
+
+def executed_operators(frame) -> list:
     frame.collect()
     nodes, pending = [], [frame._jdf.queryExecution().executedPlan()]
     while pending:
@@ -28,7 +42,7 @@ def executed_nodes(frame) -> list[str]:
         elif node.nodeName().endswith("QueryStage"):
             pending.append(node.plan())
         elif node.nodeName() != "ReusedExchange":
-            nodes.append(node.simpleString(1_000))
+            nodes.append(node)
             children = node.children()
             pending += [children.apply(i) for i in range(children.size())]
     return nodes
@@ -46,7 +60,7 @@ def full_descriptions(settings_of, like_a_cluster):
 
 @pytest.mark.parametrize("name, n_windows", [("county", 2), ("state", 1), ("national", 1)])
 def test_a_mart_scans_and_aligns_its_filtered_logs_once(spark, sample_dir, name, n_windows):
-    nodes = executed_nodes(MARTS[name].build(Inputs(spark, sample_dir)))
+    nodes = executed_nodes(MARTS[name].build(Inputs(spark, sample_dir).watched_by(ConflictWatch())))
     pushed = {
         "series_observations": "GreaterThanOrEqual(obs_date,2000-01-01)",
         "area_employment": "EqualTo(industry_code,10)",
@@ -157,3 +171,44 @@ def test_a_sparingly_salted_join_spreads_a_crowded_key(spark, how):
     assert sorted(joined.collect()) == sorted(members.join(groups, "g", how).collect())
     tasks = Counter(joined.selectExpr("spark_partition_id()", "label < 0").collect())
     assert max(tasks.values()) < 1_000
+
+
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_unlisted_series_never_reach_a_shuffle(spark, tmp_path, settings_of, threshold):
+    data_dir = write_tables(
+        tmp_path,
+        counties=[(str(fips), "Elm", "AA") for fips in range(50)],
+        series_observations=[(f"MHIAA{i}A052NCEN", jan(2020), 1, fetched(1)) for i in range(1000)],
+    )
+    with settings_of({"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        nodes = executed_operators(measures.county_incomes(Inputs(spark, data_dir), 2010))
+    (shuffle,) = (node for node in nodes if re.match("Exchange.*obs_date", node.simpleString(99)))
+    assert shuffle.metrics().apply("shuffleRecordsWritten").value() == 50
+
+
+def test_a_bloom_filter_keeps_every_wanted_key_and_few_others(spark):
+    rows = spark.range(200_000).selectExpr("nullif(id, 7) AS k")
+    wanted = spark.range(2_000).selectExpr("int(nullif(id, 7)) AS k")
+    kept = {row.k for row in bloom_filtered(rows, wanted, ["k"], 2_000).collect()}
+    assert kept >= {None, *range(2_000)} - {7} and len(kept) < 2_000 + 60
+
+
+def test_stored_facts_are_aligned_without_a_shuffle_and_kept_by_source(
+    spark, sample_dir, output_dir, monkeypatch
+):
+    monkeypatch.setattr("shirestats.plans.marts.facts.MOST_COUNTIES_PER_BUCKET", 60)
+    inputs = Inputs(spark, sample_dir)
+
+    def figures(facts):
+        panel = with_geography(county_panel(inputs, DEFAULTS, facts), inputs)
+        return with_county_figures(panel, DEFAULTS)
+
+    stored = store_county_facts(inputs, output_dir, DEFAULTS)
+    nodes = executed_operators(figures(stored))
+    assert any("SelectedBucketsCount: 4 out of 4" in node.simpleString(1_000) for node in nodes)
+    shuffles = [node for node in nodes if node.nodeName() == "Exchange"]
+    assert shuffles and not any("county_facts" in node.treeString() for node in shuffles)
+    assert_same_rows(figures(stored), figures(None))
+
+    later = store_county_facts(inputs, output_dir, replace(DEFAULTS, gdp_from=2019))
+    assert len(set(later.inputFiles()) - set(stored.inputFiles())) == 4

@@ -10,7 +10,7 @@ from shirestats.plans.loading import (
     upsert_series_responses,
     upsert_survey_responses,
 )
-from shirestats.plans.loading.upserts import current_figures
+from shirestats.plans.loading.current import CurrentFigures
 from shirestats.storage.layers import KeyedTable
 from tests.awkward import awkward_tables
 from tests.compare import assert_same_rows
@@ -34,7 +34,7 @@ def delivery(tmp_path) -> str:
 
 
 def levels(spark, output_dir: str):
-    stored = current_figures(feeds.EMPLOYMENT, spark, output_dir).read()
+    stored = CurrentFigures(feeds.EMPLOYMENT, spark, output_dir).read()
     return stored.select("area_fips", "annual_avg_emplvl")
 
 
@@ -88,7 +88,7 @@ def test_after_the_inputs_grow_a_rerun_equals_a_fresh_run(spark, tmp_path, outpu
             write_file(tmp_path / f"{name}.parquet", name, tables[name][::step])
         job(spark, str(tmp_path), output_dir)
     job(spark, str(tmp_path), fresh_dir)
-    assert_same_rows(*(current_figures(feed, spark, d).read() for d in (output_dir, fresh_dir)))
+    assert_same_rows(*(CurrentFigures(feed, spark, d).read() for d in (output_dir, fresh_dir)))
 
 
 def test_a_late_log_row_wins_a_tie_with_a_download_but_not_if_older(spark, delivery, output_dir):
