@@ -1,18 +1,21 @@
-"""The command line: list and run jobs, import downloaded files, and locate published tables."""
+"""The command line: run jobs, import downloaded files, manage releases and locate tables."""
 
 import argparse
 import inspect
 import sys
 from collections.abc import Sequence
 from dataclasses import fields, replace
+from datetime import UTC, datetime
 
 from pyspark.errors import AnalysisException
 
 from shirestats.jobs import JOBS, PACKAGES
+from shirestats.plans.marts.releases import Releases
 from shirestats.session import build_session
 from shirestats.settings import Settings
 from shirestats.sources.downloads import import_downloads
 from shirestats.sources.inputs import Inputs
+from shirestats.storage.serving import Outlet, open_table
 from shirestats.storage.tables import Table, expire_superseded
 
 
@@ -48,9 +51,7 @@ def _parser() -> argparse.ArgumentParser:
         action="store_true",
         help="at the end, remove the copies that this run wrote and then superseded",
     )
-    for setting in fields(Settings):
-        flag = f"--{setting.name.replace('_', '-')}"
-        run.add_argument(flag, type=int, metavar="YEAR", help=f"default: {setting.default}")
+    _add_year_options(run)
     run.set_defaults(command=_run)
 
     ingest = commands.add_parser("import", help="add downloaded files to the saved responses")
@@ -61,9 +62,42 @@ def _parser() -> argparse.ArgumentParser:
     locate = commands.add_parser("locate", help="show where a table's current files are")
     locate.add_argument("table", help="a table's folder, such as <output>/current/series")
     locate.set_defaults(command=_locate)
+
+    release = commands.add_parser("release", help="publish the three tables together")
+    release.add_argument("--input", required=True, help="the folder of input tables")
+    release.add_argument(
+        "--before", type=_moment, metavar="TIME", help="use only what was fetched before (UTC)"
+    )
+    _add_year_options(release)
+    release.set_defaults(command=_release)
+
+    rollback = commands.add_parser("rollback", help="serve an earlier release again")
+    rollback.add_argument("release", type=int)
+    rollback.set_defaults(command=_roll_back)
+
+    restore = commands.add_parser("restore", help="mend a stopped switch and show all switches")
+    restore.set_defaults(command=_restore)
+    for command in (release, rollback, restore):
+        command.add_argument("--output", required=True, help="the folder of the published tables")
     return parser
 
 
+def _add_year_options(command: argparse.ArgumentParser) -> None:
+    for setting in fields(Settings):
+        flag = f"--{setting.name.replace('_', '-')}"
+        command.add_argument(flag, type=int, metavar="YEAR", help=f"default: {setting.default}")
+
+
+def _given_years(arguments: argparse.Namespace) -> dict[str, int]:
+    given = {setting.name: getattr(arguments, setting.name) for setting in fields(Settings)}
+    return {name: year for name, year in given.items() if year is not None}
+
+
+def _moment(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+
+
 def _list(_: argparse.Namespace) -> None:
     for package in PACKAGES:
         print(f"\n{package.__doc__}")
@@ -74,8 +108,7 @@ def _list(_: argparse.Namespace) -> None:
 def _run(arguments: argparse.Namespace) -> None:
     job = JOBS[arguments.job]
     accepted = inspect.signature(job).parameters
-    given = {setting.name: getattr(arguments, setting.name) for setting in fields(Settings)}
-    years = {name: year for name, year in given.items() if year is not None}
+    years = _given_years(arguments)
     if years and "settings" not in accepted:
         raise ValueError(f"{arguments.job} covers all years and takes no year settings")
     defaults = accepted["settings"].default if "settings" in accepted else Settings()
@@ -99,8 +132,32 @@ def _import(arguments: argparse.Namespace) -> None:
     print(f"{added} responses added")
 
 
+def _release(arguments: argparse.Namespace) -> None:
+    spark, settings = build_session(), Settings(**_given_years(arguments))
+    releases = Releases(spark, arguments.output)
+    switch = releases.publish(Inputs(spark, arguments.input), arguments.before, settings)
+    print(f"release {switch.release} is live")
+
+
+def _roll_back(arguments: argparse.Namespace) -> None:
+    switch = Releases(build_session(), arguments.output).roll_back(arguments.release)
+    print(f"release {switch.release} is live")
+
+
+def _restore(arguments: argparse.Namespace) -> None:
+    outlet = Outlet(build_session(), arguments.output)
+    if not outlet.live():
+        raise FileNotFoundError(f"nothing has been published at {arguments.output}")
+    outlet.restore()
+    for switch in outlet.switches():
+        release = f"release {switch.release}" if switch.release else "no release"
+        print(f"switch {switch.number}\t{switch.made_at}\t{switch.action}\t{release}")
+    for name in outlet.live():
+        print(f"table\t{outlet.table(name).catalog_name}")
+
+
 def _locate(arguments: argparse.Namespace) -> None:
-    table = Table(build_session(), arguments.table)
+    table = open_table(build_session(), arguments.table)
     superseded, version = table.superseded(), table.current()
     print(f"version\t{version.number}")
     layers = [("parquet", name) for name in version.layers]
