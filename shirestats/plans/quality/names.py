@@ -63,7 +63,11 @@ def crosswalk_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Case and outer spaces are ignored, accents are not. A tie goes to the smallest code.
     """
-    inputs = Inputs(spark, data_dir)
+    return name_suggestions(Inputs(spark, data_dir))
+
+
+def name_suggestions(inputs: Inputs) -> DataFrame:
+    """The rows of :func:`crosswalk_name_suggestions`."""
     folded = "lower(trim(county_name))"
     entries, names = inputs["district_members"], inputs["counties"].select(*COUNTY_NAME).distinct()
     unknown = salted_join(entries, names, COUNTY_NAME, ["entry_id"], "left_anti", FEW_SALTS)
