@@ -1,5 +1,6 @@
 """Stored tables that follow a growing load log."""
 
+from shirestats.streaming.dashboards import stream_dashboard_tables
 from shirestats.streaming.employment import stream_district_employment
 from shirestats.streaming.gdp import stream_gdp_responses
 from shirestats.streaming.series import (
@@ -12,6 +13,7 @@ __all__ = [
     "stream_annual_averages",
     "stream_county_unemployment",
     "stream_current_observations",
+    "stream_dashboard_tables",
     "stream_district_employment",
     "stream_gdp_responses",
 ]

@@ -8,8 +8,6 @@ Merging keeps the latest fetch and so ignores order and repeats. A batch that is
 after a stop therefore changes nothing, whichever of its writes had been finished.
 """
 
-import hashlib
-import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from functools import cached_property
@@ -20,17 +18,16 @@ from pyspark.sql.streaming import StreamingQuery
 from shirestats.operators.joins import FEW_SALTS, salted_join
 from shirestats.settings import DEFAULTS, Settings
 from shirestats.sources.inputs import InputError, Inputs
-from shirestats.sources.schemas import SCHEMAS
-from shirestats.storage.files import Folder, exactly
 from shirestats.storage.layers import GrowingTable, KeyedTable
 from shirestats.storage.tables import Table
 from shirestats.storage.workspace import output_folder
-
-CATCH_UP_BATCHES = 3
-MAX_FILES_PER_BATCH = 10_000
-_MAX_ROWS_PER_FILE = 500_000
-# By default Spark skips a file that lands with a modification time over a week old.
-_ANY_AGE = "36500d"
+from shirestats.streaming.landing import (
+    MAX_FILES_PER_BATCH,
+    backlog,
+    file_stream,
+    run_to_end,
+    start_batches,
+)
 
 
 class LiveTable(ABC):
@@ -75,26 +72,13 @@ class LiveTable(ABC):
         """
         self.lookup = self._checked_lookup()
         path = path or self.inputs.path(self.source)
-        options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": _ANY_AGE}
-        stream = self.inputs.spark.readStream.schema(SCHEMAS[self.source]).options(**options)
-        progress = f"{self.folder}/progress/{hashlib.sha256(path.encode()).hexdigest()[:16]}"
-        return (
-            stream.parquet(exactly(path))
-            .writeStream.foreachBatch(lambda batch, _: self.apply(batch))
-            .option("checkpointLocation", progress)
-            .trigger(**(trigger or {"processingTime": "1 minute"}))
-            .start()
-        )
+        stream = file_stream(self.inputs.spark, self.source, path, files_per_batch)
+        return start_batches(stream, self.apply, self.folder, [path], **trigger)
 
     def catch_up(self) -> DataFrame:
         """Take in all files that have landed, in several batches, and return the result."""
-        path, n_files = self._landed_files()
-        files_per_batch = min(max(math.ceil(n_files / CATCH_UP_BATCHES), 1), MAX_FILES_PER_BATCH)
-        query = self.follow(path, files_per_batch, availableNow=True)
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        path, files_per_batch = backlog(self.inputs, self.source, f"{self.folder}/unpacked")
+        run_to_end(self.follow(path, files_per_batch, availableNow=True))
         if not self.results.exists():
             self.apply(self.inputs[self.source].where("false"))
         return self.read()
@@ -123,23 +107,6 @@ class LiveTable(ABC):
             )
         return stored
 
-    def _landed_files(self) -> tuple[str, int]:
-        """The folder to follow and its number of files.
-
-        A folder is followed as it is. Spark cannot follow a plain file, so that is first copied
-        into a folder of several; the copy is reused until the file is replaced.
-        """
-        path = self.inputs.path(self.source)
-        if not Folder(self.inputs.spark, path).is_file(""):
-            return path, len(self.inputs.reopened()[self.source].inputFiles())
-        unpacked = Table(self.inputs.spark, f"{self.folder}/unpacked")
-        stamp = self.inputs.fingerprint([self.source])
-        if not unpacked.was_built_from(stamp):
-            log = self.inputs.reopened()[self.source]
-            rows_per_file = min(math.ceil(log.count() / CATCH_UP_BATCHES), _MAX_ROWS_PER_FILE)
-            unpacked.overwrite(log, stamp, maxRecordsPerFile=rows_per_file)
-        return unpacked.location(), len(unpacked.read().inputFiles())
-
 
 class LiveRollUp(LiveTable):
     """A live table whose rows are derived from groups of figures.
