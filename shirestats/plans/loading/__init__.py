@@ -10,6 +10,8 @@ from shirestats.plans.loading.feeds import (
     read_survey_responses,
 )
 from shirestats.plans.loading.manifests import employment_request_manifest, series_request_manifest
+from shirestats.plans.loading.requests import employment_archive_requests, series_archive_requests
+from shirestats.plans.loading.store import load_new_responses
 from shirestats.plans.loading.triage import response_triage
 from shirestats.plans.loading.upserts import (
     upsert_accounts_responses,
@@ -19,7 +21,9 @@ from shirestats.plans.loading.upserts import (
 )
 
 __all__ = [
+    "employment_archive_requests",
     "employment_request_manifest",
+    "load_new_responses",
     "read_abbreviation_table",
     "read_county_list",
     "read_employment_files",
@@ -28,6 +32,7 @@ __all__ = [
     "read_series_responses",
     "read_survey_responses",
     "response_triage",
+    "series_archive_requests",
     "series_request_manifest",
     "upsert_accounts_responses",
     "upsert_employment_files",

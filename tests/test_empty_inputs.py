@@ -5,17 +5,23 @@ from tests.folders import write_tables
 
 # The jobs that measure, iterate or stream before they return, and so could trip over no rows.
 EAGER_JOBS = [
+    "apply_district_corrections",
     "county_gdp_nowcast",
     "county_gdp_sorted_export",
     "county_income_ranks",
     "county_mart_apply_revisions",
     "county_mart_from_responses",
     "county_peer_groups",
+    "dashboard_releases",
+    "employment_archive_requests",
     "fill_suppressed_employment",
     "indicator_correlations",
+    "load_new_responses",
     "refresh_all_marts",
     "response_triage",
+    "series_archive_requests",
     "series_revision_history",
+    "stream_dashboard_tables",
     "stream_district_employment",
     "upsert_employment_files",
 ]
