@@ -25,6 +25,7 @@ from shirestats.llm.batches import offsets_of, slices
 from shirestats.llm.components import connected_components
 from shirestats.llm.words import flat_bytes
 from shirestats.operators.lookups import lookup, salted_lookup
+from shirestats.operators.sizes import narrowed_to
 from shirestats.storage.workspace import checkpoint
 
 SHINGLES_PER_TILE = 500_000
@@ -76,8 +77,9 @@ class Linker:
                 yield pa.record_batch(list(zip(*found)), ["left_id", "right_id"])
 
         places = checkpoint(cells.select(*_CELL, "tile", "doc_id"))
+        sets = narrowed_to(self.sets, places, ["doc_id"])
         return (
-            salted_lookup(places, self.sets.hint("merge"), ["doc_id"], _CELL)
+            salted_lookup(places, sets.hint("merge"), ["doc_id"], _CELL)
             .repartition(*_CELL)
             .sortWithinPartitions(*_CELL, "tile")
             .mapInArrow(confirm, "left_id bigint, right_id bigint")
@@ -111,7 +113,7 @@ class Linker:
         Two sets share no more than the smaller rest at their first common shingle, which limits
         the size of a partner that is met there to the set's ``reach``.
         """
-        shingles = self._shingles(members.select("doc_id", "root").distinct())
+        shingles = self._shingles(checkpoint(members.select("doc_id", "root").distinct()))
         holders = named(count="count(1)", bridges="min(root) < max(root)")
         shared = checkpoint(shingles.groupBy("shingle").agg(*holders).where("bridges"))
         of_set = "PARTITION BY doc_id, digest"
@@ -148,7 +150,8 @@ class Linker:
                 hashes = pa.ListArray.from_arrays(offsets // 8, data.view(np.int64))
                 yield part.drop_columns("shingles").append_column("shingles", hashes)
 
-        sets = self.sets.join(members, "doc_id").select(
+        wanted = narrowed_to(self.sets, members, ["doc_id"]).hint("merge")
+        sets = wanted.join(members, "doc_id").select(
             "doc_id", "root", *named(digest="xxhash64(shingles)"), "shingles"
         )
         columns = "doc_id bigint, root bigint, digest bigint, shingles array<bigint>"
