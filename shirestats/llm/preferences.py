@@ -12,7 +12,6 @@ from shirestats.llm.arrays import let, running_totals
 from shirestats.operators.panels import stack_tagged
 
 SIDES = ("chosen", "rejected")
-TURNS_PER_PAGE = 1024
 
 
 @dataclass(frozen=True)
@@ -49,29 +48,26 @@ class ChatTemplate:
 
 
 def format_preferences(
-    chosen: DataFrame,
-    rejected: DataFrame,
-    template: ChatTemplate = ChatTemplate(),
-    turns_per_page: int = TURNS_PER_PAGE,
+    chosen: DataFrame, rejected: DataFrame, template: ChatTemplate = ChatTemplate()
 ) -> DataFrame:
     """Split two versions of each conversation at the end of their longest common run of turns.
 
-    Both inputs have ``conv_id``, ``turn`` (counting from 0), ``role`` and ``text``. The result
-    has ``conv_id``, ``page``, ``n_prompt_turns``, the common turns rendered once as ``prompt``,
+    Both inputs have ``conv_id``, ``turn``, ``role`` and ``text``. The result has one row per
+    conversation: ``conv_id``, ``n_prompt_turns``, the common turns rendered once as ``prompt``,
     the two continuations ``chosen`` and ``rejected``, and ``chosen_mask`` and ``rejected_mask``:
     the spans of each continuation to train on, in code points from 0 with the end excluded. Masks
     come from lengths, so a text that imitates the template's markers cannot move them.
 
-    A conversation is one row, page 0, unless its turn numbers reach ``turns_per_page``. Then it
-    goes on in further pages, whose texts join up in order; both versions must number alike.
+    Numbers only order the turns, which are compared by position, so the versions may be numbered
+    differently. A task holds no more of a conversation than its row: repeats collapse before the
+    shuffle, and any length is taken whole that fits a Spark row.
 
     Repeated rows count once. Turns that tie are ordered by role and text, and those without a
-    number close page 0. A null text is empty, a null role is the template's ``missing_role``, and
+    number come last. A null text is empty, a null role is the template's ``missing_role``, and
     rows without a conversation are ignored. Where a version is absent, or ends inside the other,
     its continuation and mask are empty. Empty tables give no rows.
     """
     tidy = named(
-        page=f"coalesce(greatest(turn, 0) DIV {turns_per_page}, 0)",
         turn=f"coalesce(CAST(turn AS BIGINT), {2**63 - 1})",
         role=f"coalesce(role, {literal(template.missing_role)})",
         text="coalesce(text, '')",
@@ -79,40 +75,23 @@ def format_preferences(
     versions = (rows.select("conv_id", *tidy) for rows in (chosen, rejected))
     turns = stack_tagged(dict(zip(SIDES, versions)), "side").where("conv_id IS NOT NULL")
 
-    pages = _pages(turns).join(_forks(turns).hint("shuffle_hash"), ["conv_id", "page"])
-    rest = {side: f"slice({side}, n_prompt_turns + 1, size({side}))" for side in SIDES}
+    ordered = {
+        side: f"sort_array(collect_set(struct(turn, role, text)) FILTER (WHERE side = '{side}'))"
+        for side in SIDES
+    }
+    alike = "zip_with(chosen, rejected, (a, b) -> a.role <=> b.role AND a.text <=> b.text)"
+    n_common = f"CAST(array_position(array_append({alike}, false), false) AS INT) - 1"
+    parts = {"prompt": "slice(chosen, 1, n_prompt_turns)"}
+    parts |= {side: f"slice({side}, n_prompt_turns + 1, size({side}))" for side in SIDES}
     return (
-        pages.selectExpr("*", "IF(forked_before, 0, n_common) AS n_prompt_turns")
-        .select(
-            "conv_id",
-            "page",
-            "n_prompt_turns",
-            *named(prompt="slice(chosen, 1, n_prompt_turns)", **rest),
-        )
+        turns.groupBy("conv_id")
+        .agg(*named(**ordered))
+        .select("*", *named(n_prompt_turns=n_common))
+        .select("conv_id", "n_prompt_turns", *named(**parts))
         .select(
             "conv_id",
-            "page",
             "n_prompt_turns",
-            *named(**{part: template.render(part) for part in ("prompt", *SIDES)}),
+            *named(**{part: template.render(part) for part in parts}),
             *named(**{f"{side}_mask": template.mask(side) for side in SIDES}),
         )
     )
-
-
-def _pages(turns: DataFrame) -> DataFrame:
-    """Per page the ordered turns of both versions, and ``n_common``: how many open both alike."""
-    ordered = {
-        side: f"sort_array(collect_set(struct(turn, role, text)) FILTER (WHERE side = '{side}'))"
-        for side in SIDES
-    }
-    alike = "zip_with(chosen, rejected, (a, b) -> a.role <=> b.role AND a.text <=> b.text)"
-    n_common = f"CAST(array_position(array_append({alike}, false), false) AS INT) - 1 AS n_common"
-    return turns.groupBy("conv_id", "page").agg(*named(**ordered)).selectExpr("*", n_common)
-
-
-def _forks(turns: DataFrame) -> DataFrame:
-    """Per page whether an earlier one differs. Digests stand in for the texts here."""
-    digests = turns.selectExpr("conv_id", "page", "side", "turn", "role", "xxhash64(text) AS text")
-    differs = "n_common < greatest(size(chosen), size(rejected))"
-    first_fork = f"min(IF({differs}, page, NULL)) OVER (PARTITION BY conv_id)"
-    return _pages(digests).selectExpr("conv_id", "page", f"{first_fork} < page AS forked_before")

@@ -13,9 +13,9 @@ SCHEMA = "conv_id long, turn long, role string, text string"
 TEMPLATE = ChatTemplate(before_role="<", after_role=">", after_text="§", after_turn="\n")
 
 
-def formatted(spark, chosen, rejected, **options):
+def formatted(spark, chosen, rejected):
     sides = table(spark, chosen, SCHEMA), table(spark, rejected, SCHEMA)
-    return format_preferences(*sides, TEMPLATE, **options)
+    return format_preferences(*sides, TEMPLATE)
 
 
 def test_a_pair_worked_by_hand(spark):
@@ -24,7 +24,7 @@ def test_a_pair_worked_by_hand(spark):
     pairs = formatted(spark, chosen, [*common, (1, 3, "assistant", "5"), (1, 4, "user", "ok")])
     assert pairs.collect() == [
         (
-            *(1, 0, 3, "<user>Hi§\n<assistant>Yes?§\n<user>2+2§\n"),
+            *(1, 3, "<user>Hi§\n<assistant>Yes?§\n<user>2+2§\n"),
             *("<assistant>4 😀§\n<user>ok§\n<assistant>§\n", "<assistant>5§\n<user>ok§\n"),
             *([(11, 15), (37, 38)], [(11, 13)]),
         )
@@ -32,8 +32,8 @@ def test_a_pair_worked_by_hand(spark):
     assert not any(word in plan_of(pairs) for word in ("Python", "Arrow", "Pandas"))
 
 
-@pytest.mark.parametrize("turns_per_page", [1024, 4])
-def test_pages_join_up_to_what_brute_force_gives(spark, like_a_cluster, turns_per_page):
+@pytest.mark.parametrize("strides", [(1, 1), (500, 3_000)])
+def test_pairs_equal_brute_force_however_the_turns_are_numbered(spark, like_a_cluster, strides):
     rng, pairs = random.Random(1), {}
 
     def turns(n: int) -> list[tuple]:
@@ -43,15 +43,18 @@ def test_pages_join_up_to_what_brute_force_gives(spark, like_a_cluster, turns_pe
     for conv_id in range(40):
         start, end = turns(rng.choice([0, 1, 4, 9, 150])), turns(rng.choice([0, 6]))
         pairs[conv_id] = [start + turns(rng.randint(0, 2)) + end for _ in range(2)]
-    sides = [[(c, i, *t) for c, p in pairs.items() for i, t in enumerate(p[s])] for s in (0, 1)]
-    pages = formatted(spark, sides[0] * 2, sides[1], turns_per_page=turns_per_page)
-    pages = sorted(pages.collect())
+    pairs[40] = [[("user", "again")] * 2_000 + [("assistant", reply)] for reply in "ab"]
+    sides = [
+        [(c, i * stride, *turn) for c, pair in pairs.items() for i, turn in enumerate(pair[side])]
+        for side, stride in enumerate(strides)
+    ]
+    rows = formatted(spark, sides[0] * 2, sides[1]).collect()
 
     for conv_id, pair in pairs.items():
         a, b = ([(role or "unknown", text or "") for role, text in side] for side in pair)
         n = len(list(takewhile(lambda both: both[0] == both[1], zip(a, b))))
-        own = [page for page in pages if page.conv_id == conv_id]
-        assert sum(page.n_prompt_turns for page in own) == n
+        own = [row for row in rows if row.conv_id == conv_id]
+        assert [row.n_prompt_turns for row in own] == [n] * bool(a or b)
         for part, wanted in {"prompt": a[:n], "chosen": a[n:], "rejected": b[n:]}.items():
             assert "".join(p[part] for p in own) == "".join(f"<{r}>{t}§\n" for r, t in wanted)
             if part != "prompt":
@@ -63,8 +66,8 @@ def test_ties_missing_numbers_and_missing_versions(spark):
     tied = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a")]
     chosen = [*tied, (2, 0, "assistant", "alone"), (None, 0, "user", "stray")]
     assert sorted(formatted(spark, chosen, tied[::-1]).collect()) == [
-        (1, 0, 3, "<user>a§\n<user>b§\n<user>last§\n", "", "", [], []),
-        (2, 0, 0, "", "<assistant>alone§\n", "", [(11, 17)], []),
+        (1, 3, "<user>a§\n<user>b§\n<user>last§\n", "", "", [], []),
+        (2, 0, "", "<assistant>alone§\n", "", [(11, 17)], []),
     ]
 
 
