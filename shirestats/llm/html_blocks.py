@@ -6,7 +6,10 @@ from dataclasses import dataclass
 from html.parser import HTMLParser
 
 BLOCK_TYPE = """struct<text: string, n_words: int, link_density: double, style: string,
-    content_mark: int, in_furniture: boolean, container_words: double>"""
+    content_mark: int, furniture: int, zone_share: double, box_share: double>"""
+# How much of the markup's own account of its parts is read.
+NO_HINTS, FURNITURE_HINTS, ALL_HINTS = range(3)
+_TITLE_WEIGHT = 4
 
 _STYLES = {"h1": "title"} | dict.fromkeys("h2 h3 h4 h5 h6".split(), "heading")
 _STYLES |= dict.fromkeys("p blockquote pre".split(), "paragraph")
@@ -22,41 +25,60 @@ _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 
 # Words in an element's class, id or role that say what it holds.
 _FURNITURE_NAME = re.compile(
-    r"(?<![a-z])(ads?|adv|nav|tags|meta|cta|side|foot|aside|alert|login|search|reply|replies"
-    r"|comments?|contentinfo|complementary)(?![a-z])|advert|sponsor|promo|banner|cookie|consent"
-    r"|gdpr|notice|navbar|navigation|menu|breadcrumb|sidebar|widget|header|masthead|footer"
-    r"|copyright|commentlist|disqus|discussion|share|social|related|recommend|newsletter"
-    r"|subscribe|signup|popup|modal|dialog|pagination|pager|toolbar|byline"
+    r"(?<![a-z])(ad|adv|advert|advertisement|sponsor|sponsored|promo|banner|cta|cookie|consent|gdpr"
+    r"|notice|alert|popup|modal|dialog|nav|navbar|navigation|(top|sub|main)?menu|breadcrumb|toolbar"
+    r"|pagination|pager|search|login|side|aside|sidebar|widget|complementary|header|masthead|foot"
+    r"|footer|contentinfo|copyright|byline|meta|tags|reply|replies|comment|commentlist|disqus|share"
+    r"|social|related|recommended|recommendation|newsletter|subscribe|signup)s?(?![a-z])"
 )
 _ARTICLE_NAME = re.compile(r"(?<![a-z])(article(body)?|post|entry|story)(?![a-z])")
 _MAIN_NAME = re.compile(r"(?<![a-z])(main|content)(?![a-z])")
-_DESCRIBES_ANOTHER = re.compile(r"(?<![a-z])(has|with|no|tag|category)-\S+")
+_DESCRIBES_ANOTHER = re.compile(r"(?<![a-z])(has|with|no|tag|category)-\S+|(?<!\S)\S*layout\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # Python refuses to convert thousands of digits; eight already exceed every code point.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
-def split_blocks(html: str) -> list[tuple]:
+def split_blocks(html: str, hints: int = ALL_HINTS) -> list[tuple]:
     """The page's blocks in order, as rows of :data:`BLOCK_TYPE`. Broken markup is tolerated.
 
-    ``link_density`` is the share of a block's characters inside links. ``content_mark`` is 2 inside
-    an element that calls itself an article, 1 inside the main content, else 0. *Furniture* is an
-    element whose tag or name says that it is a menu, advert, comment or the like.
-    ``container_words`` counts the unlinked words of all blocks with the same enclosing box.
+    No block is left out, whatever the markup says about it; that only goes into its description.
+
+    * ``link_density`` is the share of its characters inside links.
+    * ``content_mark`` is 2 in an element that calls itself an article, 1 in the main one, else 0.
+    * ``furniture`` is 2 in an element whose tag or name says that it is a menu, advert, comment or
+      the like, but 1 if that holds a title and so may be a mere wrapper; else 0.
+    * ``zone_share`` weighs all blocks with the same marks against the page's weightiest such zone.
+      Unlinked words count, the more for a mark of content or a title, and not at all in furniture.
+    * ``box_share`` sets the unlinked words of its innermost box against the wordiest box's.
     """
-    parser = _BlockParser()
+    parser = _BlockParser(hints)
     parser.feed(_LONG_REFERENCE.sub(r"&#\1", html))
     parser.close()
     parser.close_down_to(None)
-    return [
-        (*block, at.style, at.content_mark, parser.is_furniture(at), at.container.own_words)
-        for *block, at in parser.blocks
-    ]
+
+    weights, titled, wordiest = Counter(), set(), 1.0
+    for _, n_words, link_density, at in parser.blocks:
+        if at.zone:
+            weights[at.zone] += n_words * (1 - link_density) * (1 + at.content_mark)
+            wordiest = max(wordiest, at.container.own_words)
+        if at.style == "title" and not at.furniture:
+            titled.add(at.zone)
+    for zone in titled:
+        weights[zone] *= _TITLE_WEIGHT
+    weightiest = max([1.0, *weights.values()])
+
+    def description(at: _Element) -> tuple:
+        furniture = bool(at.furniture) + (at.zone is None)
+        shares = weights[at.zone] / weightiest, min(at.container.own_words / wordiest, 1.0)
+        return at.style, at.content_mark, furniture, *shares
+
+    return [(*block, *description(at)) for *block, at in parser.blocks]
 
 
 @dataclass(slots=True, eq=False)
 class _Element:
-    """An open element with what it inherits. ``words`` and ``titles`` are set as it closes."""
+    """An open element with what it inherits. ``titles`` is set as it closes."""
 
     tag: str | None
     style: str = "other"
@@ -67,18 +89,25 @@ class _Element:
     block_tag: str | None = None
     container: "_Element | None" = None
     furniture: "_Element | None" = None
-    words: float = 0
+    furniture_depth: int = 0
     titles: int = 0
     own_words: float = 0
 
+    @property
+    def zone(self) -> tuple[int, int] | None:
+        """What the marks around the element come to; none in furniture without a title."""
+        is_plain_furniture = self.furniture and not self.furniture.titles
+        return None if is_plain_furniture else (self.furniture_depth, self.content_mark)
+
 
 class _BlockParser(HTMLParser):
-    def __init__(self) -> None:
+    def __init__(self, hints: int) -> None:
         super().__init__()
+        self._hints = hints
         self.blocks: list[tuple[str, int, float, _Element]] = []
         self._open, self._open_tags = [_Element(None, container=_Element(None))], Counter()
         self._parts: list[str] = []
-        self._linked_chars = self._words = self._titles = 0
+        self._linked_chars = self._titles = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS and not self._open[-1].unread:
@@ -115,16 +144,11 @@ class _BlockParser(HTMLParser):
                 self._end_block()
             closed = self._open.pop()
             self._open_tags[closed.tag] -= 1
-            closed.words, closed.titles = self._words - closed.words, self._titles - closed.titles
+            closed.titles = self._titles - closed.titles
             if closed.tag == tag:
                 return
         self._end_block()
 
-    def is_furniture(self, element: _Element) -> bool:
-        """Whatever it is called, an element with the title and much of the text is a wrapper."""
-        box = element.furniture
-        return box is not None and not (box.titles and box.words > max(self._words / 3, 40))
-
     def _element(self, tag: str, attrs: dict[str, str | None]) -> _Element:
         parent, name = self._open[-1], ""
         if attrs and tag in _BLOCKS and tag not in ("html", "body", "main"):
@@ -139,22 +163,23 @@ class _BlockParser(HTMLParser):
         element = _Element(
             tag,
             style=_STYLES.get(tag, "other") if tag in _BLOCKS else parent.style,
-            content_mark=int(max(parent.content_mark, mark)),
+            content_mark=int(max(parent.content_mark, mark)) if self._hints == ALL_HINTS else 0,
             unread=parent.unread or tag in _UNREAD or hidden,
             linked=parent.linked or tag == "a" and "href" in attrs,
             block_tag=tag if tag in _BLOCKS else parent.block_tag,
-            words=self._words,
+            furniture_depth=parent.furniture_depth,
             titles=self._titles,
         )
         element.container = element if tag in _CONTAINERS else parent.container
-        if tag in _FURNITURE or name and _FURNITURE_NAME.search(name):
+        if self._hints and (tag in _FURNITURE or name and _FURNITURE_NAME.search(name)):
             element.furniture = element
+            element.furniture_depth += 1
             in_article = element.content_mark == 2 and not parent.furniture
             element.heads_article = in_article and "header" in f"{tag} {name}"
         else:
             element.furniture = parent.furniture
         if tag == "h1" and element.furniture and element.furniture.heads_article:
-            element.furniture = None
+            element.furniture, element.furniture_depth = None, 0
         return element
 
     def _end_block(self) -> None:
@@ -162,7 +187,5 @@ class _BlockParser(HTMLParser):
             text, element = " ".join(words), self._open[-1]
             link_density = self._linked_chars / (len(text) - len(words) + 1)
             self.blocks.append((text, len(words), link_density, element))
-            unlinked = len(words) * (1 - link_density)
-            self._words += unlinked
-            element.container.own_words += unlinked
+            element.container.own_words += len(words) * (1 - link_density)
         self._parts, self._linked_chars = [], 0

@@ -1,9 +1,9 @@
 """The main text of web pages, picked block by block by a decision tree.
 
-A page is flattened into blocks, and those that the markup itself calls menus, adverts or the like
-are left out. Each other block is described by its own and its neighbours' word counts and link
-densities (Kohlschütter, Fankhauser and Nejdl, 2010) and by its place in the page. The tree is
-trained by Spark and applied as one expression over a page's blocks, so pages are never shuffled.
+A page is flattened into blocks, and the tree judges all of them. It sees a block's own and its
+neighbours' word counts and link densities (Kohlschütter, Fankhauser and Nejdl, 2010), and what the
+markup says about its place in the page. The tree is trained by Spark and applied as one expression
+over a page's blocks, so pages are never shuffled.
 """
 
 from collections.abc import Iterable
@@ -16,31 +16,29 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 
 from shirestats.functions.expressions import literal, named
-from shirestats.llm.arrays import let
 from shirestats.llm.batches import map_texts
-from shirestats.llm.html_blocks import BLOCK_TYPE, split_blocks
+from shirestats.llm.html_blocks import ALL_HINTS, BLOCK_TYPE, split_blocks
+from shirestats.operators.panels import stack
 from shirestats.storage.workspace import checkpoint
 
-# Formulas over a block ``b`` at place ``i`` of ``blocks``, on a ``page`` as summed up below.
+# Formulas over a block ``b`` at place ``i`` of ``blocks``. It stands in for a missing neighbour.
 FEATURES = {
     "words": "b.n_words",
     "link_density": "b.link_density",
-    "previous_words": "coalesce(get(blocks, i - 1).n_words, 0)",
-    "previous_link_density": "coalesce(get(blocks, i - 1).link_density, 1)",
-    "next_words": "coalesce(get(blocks, i + 1).n_words, 0)",
-    "next_link_density": "coalesce(get(blocks, i + 1).link_density, 1)",
+    "previous_words": "coalesce(get(blocks, i - 1), b).n_words",
+    "previous_link_density": "coalesce(get(blocks, i - 1), b).link_density",
+    "next_words": "coalesce(get(blocks, i + 1), b).n_words",
+    "next_link_density": "coalesce(get(blocks, i + 1), b).link_density",
     "is_title": "int(b.style = 'title')",
     "is_paragraph": "int(b.style = 'paragraph')",
-    # Outside or inside the marked content; on a page without such marks, how the block's box
-    # compares with the wordiest one.
-    "standing": """IF(page.content_mark > 0, IF(b.content_mark = page.content_mark, 2, -1),
-        round(b.container_words / greatest(page.container_words, 1), 1))""",
+    "content_mark": "b.content_mark",
+    "furniture": "b.furniture",
+    # Boxes within marked content are mere layout; elsewhere they are all that there is to go by.
+    "standing": "round(b.zone_share * IF(b.content_mark > 0, 1, b.box_share), 1)",
 }
-_PAGE = """named_struct(
-    'content_mark', array_max(transform(blocks, b -> IF(b.in_furniture, 0, b.content_mark))),
-    'container_words', array_max(transform(blocks, b -> IF(b.in_furniture, 0, b.container_words))))
-"""
 _MAIN_MARK = "✓"
+# A split that gains less only memorises a few blocks of a small table.
+_LEAST_GAIN = 0.01
 
 
 @dataclass(frozen=True)
@@ -56,7 +54,7 @@ class BlockTree:
         kept blocks are joined in order by one space. A null or empty page, or one without main
         text, gives the empty text. Repeated rows come out repeated; an empty table gives no rows.
         """
-        kept = let("page", _PAGE, f"filter(blocks, (b, i) -> NOT b.in_furniture AND {self.rule})")
+        kept = f"filter(blocks, (b, i) -> {self.rule})"
         return (
             _with_blocks(pages.select("page_id", "url", "html"))
             .selectExpr("page_id", "url", f"array_join({kept}.text, ' ') AS text")
@@ -72,23 +70,21 @@ def fit_block_tree(labelled: DataFrame, max_pages: int = 1_000, max_depth: int =
     main text. Pages without any block at all are an error.
     """
     sample = labelled.select("html", "main_text").orderBy(*named(draw="xxhash64(html, main_text)"))
-    blinded = """transform(blocks, b -> struct(b.text, b.n_words, b.link_density, b.style,
-        IF(blind > 0, 0, b.content_mark) AS content_mark,
-        b.in_furniture AND blind < 2 AS in_furniture, b.container_words))"""
+    sample = checkpoint(sample.limit(max_pages))
     values = ", ".join(f"double({formula})" for formula in FEATURES.values())
     label = "int(array_contains(lines, b.text))"
-    example = f"struct(array({values}) AS values, {label} AS label, b.in_furniture)"
+    example = f"struct(array({values}) AS values, {label} AS label)"
     examples = checkpoint(
-        _with_blocks(sample.limit(max_pages))
-        .selectExpr("*", "explode(array(0, 1, 2)) AS blind")
-        .selectExpr(f"{blinded} AS blocks", r"split(coalesce(main_text, ''), '\n') AS lines")
-        .selectExpr(f"inline({let('page', _PAGE, f'transform(blocks, (b, i) -> {example})')})")
-        .where("NOT in_furniture")
+        stack(_with_blocks(sample, hints) for hints in range(ALL_HINTS + 1))
+        .selectExpr("blocks", r"split(coalesce(main_text, ''), '\n') AS lines")
+        .selectExpr(f"inline(transform(blocks, (b, i) -> {example}))")
         .select(array_to_vector("values").alias("features"), "label")
     )
     if examples.isEmpty():
         raise ValueError("the labelled pages hold no text to learn from")
-    learner = DecisionTreeClassifier(maxDepth=max_depth, minInstancesPerNode=4, seed=0)
+    learner = DecisionTreeClassifier(
+        maxDepth=max_depth, minInstancesPerNode=4, minInfoGain=_LEAST_GAIN, seed=0
+    )
     return BlockTree(_condition(learner.fit(examples)._java_obj.rootNode()))
 
 
@@ -102,9 +98,9 @@ def labelled_pages(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(rows))
 
 
-def _with_blocks(pages: DataFrame) -> DataFrame:
+def _with_blocks(pages: DataFrame, hints: int = ALL_HINTS) -> DataFrame:
     def describe(markup: pa.Array) -> dict[str, Iterable]:
-        return {"blocks": [split_blocks(html) for html in markup.to_pylist()]}
+        return {"blocks": [split_blocks(html, hints) for html in markup.to_pylist()]}
 
     return map_texts(pages, describe, f"blocks array<{BLOCK_TYPE}>", column="html")
 

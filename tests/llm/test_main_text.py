@@ -5,7 +5,7 @@ import random
 import pytest
 
 from shirestats.llm.html_blocks import split_blocks
-from shirestats.llm.main_text import fit_block_tree, labelled_pages
+from shirestats.llm.main_text import BlockTree, fit_block_tree, labelled_pages
 from tests.llm.corpus import plan_of, prose, table
 
 SCHEMA = "page_id long, url string, html string"
@@ -19,6 +19,11 @@ LAYOUTS = {
         <div class="sidebar">{long}</div></div></form>""",
     "unmarked": "<div>{links}</div><div>{short}</div><div>{main}</div><div>{links}</div>{short}",
     "table": "<table><tr><td>{links}<td>{main}<td>{short}</table>",
+    "long comments": """<div class="right-sidebar">{main}</div>
+        <div class="comments"><p>{long} {long}<p>{long} {long}<p>{long} {long}</div>""",
+    "longer names": '<article><div class="subscriber-content shareholder-letter">{main}</article>',
+    "section": '<article><section id="discussion">{main}</section></article><footer>{long}',
+    "teaser": "<main>{main}</main><article><p>{short}</p></article>",
     "last": "<nav>{links}</nav><article>{main}",
 }
 
@@ -69,6 +74,18 @@ def test_an_article_keeps_its_title_and_headings_whatever_they_are_called(spark,
     assert extracted(spark, tree, pages) == ["Title More Text."] * 2
 
 
+def test_a_short_article_in_a_wrapper_is_kept_at_any_length(spark, tree):
+    texts = [prose(random.Random(n), n) for n in (8, 39, 40)]
+    boxes = ('<div class="sidebar-layout">', "<form>")
+    pages = [f"{box}<h1>Title</h1><p>{text}" for box in boxes for text in texts]
+    assert extracted(spark, tree, pages) == [f"Title {text}" for text in texts] * 2
+
+
+def test_nothing_but_the_tree_drops_a_block(spark):
+    page = '<nav>Menu</nav><div class="ad">Buy</div><article>Text</article><footer>End'
+    assert extracted(spark, BlockTree("true"), [page]) == ["Menu Buy Text End"]
+
+
 def test_the_tree_follows_its_labelled_table(spark):
     pages = [("<p>short one</p><p>" + "long " * n + "</p>", "short one") for n in range(20, 30)]
     contrary = fit_block_tree(table(spark, [*pages, (None, None)], "html string, main_text string"))
