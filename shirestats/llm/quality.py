@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from shirestats.functions.expressions import literal, named
 from shirestats.llm.batches import map_texts
-from shirestats.llm.robust_covariance import chi_square_quantile, fit_cohorts, squared_distance
+from shirestats.llm.robust_covariance import (
+    MAX_STEPS,
+    chi_square_quantile,
+    fit_cohorts,
+    squared_distance,
+)
 from shirestats.llm.words import (
     WHITE_SPACE,
     Words,
@@ -40,7 +45,7 @@ FEATURES = {
     "repeated_words": "sqrt(n_repeat_words / n_words) / 0.15D",
 }
 
-# The groups that a document may be compared with, narrowest first. A hash skips nulls, so the
+# The groups that a document is compared with, narrowest first. A hash skips nulls, so the
 # flag keeps a missing language apart from a missing source.
 _COHORTS = "array(xxhash64(0, isnull(lang), lang, source), xxhash64(1, lang), xxhash64(2))"
 _COHORT_NAMES = "array('source', 'language', 'corpus')"
@@ -59,7 +64,11 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
 
 def judge_quality(
-    docs: DataFrame, false_alarms: float = 1e-8, support: float = 0.7, min_cohort: int = 50
+    docs: DataFrame,
+    false_alarms: float = 1e-8,
+    support: float = 0.7,
+    half_trust: int = 20,
+    max_steps: int = MAX_STEPS,
 ) -> DataFrame:
     """Per input row ``doc_id``, its counts, ``base_failed``, ``kept`` and the reason for that.
 
@@ -69,11 +78,13 @@ def judge_quality(
     that only the share ``false_alarms`` of a normal distribution exceeds.
 
     A null language or source is a value like any other. Texts with equal features count once, so
-    copies cannot make themselves the norm. Where fewer than ``min_cohort`` remain, a text is
-    ``compared_with`` its whole language, then with the whole corpus; if that is too small as
-    well, it is kept with a null distance. An empty table gives no rows.
+    copies cannot make themselves the norm. A few texts cannot either: the estimate from ``n`` has
+    the weight ``n² / (n² + half_trust²)`` and leaves the rest to that of the language, which shares
+    it likewise with the corpus. ``compared_with`` names the weightiest of the three. Every passing
+    text thus has a distance, 0 if it is the only one. An empty table gives no rows.
 
     ``support`` is the share of each cohort that is trusted to be ordinary, from 0.5 to below 1.
+    Estimates that still improve after ``max_steps`` are used as they are, with a warning.
     """
     if not (0.5 <= support < 1 and 0 < false_alarms < 1):
         raise ValueError("support must be from 0.5 to below 1, and false_alarms between 0 and 1")
@@ -83,32 +94,46 @@ def judge_quality(
     described = checkpoint(counted.drop("lang", "source")).select("*", *named(**features))
 
     passing = described.where("NOT base_failed")
-    points = passing.select(F.explode("cohorts").alias("cohort"), *FEATURES).distinct()
-    models = fit_cohorts(checkpoint(points), list(FEATURES), support, min_cohort)
+    points = checkpoint(passing.select(F.explode("cohorts").alias("cohort"), *FEATURES).distinct())
+    trust = named(trust=f"1 / (1 + pow({half_trust} / count(1), 2))")
+    models = fit_cohorts(points, list(FEATURES), support, max_steps)
+    models = checkpoint(models.join(points.groupBy("cohort").agg(*trust), "cohort"))
 
     keyed = described.select("*", *named(narrowest="cohorts[0]"))
-    judged = lookup(keyed, _narrowest_models(passing, models), ["narrowest"], ["doc_id"], "left")
+    judged = lookup(keyed, _blended_models(passing, models), ["narrowest"], ["doc_id"], "left")
     limit = literal(chi_square_quantile(1 - false_alarms, len(FEATURES)) ** 0.5)
     return judged.select("*", *named(distance=f"sqrt({squared_distance(FEATURES)})")).select(
         "doc_id",
         *BASE_COUNTS,
         "base_failed",
-        *named(kept=f"NOT base_failed AND coalesce(distance <= {limit}, true)"),
+        *named(kept=f"NOT base_failed AND distance <= {limit}"),
         "distance",
         *named(compared_with=f"IF(base_failed, NULL, {_COHORT_NAMES}[width])"),
     )
 
 
-def _narrowest_models(passing: DataFrame, models: DataFrame) -> DataFrame:
-    """For each language and source the model of the narrowest cohort that has one."""
+def _blended_models(passing: DataFrame, models: DataFrame) -> DataFrame:
+    """For each language and source the weighted mean of the models of its three cohorts."""
     choices = (
         passing.select("cohorts")
         .distinct()
         .selectExpr("cohorts[0] AS narrowest", "posexplode(cohorts) AS (width, cohort)")
     )
-    best = named(model="min_by(struct(width, center, precision), width)")
-    chosen = lookup(choices, models, ["cohort"], ["narrowest"]).groupBy("narrowest").agg(*best)
-    return checkpoint(chosen.select("narrowest", "model.*"))
+    by_width = named(fits="sort_array(collect_list(struct(width, trust, center, precision)))")
+    own, shared = "fits[0].trust", "fits[1].trust"
+    weights = f"array({own}, (1 - {own}) * {shared}, (1 - {own}) * (1 - {shared}))"
+
+    def blend(part: str) -> str:
+        terms = " + ".join(f"weights[{width}] * fits[{width}].{part}[i]" for width in range(3))
+        return f"transform(fits[0].{part}, (unused, i) -> {terms})"
+
+    blended = named(
+        width="int(array_position(weights, array_max(weights))) - 1",
+        center=blend("center"),
+        precision=blend("precision"),
+    )
+    fits = lookup(choices, models, ["cohort"], ["narrowest"]).groupBy("narrowest").agg(*by_width)
+    return checkpoint(fits.select("*", *named(weights=weights)).select("narrowest", *blended))
 
 
 def _count(texts: pa.Array) -> dict[str, Iterable]:

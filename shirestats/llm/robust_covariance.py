@@ -10,8 +10,9 @@ invertible; features should be scaled so that a difference of 1 is just noise.
 """
 
 import math
+import warnings
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, count
 
 import numpy as np
 import pyarrow as pa
@@ -21,20 +22,25 @@ from shirestats.functions.expressions import named
 from shirestats.operators.lookups import lookup
 from shirestats.storage.workspace import checkpoint, ship_library
 
-MAX_STEPS = 12
-# The steps end once no log determinant falls by more than this.
+MAX_STEPS = 30
+# A cohort's steps end once its log determinant falls by no more than this.
 _TOLERANCE = 0.01
 _RINGS_PER_DOUBLING = 64
 _NORMAL_QUARTILE_SPAN = 1.349
 _MODEL = "cohort bigint, center array<double>, precision array<double>, log_det double, gain double"
 
 
+class ConvergenceWarning(UserWarning):
+    """Some estimates were still improving when the steps ran out."""
+
+
 def fit_cohorts(
-    points: DataFrame, features: Sequence[str], support: float, min_points: int
+    points: DataFrame, features: Sequence[str], support: float, max_steps: int = MAX_STEPS
 ) -> DataFrame:
-    """``center`` and row-major ``precision`` of every ``cohort`` with at least ``min_points``.
+    """``center`` and row-major ``precision`` of every ``cohort``, however few its points.
 
-    Features must be finite. The start is the median and the quartile spread of each.
+    Features must be finite. The start is the median and the quartile spread of each. Cohorts that
+    have not settled after ``max_steps`` keep their last estimate, with a warning.
     """
     ship_library(points.sparkSession)
     size = len(features)
@@ -65,16 +71,21 @@ def fit_cohorts(
     products = (f"{a} * {b}" for a, b in combinations_with_replacement(features, 2))
     sums = f"array({', '.join(f'sum({term})' for term in [*features, *products])})"
     ring = f"floor({_RINGS_PER_DOUBLING} * log2(1 + {squared_distance(features)}))"
-    models = checkpoint(_starts(points, features, min_points))
-    for _ in range(MAX_STEPS):
-        if models.where(f"gain > {_TOLERANCE}").isEmpty():
+    models, improving = checkpoint(_starts(points, features)), f"gain > {_TOLERANCE}"
+    for step in count():
+        if not (n_open := models.where(improving).count()):
+            break
+        if step == max_steps:
+            message = f"{n_open} cohorts have not settled after {max_steps} steps"
+            warnings.warn(message, ConvergenceWarning, stacklevel=2)
             break
         rings = (
-            lookup(points, models, ["cohort"], spread_by=features)
+            lookup(points, models.where(improving), ["cohort"], spread_by=features)
             .groupBy("cohort", *named(ring=ring))
             .agg(*named(n="count(1)", sums=sums, log_det="max(log_det)"))
         )
-        models = checkpoint(rings.groupBy("cohort").applyInArrow(concentrate, _MODEL))
+        stepped = rings.groupBy("cohort").applyInArrow(concentrate, _MODEL)
+        models = checkpoint(stepped.union(models.where(f"NOT {improving}")).repartition("cohort"))
     return models.select("cohort", "center", "precision")
 
 
@@ -104,7 +115,7 @@ def chi_square_quantile(share: float, degrees: int) -> float:
     return high
 
 
-def _starts(points: DataFrame, features: Sequence[str], min_points: int) -> DataFrame:
+def _starts(points: DataFrame, features: Sequence[str]) -> DataFrame:
     # Rounding bounds the distinct values, which is all that an exact percentile has to hold.
     quartiles = {x: f"percentile(rint({x} * 8) / 8, array(0.25, 0.5, 0.75))" for x in features}
     variance = {x: f"(pow(({x}[2] - {x}[0]) / {_NORMAL_QUARTILE_SPAN}, 2) + 1)" for x in features}
@@ -115,5 +126,4 @@ def _starts(points: DataFrame, features: Sequence[str], min_points: int) -> Data
         log_det="double('inf')",
         gain="double('inf')",
     )
-    summary = points.groupBy("cohort").agg(*named(_n="count(1)", **quartiles))
-    return summary.where(f"_n >= {min_points}").select("cohort", *start)
+    return points.groupBy("cohort").agg(*named(**quartiles)).select("cohort", *start)

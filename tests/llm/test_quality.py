@@ -1,10 +1,11 @@
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
 
 from shirestats.llm.quality import BASE_COUNTS, judge_quality
-from shirestats.llm.robust_covariance import chi_square_quantile, fit_cohorts
+from shirestats.llm.robust_covariance import ConvergenceWarning, chi_square_quantile, fit_cohorts
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, prose, table
 
@@ -86,10 +87,20 @@ def test_half_the_lines_duplicated_reject_a_text_but_a_third_do_not(spark):
     assert [row.doc_id for row in verdicts if not row.kept] == [0, 1]
 
 
-def test_a_tiny_table_is_judged_by_the_base_rules_alone(spark):
+@pytest.mark.parametrize("n_texts", [6, 49])
+def test_junk_is_rejected_in_a_small_table_too(spark, n_texts):
+    rng = random.Random(4)
+    junk = " ".join(f"#{rng.getrandbits(20)}$%" for _ in range(80))
+    texts = [junk, *(prose(rng, rng.randint(60, 300)) for _ in range(n_texts - 1))]
+    rows = [(i, "a", "own" if i == 0 else "s", text) for i, text in enumerate(texts)]
+    verdicts = judge_quality(table(spark, rows, SCHEMA)).collect()
+    assert [row.doc_id for row in verdicts if not row.kept] == [0]
+
+
+def test_a_lone_text_is_its_own_norm(spark):
     rows = [(None, "a", "s", prose(random.Random(2), 60))] * 2
     verdicts = judge_quality(table(spark, rows, SCHEMA)).select("doc_id", "kept", "distance")
-    assert verdicts.collect() == [(None, True, None)] * 2
+    assert verdicts.collect() == [(None, True, pytest.approx(0, abs=1e-6))] * 2
 
 
 def test_an_empty_table_gives_no_rows(spark):
@@ -101,12 +112,25 @@ def test_a_quarter_of_outliers_does_not_move_the_estimate(spark, like_a_cluster)
     bulk = rng.multivariate_normal([5, -5], covariance, 3000)
     points = np.vstack([bulk, rng.normal([40, -40], 2, (1000, 2))]).tolist()
     rows = spark.createDataFrame([(7, x, y) for x, y in points], "cohort long, x double, y double")
-    (model,) = fit_cohorts(rows, ["x", "y"], support=0.5, min_points=10).collect()
+    (model,) = fit_cohorts(rows, ["x", "y"], support=0.5).collect()
     scatter = np.linalg.inv(np.reshape(model.precision, (2, 2)))
     assert model.center == pytest.approx([5, -5], abs=1.5)
     assert scatter[0, 1] / np.sqrt(scatter.diagonal().prod()) == pytest.approx(0.8, abs=0.07)
 
 
+def test_the_estimate_is_that_of_the_subset_with_the_least_determinant(spark):
+    rng = np.random.default_rng(1)
+    points = np.vstack([rng.normal(0, 10, (9, 2)), rng.normal(70, 25, (3, 2))])
+    subsets = (points[list(chosen)] for chosen in combinations(range(12), 9))
+    best = min(subsets, key=lambda subset: np.linalg.det(np.cov(subset.T)))
+    rows = spark.createDataFrame(points.tolist(), "x double, y double").selectExpr("*", "7L cohort")
+    (model,) = fit_cohorts(rows, ["x", "y"], support=0.75).collect()
+    ratios = (np.linalg.inv(np.reshape(model.precision, (2, 2))) - np.eye(2)) / np.cov(best.T)
+    assert model.center == pytest.approx(best.mean(axis=0)) and np.ptp(ratios) < 1e-9
+    with pytest.warns(ConvergenceWarning):
+        fit_cohorts(rows, ["x", "y"], support=0.75, max_steps=1)
+
+
 def test_chi_square_quantiles_equal_published_ones():
     assert chi_square_quantile(0.975, 6) == pytest.approx(14.449, abs=1e-3)
     assert chi_square_quantile(0.5, 1) == pytest.approx(0.455, abs=1e-3)
