@@ -25,7 +25,9 @@ from shirestats.functions.expressions import named
 from shirestats.llm.batches import find_sorted, keep_texts, map_texts, run_starts, slices
 from shirestats.llm.block_max_index import BlockMaxIndex, SparseVector
 from shirestats.llm.examples import sample_examples
-from shirestats.llm.words import Words, code_points, hash_spans, in_categories, mix, true_runs
+from shirestats.llm.shingles import shingle_sets
+from shirestats.llm.words import code_points, hash_spans, in_categories, mix, true_runs
+from shirestats.operators.lookups import lookup
 from shirestats.storage.workspace import checkpoint
 
 STEM_LENGTHS = range(3, 8)
@@ -37,11 +39,14 @@ MIN_LIFT = 4
 # language has few toxic examples. These bounds keep any single text from making a term telling.
 MAX_FORMS_PER_TEXT = 4
 MIN_TOXIC_TEXTS = 2
+# Examples are copies if their sets of five-word shingles share this percentage of their union.
+COPY_PERCENT = 80
 # Added to a neighbour's distance, so that an identical example does not outvote all others.
 _NEARNESS = 0.05
 _ROW_BITS = 20
 _ROW_MASK = np.uint64((1 << _ROW_BITS) - 1)
 _EVIDENCE = "array<struct<doc_id: bigint, cosine: double, n_toxic: int, n_clean: int>>"
+_TOO_LARGE = "the examples exceed max_index_bytes; raise it or lower max_examples"
 
 
 class Vocabulary:
@@ -169,21 +174,28 @@ def fit_toxicity_model(
     labels: DataFrame,
     k: int = 7,
     max_examples: int = 20_000,
+    max_index_bytes: int = 32 << 20,
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` of the ``docs`` whose ``doc_id`` has a label.
 
-    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); nulls and unknown ids are ignored. Near
-    copies among the examples count once, so that their chance words do not look telling. Document
-    frequencies come from all of ``docs``. Without toxic examples every text scores near 0.
+    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); nulls and unknown ids are ignored. Every
+    sampled example is indexed; only in choosing terms do verified near copies count once, so that
+    their chance words do not look telling. Document frequencies come from all of ``docs``. Without
+    toxic examples every text scores near 0.
+
+    The index is broadcast, so terms or vectors of over ``max_index_bytes`` are an error.
     """
     docs = docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "text")
     marked = labels.selectExpr("doc_id", "CAST(toxic AS BOOLEAN) AS label")
     sample = sample_examples(docs, marked.join(docs, "doc_id", "left_semi"), max_examples)
-    examples = _without_near_copies(sample.rows)
+    examples = sample.rows
     sizes = defaultdict(int, examples.groupBy("label").count().collect())
 
-    vocabulary = _select_terms(examples)
+    vocabulary = _select_terms(_without_near_copies(examples), max_index_bytes // 8)
     counted = map_texts(examples, lambda t: {"counts": vocabulary.count(t)}, "counts binary")
+    counted = checkpoint(counted)
+    if (counted.selectExpr("sum(octet_length(counts))").first()[0] or 0) > max_index_bytes:
+        raise ValueError(_TOO_LARGE)
     neighbours = Neighbours(counted.collect(), _inverse_frequencies(docs, vocabulary), k)
     stands_for = [sample.population.get(label, 0) / max(sizes[label], 1) for label in (False, True)]
     return ToxicityModel(vocabulary, neighbours, *_calibrate(neighbours, np.array(stands_for)))
@@ -210,16 +222,21 @@ def _word_forms(texts: pa.Array) -> tuple[np.ndarray, list[tuple[np.ndarray, np.
 
 
 def _without_near_copies(examples: DataFrame) -> DataFrame:
-    """One example per label and smallest hash of five words, which near copies mostly share."""
+    """The examples but for verified copies of the first with their label and smallest shingle."""
 
     def describe(texts: pa.Array) -> dict[str, Iterable]:
-        words = Words.of(texts)
-        runs = np.split(words.windows(5)[0].view(np.int64), words.word_offsets[1:-1])
-        return {"least": [run[: max(len(run) - 4, 1)].min(initial=2**63 - 1) for run in runs]}
+        return {"shingles": [shingles.view(np.int64) for shingles in shingle_sets(texts, 5)]}
 
-    signed = map_texts(examples, describe, "least bigint")
-    firsts = signed.groupBy("label", "least").agg(F.min("doc_id").alias("doc_id")).drop("least")
-    return examples.join(F.broadcast(checkpoint(firsts)), ["doc_id", "label"], "left_semi")
+    sets = map_texts(examples, describe, "shingles array<bigint>").where("size(shingles) > 0")
+    sets, group = checkpoint(sets.selectExpr("*", "shingles[0] AS least")), ["label", "least"]
+    leaders = sets.groupBy(*group).agg(*named(doc_id="min(doc_id)", n="count(1)")).where("n > 1")
+    firsts = sets.join(F.broadcast(leaders), [*group, "doc_id"], "left_semi")
+    firsts = checkpoint(firsts.selectExpr(*group, "doc_id AS first_id", "shingles AS first"))
+    n_shared, n_both = "size(array_intersect(shingles, first))", "size(shingles) + size(first)"
+    is_copy = f"{100 + COPY_PERCENT}L * {n_shared} >= {COPY_PERCENT}L * ({n_both})"
+    copies = lookup(sets, firsts, group, ["doc_id"]).where(f"doc_id > first_id AND {is_copy}")
+    copies = checkpoint(copies.select("doc_id", "label"))
+    return examples.join(F.broadcast(copies), ["doc_id", "label"], "left_anti")
 
 
 def _term_tallies(examples: DataFrame) -> DataFrame:
@@ -252,7 +269,7 @@ def _term_tallies(examples: DataFrame) -> DataFrame:
     return checkpoint(examples.mapInArrow(tally, columns).groupBy("term").agg(*sums))
 
 
-def _select_terms(examples: DataFrame) -> Vocabulary:
+def _select_terms(examples: DataFrame, max_terms: int) -> Vocabulary:
     """Every term that goes significantly with the toxic label, the most significant first."""
     tallies = _term_tallies(examples)
     n_toxic, n_clean = tallies.selectExpr("sum(toxic)", "sum(clean)").first()
@@ -272,6 +289,8 @@ def _select_terms(examples: DataFrame) -> Vocabulary:
         .where(f"statistic >= {MIN_STATISTIC}")
         .orderBy(F.desc("statistic"), "term")
     )
+    if best.count() > max_terms:
+        raise ValueError(_TOO_LARGE)
     return Vocabulary(row.term for row in best.collect())
 
 
