@@ -18,17 +18,20 @@ class Examples:
     population: dict
 
 
-def sample_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> Examples:
+def sample_examples(
+    docs: DataFrame, labels: DataFrame, max_examples: int, max_labels: int = MAX_LABELS
+) -> Examples:
     """At most ``max_examples`` documents, an equal quota (at least one) for every label.
 
     ``labels`` has ``doc_id`` and ``label``; rows with a null in either are ignored. The choice
     follows a hash of the id, so it does not depend on the order or partitioning of the rows. Of
     several texts with one id the least counts, and a document with two labels serves both.
+    Over ``max_labels`` different labels are an error, as their counts are collected.
     """
     known = labels.select("doc_id", "label").dropna().distinct()
-    sizes = dict(known.groupBy("label").count().limit(MAX_LABELS + 1).collect())
-    if len(sizes) > MAX_LABELS:
-        raise ValueError(f"a classifier can learn at most {MAX_LABELS} different labels")
+    sizes = dict(known.groupBy("label").count().limit(max_labels + 1).collect())
+    if len(sizes) > max_labels:
+        raise ValueError(f"a classifier can learn at most {max_labels} different labels")
     quota = max(max_examples // max(len(sizes), 1), 1)
 
     # Thinning to about twice the quota keeps a crowded label from being sorted by one task.

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shirestats.llm.batches import find_sorted, map_texts, run_starts, slices
-from shirestats.llm.examples import sample_examples
+from shirestats.llm.examples import MAX_LABELS, sample_examples
 from shirestats.llm.words import code_points, in_categories, mix
 from shirestats.storage.workspace import ship_library
 
@@ -149,16 +149,18 @@ def fit_language_model(
     n_landmarks: int = 384,
     longest: int = 4,
     ridge: float = 0.1,
+    max_languages: int = MAX_LABELS,
 ) -> LanguageModel:
     """Learn the ``lang`` of a ``text`` from at most ``max_examples`` documents.
 
     ``doc_id`` only picks the examples. Rows with a null in any of the three, and texts without a
     letter, teach nothing. Examples are cut into passages that double in length, so that the model
     sees short and long texts and every character once. Allow some fifty landmarks per language.
+    Over ``max_languages`` different values of ``lang`` are an error.
     """
     ship_library(docs.sparkSession)
     labels = docs.selectExpr("doc_id", "CAST(lang AS STRING) AS label")
-    passages = _passages(sample_examples(docs, labels, max_examples).rows)
+    passages = _passages(sample_examples(docs, labels, max_examples, max_languages).rows)
     languages = sorted(label for (label,) in passages.select("label").distinct().collect())
     if not languages:
         return LanguageModel([], np.zeros(0, np.uint64), np.zeros((0, 0)), longest)
