@@ -9,8 +9,9 @@ it goes with are known to be personal, and a candidate takes the score of its mo
 pattern. Candidates that are accepted vouch for further patterns in the next round, a little less
 strongly each time. Dates, versions and quantities are counterexamples and count against a pattern.
 
-One pattern is trusted from the start, as a small corpus has too few seeds to learn any: a code
-with a digit that is assigned to a name for secrets, such as ``password`` or ``api_key``.
+One pattern is trusted from the start, as a small corpus has too few seeds to learn any: a value
+that is assigned to a name for secrets, such as ``password`` or ``api_key``. It reaches to its
+closing quote or to white space, and must be quoted, hold a digit or follow its ``=`` directly.
 
 The texts are scanned once, and only the mentions are shuffled.
 """
@@ -20,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shirestats.functions.expressions import label_of, literal, named, rows_of
+from shirestats.functions.expressions import label_of, literal, named, one_of, rows_of
 from shirestats.llm.arrays import let, running_totals
 from shirestats.operators.lookups import lookup
 from shirestats.storage.workspace import checkpoint
@@ -29,6 +30,12 @@ IDENTIFIER = "identifier"
 
 _MAILBOX = "A-Za-z0-9._%+-"
 _LETTER = r"A-Za-zÀ-ɏ"
+# Signs that may stand inside a code, but neither make one nor end it.
+_SIGN = r"/&!#$%*^~.+\-"
+_ASSIGNMENT = (
+    r"(?i:token|secret|pass(?:word|wd|phrase)|(?:api|access|secret|private)[\x20_-]?key)"
+    r"""["']?+\h*+[:=]\h*+["']?+"""
+)
 # Look-behinds and possessive repeats leave the matches as they are, but keep time linear and the
 # stack flat on long runs of letters or digits.
 PATTERNS = {
@@ -37,26 +44,28 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
     IDENTIFIER: (
-        rf"(?<![{_LETTER}0-9_@.+-])[{_LETTER}.+-]*+[0-9_@][{_LETTER}0-9_@.+-]*(?<![.+-])"
+        rf"(?<![{_LETTER}0-9_@{_SIGN}])[{_LETTER}{_SIGN}]*+[0-9_@][{_LETTER}0-9_@{_SIGN}]*"
+        rf"(?<![{_SIGN}])(?:==?(?![^\s,.;]))?"
     ),
 }
 KINDS = list(PATTERNS)
 SEED_KINDS = KINDS[:-1]
+_ASSIGNED = "assigned"
+_ASSIGNED_VALUE = r"""(?:(?<=")[^"\n]++(?=")|(?<=')[^'\n]++(?=')|[^\s"'=]\S*+)"""
 
-# Dates, spans of years, decimals, versions, quantities with a unit, and rules drawn with signs.
+# Dates, spans of years, decimals, versions, counts, quantities with a unit, and rules of signs.
 COUNTEREXAMPLES = (
-    r"\d{4}-\d\d-\d\d(T.*)?|\d\d?[.-]\d\d?[.-](\d\d){1,2}|(19|20)\d\d-(\d\d){1,2}"
-    r"|[+-]?\d+\.\d+|v?\d{1,2}\.\d+\.\d+|\d{1,4}[A-Za-z-]+|[_@.+-]+"
-)
-_SECRET_ASSIGNMENT = (
-    r"(?i)(token|secret|pass(word|wd|phrase)|(api|access|secret|private)[\x20_-]?key)"
-    r"""["']?\h*[:=]\h*["']?\z"""
+    r"\d{4}-\d\d-\d\d(T.*)?|\d\d?[./-]\d\d?[./-](\d\d){1,2}|(19|20)\d\d-(\d\d){1,2}"
+    rf"|[+$-]?\d+\.\d+|v?\d{{1,2}}\.\d+\.\d+|[#$]?\d{{1,4}}[A-Za-z-]*|[_@{_SIGN}]+"
 )
+# Words that stand beside anything, and so make a pattern only together with a second word.
+FUNCTION_WORDS = (
+    "a an and are as at be but by for from in is it now of on or the to was with"
+    " am das der die ein im ist mit und von zu à de des du est et la le les un con el en es por y"
+).split()
 _SECRET_PATTERN = "<secret name> = _"
 _SECRET_CONFIDENCE = 0.9
 _OCTET = "0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-_SHORTEST_CANDIDATE = 6
-_CONTEXT_CHARS = 60
 _DOCUMENT = ["doc_id", "digest"]
 
 
@@ -72,6 +81,7 @@ class Bootstrap:
             counterexample, count against a pattern; an accepted value counts 1. No more such
             candidates count than the pattern has accepted values: they may all be secrets, so
             their number alone must not keep it from being trusted.
+        context_chars: how far from a mention the words of its patterns may lie.
     """
 
     rounds: int = 3
@@ -79,6 +89,7 @@ class Bootstrap:
     min_support: int = 3
     unknown_weight: float = 0.1
     counter_weight: float = 2.0
+    context_chars: int = 60
 
 
 def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
@@ -86,7 +97,7 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
 
     A span has a ``kind`` from :data:`KINDS`, a ``start`` and an ``end`` in code points from 0 with
     the end excluded, and a ``confidence``. Spans are ordered by start, then by kind. Seeds of
-    different kinds may overlap; a discovered identifier overlaps no other span. A match that
+    different kinds may overlap; a discovered identifier lies inside no other span. A match that
     failed its kind's check is not tried again, but a longer token around it is. A null or empty
     text has no spans. Rows with a null or repeated id each get the spans of their own text, and an
     empty table gives no rows.
@@ -137,13 +148,13 @@ def learned_patterns(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> Dat
     """For review: every ``pattern`` trusted after the last round, its ``confidence`` and
     ``support``.
     """
-    edges = _edges(checkpoint(_mentions(docs)))
+    edges = _edges(checkpoint(_mentions(docs, bootstrap)))
     return _trusted_patterns(edges, _discover(edges, bootstrap), bootstrap)
 
 
 def _spans(docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     """The mentions of seeds and of accepted candidates."""
-    mentions = checkpoint(_mentions(docs))
+    mentions = checkpoint(_mentions(docs, bootstrap))
     accepted = _discover(_edges(mentions), bootstrap)
     scored = lookup(mentions.drop("patterns"), accepted, ["value"], _DOCUMENT, "left")
     confidence = "IF(standing = 'seed', 1D, score) AS confidence"
@@ -152,11 +163,10 @@ def _spans(docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     )
 
 
-def _matches(docs: DataFrame) -> DataFrame:
+def _matches(docs: DataFrame, context_chars: int) -> DataFrame:
     """Every match of every kind, with its place and the text on either side.
 
-    The gaps between the matches give all three, so no match has to be searched for again. The
-    ``lead`` reaches back into the previous match, since a name like ``api_key`` is one itself.
+    The gaps between the matches give all three, so no match has to be searched for again.
     """
     scans = rows_of(
         {
@@ -164,20 +174,22 @@ def _matches(docs: DataFrame) -> DataFrame:
             "found": f"regexp_extract_all(text, {literal(pattern)}, 0)",
             "gaps": f"split(text, {literal(pattern)}, -1)",
         }
-        for kind, pattern in PATTERNS.items()
+        for kind, pattern in (PATTERNS | {_ASSIGNED: _ASSIGNMENT + _ASSIGNED_VALUE}).items()
     )
     ends = running_totals("transform(found, (value, i) -> length(gaps[i]) + length(value))")
+    without_name = f"regexp_replace(value, {literal(f'^{_ASSIGNMENT}')}, '')"
+    quoted_or_tight = literal(rf"""^{_ASSIGNMENT}(?<=["'=])""")
     matches = f"""transform(found, (value, i) -> named_struct(
-        'value', value, 'start', ends[i] - length(value), 'end', ends[i],
-        'before', right(gaps[i], {_CONTEXT_CHARS}),
-        'lead', right(concat_ws('', get(found, i - 1), gaps[i]), {_CONTEXT_CHARS}),
-        'after', left(gaps[i + 1], {_CONTEXT_CHARS})))"""
+        'value', IF(kind = '{_ASSIGNED}', {without_name}, value), 'end', ends[i],
+        'before', right(gaps[i], {context_chars}), 'after', left(gaps[i + 1], {context_chars}),
+        'quoted_or_tight', kind = '{_ASSIGNED}' AND value RLIKE {quoted_or_tight}))"""
     return (
-        docs.where(F.col("text").rlike("[0-9_@]"))
+        docs.where(F.col("text").rlike("[0-9_@:=]"))
         .selectExpr("doc_id", "xxhash64(text) AS digest", "text")
         .selectExpr(*_DOCUMENT, f"inline({scans})")
         .where("size(found) > 0")
         .selectExpr(*_DOCUMENT, "kind", f"inline({let('ends', ends, matches)})")
+        .selectExpr("*", "end - length(value) AS start")
     )
 
 
@@ -194,36 +206,45 @@ def _standing() -> str:
         WHEN kind = 'phone' THEN IF(length({digits}) BETWEEN 10 AND 15, 'seed', 'failed')
         WHEN kind = 'card' THEN
             IF(length({digits}) BETWEEN 14 AND 19, IF({luhn}, 'seed', 'failed'), NULL)
-        WHEN length(value) >= {_SHORTEST_CANDIDATE} THEN
-            IF(value RLIKE {literal(f"^({COUNTEREXAMPLES})$")}, 'counterexample', 'candidate')
+        WHEN quoted_or_tight THEN 'candidate'
+        WHEN value RLIKE {literal(f"^({COUNTEREXAMPLES})$")} THEN
+            IF(kind = '{IDENTIFIER}', 'counterexample', NULL)
+        WHEN kind = '{IDENTIFIER}' OR value RLIKE '[0-9]' THEN 'candidate'
     END"""
 
 
-def _mentions(docs: DataFrame) -> DataFrame:
-    """Seeds, and tokens that neither touch one nor lie in a failed match, with ``patterns``."""
-    words = "regexp_extract_all(lower({}), '\\\\p{{L}}+', 0)"
-    last, second_last = (f"try_element_at({words.format('before')}, {i})" for i in (-1, -2))
-    assigned = f"lead RLIKE {literal(_SECRET_ASSIGNMENT)} AND value RLIKE '[0-9]'"
-    patterns = f"""array_compact(array(
-        IF({assigned}, {literal(_SECRET_PATTERN)}, NULL),
-        {last} || ' _',
-        {second_last} || ' ' || {last} || ' _',
-        '_ ' || get({words.format('after')}, 0),
-        left(value, 4) || '* of ' || length(value)))"""
+def _mentions(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
+    """With their ``patterns``, the seeds and all other matches that lie inside no surer one."""
+
+    def word(side: str, place: int) -> str:
+        return rf"try_element_at(regexp_extract_all(lower({side}), '\\p{{L}}+', 0), {place})"
+
+    def telling(found: str) -> str:
+        return f"IF({one_of(found, FUNCTION_WORDS)}, NULL, {found})"
+
+    beside = f"""{telling(word('before', -1))} || ' _',
+        {word('before', -2)} || ' ' || {word('before', -1)} || ' _'"""
+    patterns = f"""array_compact(concat(
+        IF(kind = '{_ASSIGNED}', array({literal(_SECRET_PATTERN)}), array({beside})),
+        array('_ ' || {telling(word('after', 1))}, left(value, 4) || '* of ' || length(value))))"""
     described = named(standing=_standing(), patterns=patterns, value="xxhash64(value)")
 
-    document = f"PARTITION BY {', '.join(_DOCUMENT)}"
-    covered = f"""max(IF(standing = 'seed', end, NULL)) OVER ({document} ORDER BY start) > start
-        OR max(IF(standing = 'failed', end, NULL)) OVER ({document} ORDER BY start) >= end
-        OR min(IF(standing = 'seed', start, NULL)) OVER ({document} ORDER BY start DESC) < end"""
+    def inside(surer: str) -> str:
+        window = f"PARTITION BY {', '.join(_DOCUMENT)} ORDER BY start"
+        return f"max(IF({surer}, end, -1)) OVER ({window}) >= end"
+
+    surer_than_a_token = f"standing = 'failed' OR kind = '{_ASSIGNED}'"
+    covered = f"""{inside("standing = 'seed'")}
+        OR kind <> '{_ASSIGNED}' AND {inside(surer_than_a_token)}"""
     return (
-        _matches(docs)
+        _matches(docs, bootstrap.context_chars)
         .select(*_DOCUMENT, "kind", "start", "end", *described)
         .where("standing IS NOT NULL")
         .distinct()
-        .selectExpr("*", f"coalesce({covered}, false) AS covered")
+        .selectExpr("*", f"{covered} AS covered")
         .where("standing = 'seed' OR NOT covered")
         .drop("covered")
+        .replace(_ASSIGNED, IDENTIFIER, "kind")
     )
 
 

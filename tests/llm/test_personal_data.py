@@ -82,6 +82,13 @@ def test_named_secrets_are_found_without_any_seed(spark):
         'ba token = "0a1b2c3d4e5f" do': ["0a1b2c3d4e5f"],
         "PASSWORD=madeup123": ["madeup123"],
         '{"api_key": "zz-77-madeup"}': ["zz-77-madeup"],
+        "password=ab12c": ["ab12c"],
+        'password = "Tr0ub4dor&3xyz!Q" ba': ["Tr0ub4dor&3xyz!Q"],
+        "password: 'correct horse battery'": ["correct horse battery"],
+        "secret_key=bWFk/ZS11+cA== do": ["bWFk/ZS11+cA=="],
+        "token: ab4111111111111111cdef0a9b8c": ["ab4111111111111111cdef0a9b8c"],
+        'password = "jo@example.org"': [],
+        'password = "" and "more"': [],
         "token = next_token": [],
         "secret: 2024-01-15": [],
         "a token ZZ90210": [],
@@ -100,6 +107,13 @@ def test_a_failed_match_hides_only_what_lies_inside_it(spark):
     assert found == [[key] for key in keys] + [[]] * len(others)
 
 
+def test_a_function_word_alone_is_no_pattern_and_codes_are_taken_whole(spark):
+    cases = {f"write to user{i}@example.org now": [] for i in range(4)}
+    cases |= {"conforms to ISO9001": [], "set it to max_value now": []}
+    cases |= {"write to bWFk/ZS11+cA==.": ["bWFk/ZS11+cA=="], "write to jo7!": ["jo7"]}
+    assert identifiers(spark, list(cases)) == list(cases.values())
+
+
 def test_learned_patterns_can_be_reviewed(spark):
     patterns = {row.pattern for row in learned_patterns(documents(spark, crew())).collect()}
     assert {"contact _", "badge _"} <= patterns and not {"from _", "signed _"} & patterns
