@@ -1,16 +1,26 @@
 """From raw documents to the token ids of a training mix, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the input folder.
-All but the last return rows with the columns of ``documents``.
+All but the last return rows with the columns of ``documents``, further ones included, whatever
+their names. Every stage reads whole texts of any length, and gives no rows for an empty table.
 """
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shirestats.llm.byte_pairs import encode_texts
 from shirestats.llm.jaccard_join import drop_near_duplicates
 from shirestats.llm.personal_data import redact_personal_data
-from shirestats.llm.queries import toxicity_model, training_codec, training_mix
+from shirestats.llm.queries import (
+    RECIPE,
+    SOURCE_WEIGHTS,
+    toxicity_model,
+    training_codec,
+    training_mix,
+    vocabulary_file,
+)
 from shirestats.llm.tables import read_table
 from shirestats.storage.files import fingerprint
 from shirestats.storage.tables import Table
@@ -18,27 +28,44 @@ from shirestats.storage.workspace import output_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that are more likely toxic than not."""
+    """Drop the documents that are more likely toxic than not.
+
+    Only the text decides, so repeated rows go or stay together. Null and empty texts stay.
+    """
     return toxicity_model(docs, data_dir).drop_toxic(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates."""
+    """Keep the document with the smallest id of every group of near duplicates.
+
+    Of rows with one id, that with the least text stays. Null and empty texts duplicate nothing,
+    and rows without an id all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def redact(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace personal data by markers, and count the characters anew."""
+    """Replace personal data by markers, and count the characters anew.
+
+    Every row stays, repeats too. A null text stays null and gets a null ``n_chars``.
+    """
     return redact_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Leave out or repeat documents until the sources have their weights. Copies keep their id."""
+    """Leave out or repeat documents until the sources have their weights. Copies keep their id.
+
+    A null source is a source of its own, a null or empty text gets only its source's whole
+    copies, and repeated rows are taken or left together.
+    """
     return training_mix(docs).rows()
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Turn every row of the mix into ``doc_id``, ``token_ids`` and ``n_tokens``."""
+    """Turn every row of the mix into ``doc_id``, ``token_ids`` and ``n_tokens``.
+
+    A null or empty text has no tokens, repeated rows come out repeated, and other columns go.
+    """
     return encode_texts(docs, training_codec())
 
 
@@ -55,13 +82,18 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply the stages to the folder's ``documents`` and return the rows of the last.
 
     Every stage is written as a Parquet table under ``output_dir`` and read back for the next.
-    Started again with that folder and unchanged input files, a run skips the finished stages.
+    Started again with that folder and unchanged input files, a run skips the finished stages, up to
+    the first whose recipe or vocabulary has changed.
     """
     folder = output_folder(spark, output_dir)
     stamp = fingerprint(spark, [f"{sf_dir}/{name}.parquet" for name in ("documents", "labels")])
+    settings = {
+        "mixing": f"{RECIPE} {SOURCE_WEIGHTS}",
+        "tokens": sha256(vocabulary_file().read_bytes()).hexdigest(),
+    }
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        table, stamp = Table(spark, f"{folder}/{name}"), f"{stamp} {name}"
+        table, stamp = Table(spark, f"{folder}/{name}"), f"{stamp} {name} {settings.get(name, '')}"
         if not table.was_built_from(stamp):
             table.overwrite(stage(spark, docs, sf_dir), stamp)
         docs = table.read()

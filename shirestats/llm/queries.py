@@ -140,9 +140,12 @@ def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
 
 
 def training_codec(tokenizer_dir: str | None = None) -> BytePairCodec:
+    return BytePairCodec.from_rank_file(vocabulary_file(tokenizer_dir))
+
+
+def vocabulary_file(tokenizer_dir: str | None = None) -> Path:
     """The 50,000-token vocabulary in the folder, by default the one named by ``TOKENIZER_DIR``."""
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    return BytePairCodec.from_rank_file(Path(folder, VOCABULARY_FILE))
+    return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
 
 
 def _in_fold(fold: int, of: int) -> Column:

@@ -112,7 +112,7 @@ def write_corpus(spark, folder, texts: list, labels: list[tuple]) -> str:
     return str(folder)
 
 
-def test_every_stage_takes_effect_and_a_rerun_resumes(spark, tmp_path, output_dir):
+def test_every_stage_takes_effect_and_a_rerun_resumes(spark, tmp_path, output_dir, monkeypatch):
     # The insult and the address are made up for the test.
     rng = random.Random(1)
     clean = [prose(rng, 150) for _ in range(200)] + ["mail me at jo@example.org", *ODD_TEXTS]
@@ -136,6 +136,12 @@ def test_every_stage_takes_effect_and_a_rerun_resumes(spark, tmp_path, output_di
     assert corpus_pipeline.run(spark, data_dir, output_dir).count() == len(tokens)
     assert [stage.current().number for stage in tables] == [1] * 5
 
+    ranks = queries.vocabulary_file().read_text().splitlines()
+    (tmp_path / queries.VOCABULARY_FILE).write_text("\n".join(ranks[:1_000]))
+    monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
+    corpus_pipeline.run(spark, data_dir, output_dir)
+    assert [stage.current().number for stage in tables] == [1, 1, 1, 1, 2]
+
 
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).collect() == []
