@@ -2,12 +2,14 @@
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import partial
 from uuid import uuid4
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from shirestats.operators.conflicts import ConflictWatch
+from shirestats.session import run_together
 from shirestats.sources.schemas import SCHEMAS, LoadLog
 from shirestats.storage.files import Folder, exactly, fingerprint
 
@@ -120,8 +122,8 @@ class Inputs:
 
         Reading alone is no check: Spark fills a declared column that the files lack with nulls.
         """
-        problems = [problem for name in names for problem in self._problems(name)]
-        if problems:
+        found = run_together(self.spark, {name: partial(self._problems, name) for name in names})
+        if problems := [problem for of_table in found.values() for problem in of_table]:
             raise InputError("; ".join(problems))
 
     def _source(self, name: str) -> StandIn:

@@ -30,13 +30,14 @@ def spoil(folder: Path) -> None:
 
 def test_an_employment_request_opens_only_its_own_files(spark, tmp_path, output_dir, settings_of):
     path = "employment/year=2020/qtr=a/industry=010"
-    payloads = [
-        (f"{path}/state=AA", fetched(1), "year,area_fips,own_code,annual_avg_emplvl\n1,A,0,5\n1,B,0,6"),
+    header = "year,area_fips,own_code,annual_avg_emplvl"
+    cases = [
+        (f"{path}/state=AA", fetched(1), f"{header}\n1,A,0,5\n1,B,0,6"),
         (path, IN_A_GAP, '"disclosure_code",own_code,area_fips\r\nN,0,A\r\n ,0,A\r\nN,,C\r\nx\r\n'),
         (path, fetched(9), "\narea_fips,own_code\nA,0"),
         (f"{path}x", fetched(9), "area_fips,own_code\nA,0"),
     ]
-    rows = [(i - 1, "employment", at, time, 200, text) for i, (at, time, text) in enumerate(payloads)]
+    rows = [(i - 1, "employment", at, time, 200, text) for i, (at, time, text) in enumerate(cases)]
     for _ in range(2):
         unfiled = EmploymentArchive(spark, output_dir).add(saved(spark, tmp_path, rows))
     assert_same_rows(unfiled.select("reason"), [("no_data",), ("bad_request_path",)])
@@ -64,7 +65,7 @@ def test_several_tasks_read_one_file_by_its_own_header(
     spark, tmp_path, output_dir, settings_of, like_a_cluster
 ):
     texts = [
-        "own_code,title,area_fips\r\n" + "".join(f'{i},"x, area_fips",{i}\r\n' for i in range(3000)),
+        "own_code,name,area_fips\r\n" + "".join(f'{i},"x,area_fips",{i}\r\n' for i in range(3000)),
         "area_fips,own_code\n" + "\n".join(f"é\r{i},{-i}" for i in range(3000)),
     ]
     path = "employment/year=2020/qtr=a/industry=10"
@@ -75,7 +76,8 @@ def test_several_tasks_read_one_file_by_its_own_header(
     with settings_of({"spark.sql.files.maxPartitionBytes": "10k"}):
         lines = archive.scan()
         assert archive._read_text(None, lineSep="\n").select("file").distinct().count() > 8
-        assert_same_rows(accepted(lines).drop(*archive.FOLDERS), accepted(parse_employment(responses)))
+        expected = accepted(parse_employment(responses))
+        assert_same_rows(accepted(lines).drop(*archive.FOLDERS), expected)
     assert_same_rows(quarantined(lines).select("reason"), [("no_data",)])
 
 
@@ -84,8 +86,10 @@ def test_a_series_request_opens_only_its_own_files(
     spark, tmp_path, output_dir, settings_of, threshold
 ):
     odd_id = "é %41*=" + "x" * 300
-    halves = '{"observations":[{"date":"2020-01-01","value":"1"},{"date":"2020-07-01","value":"4"},{}]}'
-    payloads = [("A", series_payload({1990: 9, 2020: 2, 2021: "."})), ("A", halves), (odd_id, halves)]
+    halves = """{"observations": [
+        {"date": "2020-01-01", "value": "1"}, {"date": "2020-07-01", "value": "4"}, {}]}"""
+    years = series_payload({1990: 9, 2020: 2, 2021: "."})
+    payloads = [("A", years), ("A", halves), (odd_id, halves)]
     rows = [
         (i, "series", f"series/series_id={series_id}", IN_A_GAP, 200, text)
         for i, (series_id, text) in enumerate(payloads)

@@ -60,6 +60,7 @@ def test_corrections_restate_their_districts_and_last(spark, tmp_path, output_di
 def test_lineage_names_the_base_row_and_the_surviving_fetch(spark, tmp_path):
     revised = {"Code": "CAGDP2-1", "GeoFips": "01001", "DataValue": "150"}
     data = [revised | {"TimePeriod": year} for year in ("2017", "2021")]
+    payload = json.dumps({"BEAAPI": {"Results": {"Data": data}}})
     data_dir = write_tables(
         tmp_path,
         counties=[ELM],
@@ -71,7 +72,7 @@ def test_lineage_names_the_base_row_and_the_surviving_fetch(spark, tmp_path):
             ("LAUCN010010000000004A", jan(2020), 1, fetched(1)),
         ],
         regional_accounts=[gdp("01001", 2017, 100, day=5), gdp("01001", 2021, 110)],
-        saved_responses=responses({"regional": json.dumps({"BEAAPI": {"Results": {"Data": data}}})}),
+        saved_responses=responses({"regional": payload}),
     )
     assert_same_rows(
         marts.county_indicator_lineage(spark, data_dir).drop("fips"),

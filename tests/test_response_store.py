@@ -100,5 +100,6 @@ def test_a_reader_forgets_a_response_that_has_been_removed(spark, tmp_path, outp
     payload = '[["us","S1501_C01_001E"],["1","7"]]'
     rows = [(i, "survey", "survey/year=2020", fetched(1), 200, payload) for i in (1, 2, 3)]
     for kept in (rows[:2], rows[1:]):
-        read = read_survey_responses(spark, write_tables(tmp_path, saved_responses=kept), output_dir)
+        data_dir = write_tables(tmp_path, saved_responses=kept)
+        read = read_survey_responses(spark, data_dir, output_dir)
         assert_same_rows(read.select("response_id", "estimate"), [(row[0], 7) for row in kept])

@@ -15,7 +15,7 @@ from shirestats.storage.publishing import Publication
 from shirestats.storage.serving import DATABASE_SETTING, DroppedDownloadsWarning, Outlet
 from shirestats.storage.tables import expire_superseded
 
-TABLES = [Publication(name, {"k": "bigint"}, ["k"], {"k": "Key, `k`"}) for name in ("left", "right")]
+TABLES = [Publication(n, {"k": "bigint"}, ["k"], {"k": "Key, `k`"}) for n in ("left", "right")]
 
 
 def drafts(spark, output_dir: str, k: int) -> dict:
@@ -25,7 +25,8 @@ def drafts(spark, output_dir: str, k: int) -> dict:
 def by_name(spark, output_dir: str) -> list[int]:
     """What another session reads under the names."""
     left, right = (table.table(spark, output_dir).catalog_name for table in TABLES)
-    return [row.k for row in spark.newSession().sql(f"FROM {left} UNION ALL FROM {right}").collect()]
+    both = spark.newSession().sql(f"FROM {left} UNION ALL FROM {right}")
+    return [row.k for row in both.collect()]
 
 
 def at_fixed_paths(output_dir: str) -> list[int]:

@@ -230,3 +230,85 @@ def test_employment_requests_for_chosen_quarters_and_industries(spark, tmp_path)
     files = employment_request_manifest(spark, folder, quarters=["1", "2", "2"], industries=["62"])
     rows = files.where("data_year = 2023").select("request_path", "pending").collect()
     assert sorted(rows) == [(path.format(1), False), (path.format(2), True)]
+
+
+def test_attainment_margins(run):
+    rows = run(
+        "attainment_margins",
+        survey_estimates=[
+            *schooling("usual", 2020, 50),
+            *schooling("more graduates than adults", 2020, 10),
+            *schooling("incomplete", 2020, 50, without="ba_18_24"),
+            *schooling("empty", 2020, 0),
+        ],
+    )
+    assert_same_rows(
+        rows,
+        [
+            ("usual", jan(2020), 80, 8**0.5, 2**0.5, 6.72**0.5),
+            ("more graduates than adults", jan(2020), 400, 8**0.5, 2**0.5, 5 * 40**0.5),
+        ],
+    )
+
+
+def test_spikes(run):
+    values = {2010: 900, 2011: 10, 2012: 51, 2013: None, 2014: 0, 2016: 10, 2017: 2, 2018: 10}
+    superseded = ("X", jan(2017), 1, datetime(2024, 1, 1))
+    assert_same_rows(
+        run("series_spike_check", series_observations=[*series("X", values), superseded]),
+        [("X", jan(2011), 10, 900, 51, "low"), ("X", jan(2012), 51, 10, 10, "high")],
+    )
+
+
+def test_revision_impact(run):
+    first = gdp("01001", {2016: 1, 2019: 100, 2021: 110, 2022: 121})
+    later = [(*row[:-1], fetched(2)) for row in gdp("01001", {2021: 95, 2022: None})]
+    assert_same_rows(
+        run("gdp_revision_impact", regional_accounts=first + later * 2 + gdp("09999", {2019: 1})),
+        [
+            ("01001", jan(2019), 1, 100, 100, None, None, False),
+            ("01001", jan(2021), 2, 110, 95, 10, -5, True),
+            ("01001", jan(2022), 2, 121, None, 10, None, False),
+        ],
+    )
+
+
+def test_pooled_unemployment(run):
+    labour = {"01001": (10, 100), "01003": (7, None), "01005": (10, 300), "02001": (1, 300)}
+    rows = run(
+        "pooled_unemployment_hierarchy",
+        counties=[*VALE["counties"], ("01005", "Ash", "AA"), ("02001", "Elm", "BB")],
+        series_observations=[
+            (f"LAUCN{fips}000000000{code}A", jan(2020), value, fetched(1))
+            for fips, values in labour.items()
+            for code, value in zip((4, 6), values)
+        ],
+    )
+    assert_same_rows(
+        rows,
+        [
+            ("district", "AA", "Vale", jan(2020), 1, 10, 100, 10),
+            ("state", "AA", "*", jan(2020), 2, 20, 400, 5),
+            ("state", "BB", "*", jan(2020), 1, 1, 300, 0.33),
+            ("all", "*", "*", jan(2020), 3, 21, 700, 3),
+        ],
+    )
+
+
+def test_latest_scorecard(run):
+    rows = run(
+        "county_latest_scorecard",
+        series_observations=[
+            *series("MHIAA01001A052NCEN", {2018: 50, 2019: None, 2021: 40, 2024: None}),
+            *series("MHIAA01003A052NCEN", {2016: 1, 2017: 2}),
+        ],
+        regional_accounts=gdp("01001", {2020: 100, 2021: 110, 2022: 121, 2024: 1}),
+    )
+    assert_same_rows(
+        rows,
+        [
+            ("01001", "household_income", jan(2021), 40, jan(2018), 50, "down"),
+            ("01001", "county_gdp_growth", jan(2022), 10, jan(2021), 10, "flat"),
+            ("01003", "household_income", jan(2017), 2, None, None, None),
+        ],
+    )
