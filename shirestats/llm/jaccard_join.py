@@ -6,17 +6,19 @@
    share come last in that order, so such a passage brings no texts together.
 4. Sets that met are sent to their *group* once, however many blocks they share. A group is cut
    into tiles of bounded size, where Hamming distances filter the pairs and the sets verify them.
+5. Where only components are wanted, :mod:`.linking` finishes the groups of several tiles, so that
+   texts on one template are not compared pair by pair.
 
 Shingles are compared by 64-bit hashes, and sets by 128-bit digests.
 
 All functions read ``doc_id`` (a whole number) and ``text``. A null or wordless text has the empty
 set and no links, and so has a row without an id. Rows that share an id are one document with the
-links of all their texts. Texts of any length are taken whole; an empty table gives no rows.
+links of all their texts. Texts of any length are taken whole, in under ten times their size in
+memory. An empty table gives no rows.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from hashlib import blake2b
 from itertools import batched, groupby, pairwise
 from operator import itemgetter
 
@@ -30,11 +32,15 @@ from pyspark.sql.types import StructType
 from shirestats.functions.expressions import named
 from shirestats.llm.batches import map_texts, run_starts, slices
 from shirestats.llm.components import connected_components
+from shirestats.llm.linking import Linker
 from shirestats.llm.parity_sketches import Similarity
+from shirestats.llm.shingles import set_digest
 from shirestats.operators.lookups import lookup, salted_lookup, unused_name
 from shirestats.storage.workspace import checkpoint
 
 SHINGLES_PER_TILE = 1_000_000
+# Components need no pairs of tiles at first, so smaller tiles cost them no further copies.
+SHINGLES_PER_SPANNING_TILE = 250_000
 # A smaller set counts as so many shingles, which bounds the number of sets in a tile as well.
 _LEAST_WEIGHT = 1_000
 _KEYS_PER_PACK = 400_000
@@ -69,14 +75,14 @@ def similar_pairs(
     sets = _digests(docs, similarity)
     classes = _classes(sets)
     search = _Search(docs, classes, similarity, tile)
-    links = search.compare(search.open_cells(search.groups.withColumn("settled", F.lit(False))))
+    links = search.compare(search.all_cells())
     members = lookup(sets, classes.select(*_DIGEST, "class_id"), _DIGEST, ["doc_id"], "left")
     class_id = "IF(doc_id IS NULL, NULL, coalesce(class_id, doc_id)) AS class_id"
     return SimilarPairs(members.selectExpr("doc_id", "n_shingles", class_id), links.distinct())
 
 
 def near_duplicate_groups(
-    docs: DataFrame, similarity: Similarity = Similarity(), tile: int = SHINGLES_PER_TILE
+    docs: DataFrame, similarity: Similarity = Similarity(), tile: int = SHINGLES_PER_SPANNING_TILE
 ) -> DataFrame:
     """Per input row ``doc_id``, ``n_shingles`` and ``component_id``: the smallest id linked to it
     by any chain of links, itself included.
@@ -126,17 +132,13 @@ def _digests(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     def describe(texts: pa.Array) -> dict[str, Iterable]:
         sets = similarity.shingle_sets(texts)
-        digests = np.stack([_digest(shingles) for shingles in sets])
+        digests = np.stack([set_digest(shingles) for shingles in sets])
         return {"n_shingles": list(map(len, sets)), **dict(zip(_DIGEST, digests.T))}
 
     columns = "n_shingles bigint, digest bigint, digest_rest bigint"
     return checkpoint(map_texts(_texts(docs), describe, columns))
 
 
-def _digest(shingles: np.ndarray) -> np.ndarray:
-    return np.frombuffer(blake2b(shingles, digest_size=16).digest(), np.int64)
-
-
 def _classes(sets: DataFrame) -> DataFrame:
     linkable = sets.where("n_shingles > 0 AND doc_id IS NOT NULL")
     summary = named(class_id="min(doc_id)", n_rows="count(1)")
@@ -189,7 +191,7 @@ def _key_packs(
         for shingles in similarity.shingle_sets(part["text"].fill_null("")):
             for band in similarity.bands(len(shingles)):
                 keys.append(similarity.fullest_blocks(shingles, band))
-                owners.append(np.full(len(keys[-1]), _digest(shingles)[0]))
+                owners.append(np.full(len(keys[-1]), set_digest(shingles)[0]))
                 n_keys += len(keys[-1])
         if n_keys >= _KEYS_PER_PACK:
             yield np.concatenate(keys), np.concatenate(owners)
@@ -215,42 +217,28 @@ class _Search:
     ) -> None:
         self.similarity, self.tile = similarity, tile
         self.sets = self._screened_sets(docs, classes)
-        self.groups = self._with_tile_counts(self._pigeonhole_join(), n_tiles="true")
+        self.groups = self._with_tile_counts(self._pigeonhole_join())
 
     def spanning_links(self) -> DataFrame:
         """Pairs of ids that connect exactly what all links connect.
 
         Each member of a large group first joins two of its tiles, which connects most near
-        copies. Only members outside the group's largest component then meet all others.
+        copies. Only the groups that are then left in several components go further.
         """
         picks = F.array_distinct(F.array(_tile("n_tiles", 1), _tile("n_tiles", 2)))
         placed = self.groups.withColumn("tile", F.explode(picks))
         own_tiles = placed.selectExpr("*", "tile AS low_tile", "tile AS high_tile")
         found = self.compare(own_tiles, spanning=True).select("left_id", "right_id")
-        large = self.groups.where("n_tiles > 1")
-        if large.isEmpty():
-            return found
-
-        roots = connected_components(found)
-        rooted = lookup(large, roots.toDF("doc_id", "root"), ["doc_id"], _GROUP, "left")
-        sizes = rooted.where("root IS NOT NULL").groupBy(*_GROUP, "root").count()
-        largest = checkpoint(sizes.groupBy(*_GROUP).agg(F.max_by("root", "count").alias("core")))
-        members = lookup(rooted, largest, _GROUP, ["doc_id"], "left")
-        cells = self.open_cells(members.selectExpr("*", "coalesce(root = core, false) AS settled"))
-        return roots.union(self.compare(cells, spanning=True).select("left_id", "right_id"))
-
-    def open_cells(self, members: DataFrame) -> DataFrame:
-        """Members by pair of tiles, such that any two of a group meet unless both are ``settled``.
-
-        The tiles of unsettled members are numbered first.
-        """
-        counted = self._with_tile_counts(members, n_open="NOT settled", n_settled="settled")
-        own = F.when(F.col("settled"), F.col("n_open") + _tile("n_settled", 0))
-        last_partner = "n_open + IF(settled, 0, n_settled) - 1"
+        crowds = self.groups.where("n_tiles > 1")
+        return Linker(self.sets, self.similarity.percent, 2 * self.tile).with_links_in_crowds(
+            found, crowds
+        )
+
+    def all_cells(self) -> DataFrame:
+        """Members by pair of tiles, such that any two of a group meet."""
         return (
-            counted.where("n_open > 0")
-            .withColumn("tile", own.otherwise(_tile("n_open", 0)))
-            .selectExpr("*", f"explode(sequence(0, {last_partner})) AS other")
+            self.groups.withColumn("tile", _tile("n_tiles", 0))
+            .selectExpr("*", "explode(sequence(0, n_tiles - 1)) AS other")
             .select("*", *named(low_tile="least(tile, other)", high_tile="greatest(tile, other)"))
         )
 
@@ -339,15 +327,11 @@ class _Search:
         sketches = self.sets.mapInArrow(explode, f"{columns}, keys array<bigint>")
         return sketches.select(*sketch.names, F.explode("keys").alias("key"))
 
-    def _with_tile_counts(self, members: DataFrame, **conditions: str) -> DataFrame:
-        """Members of groups of two or more, and how many tiles those under each condition fill."""
+    def _with_tile_counts(self, members: DataFrame) -> DataFrame:
+        """Members of groups of two or more, and the ``n_tiles`` that their group fills."""
         members = checkpoint(members)
-        weight = f"greatest(size, {_LEAST_WEIGHT})"
-        tiles = {
-            name: f"ceil(sum(IF({condition}, {weight}, 0)) / {self.tile})"
-            for name, condition in conditions.items()
-        }
-        groups = members.groupBy(*_GROUP).agg(*named(n_members="count(1)", **tiles))
+        n_tiles = f"ceil(sum(greatest(size, {_LEAST_WEIGHT})) / {self.tile})"
+        groups = members.groupBy(*_GROUP).agg(*named(n_members="count(1)", n_tiles=n_tiles))
         wanted = checkpoint(groups.where("n_members > 1").drop("n_members"))
         return lookup(members, wanted, _GROUP, ["doc_id"])
 

@@ -17,9 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shirestats.llm.batches import find_sorted, map_texts, run_starts, slices
+from shirestats.llm.batches import distinct, find_sorted, map_texts, run_starts, slices
 from shirestats.llm.examples import MAX_LABELS, sample_examples
-from shirestats.llm.words import code_points, in_categories, mix
+from shirestats.llm.words import code_points, in_categories, mix, text_pieces
 from shirestats.storage.workspace import ship_library
 
 UNDETERMINED = "und"
@@ -39,26 +39,32 @@ class _Presence:
     """
 
     def __init__(self, texts: pa.Array, longest: int) -> None:
-        points, offsets = code_points(pc.utf8_lower(texts))
-        self.has_letter = np.logical_or.reduceat(in_categories("L")[points], offsets[:-1])
+        self.has_letter, cells = np.zeros(len(texts), dtype=bool), None
+        for piece in text_pieces(texts, overlap=4 * longest):
+            points, offsets = code_points(pc.utf8_lower(piece))
+            self.has_letter |= np.logical_or.reduceat(in_categories("L")[points], offsets[:-1])
+            found = list(self._cells(points, offsets, longest))
+            cells = [distinct(np.append(*both)) for both in zip(cells, found)] if cells else found
+        cells = np.concatenate(cells)
+        starts = run_starts(cells >> _ROW_BITS)
+        self.ngrams = cells[starts] >> _ROW_BITS
+        self.n_holders = np.diff(starts, append=len(cells))
+        self.rows = (cells & np.uint64((1 << _ROW_BITS) - 1)).astype(np.intp)
+        self.scale = 1 / np.sqrt(np.bincount(self.rows, minlength=len(texts)))
+
+    @staticmethod
+    def _cells(points: np.ndarray, offsets: np.ndarray, longest: int) -> Iterator[np.ndarray]:
+        """Per length the distinct pairs of n-gram hash and row, packed and in order."""
         in_word = in_categories("L", "M")[points]
         symbols = np.where(in_word, points, ord(" ")).astype(np.uint64)
-        text = np.repeat(np.arange(len(texts), dtype=np.uint64), np.diff(offsets))
+        text = np.repeat(np.arange(len(offsets) - 1, dtype=np.uint64), np.diff(offsets))
         joined = in_word[:-1] | in_word[1:]
-
-        cells, hashes, whole = [], mix(symbols), np.ones(len(symbols), dtype=bool)
+        hashes, whole = mix(symbols), np.ones(len(symbols), dtype=bool)
         for length in range(1, longest + 1):
             if length > 1:
                 hashes = mix(hashes[:-1] + symbols[length - 1 :])
                 whole = whole[:-1] & joined[length - 2 :]
-            found = np.sort((hashes << _ROW_BITS | text[: len(hashes)])[whole])
-            cells.append(found[run_starts(found)])
-        cells = np.concatenate(cells)
-        starts = run_starts(cells >> _ROW_BITS)
-        self.ngrams = cells[starts] >> _ROW_BITS
-        self.n_holders = np.diff(starts, append=len(cells))
-        self.rows = (cells & np.uint64((1 << _ROW_BITS) - 1)).astype(np.intp)
-        self.scale = 1 / np.sqrt(np.bincount(self.rows, minlength=len(texts)))
+            yield distinct((hashes << _ROW_BITS | text[: len(hashes)])[whole])
 
     def tiles(self, vocabulary: np.ndarray, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Dense unscaled slices of the columns that the vocabulary has, with their places in it.
@@ -122,7 +128,8 @@ class LanguageModel:
 
         The score is the winner's share of all positive regression outputs, which are taken to add
         up to 1 at least. Ties go to the first language by name. A text that is null or has no
-        letter gets ``und`` and 0, as does every text if there was nothing to learn from.
+        letter gets ``und`` and 0, as does every text if there was nothing to learn from. A long
+        text is read in overlapping pieces, and only its distinct n-grams are held.
         """
         model = docs.sparkSession.sparkContext.broadcast(self)
         columns = "lang_pred string, score double"

@@ -12,15 +12,14 @@ The first finds candidates and the second discards most false ones. Neither can
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from shirestats.llm.batches import distinct, run_starts
-from shirestats.llm.words import Words, mix
+from shirestats.llm.batches import run_starts
+from shirestats.llm.shingles import shingle_sets
+from shirestats.llm.words import mix
 
 # Band 0 holds the sets of up to so many shingles, and each further band those up to twice as many.
 _FIRST_BAND = 64
@@ -44,13 +43,7 @@ class Similarity:
             raise ValueError("percent must be from 50 to 100, and shingle_words at least 1")
 
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
-        """Each text's set, with A-Z in lower case. A text of fewer words is a single shingle."""
-        words = Words.of(pc.ascii_lower(texts))
-        windows, _ = words.windows(self.shingle_words)
-        return [
-            distinct(windows[first:end][: max(end - first - self.shingle_words + 1, 1)])
-            for first, end in pairwise(words.word_offsets.tolist())
-        ]
+        return shingle_sets(texts, self.shingle_words)
 
     def max_difference(self, size: int) -> int:
         """The largest symmetric difference between a set of this size and one linked to it."""

@@ -21,6 +21,7 @@ from shirestats.llm.words import (
     code_points,
     hash_spans,
     in_categories,
+    text_pieces,
     true_runs,
 )
 from shirestats.operators.lookups import lookup
@@ -58,6 +59,8 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     * ``n_symbols``, ``n_letters``, ``n_capitals``: such code points;
     * ``n_lines``: lines with a word; ``n_dup_lines``: those equal to an earlier line;
     * ``n_repeat_words``: words inside a run of three words that the text has more than once.
+
+    Repeats may lie any distance apart, so a text takes up to 100 bytes of memory for each word.
     """
     columns = ", ".join(f"{name} bigint" for name in [*BASE_COUNTS, *FURTHER_COUNTS])
     return map_texts(docs.select("doc_id", "lang", "source", "text"), _count, columns)
@@ -138,51 +141,56 @@ def _blended_models(passing: DataFrame, models: DataFrame) -> DataFrame:
 
 def _count(texts: pa.Array) -> dict[str, Iterable]:
     words = Words.of(texts)
-    points, offsets = code_points(texts)
-
-    def count_points(flags: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(flags, offsets[:-1], dtype=np.int64)
-
-    def count_bytes(wanted: bytes) -> np.ndarray:
-        flags = np.isin(np.arange(256), list(wanted))[words.data]
-        return np.add.reduceat(flags, words.text_offsets[:-1], dtype=np.int64)
-
+    n_points, n_spaces, n_symbols, n_letters, n_capitals = sum(map(_tally, text_pieces(texts)))
     n_lines, n_dup_lines = _count_lines(words)
     return {
         "n_words": words.counts,
-        # The code points have two added spaces per text, and the bytes one added line feed.
-        "word_chars": np.diff(offsets) - 1 - count_bytes(WHITE_SPACE),
-        "n_symbols": count_bytes(SYMBOLS),
+        "word_chars": n_points - n_spaces,
+        "n_symbols": n_symbols,
         "n_dup_lines": n_dup_lines,
         "n_repeat_words": _count_repeated_words(words),
         "n_lines": n_lines,
-        "n_letters": count_points(in_categories("L", "M")[points]),
-        "n_capitals": count_points(in_categories("Lu")[points]),
+        "n_letters": n_letters,
+        "n_capitals": n_capitals,
     }
 
 
+def _tally(texts: pa.Array) -> np.ndarray:
+    """Per text all its code points, and its white space, symbols, letters and capitals."""
+    points, offsets = code_points(texts)
+    in_ascii = np.minimum(points, 128)
+    kinds = [np.isin(np.arange(129), list(listed))[in_ascii] for listed in (WHITE_SPACE, SYMBOLS)]
+    kinds += [in_categories("L", "M")[points], in_categories("Lu")[points]]
+    counts = (np.add.reduceat(flags, offsets[:-1], dtype=np.int64) for flags in kinds)
+    return np.stack([np.diff(offsets), *counts])
+
+
 def _count_lines(words: Words) -> tuple[np.ndarray, np.ndarray]:
     starts, ends = true_runs(words.data != ord("\n"))
     has_word = np.searchsorted(words.starts, ends) > np.searchsorted(words.starts, starts)
     starts, ends = starts[has_word], ends[has_word]
     text = np.searchsorted(words.text_offsets, starts, side="right") - 1
-    _, repeats = _equal_within_text(hash_spans(words.data, starts, ends), text)
+    order, equal = _sorted_within_text(hash_spans(words.data, starts, ends), text)
+    repeats = order[1:][equal]
     n_texts = len(words.counts)
     return np.bincount(text, minlength=n_texts), np.bincount(text[repeats], minlength=n_texts)
 
 
 def _count_repeated_words(words: Words) -> np.ndarray:
     windows, whole = words.windows(3)
-    text = np.repeat(np.arange(len(words.counts)), words.counts)
-    firsts = np.flatnonzero(whole)[np.concatenate(_equal_within_text(windows[whole], text[whole]))]
-    covered = np.zeros(len(text), dtype=bool)
-    covered[firsts[:, None] + np.arange(3)] = True
+    text = np.repeat(np.arange(len(words.counts), dtype=np.int32), words.counts)
+    order, equal = _sorted_within_text(windows, text)
+    repeated = np.zeros(len(text), dtype=bool)
+    repeated[order[1:]] = equal
+    repeated[order[:-1]] |= equal
+    opens = np.pad(repeated & whole, (2, 0))
+    covered = opens[2:] | opens[1:-1] | opens[:-2]
     return np.bincount(text[covered], minlength=len(words.counts))
 
 
-def _equal_within_text(hashes: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of positions that chain together the equal hashes of each text."""
-    keys = hashes + text.astype(np.uint64)
+def _sorted_within_text(hashes: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that joins each text's equal hashes, and whether each one in it equals the next."""
+    keys = hashes + text.astype(np.uint32)
     order = np.argsort(keys)
-    equal = np.diff(keys[order]) == 0
-    return order[:-1][equal], order[1:][equal]
+    keys.sort()
+    return order, keys[1:] == keys[:-1]

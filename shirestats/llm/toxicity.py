@@ -26,7 +26,7 @@ from shirestats.llm.batches import find_sorted, keep_texts, map_texts, run_start
 from shirestats.llm.block_max_index import BlockMaxIndex, SparseVector
 from shirestats.llm.examples import sample_examples
 from shirestats.llm.shingles import shingle_sets
-from shirestats.llm.words import code_points, hash_spans, in_categories, mix, true_runs
+from shirestats.llm.words import code_points, hash_spans, in_categories, mix, text_pieces, true_runs
 from shirestats.operators.lookups import lookup
 from shirestats.storage.workspace import checkpoint
 
@@ -62,13 +62,9 @@ class Vocabulary:
 
     def count(self, texts: pa.Array) -> list[bytes]:
         """Each text's pairs of term number and count, packed so that equal ones can be matched."""
-        text, forms = _word_forms(texts)
-        term = np.full(len(text), self.n_terms - 1)
-        for words, hashes in forms:
-            likely = self._may_hold[hashes & _ROW_MASK]
-            numbers = self._numbers[find_sorted(self._sorted, hashes[likely])]
-            term[words[likely]] = np.minimum(term[words[likely]], numbers)
-        cells, counts = np.unique(text * self.n_terms + term, return_counts=True)
+        found, counts = map(np.concatenate, zip(*map(self._cells, text_pieces(texts))))
+        cells, places = np.unique(found, return_inverse=True)
+        counts = np.bincount(places, counts)
         pairs = np.stack([cells % self.n_terms, counts], axis=1).astype(np.int32)
         offsets = np.searchsorted(cells, np.arange(len(texts) + 1) * self.n_terms)
         # Only proportions matter to a cosine; texts without a telling term thus become equal.
@@ -77,6 +73,16 @@ class Vocabulary:
         pairs[:, 1] //= np.repeat(divisors, lengths[lengths > 0])
         return [pairs[start:end].tobytes() for start, end in pairwise(offsets.tolist())]
 
+    def _cells(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The packed pairs of text and term that occur, and how often."""
+        text, forms = _word_forms(texts)
+        term = np.full(len(text), self.n_terms - 1)
+        for words, hashes in forms:
+            likely = self._may_hold[hashes & _ROW_MASK]
+            numbers = self._numbers[find_sorted(self._sorted, hashes[likely])]
+            term[words[likely]] = np.minimum(term[words[likely]], numbers)
+        return np.unique(text * self.n_terms + term, return_counts=True)
+
 
 class Neighbours:
     """The indexed examples. Those with equal vectors are one entry and vote in proportion."""
@@ -127,7 +133,7 @@ class ToxicityModel:
     """A fitted scorer. A score depends on the whole ``text`` and on nothing else.
 
     A text that is null or has no word has no neighbours, and scores as if all of them were clean.
-    Repeated rows score alike, and an empty table gives no rows.
+    Repeated rows score alike, and an empty table gives no rows. A long text is counted in pieces.
     """
 
     vocabulary: Vocabulary
@@ -246,7 +252,7 @@ def _term_tallies(examples: DataFrame) -> DataFrame:
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
-            text, forms = _word_forms(part["text"].fill_null(""))
+            text, forms = _word_forms(_without_repeats(part["text"].fill_null("")))
             cells = [hashes << _ROW_BITS | text[words].astype(np.uint64) for words, hashes in forms]
             is_new_word = np.zeros(len(text), dtype=bool)
             is_new_word[np.unique(cells[0], return_index=True)[1]] = True
@@ -269,6 +275,12 @@ def _term_tallies(examples: DataFrame) -> DataFrame:
     return checkpoint(examples.mapInArrow(tally, columns).groupBy("term").agg(*sums))
 
 
+def _without_repeats(texts: pa.Array) -> pa.Array:
+    """Each text's different words, which are all that a tally needs of a long one."""
+    different = (words.values.unique().to_pylist() for words in pc.ascii_split_whitespace(texts))
+    return pa.array(map(" ".join, different), pa.string())
+
+
 def _select_terms(examples: DataFrame, max_terms: int) -> Vocabulary:
     """Every term that goes significantly with the toxic label, the most significant first."""
     tallies = _term_tallies(examples)

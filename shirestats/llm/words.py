@@ -6,16 +6,19 @@ import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shirestats.llm.batches import SLICE_BYTES, offsets_of, ranges
+from shirestats.llm.batches import SLICE_BYTES, offsets_of, ranges, run_starts
 
 # A word is a run of anything but ASCII white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 WHITE_SPACE = b" \t\n\v\f\r"
+# A slice of short texts is a single piece.
+PIECE_BYTES = 2 * SLICE_BYTES
 
 # The constants of the SplitMix64 generator.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -55,20 +58,16 @@ class Words:
 
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Per word: the hash of ``size`` words from it on, and whether its text has that many."""
-        n_words = len(self.starts)
-        hashes = np.pad(hash_spans(self.data, self.starts, self.ends), (0, size))
-        words_left = np.repeat(self.word_offsets[1:], self.counts) - np.arange(n_words)
-        windows = np.zeros(n_words, dtype=np.uint64)
-        for step in range(size):
-            windows = mix(windows + hashes[step : step + n_words] * (words_left > step))
-        return windows, words_left >= size
+        hashes = hash_spans(self.data, self.starts, self.ends)
+        words_left = np.repeat(self.word_offsets[1:], self.counts) - np.arange(len(hashes))
+        return window_hashes(hashes, self.word_offsets, size), words_left >= size
 
 
 def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word of the texts, and the offsets that divide them among the texts."""
     data, text_offsets = flat_bytes(pc.binary_join_element_wise(texts.cast("string"), "", "\n"))
-    hashes, offsets = [np.empty(0, np.uint64)], np.zeros_like(text_offsets)
-    for start, end in word_pieces(data):
+    hashes, offsets = [], np.zeros_like(text_offsets)
+    for start, end in _word_spans(data):
         piece = data[start:end]
         starts, ends = true_runs(_IN_WORD[piece])
         hashes.append(hash_spans(piece, starts, ends))
@@ -76,13 +75,25 @@ def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes), offsets
 
 
-def word_pieces(data: np.ndarray, piece_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
-    """Spans of about ``piece_bytes`` that cover the bytes of a text and cut no word."""
+def text_pieces(texts: pa.Array, overlap: int = 0) -> Iterator[pa.Array]:
+    """The texts in pieces of bounded size that cut no word, so that long ones fit in memory.
+
+    A piece has a row for every text, empty for those that it does not reach. It runs at least
+    ``overlap`` bytes into the next piece.
+    """
+    data, offsets = flat_bytes(texts)
+    for start, end in _word_spans(data, overlap):
+        buffers = map(pa.py_buffer, (offsets.clip(start, end) - start, data[start:end]))
+        yield pa.LargeStringArray.from_buffers(len(texts), *buffers)
+
+
+def _word_spans(data: np.ndarray, overlap: int = 0) -> Iterator[tuple[int, int]]:
     start = 0
-    while start < len(data):
-        end = _WORD_END.search(data, start + piece_bytes).start()
-        yield start, end
-        start = end
+    while True:
+        end = _WORD_END.search(data, start + PIECE_BYTES).start()
+        yield start, _WORD_END.search(data, end + overlap).start()
+        if (start := end) == len(data):
+            return
 
 
 def window_hashes(hashes: np.ndarray, offsets: np.ndarray, size: int) -> np.ndarray:
@@ -112,7 +123,19 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash of every non-empty span of bytes, which is read eight bytes at a time."""
+    """A hash of every non-empty span of bytes, which is read eight bytes at a time.
+
+    The spans must be in order. They are hashed a piece of the bytes at a time.
+    """
+    hashes = np.empty(len(starts), np.uint64)
+    for first, last in pairwise([*run_starts(starts // PIECE_BYTES), len(starts)]):
+        part, low = slice(first, last), starts[first]
+        piece = data[low : ends[last - 1]]
+        hashes[part] = _hash_spans_at_once(piece, starts[part] - low, ends[part] - low)
+    return hashes
+
+
+def _hash_spans_at_once(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     lengths = ends - starts
     n_chunks = (lengths + 7) >> 3
     place = ranges(np.zeros_like(n_chunks), n_chunks)

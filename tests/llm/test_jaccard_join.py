@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from shirestats.llm import parity_sketches
 from shirestats.llm.components import connected_components
 from shirestats.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
+from shirestats.llm.linking import Linker
 from shirestats.llm.parity_sketches import Similarity, bit_sketch
 from tests.compare import assert_same_rows
 from tests.llm import brute_force
@@ -44,6 +45,18 @@ def test_pairs_and_members_equal_brute_force(spark, texts, percent, size):
     assert_same_rows(pairs.members, [(i, len(s), first.get(s, i)) for i, s in sets.items()])
 
 
+def test_texts_on_one_template_are_not_compared_across_tiles(spark, monkeypatch):
+    rng = random.Random(5)
+    template = prose(rng, 160)
+    texts = [f"{template} own{i} {prose(rng, 39)}" for i in range(2_000)]
+    compare, compared = Linker.compare, []
+    monkeypatch.setattr(
+        Linker, "compare", lambda it, cells: compared.append(cells.count()) or compare(it, cells)
+    )
+    assert near_duplicate_groups(documents(spark, texts)).where("doc_id <> component_id").isEmpty()
+    assert compared == [0]
+
+
 def test_one_row_of_each_component_stays_with_its_columns(spark):
     rng = random.Random(2)
     one, other = prose(rng, 80), prose(rng, 80)
