@@ -1,15 +1,19 @@
 """Approximate largest inner products by hash-prefix forests (Bawa, Condie and Ganesan, 2005).
 
-The vectors are dealt into shards by id, so copies of one vector crowd no task. A task builds the
-forest of one shard and searches it for one block of queries, and Spark merges the shards' results.
+Vectors of about equal length form a *band* with forests of its own, so that a few long vectors do
+not blur the hashes of all others (Yan, Li, Dai, Chen and Cheng, 2018). The bands fill shards of
+bounded size, longest first. Within a band the id decides, so copies of one vector crowd no task.
+A task builds the forests of one shard once and streams a block of queries past them.
 
 Shards are searched in waves of growing size. A query's k-th score so far is its *floor* in the next
-wave, where searches therefore stop at longer prefixes and report only rows that can still count.
+wave. It goes only to shards whose vectors are long enough to reach that, where its search stops at
+longer prefixes and reports only rows that can still count.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from functools import lru_cache
+from itertools import accumulate, groupby, pairwise, repeat
 from math import ceil
 
 import numpy as np
@@ -17,7 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shirestats.llm.batches import distinct, ranges, run_starts
+from shirestats.functions.expressions import named
+from shirestats.llm.batches import distinct, find_sorted, ranges, run_starts
+from shirestats.operators.sizes import split_crowded
 from shirestats.storage.workspace import checkpoint, ship_library
 
 HASH_BITS = 32
@@ -25,6 +31,11 @@ _HASHED_AT_ONCE = 2048
 _SCORED_AT_ONCE = 512
 _LEAST_SHARDS = 3
 _WAVE_GROWTH = 8
+# Doubles span some 2,100 doublings, which bounds the number of bands.
+_BANDS_PER_DOUBLING = 2
+# Keeps rounding in a length from ruling out a vector that ties with the floor.
+_LENGTH_MARGIN = 1 + 1e-9
+_FOUND = "query_id bigint, vec_id bigint, score double"
 
 
 @dataclass(frozen=True)
@@ -34,14 +45,16 @@ class ForestShape:
     Attributes:
         n_trees: more trees take more memory and let a search stop at longer prefixes.
         recall: a search goes on until each true neighbour has had this chance to be found.
-        values_per_task: about how many components the vectors of a shard have, and likewise
-            those of a block of queries.
+        values_per_task: about how many components the vectors of a shard have.
+        queries_per_task: about how many queries a block has. This bounds a task's time, and so
+            what a lost executor costs; the queries are never held together.
         seed: draws the hyperplanes.
     """
 
     n_trees: int = 96
     recall: float = 0.93
     values_per_task: int = 1 << 21
+    queries_per_task: int = 1 << 20
     seed: int = 0
 
 
@@ -54,8 +67,7 @@ class PrefixForest:
 
     def __init__(self, vectors: np.ndarray, shape: ForestShape) -> None:
         self.vectors, self.shape = vectors, shape
-        size = vectors.shape[1] + 1, shape.n_trees * HASH_BITS
-        self.planes = np.random.default_rng(shape.seed).standard_normal(size, dtype=np.float32)
+        self.planes = _hyperplanes(vectors.shape[1] + 1, shape)
         lengths = np.hypot.reduce(vectors, axis=1, initial=0)
         self.longest = lengths.max()
         lift = np.sqrt(1 - (lengths / self.longest) ** 2)
@@ -137,6 +149,58 @@ class PrefixForest:
             yield np.packbits(sides, axis=1).view(">u4") | trees
 
 
+class Shard:
+    """One forest per ``band`` of rows with ``vec_id`` and ``embedding``, given in order of id."""
+
+    def __init__(self, rows: pa.RecordBatch, shape: ForestShape) -> None:
+        ids, bands, vectors = rows["vec_id"].to_numpy(), rows["band"].to_numpy(), _matrix(rows)
+        members = (bands == band for band in distinct(bands)[::-1])
+        self.forests = [(ids[chosen], PrefixForest(vectors[chosen], shape)) for chosen in members]
+
+    def search(self, queries: pa.RecordBatch, k: int) -> pa.RecordBatch:
+        """Rows that hold each query's ``k`` best. Longer bands raise the floor for shorter ones."""
+        query_ids, vectors = queries["vec_id"].to_numpy(), _matrix(queries)
+        reach = queries["length"].to_numpy() * _LENGTH_MARGIN
+        floors = np.array(queries["floor"].fill_null(-np.inf).to_numpy())
+        best = [np.zeros(0)] * len(queries)
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        for ids, forest in self.forests:
+            asking = np.flatnonzero(floors <= reach * forest.longest)
+            own = find_sorted(ids, query_ids[asking])
+            results = forest.search(vectors[asking], own, k, floors[asking])
+            for query, (rows, scores) in zip(asking, results):
+                found.append((np.full(len(rows), query_ids[query]), ids[rows], scores))
+                best[query] = np.sort(np.append(best[query], scores))[-k:]
+                if len(best[query]) == k:
+                    floors[query] = best[query][0]
+        columns = list(map(np.concatenate, zip(*found)))
+        return pa.record_batch(columns, ["query_id", "vec_id", "score"])
+
+
+class _Layout:
+    """Which shards each band fills. The bands lie end to end, longest first, and are cut evenly."""
+
+    def __init__(self, vectors: DataFrame, shape: ForestShape) -> None:
+        # However short a vector is, it takes a place in every tree.
+        values = named(n_values=f"sum(greatest(width, {shape.n_trees}))")
+        self._sizes = dict(sorted(vectors.groupBy("band").agg(*values).collect(), reverse=True))
+        self._ends = dict(zip(self._sizes, accumulate(self._sizes.values())))
+        total = sum(self._sizes.values())
+        self.n_shards = max(ceil(total / shape.values_per_task), _LEAST_SHARDS)
+        self._per_shard = max(ceil(total / self.n_shards), 1)
+
+    def own_shard(self) -> str:
+        """Formula: the shard of a vector."""
+        back = f"pmod(xxhash64(vec_id), {_by_band(self._sizes)}[band])"
+        return f"int(({_by_band(self._ends)}[band] - 1 - {back}) DIV {self._per_shard})"
+
+    def last_shard(self) -> str:
+        """Formula: the last shard with vectors that may reach a query's floor, or null."""
+        needed = _band_of(f"floor / length / {_LENGTH_MARGIN}D")
+        ends = f"map_filter({_by_band(self._ends)}, (b, unused) -> nvl(b >= {needed}, true))"
+        return f"int((array_max(map_values({ends})) - 1) DIV {self._per_shard})"
+
+
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int, shape: ForestShape = ForestShape()
 ) -> DataFrame:
@@ -148,28 +212,36 @@ def nearest_neighbours(
 
     Rows take no part if their id is null, or their vector is null, empty, zero or has a null or
     non-finite component. A query meets only vectors with as many components as its own. Of rows
-    that share an id and that number, one counts, the same in every run. Empty tables give no rows.
+    that share an id and that number, the least vector counts. Empty tables give no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     ship_library(vectors.sparkSession)
-    vectors, queries = _usable(vectors), _usable(queries)
-    n_shards = max(_count_tasks(vectors, shape), _LEAST_SHARDS)
-    n_blocks = _count_tasks(queries, shape)
-    shards = _dealt(vectors, "shard", n_shards, "block", range(n_blocks))
+    vectors, queries = _usable(vectors), checkpoint(_usable(queries))
+    layout, n_blocks = _Layout(vectors, shape), queries.count() // shape.queries_per_task + 1
+    shards = vectors.select("*", *named(shard=layout.own_shard(), asks="false"))
+    own_block = f"int(pmod(xxhash64(vec_id), {n_blocks}))"
 
     def search(wave: range, floored: DataFrame) -> DataFrame:
-        cell = "width", "shard", "block"
-        indexed = shards.where(F.col("shard").between(wave[0], wave[-1])).groupBy(*cell)
-        asked = _dealt(floored, "block", n_blocks, "shard", wave).groupBy(*cell)
-        return indexed.cogroup(asked).applyInArrow(
-            lambda shard, block: _search_shard(shard, block, k, shape),
-            "query_id bigint, vec_id bigint, score double",
+        indexed = shards.where(F.col("shard").between(wave[0], wave[-1]))
+        asked = (
+            floored.select("*", *named(block=own_block, asks="true", last=layout.last_shard()))
+            .where(f"last >= {wave[0]}")
+            .selectExpr("*", f"explode(sequence({wave[0]}, least(last, {wave[-1]}))) AS shard")
+        )
+        return (
+            indexed.selectExpr("*", f"explode(sequence(0, {n_blocks - 1})) AS block")
+            .unionByName(asked.drop("last"), allowMissingColumns=True)
+            .repartitionById(
+                len(wave) * n_blocks, F.expr(f"(shard - {wave[0]}) * {n_blocks} + block")
+            )
+            .sortWithinPartitions("width", "asks", "vec_id")
+            .mapInArrow(lambda batches: _search_shard(batches, k, shape), _FOUND)
         )
 
-    wave = range(min(_WAVE_GROWTH, n_shards))
+    wave = range(min(_WAVE_GROWTH, layout.n_shards))
     best = _best(search(wave, queries.withColumn("floor", F.lit(None).cast("double"))), k)
-    while wave := range(wave.stop, min(wave.stop * _WAVE_GROWTH, n_shards)):
+    while wave := range(wave.stop, min(wave.stop * _WAVE_GROWTH, layout.n_shards)):
         best = checkpoint(best)
         floors = best.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
         found = search(wave, queries.join(floors.hint("merge"), "vec_id", "left"))
@@ -177,17 +249,24 @@ def nearest_neighbours(
     return best
 
 
-def _search_shard(shard: pa.Table, block: pa.Table, k: int, shape: ForestShape) -> pa.Table:
-    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-    if len(shard) and len(block):
-        shard, block = _one_per_id(shard), _one_per_id(block)
-        ids, query_ids = shard["id"].to_numpy(), block["id"].to_numpy()
-        own = np.where(np.isin(query_ids, ids), np.searchsorted(ids, query_ids), -1)
-        floors = block["floor"].fill_null(-np.inf).to_numpy()
-        results = PrefixForest(_matrix(shard), shape).search(_matrix(block), own, k, floors)
-        for query_id, (rows, scores) in zip(query_ids, results):
-            found.append((np.full(len(rows), query_id), ids[rows], scores))
-    return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
+def _search_shard(
+    batches: Iterable[pa.RecordBatch], k: int, shape: ForestShape
+) -> Iterator[pa.RecordBatch]:
+    """For each width in turn, the batches bring the shard's vectors and then the queries."""
+
+    def parts() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kinds = 2 * batch["width"].to_numpy() + batch["asks"].to_numpy(zero_copy_only=False)
+            for start, end in pairwise([*run_starts(kinds), len(batch)]):
+                yield batch.slice(start, end - start)
+
+    for _, of_width in groupby(parts(), lambda part: part["width"][0].as_py()):
+        shard = None
+        for asks, side in groupby(of_width, lambda part: part["asks"][0].as_py()):
+            if not asks:
+                shard = Shard(pa.concat_batches(list(side)), shape)
+            elif shard:
+                yield from (shard.search(queries, k) for queries in side)
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:
@@ -196,39 +275,36 @@ def _best(found: DataFrame, k: int) -> DataFrame:
 
 
 def _usable(rows: DataFrame) -> DataFrame:
+    """One row per id and ``width``, with the vector's ``length`` and ``band``."""
     # Spark takes NaN to be the largest number, so the extremes reveal every bad component.
     largest = "greatest(array_max(embedding), -array_min(embedding))"
     whole = "NOT exists(embedding, x -> x IS NULL)"
-    return rows.selectExpr("CAST(vec_id AS BIGINT) AS vec_id", "embedding").where(
+    rows = rows.select(*named(vec_id="bigint(vec_id)", width="size(embedding)"), "embedding").where(
         f"vec_id IS NOT NULL AND {largest} > 0 AND {largest} < double('inf') AND {whole}"
     )
+    rows, repeated = split_crowded(rows, ["vec_id"], limit=1)
+    if repeated is not None:
+        least = repeated.groupBy("vec_id", "width").agg(*named(embedding="min(embedding)"))
+        rows = rows.unionByName(least)
+    measured = rows.select("*", *named(length="aggregate(embedding, 0D, (a, x) -> hypot(a, x))"))
+    return measured.select("*", *named(band=_band_of("length")))
 
 
-def _count_tasks(rows: DataFrame, shape: ForestShape) -> int:
-    # However short a vector is, it takes a place in every tree.
-    values = rows.selectExpr(f"sum(greatest(size(embedding), {shape.n_trees}))").first()[0]
-    return ceil((values or 1) / shape.values_per_task)
+def _band_of(length: str) -> str:
+    """Formula. Unit length lies in the middle of a band, where rounding parts no such vectors."""
+    return f"floor({_BANDS_PER_DOUBLING} * log2({length}) + 0.5D)"
 
 
-def _dealt(rows: DataFrame, own: str, n_own: int, other: str, others: range) -> DataFrame:
-    """Put each row in one of its own side's parts, once for each given part of the other side."""
-    return rows.selectExpr(
-        *rows.drop("vec_id", "embedding").columns,
-        "vec_id AS id",
-        "embedding AS vector",
-        "xxhash64(embedding) AS digest",
-        "size(embedding) AS width",
-        f"CAST(pmod(xxhash64(vec_id), {n_own}) AS INT) AS {own}",
-        f"explode(sequence({others[0]}, {others[-1]})) AS {other}",
-    )
+def _by_band(numbers: dict[int, int]) -> str:
+    entries = ", ".join(f"{band}L, {number}L" for band, number in numbers.items())
+    return f"CAST(map({entries}) AS MAP<BIGINT, BIGINT>)"
 
 
-def _one_per_id(rows: pa.Table) -> pa.Table:
-    """One row of each id, in the order of the ids."""
-    rows = rows.sort_by([("id", "ascending"), ("digest", "ascending")])
-    return rows.take(run_starts(rows["id"].to_numpy()))
+@lru_cache(maxsize=1)
+def _hyperplanes(width: int, shape: ForestShape) -> np.ndarray:
+    size = width, shape.n_trees * HASH_BITS
+    return np.random.default_rng(shape.seed).standard_normal(size, dtype=np.float32)
 
 
-def _matrix(rows: pa.Table) -> np.ndarray:
-    values = rows["vector"].combine_chunks().flatten().to_numpy().astype(np.float64)
-    return values.reshape(len(rows), -1)
+def _matrix(rows: pa.RecordBatch) -> np.ndarray:
+    return rows["embedding"].flatten().to_numpy().astype(np.float64).reshape(len(rows), -1)

@@ -1,6 +1,8 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from shirestats.llm import prefix_forest
 from shirestats.llm.prefix_forest import ForestShape, PrefixForest, nearest_neighbours
 from tests.llm.corpus import table
 
@@ -52,6 +54,52 @@ def test_a_floor_ends_a_search_early_and_keeps_the_rows_that_reach_it():
     assert rows.tolist() == [7] and len(seen) < 200
 
 
+def test_a_forest_is_built_once_and_one_long_vector_does_not_widen_a_search(monkeypatch):
+    rng = np.random.default_rng(3)
+    points = rng.normal(size=(100, 32)).repeat(50, axis=0) + rng.normal(0, 0.2, (5_000, 32))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    points[-1] = 10 * points[0]
+
+    def batch(ids: np.ndarray, asks: bool) -> pa.RecordBatch:
+        lengths = np.linalg.norm(points[ids], axis=1)
+        columns = {"vec_id": ids, "embedding": list(points[ids]), "length": lengths}
+        constants = {"width": 32, "asks": asks, "floor": -np.inf}
+        columns |= {name: np.full(len(ids), value) for name, value in constants.items()}
+        return pa.record_batch(columns | {"band": np.rint(2 * np.log2(lengths))})
+
+    built, seen, build, ascend = [], set(), PrefixForest.__init__, PrefixForest._ascend
+    monkeypatch.setattr(
+        PrefixForest, "__init__", lambda it, *of: built.append(len(of[0])) or build(it, *of)
+    )
+    monkeypatch.setattr(
+        PrefixForest, "_ascend", lambda *of: ((d, seen.update(r) or r) for d, r in ascend(*of))
+    )
+    batches = [batch(np.arange(5_000), False), *(batch(np.array([i]), True) for i in range(3))]
+    found = list(prefix_forest._search_shard(batches, 10, ForestShape()))
+    assert built == [1, 4_999] and len(seen) < 300
+    assert [rows["vec_id"][0].as_py() for rows in found] == [4_999] * 3
+
+
+def test_a_query_goes_only_to_shards_that_can_reach_its_floor(spark):
+    rows = [(i, [(8.0, 1.0, 0.125)[i % 3]]) for i in range(60)]
+    vectors = prefix_forest._usable(table(spark, rows, SCHEMA))
+    layout = prefix_forest._Layout(vectors, ForestShape(n_trees=1, values_per_task=10))
+    floors = [(floor, 2.0) for floor in (None, -1.0, 0.25, 2.0, 16.0, 40.0)]
+    queries = spark.createDataFrame(floors, "floor double, length double")
+    last_shards = [last for (last,) in queries.selectExpr(layout.last_shard()).collect()]
+    assert last_shards == [5, 5, 5, 3, 1, None]
+
+
+def test_blocks_of_queries_change_no_result(spark):
+    points = np.random.default_rng(4).normal(size=(300, 8))
+    vectors = table(spark, enumerate(points.tolist()), SCHEMA)
+    whole, in_blocks = (
+        sorted(nearest_neighbours(vectors, vectors, 3, shape).collect())
+        for shape in (ForestShape(), ForestShape(queries_per_task=110))
+    )
+    assert len(whole) == 900 and in_blocks == whole
+
+
 def test_ties_repeats_other_widths_and_unusable_vectors(spark):
     usable = [(0, [1.0, 0.0]), (5, [2.0, 1.0]), (4, [-3.0, 0.0])] + [(3, [2.0, -1.0])] * 2
     bad = [None, [], [0.0, -0.0], [1.0, None], [1.0, np.nan], [np.inf, 1.0], [1.0, -np.inf]]
