@@ -1,6 +1,7 @@
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -49,19 +50,36 @@ def test_an_empty_table_teaches_nothing_and_gives_no_rows(spark, model):
     assert fit_language_model(empty).predict(documents(spark, ["ba"])).collect() == [(0, "und", 0)]
 
 
-def test_the_kernel_counts_the_n_grams_that_two_texts_share():
+def plain_kernel(texts: list[str], landmarks: list[str]) -> np.ndarray:
     def spectrum(text: str) -> set[str]:
         plain = re.sub(r"[\W\d]", " ", f" {text.lower()} ")
         found = {plain[i : i + n] for n in (1, 2, 3, 4) for i in range(len(plain))}
         return {ngram for ngram in found if "  " not in ngram}
 
+    rows, columns = list(map(spectrum, texts)), list(map(spectrum, landmarks))
+    return np.array([[len(a & b) / (len(a) * len(b)) ** 0.5 for b in columns] for a in rows])
+
+
+def test_the_kernel_counts_the_n_grams_that_two_texts_share():
     landmarks, texts = ["banana band", "Süße 42 Nüsse"], ["bandana, NÜSSE!", "", "an an an"]
-    expected = [
-        len(a & b) / (len(a) * len(b)) ** 0.5
-        for a in map(spectrum, texts)
-        for b in map(spectrum, landmarks)
-    ]
-    assert _Landmarks(landmarks, 4).kernel(pa.array(texts)).ravel() == pytest.approx(expected)
+    kernel = _Landmarks(landmarks, 4).kernel(pa.array(texts))
+    assert kernel == pytest.approx(plain_kernel(texts, landmarks))
+
+
+def test_with_every_example_a_landmark_the_model_is_plain_kernel_ridge_regression(spark):
+    rng, languages = random.Random(3), list(SYLLABLES) * 8
+    # Texts of under 16 characters are one passage each.
+    examples = [prose(rng, 6, SYLLABLES[lang])[:15] for lang in languages]
+    rows = table(spark, zip(range(24), languages, examples), SCHEMA)
+    fitted = fit_language_model(rows, n_landmarks=24, ridge=0.3)
+
+    texts = [prose(rng, 4, " ".join(rng.sample(list(SYLLABLES.values()), 2))) for _ in range(30)]
+    targets = np.tile(np.eye(3), (8, 1))
+    weights = np.linalg.solve(plain_kernel(examples, examples) + 0.3 * np.eye(24), targets)
+    outputs = (plain_kernel(texts, examples) @ weights).clip(0)
+    _, winners, scores = zip(*sorted(fitted.predict(documents(spark, texts)).collect()))
+    assert list(winners) == [languages[best] for best in outputs.argmax(axis=1)]
+    assert scores == pytest.approx(outputs.max(axis=1) / outputs.sum(axis=1).clip(1), abs=1e-5)
 
 
 def test_examples_are_bounded_balanced_and_independent_of_partitioning(spark):

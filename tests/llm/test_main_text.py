@@ -3,9 +3,11 @@
 import random
 
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.linalg import Vectors
 
 from shirestats.llm.html_blocks import split_blocks
-from shirestats.llm.main_text import BlockTree, fit_block_tree, labelled_pages
+from shirestats.llm.main_text import FEATURES, BlockTree, fit_block_tree, labelled_pages
 from tests.llm.corpus import plan_of, prose, table
 
 SCHEMA = "page_id long, url string, html string"
@@ -58,6 +60,44 @@ def test_held_out_layouts_give_exactly_the_article(spark, tree, layout):
     assert extracted(spark, tree, pages) == articles
 
 
+def plain_features(blocks: list[tuple], place: int) -> dict[str, float]:
+    _, n_words, link_density, style, mark, furniture, zone_share, box_share = blocks[place]
+    before, after = blocks[max(place - 1, 0)], blocks[min(place + 1, len(blocks) - 1)]
+    return {
+        "words": n_words,
+        "link_density": link_density,
+        "previous_words": before[1],
+        "previous_link_density": before[2],
+        "next_words": after[1],
+        "next_link_density": after[2],
+        "is_title": int(style == "title"),
+        "is_paragraph": int(style == "paragraph"),
+        "content_mark": mark,
+        "furniture": furniture,
+        "standing": int(10 * zone_share * (1 if mark else box_share) + 0.5) / 10,
+    }
+
+
+def test_the_rule_keeps_what_the_fitted_tree_predicts_from_plain_features(spark, monkeypatch):
+    fitted, fit = [], DecisionTreeClassifier.fit
+    monkeypatch.setattr(
+        DecisionTreeClassifier, "fit", lambda *of: fitted.append(fit(*of)) or fitted[0]
+    )
+    tree, rng = fit_block_tree(labelled_pages(spark)), random.Random(2)
+    tags = "p p p h1 li div /div nav /nav article /article main /a".split() + ['a href="/"']
+    pages = [
+        "".join(f"<{t}>{prose(rng, rng.choice([0, 2, 9, 70]))} " for t in rng.choices(tags, k=9))
+        for _ in range(60)
+    ]
+
+    def main_text(blocks: list[tuple]) -> str:
+        rows = (plain_features(blocks, place) for place in range(len(blocks)))
+        verdicts = (fitted[0].predict(Vectors.dense([*map(row.get, FEATURES)])) for row in rows)
+        return " ".join(text for (text, *_), is_main in zip(blocks, verdicts) if is_main)
+
+    assert extracted(spark, tree, pages) == [main_text(split_blocks(page)) for page in pages]
+
+
 def test_empty_repeated_and_very_long_pages(spark, tree):
     paragraph = "one two three four five six seven eight nine ten."
     long_page = "<div>" * 5_000 + "<article>" + f"<p>{paragraph}" * 20_000

@@ -1,6 +1,7 @@
 """All addresses, numbers and codes here are made up for the tests."""
 
 import random
+from collections import defaultdict
 
 import pytest
 
@@ -66,6 +67,39 @@ def test_trust_spreads_round_by_round_and_spares_other_codes(spark, like_a_clust
         assert text[span.start : span.end] == text.split()[-1] and 0.7 <= span.confidence < 1
 
 
+def plain_bootstrap(mentions: list[tuple[str, str]], seeds: set, dates: set) -> dict[str, float]:
+    """The scores of accepted codes, for texts of one word and one value, with default settings."""
+    values_of = defaultdict(set)
+    for word, value in mentions:
+        values_of[word].add(value)
+        values_of[value[:4], len(value)].add(value)
+    accepted = {}
+    for _ in range(3):
+        scores, accepted = accepted | dict.fromkeys(seeds, 1), {}
+        for values in values_of.values():
+            known, codes = values & scores.keys(), values - seeds - dates
+            doubt = 0.5 + 0.1 * min(len(codes - known), len(known)) + 2 * len(values & dates)
+            confidence = round(sum(map(scores.get, known)) / (len(known) + doubt), 6)
+            if confidence >= 0.7 and len(known) >= 3:
+                accepted |= {code: max(confidence, accepted.get(code, 0)) for code in codes}
+    return accepted
+
+
+def test_scores_equal_those_of_a_plain_bootstrap_on_a_random_graph(spark):
+    rng = random.Random(3)
+    seeds = [f"u{i}@example.org" for i in range(40)]
+    dates = [f"2024-01-{day}" for day in range(10, 14)]
+    codes = [f"{prose(rng, 1)}_{i}" for i in range(60)]
+    words = [first + second for first in "pqrstuvw" for second in "bcdfghjk"]
+    mentions = [(word, value) for word in words for value in rng.sample(seeds + dates + codes, 4)]
+    texts = [" ".join(mention) for mention in mentions]
+    rows = find_personal_data(documents(spark, texts)).collect()
+    spans = ((texts[row.doc_id], span) for row in rows for span in row.spans)
+    found = {text[s.start : s.end]: s.confidence for text, s in spans if s.kind == "identifier"}
+    assert found == pytest.approx(plain_bootstrap(mentions, set(seeds), set(dates)), abs=1e-5)
+    assert 5 < len(found) < 50
+
+
 def test_a_source_full_of_secrets_loses_none(spark):
     rng = random.Random(2)
     # Made-up secrets, which share nothing with the addresses but chance neighbours.
