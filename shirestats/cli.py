@@ -1,15 +1,21 @@
-"""The command line: run jobs, import downloaded files, manage releases and locate tables."""
+"""The command line: run jobs, import and request downloads, manage releases and locate tables."""
 
 import argparse
 import inspect
 import sys
 from collections.abc import Sequence
 from dataclasses import fields, replace
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.errors import AnalysisException
 
 from shirestats.jobs import JOBS, PACKAGES
+from shirestats.plans.loading.requests import (
+    Answers,
+    listed_series_requests,
+    request_employment,
+    request_series,
+)
 from shirestats.plans.marts.releases import Releases
 from shirestats.session import build_session
 from shirestats.settings import Settings
@@ -79,9 +85,30 @@ def _parser() -> argparse.ArgumentParser:
     restore.set_defaults(command=_restore)
     for command in (release, rollback, restore):
         command.add_argument("--output", required=True, help="the folder of the published tables")
+    _add_requests(commands.add_parser("request", help="read figures from an archive of raw files"))
     return parser
 
 
+def _add_requests(request: argparse.ArgumentParser) -> None:
+    feeds = request.add_subparsers(required=True)
+    employment = feeds.add_parser("employment", help="by year, quarter and industry")
+    employment.add_argument("--years", type=int, nargs="+", metavar="YEAR", help="default: all")
+    employment.add_argument("--quarter", help="1 to 4, or a for the annual file; default: all")
+    employment.add_argument("--industry", help="default: all")
+    employment.set_defaults(command=_request_employment)
+
+    series = feeds.add_parser("series", help="by id, between two dates")
+    series.add_argument("ids", nargs="+", metavar="ID")
+    series.add_argument("--first", type=date.fromisoformat, default=date.min, metavar="DATE")
+    series.add_argument("--last", type=date.fromisoformat, default=date.max, metavar="DATE")
+    series.add_argument("--annual", action="store_true", help="give the mean of each year")
+    series.set_defaults(command=_request_series)
+    for command in (employment, series):
+        command.add_argument("--archive", required=True, help="such as <output>/archive/series")
+        command.add_argument("--output", required=True, help="the folder for the answers")
+        command.add_argument("--show", type=int, default=0, metavar="N", help="print N rows")
+
+
 def _add_year_options(command: argparse.ArgumentParser) -> None:
     for setting in fields(Settings):
         flag = f"--{setting.name.replace('_', '-')}"
@@ -132,6 +159,29 @@ def _import(arguments: argparse.Namespace) -> None:
     print(f"{added} responses added")
 
 
+def _request_employment(arguments: argparse.Namespace) -> None:
+    wanted = arguments.years, arguments.quarter, arguments.industry
+    answers = request_employment(build_session(), arguments.archive, *wanted, arguments.output)
+    _store_answers(answers, arguments)
+
+
+def _request_series(arguments: argparse.Namespace) -> None:
+    wanted = arguments.ids, arguments.first, arguments.last, arguments.annual
+    requests = listed_series_requests(build_session(), *wanted)
+    answers = request_series(arguments.archive, requests, arguments.output)
+    _store_answers(answers, arguments)
+    for request in answers.unanswered.sort("series_id").collect():
+        print(f"no observations of {request.series_id}")
+
+
+def _store_answers(answers: Answers, arguments: argparse.Namespace) -> None:
+    table = Table(answers.rows.sparkSession, f"{arguments.output}/answers")
+    rows, n_set_aside = table.overwrite(answers.rows), answers.quarantine.count()
+    print(f"{rows.count()} rows and {n_set_aside} in quarantine, written under {table.location()}")
+    if arguments.show:
+        rows.show(arguments.show, truncate=False)
+
+
 def _release(arguments: argparse.Namespace) -> None:
     spark, settings = build_session(), Settings(**_given_years(arguments))
     releases = Releases(spark, arguments.output)

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -108,29 +109,29 @@ def request_series(
     return SeriesAnswers(rows, quarantined(parsed), unanswered)
 
 
-def dashboard_series_requests(inputs: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
-    """The series that the three tables need, as requests labelled by ``geo_level``."""
+def listed_series_requests(
+    spark: SparkSession,
+    series_ids: Iterable[str],
+    first_date: date = date.min,
+    last_date: date = date.max,
+    annual: bool = False,
+) -> DataFrame:
+    """Requests for a few named series between the same two dates, for :func:`request_series`."""
+    if last_date < first_date:
+        raise ValueError(f"the last date, {last_date}, lies before the first")
+    return _requests(_id_rows(spark, series_ids), f"DATE'{first_date}'", annual, last_date)
 
-    def requests(ids: DataFrame, first_year: str | int, annual: bool) -> DataFrame:
-        monthly = (codes.NATIONAL_SERIES[measure] for measure in codes.MONTHLY_NATIONAL_MEASURES)
-        per_year = codes.VALUES_PER_YEAR[codes.MONTHLY]
-        terms = named(
-            first_date=f"make_date({first_year}, 1, 1)",
-            last_date="DATE'9999-12-31'",
-            annual=str(annual),
-            values_needed=f"IF({one_of('series_id', monthly)}, {per_year}, 1)",
-        )
-        return ids.where("series_id IS NOT NULL").select("series_id", *terms)
 
+def dashboard_series_requests(inputs: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
+    """The series that the three tables need, as requests labelled by ``geo_level``."""
     county_years = county_series_years(settings)
-    national_ids = ", ".join(map(literal, codes.NATIONAL_SERIES.values()))
-    nation = inputs.spark.sql(f"SELECT explode(array({national_ids})) AS series_id")
-    counties = county_series_ids(inputs, county_years)
-    states = state_series_ids(inputs, codes.STATE_SERIES)
+    county_start = f"make_date({label_of('measure', county_years)}, 1, 1)"
+    start = f"make_date({settings.history_from}, 1, 1)"
+    nation = _id_rows(inputs.spark, codes.NATIONAL_SERIES.values())
     levels = {
-        "county": requests(counties, label_of("measure", county_years), annual=False),
-        "state": requests(states, settings.history_from, annual=True),
-        "national": requests(nation, settings.history_from, annual=True),
+        "county": _requests(county_series_ids(inputs, county_years), county_start, annual=False),
+        "state": _requests(state_series_ids(inputs, codes.STATE_SERIES), start, annual=True),
+        "national": _requests(nation, start, annual=True),
     }
     return stack_tagged(levels, "geo_level")
 
@@ -166,6 +167,24 @@ def series_archive_requests(
     return rows.select("geo_level", "series_id", "date", "n_values", "obs_value")
 
 
+def _id_rows(spark: SparkSession, series_ids: Iterable[str]) -> DataFrame:
+    listed = f"CAST(array({', '.join(map(literal, series_ids))}) AS ARRAY<STRING>)"
+    return spark.sql(f"SELECT explode({listed}) AS series_id")
+
+
+def _requests(ids: DataFrame, first_date: str, annual: bool, last: date = date.max) -> DataFrame:
+    """A request per ``series_id``. The year of a monthly series needs all twelve values."""
+    monthly = (codes.NATIONAL_SERIES[measure] for measure in codes.MONTHLY_NATIONAL_MEASURES)
+    per_row = codes.VALUES_PER_YEAR[codes.MONTHLY] if annual else 1
+    terms = named(
+        first_date=first_date,
+        last_date=f"DATE'{last}'",
+        annual=str(annual),
+        values_needed=f"IF({one_of('series_id', monthly)}, {per_row}, 1)",
+    )
+    return ids.where("series_id IS NOT NULL").select("series_id", *terms)
+
+
 def _kept(parsed: DataFrame, output_dir: str | None) -> DataFrame:
     if output_dir is None:
         return parsed

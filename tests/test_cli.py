@@ -4,9 +4,13 @@ from pathlib import Path
 
 from shirestats.cli import main
 from shirestats.jobs import JOBS
+from shirestats.sources.archives import EmploymentArchive, SeriesArchive
 from shirestats.storage.files import exactly
 from shirestats.storage.tables import Table
 from tests.compare import assert_same_rows
+from tests.folders import fetched, jan
+from tests.test_response_store import saved
+from tests.test_updates import series_payload
 
 
 def test_list_shows_every_job(capsys):
@@ -60,3 +64,27 @@ def test_downloaded_files_are_imported_once_and_parsed(spark, tmp_path, output_d
         Table(spark, f"{output_dir}/results/read_county_list").read().drop("response_id"),
         [("01001", "Peñasco", "AA", datetime(2001, 9, 9, 1, 46, 40))],
     )
+
+
+def test_series_are_requested_by_id_and_dates(spark, tmp_path, output_dir, capsys):
+    archive, payload = str(tmp_path / "archive"), series_payload({1990: 1, 2020: 2, 2021: 3})
+    response = (1, "series", "series/series_id=A", fetched(1), 200, payload)
+    SeriesArchive(spark, archive).add(saved(spark, tmp_path, [response]))
+    request = ["request", "series", "A", "B", "--archive", archive, "--output", output_dir]
+    assert main([*request, "--last", "2020-01-01"]) == 0
+    assert capsys.readouterr().out.endswith("no observations of B\n")
+    answers = Table(spark, f"{output_dir}/answers").read()
+    assert_same_rows(answers.select("date", "obs_value"), [(jan(1990), 1), (jan(2020), 2)])
+    assert main([*request, "--first", "2021-01-01", "--last", "2020-01-01"]) == 1
+
+
+def test_employment_is_requested_by_year(spark, tmp_path, output_dir, capsys):
+    archive, text = str(tmp_path / "archive"), "area_fips,own_code,annual_avg_emplvl\nA,0,5\nx"
+    paths = {year: f"employment/year={year}/qtr=a/industry=10" for year in (2020, 2021)}
+    responses = [(year, "employment", at, fetched(1), 200, text) for year, at in paths.items()]
+    EmploymentArchive(spark, archive).add(saved(spark, tmp_path, responses))
+    folders = ["--archive", archive, "--output", output_dir]
+    assert main(["request", "employment", "--years", "2021", "--quarter", "A", *folders]) == 0
+    assert capsys.readouterr().out.startswith("1 rows and 1 in quarantine")
+    answers = Table(spark, f"{output_dir}/answers").read()
+    assert_same_rows(answers.select("data_year", "annual_avg_emplvl"), [(2021, 5)])
