@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shirestats.functions.expressions import named, one_of
+from shirestats.functions.expressions import named
 from shirestats.operators.panels import stack
+from shirestats.storage.files import exactly
+from shirestats.storage.slots import MIN_BUCKETS, Footprint, Placement, buckets_for
 from shirestats.storage.tables import Table, no_check
 
 MAX_LAYERS = 8
-BUCKETS = 16
-SLOTS_PER_BUCKET = 64
+# A layer with more than the least number of buckets states their number in this file.
+_BUCKET_COUNT = "_buckets"
 
 
 class GrowingTable(Table):
@@ -22,8 +24,9 @@ class GrowingTable(Table):
     through ``shrink``. A large old layer joins in only when the later ones have reached its size,
     so the cost of writing follows the deliveries and not the table.
 
-    With ``cluster_by``, a hash of those columns gives each row a slot. A layer has one folder per
-    bucket of slots, with files sorted by slot, so that :meth:`read_near` skips most of it.
+    With ``cluster_by`` in place of ``partition_by``, a hash of those columns puts each row into one
+    of a layer's buckets. Their number grows with the layer, so what :meth:`read_near` reads follows
+    the rows that are looked up and not the table.
     """
 
     def __init__(
@@ -34,20 +37,29 @@ class GrowingTable(Table):
         shrink: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         cluster_by: Sequence[str] = (),
     ) -> None:
-        super().__init__(spark, path, [*partition_by, "bucket"] if cluster_by else partition_by)
+        if partition_by and cluster_by:
+            raise ValueError("a table takes either partition_by or cluster_by")
+        super().__init__(spark, path, ["bucket"] if cluster_by else partition_by)
         self._shrink = shrink
-        hashed = f"pmod(xxhash64({', '.join(cluster_by)}), {BUCKETS * SLOTS_PER_BUCKET})"
-        self._slot = hashed if cluster_by else None
+        self._cluster_by = list(cluster_by)
 
     def read_near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows in the slots of ``rows``, which include all with equal ``cluster_by``."""
-        slots = [slot for (slot,) in rows.selectExpr(self._slot).distinct().collect()]
-        buckets = {slot // SLOTS_PER_BUCKET for slot in slots}
-        near = f"{one_of('bucket', buckets)} AND {one_of('slot', slots)}"
+        """All stored rows that equal one of ``rows`` in ``cluster_by``, and some that lie nearby.
+
+        Only the buckets of ``rows`` are listed and opened.
+        """
         version = self._required()
-        placed = StructType.fromJson(version.schema).add("slot", "long").add("bucket", "long")
-        layers = (self._read_layer(name, placed.jsonValue()) for name in version.layers)
-        return self._combine([layer.where(near).drop("slot", "bucket") for layer in layers])
+        counts = {layer: self._bucket_count(layer) for layer in version.layers}
+        footprint = Footprint(rows, Placement(self._cluster_by, max(counts.values())))
+        schema = StructType.fromJson(version.schema).add("slot", "long")
+        parts = []
+        for layer, n_buckets in counts.items():
+            wanted = {f"bucket={bucket}" for bucket in footprint.buckets(n_buckets)}
+            present = sorted(wanted.intersection(self.folder.names(layer)))
+            paths = (exactly(self.folder.locate(f"{layer}/{name}")) for name in present)
+            stored = self.spark.read.schema(schema).parquet(*paths)
+            parts.append(stored.where(footprint.condition(n_buckets)).drop("slot"))
+        return self._combine(parts)
 
     def read_partition(self, value: str) -> DataFrame:
         """The rows with one value of the first partition column. No other folder is listed."""
@@ -64,26 +76,39 @@ class GrowingTable(Table):
         previous, schema = self.current(), rows.schema.jsonValue()
         written = self._write_layer(rows)
         check()
+        written = self._with_enough_buckets(written, schema)
         layers = [*previous.layers, written] if previous else [written]
         if len(layers) > MAX_LAYERS:
             layers = self._fold_newest(layers, schema)
         self.commit(layers, rows.schema, stamp=stamp or previous and previous.stamp, after=previous)
         return self._read_layer(written, schema)
 
-    def _write_layer(self, rows: DataFrame, **options) -> str:
-        if self._slot:
-            place = named(slot=self._slot, bucket=f"{self._slot} DIV {SLOTS_PER_BUCKET}")
-            # Rebalancing, unlike repartitioning, splits a crowded bucket over several tasks.
-            placed = rows.select("*", *place).hint("rebalance", "bucket")
-            rows = placed.sortWithinPartitions(*self.partition_by, "slot")
-        return super()._write_layer(rows, **options)
+    def _write_layer(self, rows: DataFrame, n_buckets: int = MIN_BUCKETS, **options) -> str:
+        if not self._cluster_by:
+            return super()._write_layer(rows, **options)
+        name = super()._write_layer(Placement(self._cluster_by, n_buckets).arrange(rows), **options)
+        if n_buckets > MIN_BUCKETS:
+            self.folder.create_text(f"{name}/{_BUCKET_COUNT}", str(n_buckets))
+        return name
+
+    def _bucket_count(self, layer: str) -> int:
+        note = f"{layer}/{_BUCKET_COUNT}"
+        return int(self.folder.read_text(note)) if self.folder.exists(note) else MIN_BUCKETS
+
+    def _with_enough_buckets(self, delivery: str, schema: dict) -> str:
+        """A delivery's size is known only once it is written, so a large one is written again."""
+        n_buckets = buckets_for(self.folder.size(delivery)) if self._cluster_by else MIN_BUCKETS
+        if n_buckets == MIN_BUCKETS:
+            return delivery
+        return self._write_layer(self._read_layer(delivery, schema), n_buckets)
 
     def _fold_newest(self, layers: list[str], schema: dict) -> list[str]:
         sizes = [self.folder.size(name) for name in layers]
         last = len(layers) - 2
         first = next((i for i in range(last) if sizes[i] <= sum(sizes[i + 1 :])), last)
         folded = self._combine([self._read_layer(name, schema) for name in layers[first:]])
-        return [*layers[:first], self._write_layer(self._shrink(folded))]
+        n_buckets = buckets_for(sum(sizes[first:]))
+        return [*layers[:first], self._write_layer(self._shrink(folded), n_buckets)]
 
     def _combine(self, layers: Sequence[DataFrame]) -> DataFrame:
         return stack(layers)
