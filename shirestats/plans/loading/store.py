@@ -38,6 +38,15 @@ class ResponseStore:
         loads = {n: partial(ledger.add, responses, run_no) for n, ledger in self._ledgers.items()}
         run_together(self.spark, loads)
 
+    def forget(self, responses: DataFrame) -> None:
+        """Undo the loading of each given ``response_id``, such as that of a faulty download.
+
+        The figures that it had won fall back on the other responses. A later run that is given the
+        id loads it anew, which is how a repaired payload gets in.
+        """
+        steps = {name: partial(ledger.forget, responses) for name, ledger in self._ledgers.items()}
+        run_together(self.spark, steps)
+
     def rows(self, feed: str) -> DataFrame:
         """A feed's stored table, which equals a fresh parse of all loaded responses."""
         return self._ledgers[feed].read()

@@ -57,16 +57,22 @@ class ResponseLedger:
             self.table.append(*self._load_of(responses, load_no))
 
     def mirror(self, responses: DataFrame) -> None:
-        """Hold exactly these responses. All are parsed anew only if a recorded one has gone."""
+        """Hold exactly these responses. All are parsed anew only if the variant has changed."""
         responses = responses.where(self._of_feed)
-        if (
-            self._state().get("variant") == self._variant
-            and self.record().join(responses, _ENVELOPE, "left_anti").isEmpty()
-        ):
+        if self._state().get("variant") == self._variant:
+            self._drop(self.record().join(responses, _ENVELOPE, "left_anti"))
             self.add(responses)
         else:
             self.table.overwrite(*self._load_of(responses))
 
+    def forget(self, responses: DataFrame) -> None:
+        """Take out, in one step, the rows, quarantine and record of each given ``response_id``.
+
+        The other responses' rows are copied and not parsed again. Unknown ids change nothing.
+        """
+        if self.table.exists():
+            self._drop(self.record().join(responses, "response_id", "left_semi"))
+
     def read(self, after_load: int = 0) -> DataFrame:
         """The good rows, or only those of the loads after a given one."""
         rows = self.table.read_partition("accepted").where(f"load_no > {after_load}")
@@ -84,6 +90,14 @@ class ResponseLedger:
         version = self.table.current()
         return json.loads(version.stamp) if version else {}
 
+    def _drop(self, recorded: DataFrame) -> None:
+        if recorded.isEmpty():
+            return
+        key, stored = ["response_id"], self.table.read()
+        gone = checkpoint(recorded.select(*key).distinct())
+        kept = lookup(stored, gone, key, stored.columns, "left_anti")
+        self.table.overwrite(kept, self.table.current().stamp)
+
     def _unrecorded(self, responses: DataFrame) -> DataFrame | None:
         """Ids are compared first, so that recorded payloads are skipped or dropped at the scan."""
         key = ["response_id"]
