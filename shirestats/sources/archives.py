@@ -5,6 +5,7 @@ names may be added by hand; they count as fetched when they were last modified.
 the parsers give for the same payloads, good and bad rows in one frame.
 """
 
+from codecs import BOM_UTF8
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,16 +16,22 @@ from shirestats.functions.text import folder_value
 from shirestats.operators.bloom import bloom_filtered
 from shirestats.operators.lookups import lookup
 from shirestats.sources import parsers
-from shirestats.sources.downloads import file_envelope
+from shirestats.sources.downloads import file_envelope, list_downloads
 from shirestats.sources.responses import text_records, unusable
 from shirestats.storage.files import Folder, exactly
-from shirestats.storage.raw_files import write_files
+from shirestats.storage.raw_files import copy_files, write_files
 from shirestats.storage.workspace import checkpoint
 
 SERIES_SHARDS = 64
+# Up to so many series are looked up folder by folder. A longer list has its shards listed by tasks.
+MAX_NAMED_FOLDERS = 32
 _FILE_STEM = "concat(translate(string(fetched_at), ' :', 'T-'), '_', response_id)"
 _FILE_NAME = literal(r"\A(\d{4}-\d\d-\d\d)T(\d\d)-(\d\d)-([\d.]+)_(-?\d+)\..+\z")
 _EMPLOYMENT_REQUEST = r"\Aemployment/(year=\d{4}/qtr=[a-z0-9]+/industry=[0-9-]+)(?:/|\z)"
+_EMPLOYMENT_FOLDERS = f"regexp_extract(request_path, {literal(_EMPLOYMENT_REQUEST)}, 1)"
+_SERIES_FOLDERS = "concat('shard=', shard, '/series=', series)"
+# The endings by which Spark's text reader knows to unpack a file.
+_COMPRESSION = literal(r"(\.gz|\.bz2)\z")
 # File systems allow names of 255 bytes.
 _LONGEST_FOLDER_VALUE = 200
 
@@ -35,14 +42,21 @@ class _Archive:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark, self.folder = spark, Folder(spark, path)
 
+    def _copy(self, files: DataFrame, downloads: str, folders: str, ending: str) -> None:
+        """Copy listed downloads to the names that they would get as imported responses."""
+        packed = f"regexp_extract(source, {_COMPRESSION}, 1)"
+        name = f"concat({folders}, '/', {_FILE_STEM}, '{ending}', {packed})"
+        moves = files.select("source", *named(name=name))
+        copy_files(moves, Folder(self.spark, downloads), self.folder, without=BOM_UTF8)
+
     def _read_text(self, wanted: Iterable[str] | None, **options) -> DataFrame:
-        """``value``, the folders' values and ``file``. Only the wanted top folders are listed."""
+        """``value``, the folders' values and ``file``. Only the wanted subfolders are listed."""
         if not self.folder.exists(""):
             raise FileNotFoundError(f"there is no archive at {self.folder.path}")
-        top = f"{self.FOLDERS[0]}="
-        names = {name for name in self.folder.names() if name.startswith(top)}
-        if wanted is not None:
-            names &= {top + value for value in wanted}
+        if wanted is None:
+            names = [name for name in self.folder.names() if name.startswith(f"{self.FOLDERS[0]}=")]
+        else:
+            names = filter(self.folder.exists, wanted)
         schema = ", ".join(f"{column} string" for column in ("value", *self.FOLDERS))
         reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
         paths = [exactly(self.folder.locate(name)) for name in sorted(names)]
@@ -60,13 +74,23 @@ class EmploymentArchive(_Archive):
         """File the usable employment responses, and return the others as quarantine rows."""
         first_line = _without_return(r"substring_index(payload, '\n', 1)")
         opened = parsers.with_employment_layout(text_records(responses, "employment"), first_line)
-        folders = f"regexp_extract(request_path, {literal(_EMPLOYMENT_REQUEST)}, 1)"
-        misplaced = f"CASE WHEN {folders} = '' THEN 'bad_request_path' END"
+        misplaced = f"CASE WHEN {_EMPLOYMENT_FOLDERS} = '' THEN 'bad_request_path' END"
         judged = opened.withColumn("reason", F.expr(f"coalesce(reason, {misplaced})"))
-        files = named(name=f"concat({folders}, '/', {_FILE_STEM}, '.csv')", content="payload")
-        write_files(judged.where("reason IS NULL").select(*files), self.folder)
+        name = f"concat({_EMPLOYMENT_FOLDERS}, '/', {_FILE_STEM}, '.csv')"
+        files = judged.where("reason IS NULL").select(*named(name=name, content="payload"))
+        write_files(files, self.folder)
         return unusable(judged)
 
+    def add_files(self, downloads: str) -> DataFrame:
+        """Copy in a download folder's employment files, of any size, without parsing them.
+
+        Returns as quarantine rows those whose folders name no year, quarter and industry.
+        """
+        files = list_downloads(self.spark, downloads).where("feed = 'employment'")
+        is_placed = f"{_EMPLOYMENT_FOLDERS} <> ''"
+        self._copy(files.where(is_placed), downloads, _EMPLOYMENT_FOLDERS, ".csv")
+        return _misplaced(files.where(f"NOT {is_placed}"))
+
     def scan(
         self,
         years: Iterable[int] | None = None,
@@ -84,8 +108,9 @@ class EmploymentArchive(_Archive):
         wanted = ["true" if years is None else one_of("year", years)]
         wanted += [] if quarter is None else [f"qtr = {literal(str(quarter).lower())}"]
         wanted += [] if industry is None else [f"industry = {literal(str(industry))}"]
+        folders = None if years is None else [f"year={year}" for year in years]
         lines = (
-            self._read_text(years, lineSep="\n")
+            self._read_text(folders, lineSep="\n")
             .where(" AND ".join(wanted))
             .select("*", *named(request_path="file.file_path", record=_without_return("value")))
         )
@@ -120,22 +145,34 @@ class SeriesArchive(_Archive):
         series = responses.where("feed = 'series'").select(
             "*", *named(series_id=folder_value("request_path", "series_id"))
         )
-        name = f"concat('shard=', shard, '/series=', series, '/', {_FILE_STEM}, '.json')"
+        name = f"concat({_SERIES_FOLDERS}, '/', {_FILE_STEM}, '.json')"
         arrived = _with_series_folders(series.where("http_status = 200 AND series_id IS NOT NULL"))
         write_files(arrived.select(*named(name=name, content="payload")), self.folder)
         return unusable(series.select("*", *named(reason=reason)))
 
+    def add_files(self, downloads: str) -> DataFrame:
+        """Copy in a download folder's series files. Returns those that name no series."""
+        files = list_downloads(self.spark, downloads).where("feed = 'series'")
+        files = files.select("*", *named(series_id=folder_value("request_path", "series_id")))
+        placed = _with_series_folders(files.where("series_id IS NOT NULL"))
+        self._copy(placed, downloads, _SERIES_FOLDERS, ".json")
+        return _misplaced(files.where("series_id IS NULL"))
+
     def scan(self, listed: DataFrame) -> DataFrame:
         """The observations, of any date, in the files of the listed ``series_id``.
 
-        A Bloom filter of the list prunes the folders at run time, whatever its length, and an exact
-        join follows before any file is parsed. Files are read as text and given to the payload
-        parser, because Spark's JSON source would overlook whatever follows a first value.
+        For a few series, no other folder is even listed. A Bloom filter of the list prunes the
+        folders at run time, whatever its length, and an exact join follows before any file is
+        parsed. Files are read as text and given to the payload parser, because Spark's JSON source
+        would overlook whatever follows a first value.
         """
         wanted = checkpoint(_with_series_folders(listed.select("series_id").dropna().distinct()))
         sizes = dict(wanted.groupBy("shard").count().collect())
-        files = self._read_text(sizes, wholetext=True)
-        likely = bloom_filtered(files, wanted, ["series"], sum(sizes.values()))
+        n_wanted, folders = sum(sizes.values()), [f"shard={shard}" for shard in sizes]
+        if n_wanted <= MAX_NAMED_FOLDERS:
+            folders = [row[0] for row in wanted.selectExpr(_SERIES_FOLDERS).collect()]
+        files = self._read_text(folders, wholetext=True)
+        likely = bloom_filtered(files, wanted, ["series"], n_wanted)
         responses = lookup(likely, wanted, self.FOLDERS, ["file.file_name"]).select(
             *_envelope(),
             *named(
@@ -148,6 +185,11 @@ class SeriesArchive(_Archive):
         return parsers.parse_series(responses, first_year=0)
 
 
+def _misplaced(files: DataFrame) -> DataFrame:
+    """Listed downloads as quarantine rows, each with its path as the rejected text."""
+    return unusable(files.select("*", *named(reason="'bad_request_path'", payload="source")))
+
+
 def _headers(lines: DataFrame) -> DataFrame:
     """Per file its envelope and ``heading``: the first line, or nothing if that is no header.
 

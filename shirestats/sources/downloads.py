@@ -17,19 +17,18 @@ def read_downloads(spark: SparkSession, folder: str) -> DataFrame:
     of its path and that time, so reading the folder again gives the same ids. Files of zero bytes
     are skipped, which leaves their requests open.
     """
-    request_path = f"regexp_extract(path, {literal(_REQUEST_PATH)}, 1)"
-    envelope = file_envelope("path", "modificationTime")
     text = "make_valid_utf8(CAST(content AS STRING))"
-    return all_files(spark, [folder]).select(
-        *named(
-            response_id=envelope["response_id"],
-            feed=f"substring_index({request_path}, '/', 1)",
-            request_path=request_path,
-            fetched_at=envelope["fetched_at"],
-            http_status="200",
-            payload=f"regexp_replace({text}, {literal(_BYTE_ORDER_MARK)}, '')",
-        )
-    )
+    payload = f"regexp_replace({text}, {literal(_BYTE_ORDER_MARK)}, '')"
+    return _described_files(spark, folder, payload=payload)
+
+
+def list_downloads(spark: SparkSession, folder: str) -> DataFrame:
+    """As :func:`read_downloads`, but no file is opened.
+
+    In place of its payload, a row has the file's path within the folder as ``source``.
+    """
+    start = len(Folder(spark, folder).qualified().rstrip("/")) + 2
+    return _described_files(spark, folder, source=f"substr(path, {start})")
 
 
 def file_envelope(path: str, modified: str) -> dict[str, str]:
@@ -58,3 +57,18 @@ def import_downloads(inputs: Inputs, downloads: str) -> int:
     new = read_downloads(spark, downloads).join(known, "response_id", "left_anti")
     new.write.parquet(path, mode="append", partitionBy=["feed"] if by_feed else [])
     return inputs.reopened()["saved_responses"].count() - n_known
+
+
+def _described_files(spark: SparkSession, folder: str, **further: str) -> DataFrame:
+    request_path = f"regexp_extract(path, {literal(_REQUEST_PATH)}, 1)"
+    envelope = file_envelope("path", "modificationTime")
+    return all_files(spark, [folder]).select(
+        *named(
+            response_id=envelope["response_id"],
+            feed=f"substring_index({request_path}, '/', 1)",
+            request_path=request_path,
+            fetched_at=envelope["fetched_at"],
+            http_status="200",
+            **further,
+        )
+    )

@@ -1,11 +1,14 @@
-"""Writing values as files of their own, byte for byte.
+"""Writing values as files of their own, and copying files, byte for byte.
 
 Spark's writers choose their own file names and end every row with a separator, so here the tasks
-write through PyArrow's file systems instead. They must be able to reach the folder's URI.
+write through PyArrow's file systems instead. They must be able to reach the folders' URIs.
+
+A file appears whole or not at all, and one that exists is left alone. A stopped job or a lost task
+can therefore simply run again.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from uuid import uuid4
 
 import pyarrow as pa
@@ -14,20 +17,42 @@ from pyspark.sql import DataFrame
 
 from shirestats.storage.files import Folder
 
+BLOCK_BYTES = 8 << 20
+
 
 def write_files(files: DataFrame, folder: Folder) -> int:
-    """Write each row's ``content`` under its relative ``name``; return how many files were added.
+    """Write each row's ``content`` under its relative ``name``; return how many files are new."""
+    contents = files.selectExpr("name", "binary(coalesce(content, ''))")
+    return _add_files(contents, folder, lambda content: [content])
+
 
-    A file appears whole or not at all, and one that exists is left alone. A stopped job or a lost
-    task can therefore simply run again.
+def copy_files(files: DataFrame, origin: Folder, folder: Folder, without: bytes = b"") -> int:
+    """Copy each row's ``source`` to its ``name``, and return how many files are new.
+
+    Both are relative to their folders. A task holds one block at a time, whatever a file's size.
+    A file that starts with the bytes ``without`` loses them.
     """
+    uri, block_bytes = _arrow_uri(origin), BLOCK_BYTES
+
+    def blocks_of(source: str) -> Iterator[bytes]:
+        system, root = FileSystem.from_uri(uri)
+        with system.open_input_stream(f"{root}/{source}", compression=None) as stream:
+            yield stream.read(block_bytes).removeprefix(without)
+            while block := stream.read(block_bytes):
+                yield block
+
+    return _add_files(files.select("name", "source"), folder, blocks_of)
+
+
+def _add_files(files: DataFrame, folder: Folder, blocks_of: Callable[..., Iterable[bytes]]) -> int:
+    """``files`` has two columns: a name, and the value from which ``blocks_of`` gives the bytes."""
     folder.make("")
-    uri = re.sub("^s3[an]:", "s3:", folder.uri())
+    uri = _arrow_uri(folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (system, root), n_added = FileSystem.from_uri(uri), 0
         for batch in batches:
-            for name, content in zip(batch["name"].to_pylist(), batch["content"]):
+            for name, value in zip(batch[0].to_pylist(), batch[1]):
                 path = f"{root}/{name}"
                 if system.get_file_info(path).is_file:
                     continue
@@ -35,10 +60,14 @@ def write_files(files: DataFrame, folder: Folder) -> int:
                 draft = f"{parent}/.{uuid4().hex}.draft"
                 system.create_dir(parent)
                 with system.open_output_stream(draft) as stream:
-                    stream.write(content.as_py())
+                    for block in blocks_of(value.as_py()):
+                        stream.write(block)
                 system.move(draft, path)
                 n_added += 1
         yield pa.record_batch({"n_added": [n_added]})
 
-    contents = files.selectExpr("name", "binary(coalesce(content, '')) AS content")
-    return contents.mapInArrow(write, "n_added bigint").groupBy().sum().first()[0] or 0
+    return files.mapInArrow(write, "n_added bigint").groupBy().sum().first()[0] or 0
+
+
+def _arrow_uri(folder: Folder) -> str:
+    return re.sub("^s3[an]:", "s3:", folder.uri())

@@ -8,6 +8,7 @@ import pytest
 
 from shirestats import Inputs
 from shirestats.plans.loading.requests import request_employment, request_series
+from shirestats.sources import archives
 from shirestats.sources.archives import EmploymentArchive, SeriesArchive
 from shirestats.sources.parsers import parse_employment, parse_series
 from shirestats.sources.responses import accepted, quarantined
@@ -81,10 +82,11 @@ def test_several_tasks_read_one_file_by_its_own_header(
     assert_same_rows(quarantined(lines).select("reason"), [("no_data",)])
 
 
-@pytest.mark.parametrize("threshold", ["10m", "-1"])
+@pytest.mark.parametrize("threshold, n_named", [("10m", 0), ("-1", 0), ("10m", 3)])
 def test_a_series_request_opens_only_its_own_files(
-    spark, tmp_path, output_dir, settings_of, threshold
+    spark, tmp_path, output_dir, settings_of, monkeypatch, threshold, n_named
 ):
+    monkeypatch.setattr(archives, "MAX_NAMED_FOLDERS", n_named)
     odd_id = "é %41*=" + "x" * 300
     halves = """{"observations": [
         {"date": "2020-01-01", "value": "1"}, {"date": "2020-07-01", "value": "4"}, {}]}"""
