@@ -90,11 +90,10 @@ def request_series(
     With an ``output_dir``, the parsed rows, quarantine and unanswered requests are stored there.
     """
     spark, asked = requests.sparkSession, requests.distinct()
-    parsed = _kept(SeriesArchive(spark, archive).scan(asked), output_dir)
-    observations = winning_rows(accepted(parsed), SERIES_LOG.figure, [SERIES_LOG.value])
+    observations = archived_observations(archive, asked, output_dir)
     needed = "coalesce(values_needed, 1)" if "values_needed" in asked.columns else 1
     found = (
-        observations.select(*SERIES_LOG.figure, SERIES_LOG.value)
+        observations.rows.select(*SERIES_LOG.figure, SERIES_LOG.value)
         .join(asked, "series_id")
         .where("obs_date BETWEEN first_date AND last_date")
     )
@@ -106,7 +105,16 @@ def request_series(
     unanswered = asked.subtract(found.select(*asked.columns))
     if output_dir:
         unanswered = Table(spark, f"{output_dir}/unanswered").overwrite(unanswered)
-    return SeriesAnswers(rows, quarantined(parsed), unanswered)
+    return SeriesAnswers(rows, observations.quarantine, unanswered)
+
+
+def archived_observations(
+    archive: str, listed: DataFrame, output_dir: str | None = None
+) -> Answers:
+    """The winning value for every date of each listed ``series_id``, and its response."""
+    parsed = _kept(SeriesArchive(listed.sparkSession, archive).scan(listed), output_dir)
+    winners = winning_rows(accepted(parsed), SERIES_LOG.figure, [SERIES_LOG.value])
+    return Answers(winners, quarantined(parsed))
 
 
 def listed_series_requests(

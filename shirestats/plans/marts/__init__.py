@@ -5,6 +5,7 @@ from shirestats.plans.marts.corrections import apply_district_corrections
 from shirestats.plans.marts.county import county_mart
 from shirestats.plans.marts.district import district_mart
 from shirestats.plans.marts.extracts import county_benchmarks, county_latest_scorecard
+from shirestats.plans.marts.from_archives import refresh_marts_from_archives
 from shirestats.plans.marts.from_responses import (
     county_mart_from_responses,
     national_mart_from_responses,
@@ -17,7 +18,7 @@ from shirestats.plans.marts.refresh import (
     refresh_all_marts,
     refresh_marts_with_downloads,
 )
-from shirestats.plans.marts.releases import dashboard_releases
+from shirestats.plans.marts.releases import dashboard_releases, release_differences
 from shirestats.plans.marts.revisions import county_mart_apply_revisions
 from shirestats.plans.marts.state import state_mart
 
@@ -36,7 +37,9 @@ __all__ = [
     "national_mart",
     "national_mart_from_responses",
     "refresh_all_marts",
+    "refresh_marts_from_archives",
     "refresh_marts_with_downloads",
+    "release_differences",
     "state_mart",
     "state_mart_from_responses",
 ]

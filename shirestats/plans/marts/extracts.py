@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from shirestats.functions.dates import since
 from shirestats.functions.expressions import literal, named, rows_of
 from shirestats.operators.joins import salted_join
+from shirestats.operators.panels import stack
 from shirestats.plans.marts.amendments import amended
-from shirestats.plans.marts.catalog import HEADLINES, MART_INPUTS, MARTS
+from shirestats.plans.marts.catalog import AREA_OF, HEADLINES, MART_INPUTS, MARTS, STATE_OF
 from shirestats.plans.marts.county import county_panel, with_county_figures
 from shirestats.plans.shared.geography import listed
 from shirestats.settings import DEFAULTS, Settings
@@ -23,6 +24,17 @@ _VALUE_COLUMNS = {
 }
 
 
+def published_indicators(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The seven indicators of every county, district, state and the nation, as they are served."""
+    rows = {name: mart.publication.read(spark, output_dir) for name, mart in MARTS.items()}
+    rows["district"] = rows["county"].where("district IS NOT NULL")
+    for level, indicators in HEADLINES.items():
+        area = named(geo_level=f"'{level}'", state_abbr=STATE_OF[level], geo_id=AREA_OF[level])
+        rows[level] = rows[level].select(*area, "date", *named(**indicators))
+    rows["district"] = rows["district"].dropDuplicates(["state_abbr", "geo_id", "date"])
+    return stack(rows.values())
+
+
 def county_benchmarks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

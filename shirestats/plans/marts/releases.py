@@ -1,4 +1,8 @@
-"""Publishing the three tables together, as numbered releases that can be rolled back."""
+"""Publishing the three tables together, as numbered releases that can be rolled back.
+
+A release is first *staged*: built, checked and recorded, but not served. It can then be compared
+with any other, figure by figure, before a switch makes it live.
+"""
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
@@ -8,14 +12,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from shirestats.functions.expressions import literal, named
-from shirestats.operators.differences import as_doubles, differ
-from shirestats.operators.panels import stack
+from shirestats.operators.differences import as_doubles, changed_cells, differ
+from shirestats.operators.panels import stack, stack_tagged
 from shirestats.plans.marts.amendments import amended_history, fetches_where, restored_output
 from shirestats.plans.marts.catalog import AREA_OF, MART_INPUTS, MARTS, STATE_OF
 from shirestats.session import run_together
 from shirestats.settings import DEFAULTS, Settings
 from shirestats.sources.inputs import Inputs
 from shirestats.storage.journal import Journal
+from shirestats.storage.publishing import PublicationError
 from shirestats.storage.serving import Edition, Outlet, Switch, editions_of
 from shirestats.storage.tables import Table
 
@@ -43,7 +48,9 @@ class RollBack:
     to: int
 
 
-DEFAULT_STEPS = Publish(datetime(2025, 1, 1)), Publish(datetime(2026, 1, 1)), RollBack(1), Publish()
+DEFAULT_CUT_OFF = datetime(2026, 1, 1)
+DEFAULT_STEPS = Publish(datetime(2025, 1, 1)), Publish(DEFAULT_CUT_OFF), RollBack(1), Publish()
+_ROW = ["state_abbr", "geo_id", "date"]
 
 
 class Releases:
@@ -62,21 +69,33 @@ class Releases:
     def publish(
         self, inputs: Inputs, before: datetime | None = None, settings: Settings = DEFAULTS
     ) -> Switch:
-        """Serve the tables as the fetches before a moment (UTC) give them, or all fetches.
+        """:meth:`stage` a release and serve it at once."""
+        return self.serve(self.stage(inputs, before, settings).number)
+
+    def stage(
+        self, inputs: Inputs, before: datetime | None = None, settings: Settings = DEFAULTS
+    ) -> Release:
+        """Build the tables as the fetches before a moment (UTC) give them, or all fetches.
 
-        All three are built and checked before any is served. A repeated key, or two values at one
-        fetch time of a figure that they read, refuses the release. A kept release with the same
-        inputs, such as one whose switch has failed, is served without being built again.
+        A repeated key, or two values at one fetch time of a figure that they read, refuses the
+        release. A kept release with the same inputs, such as one whose switch has failed, is
+        returned without being built again.
         """
         inputs.check(MART_INPUTS)
         known = amended_history(inputs, MART_INPUTS, self.output_dir)
         if before:
             known = fetches_where(known, f"fetched_at < TIMESTAMP_NTZ '{before}'")
+        return self.stage_from(known, settings, before)
+
+    def stage_from(
+        self, known: Inputs, settings: Settings = DEFAULTS, before: datetime | None = None
+    ) -> Release:
+        """As :meth:`stage`, from inputs that are taken as they are. ``before`` is only recorded."""
         marts = {mart.publication.name: mart.direct() for mart in MARTS.values()}
         stamps = {name: mart.stamp(known, settings) for name, mart in marts.items()}
         for release in self.kept():
             if stamps == {name: edition.stamp for name, edition in release.editions.items()}:
-                return self.outlet.switch(release.editions, "publish", release.number)
+                return release
 
         drafts = {
             name: partial(mart.draft, known, self.output_dir, settings, stamps[name])
@@ -85,14 +104,43 @@ class Releases:
         editions = run_together(self.spark, drafts)
         release = Release(len(self._journal) + 1, before and str(before), editions)
         self._journal.write(release.number, asdict(release))
-        return self.outlet.switch(editions, "publish", release.number)
+        return release
+
+    def serve(self, number: int, max_loss: float | None = None) -> Switch:
+        """Make a staged release live.
+
+        With ``max_loss``, it is refused if any table would lose more than that share of the figures
+        that it shows now, as happens when a log was delivered only in part.
+        """
+        release = self._release(number)
+        if max_loss is not None:
+            self._check_losses(release, max_loss)
+        return self.outlet.switch(release.editions, "publish", number)
 
     def roll_back(self, number: int) -> Switch:
         """Serve a kept release again. Its files are only renamed."""
-        for release in self.kept():
-            if release.number == number:
-                return self.outlet.switch(release.editions, "roll back", number)
-        raise ValueError(f"release {number} was never made or has expired")
+        return self.outlet.switch(self._release(number).editions, "roll back", number)
+
+    def compare(self, new: int, old: int | None = None) -> DataFrame:
+        """Every figure in which a kept release differs from another, or from the live tables.
+
+        One row per ``mart``, ``state_abbr``, ``geo_id``, ``date`` and ``column_name``, with its
+        ``old_value``, its ``new_value`` and the ``change``: added, removed or revised. Absent rows
+        count as all null.
+        """
+        before = self.outlet.live() if old is None else self._release(old).editions
+        after = self._release(new).editions
+        cells = {
+            name: changed_cells(
+                self._rows(name, before), self._rows(name, after), _ROW, mart.publication.figures
+            )
+            for name, mart in MARTS.items()
+        }
+        change = """CASE WHEN old_value IS NULL THEN 'added'
+                         WHEN new_value IS NULL THEN 'removed' ELSE 'revised' END"""
+        return stack_tagged(cells, "mart").select(
+            "mart", *_ROW, "column_name", "old_value", "new_value", *named(change=change)
+        )
 
     def expire(self) -> list[str]:
         """Remove every copy of the three tables that this run wrote and that is not live."""
@@ -135,6 +183,36 @@ class Releases:
                 )
                 yield rows.toDF(*edition.columns).select("date", *columns)
 
+    def _rows(self, name: str, editions: Mapping[str, Edition]) -> DataFrame:
+        """One table's figures under a key that all three share. No edition gives no rows."""
+        publication = MARTS[name].publication
+        if edition := editions.get(publication.name):
+            rows = self.outlet.table(publication.name).rows_of(edition).toDF(*edition.columns)
+        else:
+            nulls = {n: f"CAST(NULL AS {kind})" for n, kind in publication.columns.items()}
+            rows = self.spark.range(0).select(*named(**nulls))
+        place = named(state_abbr=STATE_OF[name], geo_id=AREA_OF[name])
+        return rows.select(*place, "date", *publication.figures)
+
+    def _check_losses(self, release: Release, max_loss: float) -> None:
+        if not 0 <= max_loss <= 1:
+            raise ValueError(f"max_loss is a share from 0 to 1, not {max_loss}")
+        lost = self.compare(release.number).where("change = 'removed'").groupBy("mart").count()
+        live, problems = self.outlet.live(), []
+        for name, n_lost in sorted(lost.collect()):
+            counts = " + ".join(f"count({column})" for column in MARTS[name].publication.figures)
+            n_shown = self._rows(name, live).selectExpr(counts).first()[0]
+            if n_lost > max_loss * n_shown:
+                problems.append(f"{n_lost} of the {n_shown} figures of the {name} table")
+        if problems:
+            raise PublicationError(f"release {release.number} would blank {'; '.join(problems)}")
+
+    def _release(self, number: int) -> Release:
+        for release in self.kept():
+            if release.number == number:
+                return release
+        raise ValueError(f"release {number} was never made or has expired")
+
     def _is_whole(self, release: Release) -> bool:
         editions = release.editions.items()
         return all(self.outlet.table(name).folder.exists(e.layers[0]) for name, e in editions)
@@ -173,3 +251,23 @@ def dashboard_releases(
     release_no = named(release_no=f"element_at(array({', '.join(map(str, live))}), switch_no)")
     rows = changes.select(*changes.columns[:4], *release_no, *changes.columns[4:])
     return report.overwrite(rows, f"{plan} up to switch {switches[-1].number}")
+
+
+def release_differences(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    cut_off: datetime = DEFAULT_CUT_OFF,
+) -> DataFrame:
+    """List every figure of the three tables that the fetches since a cut-off have changed.
+
+    One release is staged from the fetches before the cut-off (UTC) and one from all. Neither is
+    served, so the list can be reviewed first. It is stored, and a rerun builds nothing again.
+    """
+    inputs, releases = Inputs(spark, data_dir), Releases(spark, output_dir)
+    old, new = (releases.stage(inputs, before, settings).number for before in (cut_off, None))
+    table, stamp = Table(spark, f"{releases.output_dir}/changes/figures"), f"{old} to {new}"
+    if not table.was_built_from(stamp):
+        table.overwrite(releases.compare(new, old), stamp)
+    return table.read()

@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shirestats.functions.expressions import literal, named, one_of
+from shirestats.functions.expressions import literal, one_of
 from shirestats.operators.panels import stack, stack_tagged
 from shirestats.plans.loading.current import CurrentFigures
 from shirestats.plans.loading.feeds import FIGURE_FEEDS
 from shirestats.plans.marts.amendments import restored_output, with_corrections
-from shirestats.plans.marts.catalog import AREA_OF, HEADLINES, MARTS, STATE_OF
+from shirestats.plans.marts.catalog import MARTS
+from shirestats.plans.marts.extracts import published_indicators
 from shirestats.plans.marts.mart import Mart
 from shirestats.session import run_together
 from shirestats.settings import DEFAULTS, Settings
@@ -112,13 +113,7 @@ class LiveDashboards:
 
     def read(self) -> DataFrame:
         """The seven indicators of every county, district, state and the nation, as published."""
-        rows = {n: mart.publication.read(self.spark, self.output_dir) for n, mart in MARTS.items()}
-        rows["district"] = rows["county"].where("district IS NOT NULL")
-        for level, indicators in HEADLINES.items():
-            area = named(geo_level=f"'{level}'", state_abbr=STATE_OF[level], geo_id=AREA_OF[level])
-            rows[level] = rows[level].select(*area, "date", *named(**indicators))
-        rows["district"] = rows["district"].dropDuplicates(["state_abbr", "geo_id", "date"])
-        return stack(rows.values())
+        return published_indicators(self.spark, self.output_dir)
 
     def quarantine(self) -> DataFrame:
         """Every unusable response and record so far, once, with its ``feed`` and ``reason``."""

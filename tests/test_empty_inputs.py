@@ -18,6 +18,8 @@ EAGER_JOBS = [
     "indicator_correlations",
     "load_new_responses",
     "refresh_all_marts",
+    "refresh_marts_from_archives",
+    "release_differences",
     "response_triage",
     "series_archive_requests",
     "series_revision_history",
