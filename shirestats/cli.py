@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
 from datetime import UTC, date, datetime
 
@@ -16,6 +16,8 @@ from shirestats.plans.loading.requests import (
     request_employment,
     request_series,
 )
+from shirestats.plans.loading.store import ResponseStore
+from shirestats.plans.marts.from_archives import Archives
 from shirestats.plans.marts.releases import Releases
 from shirestats.session import build_session
 from shirestats.settings import Settings
@@ -65,28 +67,56 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--input", required=True, help="the folder of input tables")
     ingest.set_defaults(command=_import)
 
+    archive = commands.add_parser("archive", help="copy series and employment files of any size")
+    archive.add_argument("downloads", help="a folder of <feed>/<name>=<value>/.../<file>")
+    archive.add_argument("--output", required=True, help="the folder that holds the archives")
+    archive.set_defaults(command=_archive)
+
+    load = commands.add_parser("load", help="parse and store the saved responses that are new")
+    load.add_argument("--input", required=True, help="the folder of input tables")
+    load.add_argument("--store", required=True, help="the folder of the loaded responses")
+    load.add_argument("--again", type=int, nargs="+", metavar="ID", help="load these anew")
+    load.set_defaults(command=_load)
+
     locate = commands.add_parser("locate", help="show where a table's current files are")
     locate.add_argument("table", help="a table's folder, such as <output>/current/series")
     locate.set_defaults(command=_locate)
 
-    release = commands.add_parser("release", help="publish the three tables together")
+    _add_releases(commands.add_parser)
+    _add_requests(commands.add_parser("request", help="read figures from an archive of raw files"))
+    return parser
+
+
+def _add_releases(add_command: Callable[..., argparse.ArgumentParser]) -> None:
+    release = add_command("release", help="publish the three tables together")
     release.add_argument("--input", required=True, help="the folder of input tables")
     release.add_argument(
         "--before", type=_moment, metavar="TIME", help="use only what was fetched before (UTC)"
     )
+    release.add_argument("--stage", action="store_true", help="build and check, but do not serve")
     _add_year_options(release)
     release.set_defaults(command=_release)
 
-    rollback = commands.add_parser("rollback", help="serve an earlier release again")
+    compare = add_command("compare", help="list the figures in which a release differs")
+    compare.add_argument("release", type=int)
+    compare.add_argument("--against", type=int, metavar="RELEASE", help="default: the live tables")
+    compare.set_defaults(command=_compare)
+
+    promote = add_command("promote", help="make a staged release live")
+    promote.add_argument("release", type=int)
+    promote.add_argument(
+        "--max-loss", type=float, metavar="SHARE", help="refuse to blank more of a table's figures"
+    )
+    promote.set_defaults(command=_promote)
+
+    rollback = add_command("rollback", help="serve an earlier release again")
     rollback.add_argument("release", type=int)
     rollback.set_defaults(command=_roll_back)
 
-    restore = commands.add_parser("restore", help="mend a stopped switch and show all switches")
+    restore = add_command("restore", help="mend a stopped switch and show all switches")
     restore.set_defaults(command=_restore)
-    for command in (release, rollback, restore):
+    for command in (release, compare, promote, rollback, restore):
         command.add_argument("--output", required=True, help="the folder of the published tables")
-    _add_requests(commands.add_parser("request", help="read figures from an archive of raw files"))
-    return parser
 
 
 def _add_requests(request: argparse.ArgumentParser) -> None:
@@ -159,6 +189,24 @@ def _import(arguments: argparse.Namespace) -> None:
     print(f"{added} responses added")
 
 
+def _archive(arguments: argparse.Namespace) -> None:
+    unfiled = Archives(build_session(), arguments.output).add_files(arguments.downloads)
+    print(f"archived under {arguments.output}/archive; {unfiled.count()} could not be filed")
+    if not unfiled.isEmpty():
+        unfiled.selectExpr("rejected AS file", "reason").show(truncate=False)
+
+
+def _load(arguments: argparse.Namespace) -> None:
+    inputs = Inputs(build_session(), arguments.input)
+    store, responses = ResponseStore(inputs.spark, arguments.store), inputs["saved_responses"]
+    if arguments.again:
+        store.forget(responses.where(responses["response_id"].isin(arguments.again)))
+    store.load(responses)
+    totals = store.contributions().groupBy("run_no", "feed", "verdict").count()
+    for run_no, feed, verdict, n_responses in sorted(totals.collect()):
+        print(f"run {run_no}\t{feed}\t{verdict}\t{n_responses}")
+
+
 def _request_employment(arguments: argparse.Namespace) -> None:
     wanted = arguments.years, arguments.quarter, arguments.industry
     answers = request_employment(build_session(), arguments.archive, *wanted, arguments.output)
@@ -185,8 +233,24 @@ def _store_answers(answers: Answers, arguments: argparse.Namespace) -> None:
 def _release(arguments: argparse.Namespace) -> None:
     spark, settings = build_session(), Settings(**_given_years(arguments))
     releases = Releases(spark, arguments.output)
-    switch = releases.publish(Inputs(spark, arguments.input), arguments.before, settings)
-    print(f"release {switch.release} is live")
+    release = releases.stage(Inputs(spark, arguments.input), arguments.before, settings)
+    if not arguments.stage:
+        releases.serve(release.number)
+    print(f"release {release.number} is {'staged' if arguments.stage else 'live'}")
+
+
+def _compare(arguments: argparse.Namespace) -> None:
+    releases = Releases(build_session(), arguments.output)
+    table = Table(releases.spark, f"{arguments.output}/changes/figures")
+    changes = table.overwrite(releases.compare(arguments.release, arguments.against))
+    for mart, change, n_figures in sorted(changes.groupBy("mart", "change").count().collect()):
+        print(f"{mart}\t{change}\t{n_figures}")
+    print(f"{changes.count()} figures differ, written under {table.location()}")
+
+
+def _promote(arguments: argparse.Namespace) -> None:
+    releases = Releases(build_session(), arguments.output)
+    print(f"release {releases.serve(arguments.release, arguments.max_loss).release} is live")
 
 
 def _roll_back(arguments: argparse.Namespace) -> None:

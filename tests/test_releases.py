@@ -105,3 +105,32 @@ def test_a_conflict_in_any_source_is_observed_during_the_build(
     with pytest.raises(ConflictError, match=INCOME):
         marts.refresh_all_marts(spark, data_dir, output_dir)
     assert Releases(spark, output_dir).outlet.live() == {}
+
+
+def test_a_staged_release_is_compared_and_goes_live_only_within_its_loss(
+    spark, tmp_path, output_dir, capsys
+):
+    withdrawn = [*SERIES, (INCOME, jan(2020), 60, LATE), (INCOME, jan(2021), None, LATE)]
+    data_dir = write_tables(tmp_path / "input", series_observations=withdrawn, **LISTS)
+    for _ in range(2):
+        assert_same_rows(
+            marts.release_differences(spark, data_dir, output_dir).drop("column_name"),
+            [
+                ("county", "AA", "01001", jan(2020), 50, 60, "revised"),
+                ("county", "AA", "01001", jan(2021), 55, None, "removed"),
+                ("county", "AA", "01001", jan(2021), 10, None, "removed"),
+                ("national", "US", "US", jan(2020), None, 7, "added"),
+            ],
+        )
+    releases, output = Releases(spark, output_dir), ["--output", output_dir]
+    assert main(["release", "--stage", "--input", data_dir, *output]) == 0
+    assert len(releases.kept()) == 2 and releases.outlet.live() == {}
+    assert main(["compare", "1", *output]) == 0
+    assert capsys.readouterr().out.startswith("release 2 is staged\ncounty\tadded\t3\n3 figures")
+
+    releases.serve(1)
+    assert main(["promote", "2", "--max-loss", "0.6", *output]) == 1
+    assert "would blank 2 of the 3 figures of the county table" in capsys.readouterr().err
+    assert served(spark, output_dir) == [[50, 55], []]
+    assert main(["promote", "2", "--max-loss", "0.7", *output]) == 0
+    assert [switch.release for switch in releases.outlet.switches()] == [1, 2]

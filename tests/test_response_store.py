@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shirestats import Inputs
+from shirestats.cli import main
 from shirestats.plans.loading import feeds, read_survey_responses
 from shirestats.plans.loading.store import ResponseStore, load_responses
 from shirestats.sources.responses import accepted, quarantined
@@ -103,3 +104,26 @@ def test_a_reader_forgets_a_response_that_has_been_removed(spark, tmp_path, outp
         data_dir = write_tables(tmp_path, saved_responses=kept)
         read = read_survey_responses(spark, data_dir, output_dir)
         assert_same_rows(read.select("response_id", "estimate"), [(row[0], 7) for row in kept])
+
+
+def test_removing_a_response_parses_no_other_again(spark, tmp_path, output_dir, like_a_cluster):
+    text = f"{HEADER}\nA,0,10,2020\nB,0,10, \nx"
+    rows = [(i, "employment", "employment", fetched(1), 200, text) for i in (1, 2, 3)]
+    feeds.EMPLOYMENT.load(saved(spark, tmp_path / "first", rows[:2]), output_dir)
+    later = spoilt(saved(spark, tmp_path / "later", rows[1:]), "response_id = 2")
+    loaded = feeds.EMPLOYMENT.load(later, output_dir).select("response_id", "data_year")
+    assert_same_rows(loaded, [(i, year) for i in (2, 3) for year in (2020, None)])
+    set_aside = feeds.EMPLOYMENT.quarantine(spark, output_dir)
+    assert_same_rows(set_aside.select("response_id"), [(2,), (3,)])
+
+
+def test_a_response_is_forgotten_or_loaded_anew(spark, tmp_path, output_dir, capsys):
+    old, new, failed = RESPONSES[4], RESPONSES[0], RESPONSES[1]
+    store = load_responses(saved(spark, tmp_path / "first", [old, new, failed]), output_dir)
+    store.forget(spark.sql("SELECT explode(array(5L, 5L, 77L, NULL)) AS response_id"))
+    repaired = (*failed[:4], 200, series_payload({2021: 3}))
+    data_dir = write_tables(tmp_path / "later", saved_responses=[old, repaired])
+    assert main(["load", "--input", data_dir, "--store", output_dir, "--again", "6"]) == 0
+    assert capsys.readouterr().out == "run 1\tseries\tok\t1\nrun 2\tseries\tok\t1\n"
+    expected = [(1, "series", 1, "ok", 2, 2, 2), (6, "series", 2, "ok", 1, 1, 1)]
+    assert_same_rows(store.contributions(), expected)
