@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shirestats.functions.expressions import label_of, literal, named, one_of
 from shirestats.operators.figures import winning_rows
+from shirestats.operators.gathering import gathered
 from shirestats.operators.panels import finished_mean, stack_tagged
 from shirestats.plans.shared.geography import county_series_ids, state_series_ids
 from shirestats.plans.shared.measures import county_series_years
@@ -92,9 +93,10 @@ def request_series(
     spark, asked = requests.sparkSession, requests.distinct()
     observations = archived_observations(archive, asked, output_dir)
     needed = "coalesce(values_needed, 1)" if "values_needed" in asked.columns else 1
+    # Stored observations compress so well that Spark would broadcast millions of them.
     found = (
         observations.rows.select(*SERIES_LOG.figure, SERIES_LOG.value)
-        .join(asked, "series_id")
+        .join(asked.hint("merge"), "series_id")
         .where("obs_date BETWEEN first_date AND last_date")
     )
     rows = (
@@ -113,7 +115,10 @@ def archived_observations(
 ) -> Answers:
     """The winning value for every date of each listed ``series_id``, and its response."""
     parsed = _kept(SeriesArchive(listed.sparkSession, archive).scan(listed), output_dir)
-    winners = winning_rows(accepted(parsed), SERIES_LOG.figure, [SERIES_LOG.value])
+    rows = accepted(parsed)
+    if output_dir:
+        rows = gathered(rows, ["series_id"], SERIES_LOG.figure)
+    winners = winning_rows(rows, SERIES_LOG.figure, [SERIES_LOG.value])
     return Answers(winners, quarantined(parsed))
 
 

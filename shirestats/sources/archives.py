@@ -7,24 +7,25 @@ the parsers give for the same payloads, good and bad rows in one frame.
 
 from codecs import BOM_UTF8
 from collections.abc import Iterable, Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shirestats.functions.expressions import literal, named, one_of
 from shirestats.functions.text import folder_value
-from shirestats.operators.bloom import bloom_filtered
 from shirestats.operators.lookups import lookup
 from shirestats.sources import parsers
 from shirestats.sources.downloads import file_envelope, list_downloads
 from shirestats.sources.responses import text_records, unusable
 from shirestats.storage.files import Folder, exactly
-from shirestats.storage.raw_files import copy_files, write_files
+from shirestats.storage.raw_files import copy_files, read_files, write_files
 from shirestats.storage.workspace import checkpoint
 
 SERIES_SHARDS = 64
-# Up to so many series are looked up folder by folder. A longer list has its shards listed by tasks.
+# The folders of up to so many series go to Spark's reader. Those of more are listed by tasks.
 MAX_NAMED_FOLDERS = 32
+_FOLDERS_PER_TASK = 50_000
 _FILE_STEM = "concat(translate(string(fetched_at), ' :', 'T-'), '_', response_id)"
 _FILE_NAME = literal(r"\A(\d{4}-\d\d-\d\d)T(\d\d)-(\d\d)-([\d.]+)_(-?\d+)\..+\z")
 _EMPLOYMENT_REQUEST = r"\Aemployment/(year=\d{4}/qtr=[a-z0-9]+/industry=[0-9-]+)(?:/|\z)"
@@ -49,10 +50,13 @@ class _Archive:
         moves = files.select("source", *named(name=name))
         copy_files(moves, Folder(self.spark, downloads), self.folder, without=BOM_UTF8)
 
-    def _read_text(self, wanted: Iterable[str] | None, **options) -> DataFrame:
-        """``value``, the folders' values and ``file``. Only the wanted subfolders are listed."""
+    def _require_folder(self) -> None:
         if not self.folder.exists(""):
             raise FileNotFoundError(f"there is no archive at {self.folder.path}")
+
+    def _read_text(self, wanted: Iterable[str] | None, **options) -> DataFrame:
+        """``value``, the folders' values and ``file``. Only the wanted subfolders are listed."""
+        self._require_folder()
         if wanted is None:
             names = [name for name in self.folder.names() if name.startswith(f"{self.FOLDERS[0]}=")]
         else:
@@ -161,19 +165,11 @@ class SeriesArchive(_Archive):
     def scan(self, listed: DataFrame) -> DataFrame:
         """The observations, of any date, in the files of the listed ``series_id``.
 
-        For a few series, no other folder is even listed. A Bloom filter of the list prunes the
-        folders at run time, whatever its length, and an exact join follows before any file is
-        parsed. Files are read as text and given to the payload parser, because Spark's JSON source
-        would overlook whatever follows a first value.
+        No other series' folder is even listed. Files are read as text and given to the payload
+        parser, because Spark's JSON source would overlook whatever follows a first value.
         """
-        wanted = checkpoint(_with_series_folders(listed.select("series_id").dropna().distinct()))
-        sizes = dict(wanted.groupBy("shard").count().collect())
-        n_wanted, folders = sum(sizes.values()), [f"shard={shard}" for shard in sizes]
-        if n_wanted <= MAX_NAMED_FOLDERS:
-            folders = [row[0] for row in wanted.selectExpr(_SERIES_FOLDERS).collect()]
-        files = self._read_text(folders, wholetext=True)
-        likely = bloom_filtered(files, wanted, ["series"], n_wanted)
-        responses = lookup(likely, wanted, self.FOLDERS, ["file.file_name"]).select(
+        wanted = checkpoint(listed.select("series_id").dropna().distinct())
+        responses = self._files_of(wanted).select(
             *_envelope(),
             *named(
                 feed="'series'",
@@ -184,6 +180,23 @@ class SeriesArchive(_Archive):
         )
         return parsers.parse_series(responses, first_year=0)
 
+    def _files_of(self, wanted: DataFrame) -> DataFrame:
+        """``series_id``, ``value`` and ``file``. A long list's files never reach the driver."""
+        n_wanted = wanted.count()
+        if n_wanted <= MAX_NAMED_FOLDERS:
+            placed = _with_series_folders(wanted)
+            folders = [row[0] for row in placed.selectExpr(_SERIES_FOLDERS).collect()]
+            files = self._read_text(folders, wholetext=True)
+            return lookup(files, placed, self.FOLDERS, ["file.file_name"])
+        self._require_folder()
+        n_cores = self.spark.sparkContext.defaultParallelism
+        dealt = wanted.repartition(max(ceil(n_wanted / _FOLDERS_PER_TASK), n_cores), "series_id")
+        places = _with_series_folders(dealt).select("series_id", *named(subfolder=_SERIES_FOLDERS))
+        file = "struct(file_path, file_name, file_modification_time)"
+        return read_files(places, self.folder).select(
+            "series_id", *named(value="string(content)", file=file)
+        )
+
 
 def _misplaced(files: DataFrame) -> DataFrame:
     """Listed downloads as quarantine rows, each with its path as the rejected text."""

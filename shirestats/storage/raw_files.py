@@ -1,4 +1,4 @@
-"""Writing values as files of their own, and copying files, byte for byte.
+"""Writing values as files of their own, copying files byte for byte, and reading them back.
 
 Spark's writers choose their own file names and end every row with a separator, so here the tasks
 write through PyArrow's file systems instead. They must be able to reach the folders' URIs.
@@ -9,15 +9,20 @@ can therefore simply run again.
 
 import re
 from collections.abc import Callable, Iterable, Iterator
+from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileInfo, FileSelector, FileSystem
 from pyspark.sql import DataFrame
 
 from shirestats.storage.files import Folder
 
 BLOCK_BYTES = 8 << 20
+_FILES_PER_BATCH = 4096
+_UNFIT_FOR_URIS = re.compile(r'[\x00-\x1f\x7f-\x9f\s"#%<>?\[\\\]^`{|}]')
+_FILE_COLUMNS = """
+    file_path string, file_name string, file_modification_time timestamp, content binary"""
 
 
 def write_files(files: DataFrame, folder: Folder) -> int:
@@ -44,6 +49,53 @@ def copy_files(files: DataFrame, origin: Folder, folder: Folder, without: bytes
     return _add_files(files.select("name", "source"), folder, blocks_of)
 
 
+def read_files(places: DataFrame, folder: Folder) -> DataFrame:
+    """One row per file in each row's relative ``subfolder``, with the row's other columns.
+
+    Adds ``file_path``, ``file_name``, ``file_modification_time`` and ``content``. Spark's readers
+    hold the whole listing on the driver; here each task lists and opens its own subfolders. As in
+    those readers, hidden and empty files are passed over, and compressed ones are unpacked.
+    """
+    uri, base, block_bytes = _arrow_uri(folder), folder.qualified().rstrip("/"), BLOCK_BYTES
+    kept = places.drop("subfolder")
+    kinds = pa.string(), pa.string(), pa.timestamp("us", "UTC"), pa.binary()
+    names = [*kept.columns, *(column.split()[0] for column in _FILE_COLUMNS.split(","))]
+
+    def as_spark_spells(path: str) -> str:
+        return _UNFIT_FOR_URIS.sub(lambda found: quote(found[0]), path)
+
+    def holds_data(file: FileInfo) -> bool:
+        hidden = file.base_name.startswith((".", "_")) or file.base_name.endswith("._COPYING_")
+        return file.is_file and file.size > 0 and not hidden
+
+    def as_batch(batch: pa.RecordBatch, files: list[tuple]) -> pa.RecordBatch:
+        rows, *columns = zip(*files)
+        carried = batch.take(list(rows)).columns[1:]
+        return pa.record_batch([*carried, *map(pa.array, columns, kinds)], names=names)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = FileSystem.from_uri(uri)
+        for batch in batches:
+            files, n_bytes = [], 0
+            for row, subfolder in enumerate(batch[0].to_pylist()):
+                inside = FileSelector(f"{root}/{subfolder}", allow_not_found=True)
+                for file in filter(holds_data, system.get_file_info(inside)):
+                    with system.open_input_stream(file.path) as stream:
+                        content = stream.read()
+                    path = as_spark_spells(f"{base}/{subfolder}/{file.base_name}")
+                    modified = file.mtime_ns // 1_000_000 * 1_000
+                    files.append((row, path, file.base_name, modified, content))
+                    n_bytes += len(content)
+                    if n_bytes >= block_bytes or len(files) >= _FILES_PER_BATCH:
+                        yield as_batch(batch, files)
+                        files, n_bytes = [], 0
+            if files:
+                yield as_batch(batch, files)
+
+    schema = f"{kept.schema.toNullable().toDDL()}, {_FILE_COLUMNS}"
+    return places.select("subfolder", *kept.columns).mapInArrow(read, schema)
+
+
 def _add_files(files: DataFrame, folder: Folder, blocks_of: Callable[..., Iterable[bytes]]) -> int:
     """``files`` has two columns: a name, and the value from which ``blocks_of`` gives the bytes."""
     folder.make("")

@@ -1,5 +1,6 @@
 """Requests to archives of raw files. All payloads are made up, and some corrupted on purpose."""
 
+import gzip
 import re
 from datetime import date, datetime
 from pathlib import Path
@@ -140,3 +141,28 @@ def test_series_files_get_the_verdicts_of_their_payloads(spark, tmp_path, output
 def test_a_missing_archive_is_an_error(spark, awkward_dir, output_dir):
     with pytest.raises(FileNotFoundError):
         SeriesArchive(spark, output_dir).scan(Inputs(spark, awkward_dir)["series_observations"])
+
+
+def test_the_files_of_a_long_list_are_listed_by_tasks(spark, tmp_path, output_dir, monkeypatch):
+    n_series, payload = archives.MAX_NAMED_FOLDERS + 1, series_payload({2020: 1})
+    rows = [(i, "series", f"series/series_id={i}", fetched(1), 200, payload) for i in range(3)]
+    archive = SeriesArchive(spark, output_dir)
+    archive.add(saved(spark, tmp_path, rows))
+    by_hand = {
+        "año 100%.json": payload.encode(),
+        "packed.json.gz": gzip.compress(payload.encode()),
+        "not utf-8.json": b"\xff",
+        "empty.json": b"",
+        ".unfinished.draft": b"{",
+        "_note": b"{",
+    }
+    (folder,) = Path(output_dir).glob("shard=*/series=0")
+    for name, content in by_hand.items():
+        (folder / name).write_bytes(content)
+
+    listed = spark.range(n_series).selectExpr("string(id) AS series_id")
+    scanned = archive.scan(listed)
+    assert scanned.inputFiles() == []
+    assert (accepted(scanned).count(), quarantined(scanned).count()) == (5, 1)
+    monkeypatch.setattr(archives, "MAX_NAMED_FOLDERS", n_series)
+    assert_same_rows(scanned, archive.scan(listed))
