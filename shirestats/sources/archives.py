@@ -104,15 +104,18 @@ class EmploymentArchive(_Archive):
     ) -> DataFrame:
         """The lines of the requested files, with their folders' values. None asks for all.
 
-        Other years are not even listed. Files are read line by line, a large one by several
-        tasks, and every line looks up the layout of its own file. Lines therefore have no
-        ``position``, and one that repeats its file's header is skipped like the header itself.
+        Where years are given, other years and their other quarters and industries are not even
+        listed. Files are read line by line, a large one by several tasks, and every line looks up
+        the layout of its own file. Lines therefore have no ``position``, and one that repeats its
+        file's header is skipped like the header itself.
         """
         years = None if years is None else sorted({f"{year:04d}" for year in years})
         wanted = ["true" if years is None else one_of("year", years)]
         wanted += [] if quarter is None else [f"qtr = {literal(str(quarter).lower())}"]
         wanted += [] if industry is None else [f"industry = {literal(str(industry))}"]
-        folders = None if years is None else [f"year={year}" for year in years]
+        inside = "" if quarter is None else f"/qtr={str(quarter).lower()}"
+        inside += "" if quarter is None or industry is None else f"/industry={industry}"
+        folders = None if years is None else [f"year={year}{inside}" for year in years]
         lines = (
             self._read_text(folders, lineSep="\n")
             .where(" AND ".join(wanted))

@@ -71,3 +71,12 @@ def test_the_tables_are_released_from_the_files_that_they_ask_for(spark, tmp_pat
         rows.select("geo_id", "date", "income", "employment_change"),
         [("01001", jan(2020), 50, 25), ("US", jan(2020), 7, None)],
     )
+
+
+def test_other_quarters_and_industries_are_not_listed(spark, output_dir):
+    folders = ("qtr=a/industry=10", "qtr=1/industry=10", "qtr=a/industry=62")
+    files = {f"employment/year=2020/{folder}/all.csv": jobs(5) for folder in folders}
+    download(Path(output_dir, "archive"), files)
+    lines = Archives(spark, output_dir).employment.scan([2020], "a", "10")
+    assert len(lines.inputFiles()) == 1
+    assert_same_rows(lines.select("annual_avg_emplvl"), [(5,), (1,)])
