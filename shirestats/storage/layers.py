@@ -70,11 +70,18 @@ class GrowingTable(Table):
         return self._combine(parts) if parts else self.read().drop(column).limit(0)
 
     def append(
-        self, rows: DataFrame, stamp: str | None = None, check: Callable[[], None] = no_check
+        self,
+        rows: DataFrame,
+        stamp: str | None = None,
+        check: Callable[[], None] = no_check,
+        expected_bytes: int = 0,
     ) -> DataFrame:
-        """Add the rows in one step and return them as stored. Without a stamp the old one stays."""
+        """Add the rows in one step and return them as stored. Without a stamp the old one stays.
+
+        ``expected_bytes``, about their stored size, spares a large delivery a second writing.
+        """
         previous, schema = self.current(), rows.schema.jsonValue()
-        written = self._write_layer(rows)
+        written = self._write_layer(rows, buckets_for(expected_bytes))
         check()
         written = self._with_enough_buckets(written, schema)
         layers = [*previous.layers, written] if previous else [written]
@@ -96,9 +103,9 @@ class GrowingTable(Table):
         return int(self.folder.read_text(note)) if self.folder.exists(note) else MIN_BUCKETS
 
     def _with_enough_buckets(self, delivery: str, schema: dict) -> str:
-        """A delivery's size is known only once it is written, so a large one is written again."""
+        """A delivery's size is known only once it is written, so it may be written again."""
         n_buckets = buckets_for(self.folder.size(delivery)) if self._cluster_by else MIN_BUCKETS
-        if n_buckets == MIN_BUCKETS:
+        if n_buckets <= self._bucket_count(delivery):
             return delivery
         return self._write_layer(self._read_layer(delivery, schema), n_buckets)
 

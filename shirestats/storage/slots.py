@@ -46,7 +46,8 @@ class Placement:
         """The rows with their ``slot`` and ``bucket``, in the order in which they are written."""
         placed = rows.select("*", *named(slot=self.slot, bucket=self.bucket))
         # Rebalancing, unlike repartitioning, splits a crowded bucket over several tasks.
-        return placed.hint("rebalance", "bucket").sortWithinPartitions("bucket", "slot")
+        dealt = placed.hint("rebalance", "bucket")
+        return dealt.sortWithinPartitions("bucket", "slot", *self.columns)
 
 
 class Footprint:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shirestats.functions.expressions import named
 from shirestats.operators.figures import latest_fetch
+from shirestats.operators.gathering import gathered
 from shirestats.plans.indicators.definitions import DISTRICT_EMPLOYMENT
 from shirestats.plans.shared.geography import DISTRICT, district_counties
 from shirestats.plans.shared.measures import EMPLOYMENT_SLICE
@@ -18,13 +19,13 @@ class DistrictEmployment(LiveRollUp):
     name = "district_employment"
     source = EMPLOYMENT_LOG.table
     key = scope = (*DISTRICT, *EMPLOYMENT_SLICE)
-    member = "fips"
 
     def lookup_of(self, inputs: Inputs) -> DataFrame:
         return district_counties(inputs)
 
     def figures_of(self, batch: DataFrame) -> DataFrame:
-        levels = latest_fetch(batch, EMPLOYMENT_LOG.figure, ["annual_avg_emplvl"])
+        by_area = gathered(batch, ["area_fips"])
+        levels = latest_fetch(by_area, EMPLOYMENT_LOG.figure, ["annual_avg_emplvl"])
         return levels.withColumnRenamed("area_fips", "fips").join(self.lookup, "fips")
 
     def merge(self, rows: DataFrame) -> DataFrame:

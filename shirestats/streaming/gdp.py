@@ -23,7 +23,6 @@ class AreaGdp(LiveRollUp):
     source = "saved_responses"
     key = ("geo_fips", "date")
     scope = ("geo_fips",)
-    member = "date"
 
     @cached_property
     def quarantine(self) -> KeyedTable:

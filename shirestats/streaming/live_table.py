@@ -15,7 +15,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from shirestats.operators.joins import FEW_SALTS, salted_join
+from shirestats.operators.gathering import gathered
+from shirestats.operators.sizes import is_small, narrowed_to
 from shirestats.settings import DEFAULTS, Settings
 from shirestats.sources.inputs import InputError, Inputs
 from shirestats.storage.layers import GrowingTable, KeyedTable
@@ -29,6 +30,9 @@ from shirestats.streaming.landing import (
     start_batches,
 )
 
+# About what a figure takes in a stored layer.
+_BYTES_PER_FIGURE = 12
+
 
 class LiveTable(ABC):
     """A stored result that is fed by the files of one input table.
@@ -116,11 +120,9 @@ class LiveRollUp(LiveTable):
 
     Attributes:
         scope: the columns of a group; a result row depends on the figures of one group only.
-        member: a column that tells the figures of a group apart, to spread a large group by.
     """
 
     scope: Sequence[str]
-    member: str
 
     @abstractmethod
     def figures_of(self, batch: DataFrame) -> DataFrame:
@@ -141,14 +143,16 @@ class LiveRollUp(LiveTable):
 
     def apply(self, batch: DataFrame) -> None:
         is_first = not self.figures.exists()
-        current = self.figures.append(self.figures_of(batch))
+        expected_bytes = 0 if is_small(batch) else batch.count() * _BYTES_PER_FIGURE
+        current = self.figures.append(self.figures_of(batch), expected_bytes=expected_bytes)
         if not is_first:
-            current = self.merge(self._in_groups_of(current, self.figures.read_near(current)))
+            near = self.figures.read_near(current)
+            touched = self._in_groups_of(current, near)
+            current = self.merge(gathered(touched, self.scope, source=near))
         self.results.upsert(self.derive(current))
 
     def _in_groups_of(self, arrived: DataFrame, near: DataFrame) -> DataFrame:
-        """Groups are matched by a hash. A collision merely derives one more whole group again."""
+        """Groups are picked at the scan by a hash. One that passes by chance passes whole."""
         group = f"xxhash64({', '.join(self.scope)}) AS _group"
-        touched, stored = arrived.selectExpr(group).distinct(), near.selectExpr("*", group)
-        found = salted_join(stored, touched, ["_group"], [self.member], "left_semi", FEW_SALTS)
+        found = narrowed_to(near.selectExpr("*", group), arrived.selectExpr(group), ["_group"])
         return found.drop("_group")

@@ -45,7 +45,6 @@ class AnnualAverages(LiveRollUp):
     source = SERIES_LOG.table
     key = ("series_id", "date")
     scope = ("series_id", "year")
-    member = "obs_date"
 
     def lookup_of(self, inputs: Inputs) -> DataFrame:
         return series_of_frequency(inputs, MONTHLY)
@@ -74,7 +73,6 @@ class CountyUnemployment(LiveRollUp):
     source = SERIES_LOG.table
     key = ("fips", "date")
     scope = ("fips",)
-    member = "date"
 
     def lookup_of(self, inputs: Inputs) -> DataFrame:
         return county_series_ids(inputs, LABOUR)

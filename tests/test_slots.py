@@ -87,3 +87,10 @@ def test_null_keys_are_found_and_an_empty_lookup_opens_nothing(spark, output_dir
 def test_a_table_is_either_partitioned_or_clustered(spark, output_dir):
     with pytest.raises(ValueError, match="either"):
         GrowingTable(spark, output_dir, partition_by=["n"], cluster_by=["k"])
+
+
+def test_a_delivery_of_the_expected_size_is_written_once(spark, output_dir, small_buckets):
+    table = GrowingTable(spark, output_dir, cluster_by=["k"])
+    table.append(figures(spark, 0, 24_000), expected_bytes=32 * BUCKET_BYTES)
+    assert bucket_counts(table) == [32]
+    assert table.superseded() == []

@@ -18,6 +18,7 @@ from shirestats.streaming.series import AnnualAverages, CountyUnemployment, Curr
 from tests.awkward import awkward_tables
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.folders import fetched, jan, write_file, write_tables
+from tests.test_plans import executed_nodes
 
 LIVE_TABLES = {
     CurrentObservations: streaming.stream_current_observations,
@@ -167,3 +168,25 @@ def test_unusable_gdp_responses_are_quarantined_without_stopping(spark, tmp_path
     assert live.catch_up().collect() == []
     reasons = live.quarantine.read().select("response_id", "reason")
     assert_same_rows(reasons, [(0, "malformed"), (1, "http_error")])
+
+
+def test_touched_groups_are_merged_and_added_up_in_one_shuffle(
+    spark, tmp_path, output_dir, settings_of
+):
+    data_dir = write_tables(
+        tmp_path,
+        counties=[("01001", "Elm", "AA"), ("01003", "Yew", "AA")],
+        district_members=[(1, "AA", "Elm", "North"), (2, "AA", "Yew", "North")],
+    )
+
+    def batch(*figures: tuple):
+        rows = [(f, 0, "10", year, None, 1, n, 1, fetched(day)) for f, year, n, day in figures]
+        return spark.createDataFrame(rows, SCHEMAS[DistrictEmployment.source])
+
+    live, totals = DistrictEmployment(Inputs(spark, data_dir), output_dir), []
+    with settings_of({"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        live.apply(batch(("01001", 2020, 5, 1), ("01003", 2020, 7, 1), ("01003", 2021, 9, 1)))
+        live.results.upsert = totals.append
+        live.apply(batch(("01001", 2020, 6, 2)))
+        assert sum(node.startswith("Exchange") for node in executed_nodes(*totals)) == 1
+    assert_same_rows(*totals, [("AA", "North", 0, "10", 2020, 2, 13, fetched(2))])
