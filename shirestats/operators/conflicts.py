@@ -9,6 +9,8 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation
 
 from shirestats.functions.expressions import named
+from shirestats.operators.figures import latest_fetch
+from shirestats.operators.gathering import gathered
 
 
 class ConflictError(ValueError):
@@ -18,7 +20,7 @@ class ConflictError(ValueError):
 class ConflictWatch:
     """Counts conflicts as observed metrics of one write, without a scan of its own.
 
-    Every frame from :meth:`distinct_fetches` must go into that write, and :meth:`verify` follow it.
+    Every frame that it returns must go into that write, and :meth:`verify` follow it.
     """
 
     def __init__(self) -> None:
@@ -31,28 +33,69 @@ class ConflictWatch:
 
         A null differs from every number. Repeats collapse in the tasks that scan them.
         """
+        fetch = [*figure, "fetched_at"]
+        fetches = _marked_fetches(log, fetch, values)
+        return self._observed(table, fetches, fetch, fetches)
+
+    def latest_fetches(
+        self,
+        table: str,
+        log: DataFrame,
+        figure: Sequence[str],
+        values: Sequence[str],
+        source: DataFrame | None = None,
+    ) -> DataFrame:
+        """The :func:`latest_fetch` of every figure, with all of its fetches watched.
+
+        A large log is :func:`gathered` by area or series, or else by figure, and one sort then
+        serves both the check and the choice. A log with a crowded figure is aggregated instead.
+        """
+        together = gathered(log, figure[:1], figure, source=source)
+        if together is log:
+            return latest_fetch(self.distinct_fetches(table, log, figure, values), figure, values)
         fetch, value = [*figure, "fetched_at"], values[0]
-        differs = f"min({value}) < max({value}) OR count({value}) NOT IN (0, count(1))"
-        kept = {name: f"max({name})" for name in values}
-        fetches = log.groupBy(*fetch).agg(*named(**kept, _differs=differs))
-        metrics = named(
-            n_conflicts="count(IF(_differs, 1, NULL))",
-            example=f"min(IF(_differs, concat_ws(', ', {', '.join(fetch)}), NULL))",
-        )
-        observation = Observation()
-        self._watched.append((table, observation, fetches.agg(*metrics)))
-        return fetches.observe(observation, *metrics).drop("_differs")
+        over = f"OVER (PARTITION BY {', '.join(figure)} ORDER BY fetched_at, {', '.join(values)})"
+        is_last = f"lead(false, 1, true) {over}"
+        repeats = f"NOT {is_last} AND fetched_at <=> lead(fetched_at) {over}"
+        differs = f"{repeats} AND NOT {value} <=> lead({value}) {over}"
+        marked = together.select(*fetch, *values, *named(_is_last=is_last, _differs=differs))
+        dated = {name: f"IF(fetched_at IS NULL, NULL, {name})" for name in values}
+        exact = _marked_fetches(log, fetch, values)
+        last = self._observed(table, marked, fetch, exact).where("_is_last")
+        return last.select(*figure, *named(**dated), "fetched_at")
 
     def verify(self) -> None:
         """Raise an error that names every log with a conflict."""
         problems = []
         for table, observation, recount in self._watched:
-            found = _metrics_of(observation) or recount.first().asDict()
+            if _metrics_of(observation).get("n_conflicts") == 0:
+                continue
+            found = recount.first()
             if found["n_conflicts"]:
                 problems.append(f"{found['n_conflicts']} in {table}, such as ({found['example']})")
         if problems:
             raise ConflictError(f"figures with two values at one fetch time: {'; '.join(problems)}")
 
+    def _observed(
+        self, table: str, marked: DataFrame, fetch: Sequence[str], fetches: DataFrame
+    ) -> DataFrame:
+        """Rows that are ``marked`` show that there are conflicts, and ``fetches`` how many."""
+        metrics = named(
+            n_conflicts="count(IF(_differs, 1, NULL))",
+            example=f"min(IF(_differs, concat_ws(', ', {', '.join(fetch)}), NULL))",
+        )
+        observation = Observation()
+        self._watched.append((table, observation, fetches.agg(*metrics)))
+        return marked.observe(observation, *metrics).drop("_differs")
+
+
+def _marked_fetches(log: DataFrame, fetch: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """One row per fetch, with ``_differs`` where its rows disagree on the first of the values."""
+    value = values[0]
+    differs = f"min({value}) < max({value}) OR count({value}) NOT IN (0, count(1))"
+    kept = {name: f"max({name})" for name in values}
+    return log.groupBy(*fetch).agg(*named(**kept, _differs=differs))
+
 
 def _metrics_of(observation: Observation) -> dict:
     """Nothing where Spark has cut a branch, metrics and all, on finding that it gives no rows."""

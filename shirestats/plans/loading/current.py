@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shirestats.functions.expressions import named
 from shirestats.operators.conflicts import ConflictWatch
-from shirestats.operators.figures import latest_fetch
 from shirestats.operators.sizes import narrowed_to
 from shirestats.plans.loading.feeds import FIGURE_FEEDS, Feed
 from shirestats.plans.shared.measures import EMPLOYMENT_SLICE
@@ -56,8 +55,8 @@ class CurrentFigures(KeyedTable):
         if self._progress().get("log") == files:
             return
         inputs = inputs.watched_by(watch)
-        fetches = inputs.fetches(log, inputs[log.table], self.feed.values)
-        logged = latest_fetch(fetches, self.keys, self.feed.values).selectExpr("*", *_FROM_LOG)
+        latest = inputs.latest_fetches(log, inputs[log.table], self.feed.values)
+        logged = latest.selectExpr("*", *_FROM_LOG)
         self._merge(logged, self.read, watch.verify, log=files)
 
     def take_in_downloads(self, log_rows: DataFrame | None = None) -> None:

@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from shirestats.operators.conflicts import ConflictWatch
+from shirestats.operators.figures import latest_fetch
 from shirestats.session import run_together
 from shirestats.sources.schemas import SCHEMAS, LoadLog
 from shirestats.storage.files import Folder, exactly, fingerprint
@@ -104,6 +105,24 @@ class Inputs:
             return rows
         return self._watch.distinct_fetches(log.table, rows, log.figure, values or [log.value])
 
+    def latest_fetches(
+        self,
+        log: LoadLog,
+        rows: DataFrame,
+        values: Sequence[str] = (),
+        source: DataFrame | None = None,
+    ) -> DataFrame:
+        """The :func:`latest_fetch` of :meth:`fetches`, for a large share of a log.
+
+        ``source`` has all of the rows and maybe more, if that is cheaper to count.
+        """
+        values = values or [log.value]
+        if self._source(log.table).is_settled:
+            return rows.select(*log.figure, *values, "fetched_at")
+        if self._watch is None:
+            return latest_fetch(rows, log.figure, values)
+        return self._watch.latest_fetches(log.table, rows, log.figure, values, source)
+
     def has_downloads(self, names: Iterable[str]) -> bool:
         return any(self._source(name).has_downloads for name in names)
 
