@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shirestats.functions.dates import since, year_start
 from shirestats.functions.expressions import label_of, literal, named, rows_of
 from shirestats.operators.changes import rows_earlier
-from shirestats.operators.panels import stack, to_panel
+from shirestats.operators.gathering import in_parts
+from shirestats.operators.panels import align_in_place, stack
 from shirestats.operators.sizes import broadcast_if_small
 from shirestats.plans.loading.current import merge_downloads
 from shirestats.plans.marts.amendments import with_merged_figures
@@ -34,6 +35,8 @@ OPERANDS = {
     "employment_change": ["annual_avg_emplvl"],
     "population_change": ["population"],
 }
+# A county has some 200 figures, and with its origin each takes the room of two plain rows.
+_ROWS_PER_COUNTY = 400
 _FIGURE = "struct(measure, date AS source_date, amount AS source_value, fetched_at, response_id)"
 
 
@@ -62,7 +65,9 @@ def trace_indicators(merged: Inputs, settings: Settings = DEFAULTS) -> DataFrame
     """
     operands = dict.fromkeys(measure for used in OPERANDS.values() for measure in used)
     figures = f"map_from_entries(collect_list(struct(measure, {_FIGURE})))"
-    aligned = to_panel(_sourced_facts(merged, settings), "fips", operands, figures=figures)
+    n_rows = merged["counties"].count() * _ROWS_PER_COUNTY
+    facts = in_parts(_sourced_facts(merged, settings), ["fips"], n_rows)
+    aligned = align_in_place(facts, "fips", operands, figures=figures)
     panel = with_published_units(aligned.select("*", *named(**measures.SCHOOLING_TOTALS)))
 
     changes = {defined.change.name: defined.change for defined in county_definitions(settings)}
