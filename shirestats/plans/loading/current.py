@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shirestats.functions.expressions import named
 from shirestats.operators.conflicts import ConflictWatch
-from shirestats.operators.sizes import narrowed_to
+from shirestats.operators.gathering import gathered
+from shirestats.operators.sizes import is_small, narrowed_to
 from shirestats.plans.loading.feeds import FIGURE_FEEDS, Feed
 from shirestats.plans.shared.measures import EMPLOYMENT_SLICE
 from shirestats.session import run_together
@@ -57,7 +58,7 @@ class CurrentFigures(KeyedTable):
         inputs = inputs.watched_by(watch)
         latest = inputs.latest_fetches(log, inputs[log.table], self.feed.values)
         logged = latest.selectExpr("*", *_FROM_LOG)
-        self._merge(logged, self.read, watch.verify, log=files)
+        self._store(self._changed_by(logged) if self.exists() else logged, watch.verify, log=files)
 
     def take_in_downloads(self, log_rows: DataFrame | None = None) -> None:
         """Merge the downloads that were parsed since the last merge, and any further log rows."""
@@ -68,41 +69,57 @@ class CurrentFigures(KeyedTable):
         rows = rows.selectExpr("*", "CAST(NULL AS TIMESTAMP_NTZ) AS logged_at").select(self.columns)
         if log_rows is not None:
             rows = rows.union(log_rows.selectExpr("*", *_FROM_LOG).select(self.columns))
-        incoming = (
-            rows.dropna(subset=self.keys)
+        rows = rows.dropna(subset=self.keys)
+        rivals = rows.selectExpr("*", "false AS is_stored")
+        if self.exists():
+            # A stored row outranks those that it hides, so the layers need not be reconciled first.
+            stored = self._beside(self.read_layers(), rows).select(self.columns)
+            rivals = rivals.union(stored.selectExpr("*", "true AS is_stored"))
+        outcome = named(
+            new=f"max({self.standing})",
+            last_logged="max(logged_at)",
+            old=f"max({self.standing}) FILTER (WHERE is_stored)",
+            old_logged_at="max(logged_at) FILTER (WHERE is_stored)",
+        )
+        changed = (
+            gathered(rivals, self.keys[:1], self.keys)
             .groupBy(*self.keys)
-            .agg(*named(best=f"max({self.standing})", logged_at="max(logged_at)"))
-            .select(*self.keys, "best.*", "logged_at")
+            .agg(*outcome)
+            .where("NOT (new <=> old AND last_logged <=> old_logged_at)")
+            .select(*self.keys, "new.*", *named(logged_at="last_logged"))
         )
-        self._merge(incoming, partial(self.read_beside, rows), load=parsed)
+        self._store(changed, load=parsed)
 
     def read_beside(self, rows: DataFrame) -> DataFrame:
         """The stored rows that a delivery may touch, so that a small one shuffles few of them."""
-        return narrowed_to(self.read(), rows, _DELIVERED_BY[self.feed.name])
+        return self._beside(self.read(), rows)
 
     def stand_in(self) -> StandIn:
         """The figures as they are now, to take the place of the load log."""
         stamp, rows = f"merged {self._required().layers[-1]}", self.read()
         return StandIn(lambda: rows, stamp, has_downloads=True, is_settled=True)
 
-    def _merge(
-        self,
-        incoming: DataFrame,
-        read_stored: Callable[[], DataFrame],
-        check: Callable[[], None] = no_check,
-        **progress: str | int,
+    def _beside(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        shared, subject = _DELIVERED_BY[self.feed.name], self.keys[:1]
+        near = narrowed_to(stored, rows, shared)
+        return near if shared == subject or is_small(stored) else narrowed_to(near, rows, subject)
+
+    def _changed_by(self, incoming: DataFrame) -> DataFrame:
+        """The figures that one incoming row each adds or changes, as they stand afterwards."""
+        old = named(old=self.standing, old_logged_at="logged_at")
+        new = named(new=f"greatest({self.standing}, old)")
+        last_logged = "greatest(logged_at, old_logged_at)"
+        return (
+            incoming.join(self.read().select(*self.keys, *old), self.keys, "left")
+            .select("*", *new)
+            .where(f"NOT (new <=> old AND {last_logged} <=> old_logged_at)")
+            .select(*self.keys, "new.*", *named(logged_at=last_logged))
+        )
+
+    def _store(
+        self, changed: DataFrame, check: Callable[[], None] = no_check, **progress: str | int
     ) -> None:
-        if self.exists():
-            old = named(old=self.standing, old_logged_at="logged_at")
-            new = named(new=f"greatest({self.standing}, old)")
-            last_logged = "greatest(logged_at, old_logged_at)"
-            incoming = (
-                incoming.join(read_stored().select(*self.keys, *old), self.keys, "left")
-                .select("*", *new)
-                .where(f"NOT (new <=> old AND {last_logged} <=> old_logged_at)")
-                .select(*self.keys, "new.*", *named(logged_at=last_logged))
-            )
-        self.upsert(incoming.select(self.columns), json.dumps(self._progress() | progress), check)
+        self.upsert(changed.select(self.columns), json.dumps(self._progress() | progress), check)
 
     def _progress(self) -> dict:
         version = self.current()

@@ -61,6 +61,11 @@ class GrowingTable(Table):
             parts.append(stored.where(footprint.condition(n_buckets)).drop("slot"))
         return self._combine(parts)
 
+    def read_layers(self) -> DataFrame:
+        """The rows of all layers as they lie, including any that a later layer hides."""
+        version = self._required()
+        return stack(self._read_layer(name, version.schema) for name in version.layers)
+
     def read_partition(self, value: str) -> DataFrame:
         """The rows with one value of the first partition column. No other folder is listed."""
         version, column = self._required(), self.partition_by[0]
