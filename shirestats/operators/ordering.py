@@ -38,31 +38,31 @@ def with_standing(tallies: DataFrame, group: Sequence[str], order: Column, count
     ``tallies`` has one row per group (never null) and distinct value of ``order``, so ties are
     already folded into ``count``. Ranks and exact quantiles follow from the two new columns.
     """
+    names = {f"{count}_total": "n_total", f"{count}_before": "n_before"}
+    return with_standings(tallies, group, order, [count]).withColumnsRenamed(names)
+
+
+def with_standings(
+    tallies: DataFrame, group: Sequence[str], order: Column, counts: Sequence[str]
+) -> DataFrame:
+    """:func:`with_standing` for several counts at once, as ``<count>_before`` and ``_total``."""
     sliced = tallies.repartitionByRange(*group, order).withColumn("_slice", F.spark_partition_id())
     pinned = checkpoint(sliced)
     whole = f"PARTITION BY {', '.join(group)}"
+    ahead = {f"_{n}_ahead": f"sum({n}) OVER ({whole} ORDER BY _slice) - {n}" for n in counts}
+    totals = {f"{n}_total": f"sum({n}) OVER ({whole})" for n in counts}
     slices = (
         pinned.groupBy(*group, "_slice")
-        .agg(*named(_size=f"sum({count})"))
-        .select(
-            *group,
-            "_slice",
-            *named(
-                _ahead=f"sum(_size) OVER ({whole} ORDER BY _slice) - _size",
-                n_total=f"sum(_size) OVER ({whole})",
-            ),
-        )
+        .agg(*named(**{n: f"sum({n})" for n in counts}))
+        .select(*group, "_slice", *named(**ahead, **totals))
     )
     so_far = (
         Window.partitionBy(*group, "_slice")
         .orderBy(order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return (
-        pinned.join(slices, [*group, "_slice"])
-        .withColumn("n_before", F.sum(count).over(so_far) + F.expr(f"_ahead - {count}"))
-        .drop("_slice", "_ahead")
-    )
+    before = {f"{n}_before": F.sum(n).over(so_far) + F.expr(f"_{n}_ahead - {n}") for n in counts}
+    return pinned.join(slices, [*group, "_slice"]).withColumns(before).drop("_slice", *ahead)
 
 
 def median_from_standing(value: str, count: str) -> str:

@@ -1,14 +1,15 @@
 """How the seven indicators go together across counties."""
 
-from itertools import combinations
+from itertools import combinations, permutations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shirestats.functions.dates import since
 from shirestats.functions.expressions import literal, named, rows_of
+from shirestats.operators.gathering import in_parts
 from shirestats.operators.lookups import salted_lookup
-from shirestats.operators.ordering import with_standing
+from shirestats.operators.ordering import with_standings
 from shirestats.plans.marts.county import county_panel, with_county_figures
 from shirestats.plans.shared.geography import EVERYWHERE
 from shirestats.settings import DEFAULTS, Settings
@@ -25,7 +26,8 @@ INDICATORS = (
     "household_income",
 )
 MIN_COUNTIES = 3
-_GROUP = ["nationwide", "state_abbr", "date", "first", "second"]
+_GROUP = ["nationwide", "state_abbr", "date"]
+_PLACES = range(len(INDICATORS))
 
 
 def indicator_correlations(
@@ -36,16 +38,16 @@ def indicator_correlations(
     Each year and pair counts the counties that have both values, and needs three. Equal values
     share their mean rank. Where either indicator is constant, both correlations are null.
     """
-    points = checkpoint(_points(Inputs(spark, data_dir), settings))
-    values = points.selectExpr(*_GROUP, "posexplode(array(a, b)) AS (side, value)")
-    tallies = values.groupBy(*_GROUP, "side", "value").count()
-    standings = with_standing(tallies, [*_GROUP, "side"], F.col("value"), "count")
-    for side, name in enumerate("ab"):
-        keys = [*_GROUP, name]
-        ties = standings.where(f"side = {side}").withColumnRenamed("value", name)
-        ranks = ties.selectExpr(*keys, f"n_before + (count + 1) / 2 AS rank_{name}")
-        points = salted_lookup(points, ranks, keys, spread_by=["fips"], sizes=ties)
-
+    pairs = rows_of(
+        {"first": literal(i), "second": literal(j), "a": a, "b": b}
+        | {"rank_a": f"rank_{i}_{j}", "rank_b": f"rank_{j}_{i}"}
+        for (i, a), (j, b) in combinations(enumerate(INDICATORS), 2)
+    )
+    points = (
+        _with_ranks(_county_years(Inputs(spark, data_dir), settings))
+        .selectExpr(*_GROUP, f"inline({pairs})")
+        .where("a IS NOT NULL AND b IS NOT NULL")
+    )
     names = f"array({', '.join(map(literal, INDICATORS))})"
     summary = named(
         n_counties="count(1)",
@@ -53,7 +55,7 @@ def indicator_correlations(
         rank_corr=_correlation("rank_a", "rank_b"),
     )
     return (
-        points.groupBy(*_GROUP)
+        points.groupBy(*_GROUP, "first", "second")
         .agg(*summary)
         .where(f"n_counties >= {MIN_COUNTIES}")
         .selectExpr(
@@ -69,21 +71,44 @@ def indicator_correlations(
     )
 
 
-def _points(inputs: Inputs, settings: Settings) -> DataFrame:
-    """Every county-year's complete pairs of values, once for its state and once for the nation."""
-    pairs = rows_of(
-        {"first": literal(i), "second": literal(j), "a": a, "b": b}
-        for (i, a), (j, b) in combinations(enumerate(INDICATORS), 2)
-    )
-    return (
+def _county_years(inputs: Inputs, settings: Settings) -> DataFrame:
+    """The indicators of every listed county and published date, stored with a ``row_id``."""
+    return checkpoint(
         with_county_figures(county_panel(inputs, settings), settings)
         .where(since("date", settings.publish_from))
         .join(inputs["counties"], "fips")
-        .selectExpr("fips", "state_abbr", "date", f"inline({pairs})")
-        .where("a IS NOT NULL AND b IS NOT NULL")
-        .selectExpr("*", "explode(array(false, true)) AS nationwide")
+        .select("state_abbr", "date", *INDICATORS, *named(row_id="monotonically_increasing_id()"))
+    )
+
+
+def _with_ranks(county_years: DataFrame) -> DataFrame:
+    """Every county-year once for its state and once for the nation, with its ranks there.
+
+    ``rank_<i>_<j>`` ranks indicator i among the counties that also have indicator j. Each value is
+    sorted once, with one count for every other indicator, and pairs are formed only afterwards.
+    """
+    present = " + ".join(f"IF({name} IS NULL, 0, {1 << j})" for j, name in enumerate(INDICATORS))
+    values = (
+        county_years.selectExpr("*", "explode(array(false, true)) AS nationwide")
         .withColumn("state_abbr", F.expr(f"IF(nationwide, {literal(EVERYWHERE)}, state_abbr)"))
+        .withColumn("present", F.expr(present))
+        .selectExpr("*", f"posexplode(array({', '.join(INDICATORS)})) AS (place, value)")
+        .where("value IS NOT NULL")
+        .drop(*INDICATORS)
     )
+    keys = [*_GROUP, "place", "value"]
+    counts = {f"with_{j}": f"sum(bit_get(present, {j}))" for j in _PLACES}
+    tallies = values.groupBy(*keys).agg(*named(**counts, count="count(1)"))
+    standings = with_standings(tallies, [*_GROUP, "place"], F.col("value"), list(counts))
+    mean_ranks = {f"rank_{j}": f"with_{j}_before + (with_{j} + 1) / 2" for j in _PLACES}
+    ranks = standings.select(*keys, *named(**mean_ranks))
+    ranked = salted_lookup(values.drop("present"), ranks, keys, ["row_id"], sizes=standings)
+
+    cells = {name: f"max(value) FILTER (WHERE place = {i})" for i, name in enumerate(INDICATORS)}
+    for i, j in permutations(_PLACES, 2):
+        cells[f"rank_{i}_{j}"] = f"max(rank_{j}) FILTER (WHERE place = {i})"
+    n_values = 2 * len(INDICATORS) * county_years.count()
+    return in_parts(ranked, ["row_id"], n_values).groupBy(*_GROUP, "row_id").agg(*named(**cells))
 
 
 def _correlation(a: str, b: str) -> str:
