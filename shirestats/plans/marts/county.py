@@ -95,8 +95,8 @@ def build_county_mart(
     """One row per listed county and published date that any source has.
 
     The county and the district figures read the same shuffle of the aligned sources, so each
-    log is scanned once; stored ``facts`` take the place of both. A county without a district has
-    null district figures.
+    log's values are scanned once; stored ``facts`` take the place of both. A county without a
+    district has null district figures.
     """
     panel = with_geography(county_panel(inputs, settings, facts), inputs)
     published = since("date", settings.publish_from)

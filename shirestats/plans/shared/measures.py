@@ -80,7 +80,7 @@ def county_series(inputs: Inputs, first_years: Mapping[str, int]) -> DataFrame:
     log = inputs[SERIES_LOG.table].where(wanted_series(codes.COUNTY_SERIES, first_years))
     ids = county_series_ids(inputs, first_years)
     listed = narrowed_to_list(log, ids.select("series_id"), inputs["counties"], len(first_years))
-    observations = _latest_observations(inputs, listed)
+    observations = inputs.latest_fetches(SERIES_LOG, listed, source=log)
     lookup = broadcast_if_small(ids, inputs["counties"], fan_out=len(first_years))
     return observations.join(lookup, "series_id").selectExpr(
         "fips", "state_abbr", "measure", "obs_date AS date", "obs_value AS amount", "fetched_at"
@@ -189,7 +189,7 @@ def schooling(inputs: Inputs, years: Iterable[int], margins: bool = False) -> Da
         if margins:
             cells[f"{alias}_moe"] = latest("moe", where=f"variable_code = {literal(code)}")
     values = ["estimate", "moe"] if margins else ["estimate"]
-    log = inputs.fetches(SCHOOLING_LOG, schooling_log(inputs, years), values)
+    log = inputs.fetches(SCHOOLING_LOG, schooling_log(inputs, years), values, gather=True)
     wide = log.groupBy("geoid", "data_year").agg(*named(**cells))
     return wide.select(
         *named(fips="geoid", date=year_start("data_year")), *cells, *named(**SCHOOLING_TOTALS)

@@ -96,14 +96,18 @@ class Inputs:
         inputs._watch = watch
         return inputs
 
-    def fetches(self, log: LoadLog, rows: DataFrame, values: Sequence[str] = ()) -> DataFrame:
+    def fetches(
+        self, log: LoadLog, rows: DataFrame, values: Sequence[str] = (), gather: bool = False
+    ) -> DataFrame:
         """Rows of a log on their way to be reduced to ``values``, by default its main one.
 
-        No filter is pushed past a watch, so pass only the rows that are needed.
+        No filter is pushed past a watch, so pass only the rows that are needed. With ``gather``,
+        which suits a large share of a log, a watch leaves only the :meth:`latest_fetches`.
         """
         if self._watch is None or self._source(log.table).is_settled:
             return rows
-        return self._watch.distinct_fetches(log.table, rows, log.figure, values or [log.value])
+        watched = self._watch.latest_fetches if gather else self._watch.distinct_fetches
+        return watched(log.table, rows, log.figure, values or [log.value])
 
     def latest_fetches(
         self,

@@ -212,3 +212,11 @@ def test_stored_facts_are_aligned_without_a_shuffle_and_kept_by_source(
 
     later = store_county_facts(inputs, output_dir, replace(DEFAULTS, gdp_from=2019))
     assert len(set(later.inputFiles()) - set(stored.inputFiles())) == 4
+
+
+@pytest.mark.parametrize("key", ["obs_date", "geoid"])
+def test_checking_a_large_log_for_conflicts_adds_no_shuffle(spark, awkward_dir, key):
+    inputs = Inputs(spark, awkward_dir).watched_by(ConflictWatch())
+    nodes = executed_operators(county_panel(inputs, DEFAULTS))
+    shuffled = [node.output().toString() for node in nodes if node.nodeName() == "Exchange"]
+    assert sum(key in columns for columns in shuffled) == 1
