@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from shirestats.functions.expressions import named
+from shirestats.operators.gathering import in_parts, take_census
 from shirestats.operators.sizes import MAX_ROWS_PER_TASK, split_crowded
 from shirestats.storage.workspace import checkpoint
 
@@ -20,11 +21,15 @@ def version_history(
     Adds ``version_no``, ``valid_from``, ``valid_to`` (null for the open version) and
     ``n_fetches``. Rows that share their keys and ``fetched_at`` are copies and count once.
 
-    Rows are first counted by the leading key, which is cheap. Up to ``limit`` rows, one window
+    Rows are first counted, and get tasks in proportion. Up to about ``limit`` fetches, one window
     per figure does everything. Beyond it, a figure's fetches are spread over tasks by hour.
     """
-    quiet, crowded = split_crowded(log.select(*keys, "fetched_at", value), keys[:1], limit)
-    history = _runs(quiet, keys, value).withColumnRenamed("_run", "version_no")
+    fetches = log.select(*keys, "fetched_at", value)
+    census, quiet, crowded = take_census(fetches, keys, limit), fetches, None
+    if census.is_crowded:
+        quiet, crowded = split_crowded(fetches, keys[:1], limit)
+    runs = _runs(in_parts(quiet, keys, census.n_rows), keys, value)
+    history = runs.withColumnRenamed("_run", "version_no")
     return history if crowded is None else history.unionByName(_by_hour(crowded, keys, value))
 
 

@@ -4,6 +4,7 @@ from itertools import groupby
 
 import pytest
 
+from shirestats.operators import gathering
 from shirestats.operators.versions import version_history
 from tests.compare import assert_same_rows
 
@@ -33,3 +34,11 @@ def test_history_agrees_with_brute_force(spark, like_a_cluster, limit, minutes):
     rng.shuffle(log)
     frame = spark.createDataFrame(log, "k string, fetched_at timestamp_ntz, v double")
     assert_same_rows(version_history(frame, ["k"], "v", limit), brute_force(log))
+
+
+def test_a_longer_log_gets_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(gathering, "ROWS_PER_PART", 100)
+    n_tasks = spark.sparkContext.defaultParallelism + 12
+    fetch = "id AS k", "TIMESTAMP_NTZ'2025-01-01' AS fetched_at", "1D AS v"
+    history = version_history(spark.range(100 * n_tasks).selectExpr(*fetch), ["k"], "v")
+    assert history.rdd.getNumPartitions() == n_tasks
