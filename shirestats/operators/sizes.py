@@ -78,8 +78,11 @@ def narrowed_to(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataF
     """Drop, without a shuffle, rows whose ``keys`` do not occur in ``other``.
 
     This only prepares a join. If ``other`` has too many distinct keys to broadcast, a Bloom filter
-    stands in for them, and that join drops the few rows that pass by chance.
+    stands in for them, and that join drops the few rows that pass by chance. Either is sent to
+    every task, so a session that has turned broadcasts off keeps all rows.
     """
+    if rows.sparkSession._jconf.autoBroadcastJoinThreshold() < 0:
+        return rows
     present = checkpoint(other.select(*keys).distinct())
     if not fits_broadcast(present):
         return bloom_filtered(rows, present, keys, present.count())
