@@ -38,19 +38,14 @@ class ConflictWatch:
         return self._observed(table, fetches, fetch, fetches)
 
     def latest_fetches(
-        self,
-        table: str,
-        log: DataFrame,
-        figure: Sequence[str],
-        values: Sequence[str],
-        source: DataFrame | None = None,
+        self, table: str, log: DataFrame, figure: Sequence[str], values: Sequence[str]
     ) -> DataFrame:
         """The :func:`latest_fetch` of every figure, with all of its fetches watched.
 
         A large log is :func:`gathered` by area or series, or else by figure, and one sort then
         serves both the check and the choice. A log with a crowded figure is aggregated instead.
         """
-        together = gathered(log, figure[:1], figure, source=source)
+        together = gathered(log, figure[:1], figure)
         if together is log:
             return latest_fetch(self.distinct_fetches(table, log, figure, values), figure, values)
         fetch, value = [*figure, "fetched_at"], values[0]

@@ -189,7 +189,8 @@ def schooling(inputs: Inputs, years: Iterable[int], margins: bool = False) -> Da
         if margins:
             cells[f"{alias}_moe"] = latest("moe", where=f"variable_code = {literal(code)}")
     values = ["estimate", "moe"] if margins else ["estimate"]
-    log = inputs.fetches(SCHOOLING_LOG, schooling_log(inputs, years), values, gather=True)
+    rows = schooling_log(inputs, years)
+    log = inputs.fetches(SCHOOLING_LOG, rows, values, source=rows)
     wide = log.groupBy("geoid", "data_year").agg(*named(**cells))
     return wide.select(
         *named(fips="geoid", date=year_start("data_year")), *cells, *named(**SCHOOLING_TOTALS)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shirestats.operators.conflicts import ConflictWatch
 from shirestats.operators.figures import latest_fetch
+from shirestats.operators.gathering import gathered
 from shirestats.session import run_together
 from shirestats.sources.schemas import SCHEMAS, LoadLog
 from shirestats.storage.files import Folder, exactly, fingerprint
@@ -97,17 +98,22 @@ class Inputs:
         return inputs
 
     def fetches(
-        self, log: LoadLog, rows: DataFrame, values: Sequence[str] = (), gather: bool = False
+        self,
+        log: LoadLog,
+        rows: DataFrame,
+        values: Sequence[str] = (),
+        source: DataFrame | None = None,
     ) -> DataFrame:
         """Rows of a log on their way to be reduced to ``values``, by default its main one.
 
-        No filter is pushed past a watch, so pass only the rows that are needed. With ``gather``,
-        which suits a large share of a log, a watch leaves only the :meth:`latest_fetches`.
+        No filter is pushed past a watch, so pass only the rows that are needed. A large selection
+        can name the ``source`` that it comes from, and is then :func:`gathered` for the watch.
         """
         if self._watch is None or self._source(log.table).is_settled:
             return rows
-        watched = self._watch.latest_fetches if gather else self._watch.distinct_fetches
-        return watched(log.table, rows, log.figure, values or [log.value])
+        if source is not None:
+            rows = gathered(rows, log.figure[:1], log.figure, source=source)
+        return self._watch.distinct_fetches(log.table, rows, log.figure, values or [log.value])
 
     def latest_fetches(
         self,
@@ -116,16 +122,13 @@ class Inputs:
         values: Sequence[str] = (),
         source: DataFrame | None = None,
     ) -> DataFrame:
-        """The :func:`latest_fetch` of :meth:`fetches`, for a large share of a log.
-
-        ``source`` has all of the rows and maybe more, if that is cheaper to count.
-        """
+        """The :func:`latest_fetch` of a whole log, or of a selection from ``source``."""
         values = values or [log.value]
         if self._source(log.table).is_settled:
             return rows.select(*log.figure, *values, "fetched_at")
-        if self._watch is None:
-            return latest_fetch(rows, log.figure, values)
-        return self._watch.latest_fetches(log.table, rows, log.figure, values, source)
+        if self._watch is None or source is not None:
+            return latest_fetch(self.fetches(log, rows, values, source), log.figure, values)
+        return self._watch.latest_fetches(log.table, rows, log.figure, values)
 
     def has_downloads(self, names: Iterable[str]) -> bool:
         return any(self._source(name).has_downloads for name in names)
