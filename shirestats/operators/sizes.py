@@ -26,6 +26,19 @@ def broadcast_if_small(lookup: DataFrame, source: DataFrame, fan_out: int = 1) -
     return F.broadcast(lookup) if is_small(source, fan_out) else lookup
 
 
+def as_lookup(lookup: DataFrame, source: DataFrame, fan_out: int = 1) -> DataFrame:
+    """As :func:`broadcast_if_small`, but a larger lookup is hashed, each task holding its share.
+
+    That spares the other side of the join a sort. A hash table cannot spill, so the keys must not
+    be crowded, and nothing is marked once a share is larger than a broadcast may be.
+    """
+    if is_small(source, fan_out):
+        return F.broadcast(lookup)
+    partitions = int(source.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = estimated_bytes(source) * fan_out * _EXPANSION // partitions
+    return lookup.hint("shuffle_hash") if share <= MAX_BROADCAST_BYTES else lookup
+
+
 def is_small(source: DataFrame, fan_out: int = 1) -> bool:
     """Whether ``fan_out`` times the source's files fit within the session's broadcast threshold."""
     threshold = source.sparkSession._jconf.autoBroadcastJoinThreshold()

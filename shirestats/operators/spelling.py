@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from itertools import combinations, product
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shirestats.functions.expressions import named
 from shirestats.operators.joins import salted_join
@@ -71,7 +72,10 @@ def candidate_spellings(
 
 
 def _with_signatures(rows: DataFrame, name: str, growths: Sequence[tuple[int, int]]) -> DataFrame:
-    """One row per choice of two touched segments and of how much each has grown."""
+    """One row per choice of two touched segments and of how much each has grown.
+
+    The partition count is explicit because the names look tiny until they are expanded.
+    """
 
     def each(pairs: Sequence[tuple[int, int]]) -> str:
         return f"inline(array({', '.join(f'struct({a}, {b})' for a, b in pairs)}))"
@@ -88,8 +92,10 @@ def _with_signatures(rows: DataFrame, name: str, growths: Sequence[tuple[int, in
         _signature=f"xxhash64(_length, _i, _j, {head}, {middle}, {tail})",
         _touched=f"concat({first}, {second})",
     )
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        rows.selectExpr("*", f"{each(growths)} AS (_di, _dj)")
+        rows.repartition(partitions, F.xxhash64(*rows.columns))
+        .selectExpr("*", f"{each(growths)} AS (_di, _dj)")
         .selectExpr("*", f"length({name}) - _di - _dj AS _length")
         .selectExpr("*", f"{each(list(combinations(range(_SEGMENTS), 2)))} AS (_i, _j)")
         .select(*rows.columns, *keys)

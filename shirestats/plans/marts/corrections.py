@@ -1,11 +1,14 @@
 """Correcting names in the district lists, and restating the districts that this changes."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shirestats.functions.expressions import named
 from shirestats.operators.differences import changed_cells
 from shirestats.operators.joins import FEW_SALTS, salted_join
-from shirestats.operators.sizes import narrowed_to
+from shirestats.operators.sizes import fits_broadcast, narrowed_to
 from shirestats.plans.marts.amendments import (
     applied_corrections,
     restored_output,
@@ -16,6 +19,7 @@ from shirestats.plans.marts.county import COUNTY, COUNTY_MART, build_county_mart
 from shirestats.plans.marts.facts import store_county_facts
 from shirestats.plans.quality.names import name_suggestions
 from shirestats.plans.shared.geography import DISTRICT, district_counties, with_district
+from shirestats.session import run_together
 from shirestats.settings import DEFAULTS, Settings
 from shirestats.sources.inputs import InputError, Inputs
 from shirestats.storage.files import Folder, exactly
@@ -50,20 +54,19 @@ def apply_district_corrections(
     if changes.was_built_from(stamp) and published.was_built_from(stamp):
         return changes.read()
 
-    Table(spark, f"{output_dir}/corrections/lists").overwrite(corrected["district_members"])
-    if not published.exists():
-        COUNTY.refresh(given, output_dir, settings)
-    facts = store_county_facts(given, output_dir, settings)
-    if COUNTY.is_current(given, output_dir, settings):
-        old = COUNTY_MART.read(spark, output_dir)
-    else:
-        old = checkpoint(build_county_mart(given, settings, facts))
+    lists = Table(spark, f"{output_dir}/corrections/lists")
+    steps = {
+        "lists": partial(lists.overwrite, corrected["district_members"]),
+        "uncorrected": partial(_uncorrected, given, output_dir, settings),
+        "affected": partial(_affected, given, corrected),
+    }
+    done = run_together(spark, steps)
+    (facts, old), (districts, counties) = done["uncorrected"], done["affected"]
 
-    districts, counties = _affected(given, corrected)
     their_facts = narrowed_to(facts, counties, ["fips"])
     restated = build_county_mart(corrected.replacing(counties=counties), settings, their_facts)
     restated = checkpoint(restated)
-    replaced, carried = (old.join(counties, "fips", how) for how in ("left_semi", "left_anti"))
+    replaced, carried = _split(old, counties)
     changes.overwrite(_district_changes(replaced, restated, districts), stamp)
     has_downloads = given.has_downloads(COUNTY.tables)
     COUNTY_MART.publish(restated.unionByName(carried), output_dir, stamp, has_downloads)
@@ -110,6 +113,16 @@ def _store(corrections: DataFrame, inputs: Inputs, output_dir: str) -> None:
         table.overwrite(applied, stamp)
 
 
+def _uncorrected(given: Inputs, output_dir: str, settings: Settings) -> tuple[DataFrame, DataFrame]:
+    """The stored facts and the table of the given lists, which is published if there is none."""
+    if not COUNTY_MART.table(given.spark, output_dir).exists():
+        COUNTY.refresh(given, output_dir, settings)
+    facts = store_county_facts(given, output_dir, settings)
+    if COUNTY.is_current(given, output_dir, settings):
+        return facts, COUNTY_MART.read(given.spark, output_dir)
+    return facts, checkpoint(build_county_mart(given, settings, facts))
+
+
 def _affected(given: Inputs, corrected: Inputs) -> tuple[DataFrame, DataFrame]:
     """The districts that gain or lose a county, with ``n_joined``, and the counties to restate."""
     formerly = district_counties(given).selectExpr("fips", "district AS former")
@@ -128,6 +141,17 @@ def _affected(given: Inputs, corrected: Inputs) -> tuple[DataFrame, DataFrame]:
     return districts, checkpoint(affected)
 
 
+def _split(rows: DataFrame, counties: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of the counties and all others, which are not shuffled if the codes can be sent.
+
+    The counties come from joins, whose size Spark overrates by far, so they are measured.
+    """
+    codes = counties.select("fips")
+    if fits_broadcast(codes):
+        codes = F.broadcast(codes)
+    return rows.join(codes, "fips", "left_semi"), rows.join(codes, "fips", "left_anti")
+
+
 def _district_changes(old: DataFrame, new: DataFrame, districts: DataFrame) -> DataFrame:
     key = [*DISTRICT, "date"]
     before, after = (

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from shirestats.functions.expressions import literal, named, rows_of
 from shirestats.functions.text import fill_template
 from shirestats.operators.joins import sparingly_salted_join
-from shirestats.operators.sizes import broadcast_if_small
+from shirestats.operators.sizes import as_lookup, broadcast_if_small
 from shirestats.sources.codes import COUNTY_SERIES, STATE_SERIES
 from shirestats.sources.inputs import Inputs
 
@@ -50,7 +50,7 @@ def in_districts(rows: DataFrame, inputs: Inputs) -> DataFrame:
 def with_geography(rows: DataFrame, inputs: Inputs) -> DataFrame:
     """The rows of listed counties, with their name, state and district, which may be null."""
     counties = inputs["counties"]
-    return rows.join(broadcast_if_small(with_district(counties, inputs), counties), "fips")
+    return rows.join(as_lookup(with_district(counties, inputs), counties), "fips")
 
 
 def district_sizes(inputs: Inputs) -> DataFrame:

@@ -13,7 +13,7 @@ from shirestats.functions.dates import is_year_start, since, year_start
 from shirestats.functions.expressions import literal, named, one_of
 from shirestats.functions.text import fits_template
 from shirestats.operators.figures import latest, latest_fetch
-from shirestats.operators.sizes import broadcast_if_small, narrowed_to_list
+from shirestats.operators.sizes import as_lookup, narrowed_to_list
 from shirestats.plans.shared.geography import county_series_ids, state_series_ids
 from shirestats.settings import Settings
 from shirestats.sources import codes
@@ -81,7 +81,7 @@ def county_series(inputs: Inputs, first_years: Mapping[str, int]) -> DataFrame:
     ids = county_series_ids(inputs, first_years)
     listed = narrowed_to_list(log, ids.select("series_id"), inputs["counties"], len(first_years))
     observations = inputs.latest_fetches(SERIES_LOG, listed, source=log)
-    lookup = broadcast_if_small(ids, inputs["counties"], fan_out=len(first_years))
+    lookup = as_lookup(ids, inputs["counties"], fan_out=len(first_years))
     return observations.join(lookup, "series_id").selectExpr(
         "fips", "state_abbr", "measure", "obs_date AS date", "obs_value AS amount", "fetched_at"
     )

@@ -9,8 +9,10 @@ from shirestats.plans import marts
 from shirestats.plans.marts.amendments import applied_corrections
 from shirestats.plans.marts.county import COUNTY_MART
 from shirestats.sources.inputs import InputError
+from shirestats.storage.publishing import Publication
 from tests.compare import assert_same_rows
 from tests.folders import fetched, jan, write_tables
+from tests.test_plans import executed_nodes
 from tests.test_updates import ELM, responses
 
 
@@ -57,6 +59,23 @@ def test_corrections_restate_their_districts_and_last(spark, tmp_path, output_di
     assert districts() == dict.fromkeys(counties) | {"8": "Vale"}
 
 
+def test_rows_are_carried_over_without_a_shuffle(
+    spark, tmp_path, output_dir, settings_of, monkeypatch
+):
+    data_dir = write_tables(
+        tmp_path / "input",
+        counties=[("1", "Birch", "AA"), ("2", "Hazel", "AA")],
+        district_members=[(1, "AA", "Brich", "Vale"), (2, "AA", "Hazel", "Fell")],
+        regional_accounts=[gdp("1", 2020, 1), gdp("2", 2020, 2)],
+    )
+    published = []
+    monkeypatch.setattr(Publication, "publish", lambda _, rows, *__: published.append(rows))
+    with settings_of({"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        marts.apply_district_corrections(spark, data_dir, output_dir)
+        assert not any(node.startswith("Exchange") for node in executed_nodes(*published))
+    assert_same_rows(published[0].select("fips", "district"), [("1", "Vale"), ("2", "Fell")])
+
+
 def test_lineage_names_the_base_row_and_the_surviving_fetch(spark, tmp_path):
     revised = {"Code": "CAGDP2-1", "GeoFips": "01001", "DataValue": "150"}
     data = [revised | {"TimePeriod": year} for year in ("2017", "2021")]

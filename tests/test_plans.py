@@ -104,6 +104,19 @@ def test_geography_is_broadcast_only_while_the_county_list_is_small(
     assert (join.startswith("BroadcastHashJoin") and "BuildRight" in join) == broadcast
 
 
+@pytest.mark.parametrize("limit, kind", [(1 << 20, "ShuffledHashJoin"), (1, "SortMergeJoin")])
+def test_facts_are_sorted_for_a_lookup_only_if_its_shares_are_large(
+    spark, awkward_dir, settings_of, monkeypatch, limit, kind
+):
+    monkeypatch.setattr("shirestats.operators.sizes.MAX_BROADCAST_BYTES", limit)
+    inputs = Inputs(spark, awkward_dir)
+    with settings_of({"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "0"}):
+        incomes = measures.county_incomes(inputs, 2010).drop("state_abbr")
+        nodes = executed_nodes(with_geography(incomes, inputs))
+    joins = [node for node in nodes if re.search(r"Join \[(fips|series_id)", node)]
+    assert [join.split()[0] for join in joins] == [kind, kind]
+
+
 @pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
 def test_a_payload_is_parsed_once_and_without_a_shuffle(spark, sample_dir, feed):
     plan = "\n".join(executed_nodes(feed.parse(Inputs(spark, sample_dir)["saved_responses"])))

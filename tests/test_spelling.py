@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from shirestats.operators.spelling import candidate_spellings, near_spellings
+from shirestats.operators.spelling import _with_signatures, candidate_spellings, near_spellings
 from tests.compare import assert_same_rows
 
 
@@ -52,3 +52,9 @@ def test_a_common_suffix_neither_pairs_all_names_nor_hides_a_match(spark):
     assert candidates.distinct().count() < 10 * len(typed)
     expected = [(1, a, b, d) for a in typed for b in known if (d := edit_distance(a, b)) <= 2]
     assert_same_rows(near_spellings(*sides, ["scope"], "typed", "known"), expected)
+
+
+def test_names_that_fit_one_task_are_expanded_by_all(spark):
+    names = spark.range(200).selectExpr("1 AS scope", "string(id) AS name").distinct()
+    tasks = _with_signatures(names, "name", [(0, 0)]).selectExpr("spark_partition_id()")
+    assert len(set(tasks.collect())) == int(spark.conf.get("spark.sql.shuffle.partitions"))
