@@ -2,7 +2,8 @@
 
 Sources publish at different times of the year, so most updates change one of the four. Stored
 facts let such an update read and shuffle that log alone: aligning the sources and taking every
-county's changes then runs on the buckets as they lie.
+county's changes then runs on the buckets as they lie. A fact rests on the fetches of its own year
+alone, so a later last year adds its facts to those of an unchanged log.
 """
 
 from collections.abc import Callable, Sequence
@@ -36,7 +37,10 @@ class FactSource:
     facts: Callable[..., DataFrame]
 
     def read(self, inputs: Inputs, settings: Settings) -> DataFrame:
-        return self.facts(inputs, self.years(settings)).select(*FACT_COLUMNS)
+        return self.read_years(inputs, self.years(settings))
+
+    def read_years(self, inputs: Inputs, years: object) -> DataFrame:
+        return self.facts(inputs, years).select(*FACT_COLUMNS)
 
 
 def _series_years(settings: Settings) -> dict[str, int]:
@@ -83,16 +87,30 @@ def store_county_facts(inputs: Inputs, output_dir: str, settings: Settings) -> D
     table = BucketedTable(inputs.spark, f"{output_dir}/county_facts", "fips", _n_buckets(inputs))
 
     def refresh(name: str, source: FactSource) -> None:
-        stamp = f"{inputs.fingerprint(source.tables)} {source.years(settings)}"
-        if table.stamps().get(name) != stamp:
-            watch = ConflictWatch()
-            facts = source.read(inputs.watched_by(watch), settings)
-            table.replace_part(name, facts, stamp, watch.verify)
+        files, years = inputs.fingerprint(source.tables), source.years(settings)
+        stored, stamp = table.stamps().get(name), _stamp(files, years)
+        if stored != stamp:
+            watch, added = ConflictWatch(), _added_years(stored, files, years)
+            facts = source.read_years(inputs.watched_by(watch), added or years)
+            write = table.extend_part if added else table.replace_part
+            write(name, facts, stamp, watch.verify)
 
     run_together(inputs.spark, {name: partial(refresh, name, s) for name, s in SOURCES.items()})
     return table.read()
 
 
+def _stamp(files: str, years: object) -> str:
+    return f"{files} {years}"
+
+
+def _added_years(stored: str | None, files: str, years: object) -> range | None:
+    """The last of the years, if what is stored was made from these files for all earlier ones."""
+    if not isinstance(years, range):
+        return None
+    ends = (years[n:] for n in range(1, len(years)) if stored == _stamp(files, years[:n]))
+    return next(ends, None)
+
+
 def _n_buckets(inputs: Inputs) -> int:
     """A power of two, so that a growing county list seldom has all sources rewritten."""
     n_counties = inputs["counties"].count()

@@ -35,6 +35,25 @@ class BucketedTable(Table):
         self, name: str, rows: DataFrame, stamp: str, check: Callable[[], None] = no_check
     ) -> None:
         """Write one file per bucket. Several parts may be replaced side by side."""
+        self._write_part(name, rows, stamp, check, extend=False)
+
+    def extend_part(
+        self, name: str, rows: DataFrame, stamp: str, check: Callable[[], None] = no_check
+    ) -> None:
+        """As :meth:`replace_part`, but the part keeps its rows. ``stamp`` describes all of them."""
+        self._write_part(name, rows, stamp, check, extend=True)
+
+    def read(self) -> DataFrame:
+        version = self._required()
+        if not self.stamps():
+            raise ValueError(f"{self.folder.path} is not stored in {self.n_buckets} buckets")
+        with self._declared(version.layers, StructType.fromJson(version.schema)) as table_name:
+            return self.spark.table(table_name)
+
+    def _write_part(
+        self, name: str, rows: DataFrame, stamp: str, check: Callable[[], None], extend: bool
+    ) -> None:
+        """A part's first subfolder has its name for a role, and later ones ``<name>+<folder>``."""
         layer = self.new_subfolder()
         self.folder.make(layer)
         with self._declared([layer], rows.schema) as table_name:
@@ -42,16 +61,12 @@ class BucketedTable(Table):
         check()
         with self._committing:
             stamps = self.stamps()
-            parts = {part: self.current().companions[part] for part in stamps} | {name: layer}
+            kept = stamps.keys() if extend else stamps.keys() - {name}
+            stored = self.current().companions if stamps else {}
+            roles = {role: at for role, at in stored.items() if role.partition("+")[0] in kept}
+            roles[f"{name}+{layer}" if extend else name] = layer
             state = json.dumps({self.n_buckets: stamps | {name: stamp}})
-            self.commit(list(parts.values()), rows.schema, parts, state)
-
-    def read(self) -> DataFrame:
-        version = self._required()
-        if not self.stamps():
-            raise ValueError(f"{self.folder.path} is not stored in {self.n_buckets} buckets")
-        with self._declared(version.layers, StructType.fromJson(version.schema)) as table_name:
-            return self.spark.table(table_name)
+            self.commit(list(roles.values()), rows.schema, roles, state)
 
     @contextmanager
     def _declared(self, layers: list[str], schema: StructType) -> Iterator[str]:
