@@ -38,6 +38,10 @@ class Mart:
         """The mart without stored facts, for inputs that no later build will share."""
         return replace(self, store_facts=None)
 
+    def with_facts(self, facts: DataFrame) -> "Mart":
+        """The mart as built on facts that are up to date already, so that several share them."""
+        return replace(self, store_facts=lambda *_: facts)
+
     def draft(
         self, inputs: Inputs, output_dir: str, settings: Settings, stamp: str | None = None
     ) -> Edition:

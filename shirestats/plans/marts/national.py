@@ -73,25 +73,25 @@ def national_mart(
     return NATIONAL.run(Inputs(spark, data_dir), output_dir, settings)
 
 
-def build_national_mart(inputs: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
+def build_national_mart(
+    inputs: Inputs, settings: Settings = DEFAULTS, area_facts: DataFrame | None = None
+) -> DataFrame:
     """One row per published year that any source has.
 
     Unlike the county rate, the high-school share is not rounded. GDP is left in the source's
-    unit, millions of dollars, although the dashboard's heading says thousands.
+    unit, millions of dollars, although the dashboard's heading says thousands. Given
+    ``area_facts``, such as the stored county facts, schooling and jobs come from those.
     """
     inputs = inputs.where(
         survey_estimates=f"geoid = {literal(codes.NATION_GEOID)}",
         area_employment=f"area_fips = {literal(codes.NATION_AREA)}",
     )
-    schooling = measures.schooling(inputs, settings.survey_years)
-    employment = measures.total_employment(inputs, settings.employment_years)
     gdp = measures.national_gdp(inputs, settings.gdp_years)
     totals = list(measures.SCHOOLING_TOTALS)
     facts = stack(
         [
             _annual_series(inputs, settings),
-            to_facts(schooling.selectExpr(_NAME, "*"), "name", totals),
-            to_facts(employment.selectExpr(_NAME, "*"), "name", ["annual_avg_emplvl"]),
+            _schooling_and_jobs(inputs, settings, area_facts),
             to_facts(gdp.selectExpr(_NAME, "*"), "name", ["gdp"]),
         ]
     )
@@ -115,6 +115,26 @@ def build_national_mart(inputs: Inputs, settings: Settings = DEFAULTS) -> DataFr
 NATIONAL = Mart(NATIONAL_MART, build_national_mart, NATIONAL_MART_INPUTS)
 
 
+def _schooling_and_jobs(
+    inputs: Inputs, settings: Settings, area_facts: DataFrame | None
+) -> DataFrame:
+    """The nation's facts in two sources, each of which has its own area code for it."""
+    totals = list(measures.SCHOOLING_TOTALS)
+    if area_facts is not None:
+        is_schooling = f"fips = {literal(codes.NATION_GEOID)} AND {one_of('measure', totals)}"
+        is_jobs = f"fips = {literal(codes.NATION_AREA)} AND measure = 'annual_avg_emplvl'"
+        national = area_facts.where(f"({is_schooling}) OR ({is_jobs})")
+        return national.selectExpr(_NAME, "date", "measure", "amount")
+    schooling = measures.schooling(inputs, settings.survey_years)
+    employment = measures.total_employment(inputs, settings.employment_years)
+    return stack(
+        [
+            to_facts(schooling.selectExpr(_NAME, "*"), "name", totals),
+            to_facts(employment.selectExpr(_NAME, "*"), "name", ["annual_avg_emplvl"]),
+        ]
+    )
+
+
 def _annual_series(inputs: Inputs, settings: Settings) -> DataFrame:
     """The four series as yearly facts. A monthly one is null until its year is finished."""
     measure_of = {series_id: measure for measure, series_id in codes.NATIONAL_SERIES.items()}

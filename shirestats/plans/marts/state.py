@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from shirestats.functions.dates import since
-from shirestats.functions.expressions import named
+from shirestats.functions.expressions import named, one_of
 from shirestats.operators.changes import FIVE_YEARS, TEN_YEARS, Change, with_changes
 from shirestats.operators.panels import annual_means, stack, to_facts, to_panel
 from shirestats.operators.sizes import narrowed_to_list
@@ -73,19 +73,18 @@ def state_mart(
     return STATE.run(Inputs(spark, data_dir), output_dir, settings)
 
 
-def build_state_mart(inputs: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
+def build_state_mart(
+    inputs: Inputs, settings: Settings = DEFAULTS, area_facts: DataFrame | None = None
+) -> DataFrame:
     """One row per state and published year that any source has.
 
-    Each change looks back over the years of its own source; the five series count as one.
+    Each change looks back over the years of its own source; the five series count as one. Given
+    ``area_facts``, such as the stored county facts, jobs and GDP are not read from their logs.
     """
     inputs = _without_other_areas(inputs)
     observations = measures.state_series(inputs, dict.fromkeys(STATE_SERIES, settings.history_from))
     series = annual_means(observations, ["state_abbr", "measure"], "date", "amount")
-    employment = measures.total_employment(inputs, settings.employment_years)
-    gdp = measures.area_gdp(inputs, settings.gdp_years)
-    by_area = stack(
-        [to_facts(employment, "fips", ["annual_avg_emplvl"]), to_facts(gdp, "fips", ["gdp"])]
-    )
+    by_area = _jobs_and_gdp(inputs, settings, area_facts)
     facts = stack(
         [
             series.selectExpr("state_abbr", "date", "measure", "mean AS amount"),
@@ -111,6 +110,18 @@ def build_state_mart(inputs: Inputs, settings: Settings = DEFAULTS) -> DataFrame
 STATE = Mart(STATE_MART, build_state_mart, STATE_MART_INPUTS)
 
 
+def _jobs_and_gdp(inputs: Inputs, settings: Settings, area_facts: DataFrame | None) -> DataFrame:
+    """The facts of the two sources that know a state by its ``fips``."""
+    if area_facts is not None:
+        wanted = area_facts.where(one_of("measure", ["annual_avg_emplvl", "gdp"]))
+        return narrowed_to_list(wanted, state_areas(inputs).select("fips"), inputs["states"])
+    employment = measures.total_employment(inputs, settings.employment_years)
+    gdp = measures.area_gdp(inputs, settings.gdp_years)
+    return stack(
+        [to_facts(employment, "fips", ["annual_avg_emplvl"]), to_facts(gdp, "fips", ["gdp"])]
+    )
+
+
 def _without_other_areas(inputs: Inputs) -> Inputs:
     """Drop the counties' fetches at the scan."""
     states = inputs["states"]

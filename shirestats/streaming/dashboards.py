@@ -20,7 +20,7 @@ from shirestats.plans.loading.feeds import FIGURE_FEEDS
 from shirestats.plans.marts.amendments import restored_output, with_corrections
 from shirestats.plans.marts.catalog import MARTS
 from shirestats.plans.marts.extracts import published_indicators
-from shirestats.plans.marts.mart import Mart
+from shirestats.plans.marts.facts import store_county_facts
 from shirestats.session import run_together
 from shirestats.settings import DEFAULTS, Settings
 from shirestats.sources.inputs import Inputs
@@ -96,20 +96,25 @@ class LiveDashboards:
             expire_superseded(self.spark, self.output_dir)
 
     def publish(self) -> None:
-        """Rebuild the tables that are behind the stored figures or the lists, and serve them."""
+        """Rebuild the tables that are behind the stored figures or the lists, and serve them.
+
+        The county facts cover all areas, so the state and national tables are built on them too.
+        """
         merged = {figures.feed.replaces: figures.stand_in() for figures in self.figures.values()}
         inputs = with_corrections(self.inputs.with_stand_ins(merged), self.output_dir)
         outlet = Outlet(self.spark, self.output_dir)
-
-        def draft(mart: Mart) -> Edition | None:
-            stamp = mart.stamp(inputs, self.settings)
-            if outlet.table(mart.publication.name).was_built_from(stamp):
-                return None
-            return mart.draft(inputs, self.output_dir, self.settings, stamp)
-
-        drafts = {mart.publication.name: partial(draft, mart) for mart in MARTS.values()}
-        if editions := {n: e for n, e in run_together(self.spark, drafts).items() if e}:
-            outlet.switch(editions)
+        marts = {mart.publication.name: mart for mart in MARTS.values()}
+        stamps = {name: mart.stamp(inputs, self.settings) for name, mart in marts.items()}
+        behind = [name for name in marts if not outlet.table(name).was_built_from(stamps[name])]
+        if not behind:
+            return
+        facts = store_county_facts(inputs, self.output_dir, self.settings)
+
+        def draft(name: str) -> Edition:
+            mart = marts[name].with_facts(facts)
+            return mart.draft(inputs, self.output_dir, self.settings, stamps[name])
+
+        outlet.switch(run_together(self.spark, {name: partial(draft, name) for name in behind}))
 
     def read(self) -> DataFrame:
         """The seven indicators of every county, district, state and the nation, as published."""
