Reduce the load logs once for all releases of a run

Symptom: dashboard_releases scanned the whole logs, and searched them for conflicts, again for every table of every release.
Evidence: It read 15.0M rows at 0.01 GB. At 0.08 GB it had read 117.4M, with up to 161 MB in a task, when it passed 1,500 MB of driver memory in the third release.
Fix: The latest fetch of each wanted figure between two cut-offs is written once to a scratch folder, and each release filters that. A log with a conflict is read as before, so the same releases are refused.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 2923 -> 2672 s, shuffle 6.88 -> 6.66 GB, spill 0.00 -> 0.00 GB, read 5.99 -> 4.06 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 394 -> 394 MB; at 6 GB of input CPU 9740 -> 9205 s, shuffle 42.24 -> 41.60 GB, spill 0.00 -> 0.00 GB, read 35.64 -> 24.54 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 973 -> 705 MB; with hot keys, at 1 GB of input CPU 2758 -> 2969 s, shuffle 6.02 -> 5.82 GB, spill 0.00 -> 0.00 GB, read 5.68 -> 3.70 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 352 -> 352 MB.

@@ -4,7 +4,8 @@ A release is first *staged*: built, checked and recorded, but not served. It can
 with any other, figure by figure, before a switch makes it live.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import closing
 from dataclasses import asdict, dataclass
 from datetime import datetime
 from functools import partial
@@ -16,6 +17,7 @@ from shirestats.operators.differences import as_doubles, changed_cells, differ
 from shirestats.operators.panels import stack, stack_tagged
 from shirestats.plans.marts.amendments import amended_history, fetches_where, restored_output
 from shirestats.plans.marts.catalog import AREA_OF, MART_INPUTS, MARTS, STATE_OF
+from shirestats.plans.marts.cut_offs import CutOffs
 from shirestats.session import run_together
 from shirestats.settings import DEFAULTS, Settings
 from shirestats.sources.inputs import Inputs
@@ -67,38 +69,56 @@ class Releases:
         return [release for release in releases if self._is_whole(release)]
 
     def publish(
-        self, inputs: Inputs, before: datetime | None = None, settings: Settings = DEFAULTS
+        self,
+        inputs: Inputs,
+        before: datetime | None = None,
+        settings: Settings = DEFAULTS,
+        cut_offs: CutOffs | None = None,
     ) -> Switch:
         """:meth:`stage` a release and serve it at once."""
-        return self.serve(self.stage(inputs, before, settings).number)
+        return self.serve(self.stage(inputs, before, settings, cut_offs).number)
 
     def stage(
-        self, inputs: Inputs, before: datetime | None = None, settings: Settings = DEFAULTS
+        self,
+        inputs: Inputs,
+        before: datetime | None = None,
+        settings: Settings = DEFAULTS,
+        cut_offs: CutOffs | None = None,
     ) -> Release:
         """Build the tables as the fetches before a moment (UTC) give them, or all fetches.
 
         A repeated key, or two values at one fetch time of a figure that they read, refuses the
         release. A kept release with the same inputs, such as one whose switch has failed, is
-        returned without being built again.
+        returned without being built again. Releases that are given the same ``cut_offs`` share
+        one reduction of the logs.
         """
         inputs.check(MART_INPUTS)
         known = amended_history(inputs, MART_INPUTS, self.output_dir)
+        reduced = cut_offs and partial(cut_offs.known_before, known, before, settings)
         if before:
             known = fetches_where(known, f"fetched_at < TIMESTAMP_NTZ '{before}'")
-        return self.stage_from(known, settings, before)
+        return self.stage_from(known, settings, before, reduced)
 
     def stage_from(
-        self, known: Inputs, settings: Settings = DEFAULTS, before: datetime | None = None
+        self,
+        known: Inputs,
+        settings: Settings = DEFAULTS,
+        before: datetime | None = None,
+        reduced: Callable[[], Inputs] | None = None,
     ) -> Release:
-        """As :meth:`stage`, from inputs that are taken as they are. ``before`` is only recorded."""
+        """As :meth:`stage`, from inputs that are taken as they are. ``before`` is only recorded.
+
+        ``reduced`` gives the same figures in fewer rows, and is called only if a build is needed.
+        """
         marts = {mart.publication.name: mart.direct() for mart in MARTS.values()}
         stamps = {name: mart.stamp(known, settings) for name, mart in marts.items()}
         for release in self.kept():
             if stamps == {name: edition.stamp for name, edition in release.editions.items()}:
                 return release
 
+        figures = reduced() if reduced else known
         drafts = {
-            name: partial(mart.draft, known, self.output_dir, settings, stamps[name])
+            name: partial(mart.draft, figures, self.output_dir, settings, stamps[name])
             for name, mart in marts.items()
         }
         editions = run_together(self.spark, drafts)
@@ -239,14 +259,16 @@ def dashboard_releases(
         return report.read()
 
     switches, published, live = [], [], []
-    for step in steps:
-        if isinstance(step, RollBack):
-            switches.append(releases.roll_back(published[step.to - 1]))
-            live.append(step.to)
-        else:
-            switches.append(releases.publish(inputs, step.before, settings))
-            published.append(switches[-1].release)
-            live.append(len(published))
+    moments = (step.before for step in steps if isinstance(step, Publish))
+    with closing(CutOffs(spark, releases.output_dir, moments)) as cut_offs:
+        for step in steps:
+            if isinstance(step, RollBack):
+                switches.append(releases.roll_back(published[step.to - 1]))
+                live.append(step.to)
+            else:
+                switches.append(releases.publish(inputs, step.before, settings, cut_offs))
+                published.append(switches[-1].release)
+                live.append(len(published))
     changes = releases.changes(switches)
     release_no = named(release_no=f"element_at(array({', '.join(map(str, live))}), switch_no)")
     rows = changes.select(*changes.columns[:4], *release_no, *changes.columns[4:])

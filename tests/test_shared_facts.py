@@ -1,22 +1,30 @@
-"""The three tables share the facts of all areas. All figures are made up for the tests."""
+"""Tables and releases share what they read of a log. All figures are made up for the tests."""
 
 import re
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
 from shirestats import Inputs
+from shirestats.operators.conflicts import ConflictError
+from shirestats.plans import marts
+from shirestats.plans.marts.amendments import fetches_where
 from shirestats.plans.marts.catalog import MARTS
+from shirestats.plans.marts.cut_offs import CutOffs
 from shirestats.plans.marts.facts import store_county_facts
+from shirestats.plans.marts.releases import Publish
 from shirestats.settings import DEFAULTS
 from shirestats.sources.codes import SCHOOLING_VARIABLES
 from shirestats.streaming.dashboards import SOURCES, LiveDashboards, side_by_side
 from tests.compare import assert_same_rows
-from tests.folders import fetched, jan, write_tables
+from tests.folders import fetched, jan, write_file, write_tables
+from tests.test_releases import NATION
 from tests.test_updates import ELM, INCOME, STATE
 
 # Each source also has figures under the code that only the other one uses for the nation.
 AREAS = ["01001", "01000", "US000", "1", "", None]
+SERIES = dict(zip(AREAS, [INCOME, "MEHOINUSAAA646N", NATION, "UNLISTEDPOP", "", None]))
 # By year, value and day: a revision, a repeat, a withdrawal and a fetch without a time.
 FETCHES = [(2019, 1, 1), (2019, 2, 2), (2020, 3, 1), (2020, 3, 1), (2021, 4, 1), (2021, None, 2)]
 FETCHES += [(2022, 5, None)]
@@ -33,7 +41,7 @@ def odd_dir(tmp_path) -> str:
         tmp_path / "input",
         states=[STATE],
         counties=[ELM],
-        series_observations=[(INCOME, jan(2020), 40, fetched(1))],
+        series_observations=[(SERIES[a], jan(y), v, at) for a, y, v, at in rows],
         area_employment=[(a, 0, "10", y, None, 1, v, 1, at) for a, y, v, at in rows],
         regional_accounts=[(a, None, "CAGDP2-1", str(y), None, 3, v, at) for a, y, v, at in rows],
         national_accounts=[("T10105", "1", "2020", None, 6, 9, fetched(1))],
@@ -78,3 +86,30 @@ def test_a_batch_is_published_with_one_reading_of_jobs_gdp_and_schooling(
     LiveDashboards(inputs, output_dir).apply(side_by_side({name: inputs[name] for name in SOURCES}))
     feeds = {name: set(re.findall(r"/current/(\w+)", *read)) for name, read in files_read.items()}
     assert feeds == {"county": set(), "state": {"series"}, "national": {"series", "national"}}
+
+
+def test_tables_from_shared_cut_offs_equal_those_from_the_logs(
+    spark, odd_dir, output_dir, settings_of
+):
+    inputs, cut_offs = Inputs(spark, odd_dir), CutOffs(spark, output_dir, [fetched(2), None])
+    early = fetches_where(inputs, f"fetched_at < TIMESTAMP_NTZ '{fetched(2)}'")
+    for before, known in {fetched(2): early, None: inputs}.items():
+        with settings_of({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            shared = cut_offs.known_before(inputs, before, DEFAULTS)
+        for mart in MARTS.values():
+            assert_same_rows(mart.build(shared, DEFAULTS), mart.build(known, DEFAULTS))
+
+    write_file(Path(odd_dir, "series_observations.parquet"), "series_observations", [])
+    assert cut_offs.known_before(inputs, None, DEFAULTS)["series_observations"].isEmpty()
+
+
+def test_releases_go_back_only_to_a_log_with_a_conflict(spark, odd_dir, output_dir, files_read):
+    log = [(INCOME, jan(2020), value, fetched(day)) for value, day in [(40, 1), (50, 3), (51, 3)]]
+    write_file(Path(odd_dir, "series_observations.parquet"), "series_observations", log)
+    with pytest.raises(ConflictError, match=f"1 in series_observations, such as .{INCOME}"):
+        marts.dashboard_releases(spark, odd_dir, output_dir, steps=[Publish(fetched(2)), Publish()])
+    incomes = MARTS["county"].publication.read(spark, output_dir).select("date", "household_income")
+    assert_same_rows(incomes, [(jan(2019), None), (jan(2020), 40), (jan(2021), None)])
+    read = " ".join(files for builds in files_read.values() for files in builds)
+    assert [name for name in SOURCES if f"/{name}.parquet" in read] == ["series_observations"]
+    assert not list(Path(output_dir).glob("scratch-*"))
