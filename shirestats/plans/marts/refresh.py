@@ -1,5 +1,6 @@
 """Rebuilding all three dashboard tables, and extending the county table by a year."""
 
+from collections.abc import Mapping
 from dataclasses import replace
 from functools import partial
 
@@ -11,6 +12,7 @@ from shirestats.operators.panels import stack_tagged
 from shirestats.plans.loading.current import merge_downloads
 from shirestats.plans.marts.amendments import amended, restored_output, with_corrections
 from shirestats.plans.marts.catalog import AREA_OF, GDP_LEVELS, HEADLINES, MART_INPUTS, MARTS
+from shirestats.plans.marts.facts import county_facts, store_county_facts
 from shirestats.plans.marts.mart import Mart
 from shirestats.session import run_together
 from shirestats.settings import DEFAULTS, Settings
@@ -47,17 +49,18 @@ def refresh_marts_with_downloads(
     inputs.check([*MART_INPUTS, "saved_responses"])
     merge_downloads(inputs, MART_INPUTS, output_dir, settings)
     merged, logged = amended(inputs, MART_INPUTS, output_dir), with_corrections(inputs, output_dir)
-    _refresh(merged, output_dir, settings)
+    facts = store_county_facts(merged, output_dir, settings)
+    _refresh(merged, output_dir, settings, {name: m.with_facts(facts) for name, m in MARTS.items()})
 
     table = Table(spark, f"{output_dir}/changes/downloads")
     stamp = f"{merged.fingerprint(MART_INPUTS)} {settings}"
     if not table.was_built_from(stamp):
         cell = "date", "column_name", "old_value", "new_value"
         changes = {
-            name: _changes(mart, mart.build(logged, settings), output_dir).selectExpr(
+            name: _changes(MARTS[name], old, output_dir).selectExpr(
                 f"{AREA_OF[name]} AS geo_id", *cell
             )
-            for name, mart in MARTS.items()
+            for name, old in _from_logs_alone(logged, output_dir, settings).items()
         }
         table.overwrite(stack_tagged(changes, "mart").select("mart", "geo_id", *cell), stamp)
     return table.read()
@@ -103,11 +106,22 @@ def county_mart_add_year(
     return changes.read()
 
 
-def _refresh(inputs: Inputs, output_dir: str, settings: Settings) -> None:
-    tasks = {name: partial(m.refresh, inputs, output_dir, settings) for name, m in MARTS.items()}
+def _refresh(
+    inputs: Inputs, output_dir: str, settings: Settings, marts: Mapping[str, Mart] = MARTS
+) -> None:
+    tasks = {name: partial(m.refresh, inputs, output_dir, settings) for name, m in marts.items()}
     run_together(inputs.spark, tasks)
 
 
+def _from_logs_alone(logged: Inputs, output_dir: str, settings: Settings) -> dict[str, DataFrame]:
+    """The three tables on one set of facts, which is stored so that it is computed only once."""
+    table = Table(logged.spark, f"{output_dir}/changes/logged_facts")
+    facts = table.overwrite(county_facts(logged, settings))
+    # The county table aligns given facts where they lie.
+    given = dict.fromkeys(MARTS, facts) | {"county": facts.repartition("fips")}
+    return {name: mart.build(logged, settings, given[name]) for name, mart in MARTS.items()}
+
+
 def _changes(mart: Mart, old: DataFrame, output_dir: str) -> DataFrame:
     """The figures in which the published table differs from the old rows."""
     new = mart.publication.read(old.sparkSession, output_dir)

@@ -113,3 +113,13 @@ def test_releases_go_back_only_to_a_log_with_a_conflict(spark, odd_dir, output_d
     read = " ".join(files for builds in files_read.values() for files in builds)
     assert [name for name in SOURCES if f"/{name}.parquet" in read] == ["series_observations"]
     assert not list(Path(output_dir).glob("scratch-*"))
+
+
+def test_a_refresh_reduces_jobs_gdp_and_schooling_once_for_each_side(
+    spark, odd_dir, output_dir, files_read
+):
+    assert marts.refresh_marts_with_downloads(spark, odd_dir, output_dir).isEmpty()
+    new, old = (" ".join(builds) for builds in zip(*files_read.values()))
+    assert set(re.findall(r"/current/(\w+)", new)) == {"series", "national"}
+    logs = {name for name in SOURCES if f"/{name}.parquet" in old}
+    assert logs == {"series_observations", "national_accounts"}
