@@ -8,6 +8,7 @@ and takes effect in one step together with a note of how far each source has bee
 
 import json
 from collections.abc import Callable, Collection
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shirestats.functions.expressions import named
 from shirestats.operators.conflicts import ConflictWatch
 from shirestats.operators.gathering import gathered
-from shirestats.operators.sizes import is_small, narrowed_to
+from shirestats.operators.panels import stack
+from shirestats.operators.sizes import estimated_bytes, is_small, narrowed_to
 from shirestats.plans.loading.feeds import FIGURE_FEEDS, Feed
 from shirestats.plans.shared.measures import EMPLOYMENT_SLICE
 from shirestats.session import run_together
@@ -99,6 +101,30 @@ class CurrentFigures(KeyedTable):
         stamp, rows = f"merged {self._required().layers[-1]}", self.read()
         return StandIn(lambda: rows, stamp, has_downloads=True, is_settled=True)
 
+    def stand_in_by_subject(self) -> StandIn:
+        """As :meth:`stand_in`, for readers that filter by key and then group by area or series.
+
+        Once the later layers are too large to broadcast, each layer is read once, and one shuffle
+        serves both to drop hidden rows and for that grouping. A layer holds a figure only once, so
+        repeated fetches cannot crowd a task.
+        """
+        version, stand_in = self._required(), self.stand_in()
+        layers = [self._read_layer(name, version.schema) for name in version.layers]
+        later_bytes = sum(estimated_bytes(layer.select(self.keys)) for layer in layers[1:])
+        if len(layers) == 1 or later_bytes <= self.spark._jconf.autoBroadcastJoinThreshold():
+            return stand_in
+        # The count is explicit, as merged partitions would be too large to both sort and group.
+        partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        in_order = f"OVER (PARTITION BY {', '.join(self.keys)} ORDER BY layer_no)"
+        rows = (
+            stack(layer.selectExpr("*", f"{n} AS layer_no") for n, layer in enumerate(layers))
+            .repartition(partitions, self.keys[0])
+            .select("*", *named(is_newest=f"lead(layer_no) {in_order} IS NULL"))
+            .where("is_newest")
+            .select(self.columns)
+        )
+        return replace(stand_in, read=lambda: rows)
+
     def _beside(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
         shared, subject = _DELIVERED_BY[self.feed.name], self.keys[:1]
         near = narrowed_to(stored, rows, shared)

@@ -9,6 +9,7 @@ from contextlib import closing
 from dataclasses import asdict, dataclass
 from datetime import datetime
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -174,10 +175,8 @@ class Releases:
         ``start``, or against empty ones. Absent rows count as all null.
         """
         lives = [start.live if start else {}, *(switch.live for switch in switches)]
-        served = stack(rows for n, live in enumerate(lives) for rows in self._cells(live, n))
+        served = [stack(self._cells(live)) for live in lives]
         group = ["mart", "state_abbr", "date"]
-        old = served.selectExpr("step + 1 AS switch_no", *group, "area", "cells AS old")
-        new = served.selectExpr("step AS switch_no", *group, "area", "cells AS new")
         cells = f"zip_with(nvl(old, array()), nvl(new, array()), (a, b) -> {differ('a', 'b')})"
         counts = named(
             n_rows="count(new)",
@@ -185,23 +184,21 @@ class Releases:
             n_removed="count_if(new IS NULL)",
             n_changed_values=f"sum(size(filter({cells}, changed -> changed)))",
         )
-        wanted = f"switch_no BETWEEN 1 AND {len(switches)}"
-        paired = old.where(wanted).join(new.where(wanted), ["switch_no", *group, "area"], "full")
+        # The switch is no part of the join key, so all joins of a release reuse one shuffle of it.
+        pairs = pairwise(served if switches else [served[0].limit(0)] * 2)
+        paired = stack(
+            old.withColumnRenamed("cells", "old")
+            .join(new.withColumnRenamed("cells", "new"), ["mart", *_ROW], "full")
+            .selectExpr("*", f"{n} AS switch_no")
+            for n, (old, new) in enumerate(pairs, 1)
+        )
         return paired.groupBy("switch_no", *group).agg(*counts)
 
-    def _cells(self, live: Mapping[str, Edition], step: int) -> Iterator[DataFrame]:
+    def _cells(self, live: Mapping[str, Edition]) -> Iterator[DataFrame]:
         """The served rows of each table, with all their figures in one array."""
         for name, mart in MARTS.items():
-            if edition := live.get(mart.publication.name):
-                rows = self.outlet.table(mart.publication.name).rows_of(edition)
-                columns = named(
-                    step=str(step),
-                    mart=literal(name),
-                    state_abbr=STATE_OF[name],
-                    area=AREA_OF[name],
-                    cells=as_doubles(mart.publication.figures),
-                )
-                yield rows.toDF(*edition.columns).select("date", *columns)
+            columns = named(mart=literal(name), cells=as_doubles(mart.publication.figures))
+            yield self._rows(name, live).select(*_ROW, *columns)
 
     def _rows(self, name: str, editions: Mapping[str, Edition]) -> DataFrame:
         """One table's figures under a key that all three share. No edition gives no rows."""

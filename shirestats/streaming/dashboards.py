@@ -108,7 +108,8 @@ class LiveDashboards:
         behind = [name for name in marts if not outlet.table(name).was_built_from(stamps[name])]
         if not behind:
             return
-        facts = store_county_facts(inputs, self.output_dir, self.settings)
+        grouped = {f.feed.replaces: f.stand_in_by_subject() for f in self.figures.values()}
+        facts = store_county_facts(inputs.with_stand_ins(grouped), self.output_dir, self.settings)
 
         def draft(name: str) -> Edition:
             mart = marts[name].with_facts(facts)

@@ -5,6 +5,7 @@ from shirestats.plans.loading.feeds import SERIES
 from shirestats.sources.schemas import SCHEMAS
 from tests.compare import assert_same_rows
 from tests.folders import fetched, jan
+from tests.test_latest_fetches import log_of
 from tests.test_plans import executed_nodes
 
 
@@ -25,3 +26,25 @@ def test_a_batch_meets_all_stored_layers_in_one_shuffle(spark, output_dir, like_
         written[0].select("series_id", "obs_value", "logged_at"),
         [("revised", None, fetched(4)), ("new", 5, fetched(1))],
     )
+
+
+def test_large_layers_are_read_once_and_grouped_in_one_shuffle(
+    spark, tmp_path, output_dir, like_a_cluster
+):
+    figures = CurrentFigures(SERIES, spark, output_dir)
+    figures.downloads.add(spark.createDataFrame([], SCHEMAS["saved_responses"]))
+    figures.take_in_log(log_of(spark, tmp_path, ("A", 1, 1), ("B", 1, 1), (None, 7, 1)))
+    for batch in [("A", 2, 2), ("A", 2, 2), ("B", 2, 2)], [], [("B", None, 3), ("", 5, 1)]:
+        figures.take_in_downloads(log_of(spark, tmp_path, *batch)[SERIES.replaces])
+
+    rows = figures.stand_in_by_subject().read()
+    assert_same_rows(rows, figures.read())
+    assert_same_rows(
+        rows.select("series_id", "obs_value"), [("A", 2), ("B", None), ("", 5), (None, 7)]
+    )
+    recent = rows.where("obs_date >= DATE'2020-01-01'")
+    nodes = executed_nodes(recent.groupBy("series_id").count())
+    assert sum(node.startswith("Exchange") for node in nodes) == 1
+    scans = [node for node in nodes if node.startswith("FileScan")]
+    assert len(scans) == len(figures.current().layers)
+    assert all("GreaterThanOrEqual(obs_date" in scan for scan in scans)

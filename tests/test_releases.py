@@ -16,6 +16,7 @@ from shirestats.plans.marts.releases import Releases
 from shirestats.storage.publishing import PublicationError
 from tests.compare import assert_same_rows
 from tests.folders import jan, write_file, write_tables
+from tests.test_plans import executed_nodes
 
 INCOME, NATION = "MHIAA01001A052NCEN", "MEHOINUSA646N"
 EARLY, ON_THE_CUT_OFF, LATE = (datetime(year, 1, 1) for year in (2024, 2025, 2026))
@@ -58,6 +59,12 @@ def test_switches_are_reported_refused_rolled_back_and_expired(
     assert [switch.release for switch in releases.outlet.switches()] == [1, 2, 1, 3]
     assert served(spark, output_dir) == [[50, 55], [7]]
 
+    # A table of a release is read once, however many switches lead to it or away from it.
+    switches = releases.outlet.switches()
+    nodes = executed_nodes(releases.changes(switches))
+    assert sum(node.startswith("FileScan") for node in nodes) <= len(releases.kept()) * len(MARTS)
+    assert releases.changes([], start=switches[-1]).isEmpty()
+
     # The conflict is in a fetch that has long been superseded.
     spoilt = [*SERIES, (INCOME, jan(2020), None, EARLY), (NATION, jan(2021), 8, LATE)]
     write_file(Path(data_dir, "series_observations.parquet"), "series_observations", spoilt)
