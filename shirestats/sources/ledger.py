@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shirestats.functions.expressions import literal, named
 from shirestats.operators.lookups import lookup
-from shirestats.operators.sizes import narrowed_to
+from shirestats.operators.sizes import MAX_BROADCAST_BYTES, narrowed_to
 from shirestats.sources.responses import QUARANTINE_COLUMNS, accepted, with_outcome
 from shirestats.storage.layers import GrowingTable
 from shirestats.storage.workspace import checkpoint
 
 _ENVELOPE = ["response_id", "request_path", "fetched_at"]
+# A row of one id takes 16 bytes.
+_MOST_BROADCAST_IDS = MAX_BROADCAST_BYTES // 16
 
 
 class ResponseLedger:
@@ -102,11 +104,15 @@ class ResponseLedger:
         """Ids are compared first, so that recorded payloads are skipped or dropped at the scan."""
         key = ["response_id"]
         new = checkpoint(responses.select(*key).join(self.record(), key, "left_anti"))
-        low, high = new.selectExpr("min(response_id)", "max(response_id)").first()
+        summary = new.selectExpr("min(response_id)", "max(response_id)", "count(1)")
+        low, high, n_new = summary.first()
         if low is None:
             return None
         near = responses.where(responses["response_id"].between(low, high))
-        return lookup(narrowed_to(near, new, key), new, key, key, "left_semi")
+        # Fewer ids are broadcast by the lookup, which then drops the other payloads itself.
+        if n_new > _MOST_BROADCAST_IDS:
+            near = narrowed_to(near, new, key)
+        return lookup(near, new, key, key, "left_semi")
 
     def _load_of(self, responses: DataFrame, load_no: int | None = None) -> tuple[DataFrame, str]:
         """All rows that a load stores, and the table's stamp afterwards."""

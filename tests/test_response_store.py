@@ -10,11 +10,13 @@ from shirestats import Inputs
 from shirestats.cli import main
 from shirestats.plans.loading import feeds, read_survey_responses
 from shirestats.plans.loading.store import ResponseStore, load_responses
+from shirestats.sources import ledger
 from shirestats.sources.responses import accepted, quarantined
 from shirestats.storage import layers
 from shirestats.storage.tables import Table
 from tests.compare import assert_same_rows
 from tests.folders import fetched, write_tables
+from tests.test_plans import executed_nodes
 from tests.test_updates import series_payload
 
 HEADER = "area_fips,own_code,industry_code,year"
@@ -127,3 +129,21 @@ def test_a_response_is_forgotten_or_loaded_anew(spark, tmp_path, output_dir, cap
     assert capsys.readouterr().out == "run 1\tseries\tok\t1\nrun 2\tseries\tok\t1\n"
     expected = [(1, "series", 1, "ok", 2, 2, 2), (6, "series", 2, "ok", 1, 1, 1)]
     assert_same_rows(store.contributions(), expected)
+
+
+@pytest.mark.parametrize("most_ids, n_joins", [(100, 1), (1, 2)])
+def test_new_ids_are_joined_once_unless_they_are_many(
+    spark, tmp_path, output_dir, monkeypatch, most_ids, n_joins
+):
+    def delivery(name: str, *ids: int | None):
+        rows = [(i, "series", "series/series_id=A", fetched(1), 200, "") for i in ids]
+        return saved(spark, tmp_path / name, rows)
+
+    monkeypatch.setattr(ledger, "_MOST_BROADCAST_IDS", most_ids)
+    table, appended = feeds.SERIES.table(spark, output_dir), []
+    table.add(delivery("first", 2))
+    table.table.append = lambda rows, _: appended.append(rows.where("outcome = 'recorded'"))
+    table.add(delivery("second", 1, 2, 3, 3, None))
+    recorded = appended[0].select("response_id")
+    assert_same_rows(recorded, [(1,), (3,), (3,)])
+    assert sum("LeftSemi" in node for node in executed_nodes(recorded)) == n_joins
