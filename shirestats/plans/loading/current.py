@@ -154,23 +154,28 @@ class CurrentFigures(KeyedTable):
 
 def merge_downloads(
     inputs: Inputs, tables: Collection[str], output_dir: str, settings: Settings
-) -> None:
+) -> dict[str, StandIn]:
     """Bring the figures of those ``tables`` that are load logs up to date with log and downloads.
 
-    Only responses that no earlier run has parsed are parsed and merged.
+    Only responses that no earlier run has parsed are parsed and merged. A table that starts here
+    holds its log's latest fetches alone until the downloads follow. Those are returned by log, so
+    that the caller need not reduce it again.
     """
 
-    def merge(feed: Feed) -> None:
+    def merge(feed: Feed) -> StandIn | None:
         figures = CurrentFigures(feed.for_years_of(settings), inputs.spark, output_dir)
+        is_new = not figures.exists()
         steps = {
             "log": partial(figures.take_in_log, inputs),
             "responses": partial(figures.downloads.mirror, inputs["saved_responses"]),
         }
         run_together(inputs.spark, steps)
+        logged = replace(figures.stand_in(), has_downloads=False) if is_new else None
         figures.take_in_downloads()
+        return logged
 
-    merges = {feed.name: partial(merge, feed) for feed in FIGURE_FEEDS if feed.replaces in tables}
-    run_together(inputs.spark, merges)
+    merges = {f.replaces: partial(merge, f) for f in FIGURE_FEEDS if f.replaces in tables}
+    return {table: logged for table, logged in run_together(inputs.spark, merges).items() if logged}
 
 
 def stored_figures(

@@ -47,8 +47,9 @@ def refresh_marts_with_downloads(
     """
     inputs, output_dir = Inputs(spark, data_dir), restored_output(spark, output_dir)
     inputs.check([*MART_INPUTS, "saved_responses"])
-    merge_downloads(inputs, MART_INPUTS, output_dir, settings)
-    merged, logged = amended(inputs, MART_INPUTS, output_dir), with_corrections(inputs, output_dir)
+    reduced_logs = merge_downloads(inputs, MART_INPUTS, output_dir, settings)
+    merged = amended(inputs, MART_INPUTS, output_dir)
+    logged = with_corrections(inputs.with_stand_ins(reduced_logs), output_dir)
     facts = store_county_facts(merged, output_dir, settings)
     _refresh(merged, output_dir, settings, {name: m.with_facts(facts) for name, m in MARTS.items()})
 

@@ -9,6 +9,7 @@ import pytest
 from shirestats import Inputs
 from shirestats.operators.conflicts import ConflictError
 from shirestats.plans import marts
+from shirestats.plans.loading.current import merge_downloads
 from shirestats.plans.marts.amendments import fetches_where
 from shirestats.plans.marts.catalog import MARTS
 from shirestats.plans.marts.cut_offs import CutOffs
@@ -16,11 +17,12 @@ from shirestats.plans.marts.facts import store_county_facts
 from shirestats.plans.marts.releases import Publish
 from shirestats.settings import DEFAULTS
 from shirestats.sources.codes import SCHOOLING_VARIABLES
+from shirestats.sources.schemas import SERIES_LOG
 from shirestats.streaming.dashboards import SOURCES, LiveDashboards, side_by_side
 from tests.compare import assert_same_rows
 from tests.folders import fetched, jan, write_file, write_tables
 from tests.test_releases import NATION
-from tests.test_updates import ELM, INCOME, STATE
+from tests.test_updates import ELM, INCOME, STATE, responses, series_payload
 
 # Each source also has figures under the code that only the other one uses for the nation.
 AREAS = ["01001", "01000", "US000", "1", "", None]
@@ -121,5 +123,15 @@ def test_a_refresh_reduces_jobs_gdp_and_schooling_once_for_each_side(
     assert marts.refresh_marts_with_downloads(spark, odd_dir, output_dir).isEmpty()
     new, old = (" ".join(builds) for builds in zip(*files_read.values()))
     assert set(re.findall(r"/current/(\w+)", new)) == {"series", "national"}
-    logs = {name for name in SOURCES if f"/{name}.parquet" in old}
-    assert logs == {"series_observations", "national_accounts"}
+    assert set(re.findall(r"/current/(\w+)", old)) == {"series", "national"}
+    assert not [name for name in SOURCES if f"/{name}.parquet" in old]
+
+
+def test_a_merge_hands_back_a_log_only_while_no_download_is_mixed_in(spark, odd_dir, output_dir):
+    saved = responses({f"series/series_id={INCOME}": series_payload({2019: 70, 2023: 80})})
+    write_file(Path(odd_dir, "saved_responses.parquet"), "saved_responses", saved)
+    inputs, table = Inputs(spark, odd_dir), SERIES_LOG.table
+    reduced = inputs.with_stand_ins(merge_downloads(inputs, [table], output_dir, DEFAULTS))
+    latest = (known.latest_fetches(SERIES_LOG, known[table]) for known in (reduced, inputs))
+    assert_same_rows(*latest)
+    assert merge_downloads(inputs, [table], output_dir, DEFAULTS) == {}
