@@ -2,7 +2,8 @@
 
 The cut-offs divide time into spans, and no release shows any but the latest fetch of a figure in
 a span. Those fetches are kept for the figures that the three tables read, each with the time at
-which the next replaces it. A release then picks its rows with a filter.
+which the next replaces it. A release then picks its rows with a filter. The few series of states and the
+nation are also kept apart, so that their tables do not go through the counties' in every release.
 """
 
 from collections.abc import Iterable
@@ -50,12 +51,22 @@ class CutOffs:
         self._folder = Folder(spark, output_dir)
         self._scratch = self._folder.new_name("scratch-")
         self._reduced: dict[str, dict[str, DataFrame | None]] = {}
-
-    def known_before(self, inputs: Inputs, before: datetime | None, settings: Settings) -> Inputs:
+        self._without_counties: dict[str, DataFrame] = {}
+
+    def known_before(
+        self,
+        inputs: Inputs,
+        before: datetime | None,
+        settings: Settings,
+        counties: bool = True,
+        files: str | None = None,
+    ) -> Inputs:
         """The inputs with the fetches that count before one of the moments, or after all fetches.
 
         A log with a conflict is left as it is, so that only the releases that read the conflict are
-        refused. So are all logs if there is just one moment, and thus nothing to share.
+        refused. So are all logs if there is just one moment, and thus nothing to share. Without
+        ``counties``, their series may be left out. ``files`` is the fingerprint of the inputs, for
+        the tables of one release to share.
         """
         if before not in self.moments:
             raise ValueError(f"{before} is not one of the cut-offs")
@@ -63,7 +74,7 @@ class CutOffs:
             stands = "replaced_at IS NULL"
             if before:
                 stands += f" OR replaced_at >= TIMESTAMP_NTZ '{before}'"
-            for table, fetches in self._stored(inputs, settings).items():
+            for table, fetches in self._stored(inputs, settings, counties, files).items():
                 if fetches is not None:
                     read, merged = partial(fetches.where, stands), inputs.has_downloads([table])
                     settled = StandIn(read, has_downloads=merged, is_settled=True)
@@ -73,27 +84,40 @@ class CutOffs:
     def close(self) -> None:
         self._folder.remove_if_own(self._scratch)
 
-    def _stored(self, inputs: Inputs, settings: Settings) -> dict[str, DataFrame | None]:
+    def _stored(
+        self, inputs: Inputs, settings: Settings, counties: bool, files: str | None
+    ) -> dict[str, DataFrame | None]:
         """The logs are reduced again if files have landed since the last release."""
-        stamp = f"{inputs.fingerprint(MART_INPUTS)} {settings}"
+        stamp = f"{files or inputs.fingerprint(MART_INPUTS)} {settings}"
         if stamp not in self._reduced:
             steps = {log.table: partial(self._store, log, inputs, settings) for log in LOAD_LOGS}
             self._reduced[stamp] = run_together(self.spark, steps)
-        return self._reduced[stamp]
+        logs, series = self._reduced[stamp], schemas.SERIES_LOG.table
+        if counties or logs[series] is None:
+            return logs
+        if stamp not in self._without_counties:
+            rows = measures.state_and_national_series(inputs, logs[series], settings.history_from)
+            self._without_counties[stamp] = self._written(rows)
+        return logs | {series: self._without_counties[stamp]}
 
     def _store(self, log: LoadLog, inputs: Inputs, settings: Settings) -> DataFrame | None:
         """A log's latest fetches per span as read back, or nothing if it has a conflict."""
-        watch, path = ConflictWatch(), self._folder.locate(f"{self._scratch}/{uuid4().hex}")
+        watch = ConflictWatch()
         in_order = f"OVER (PARTITION BY {', '.join(log.figure)} ORDER BY span)"
         fetches = self._latest_per_span(log, inputs.watched_by(watch), settings).select(
             *log.figure, log.value, "fetched_at", *named(replaced_at=f"lead(fetched_at) {in_order}")
         )
-        fetches.write.parquet(path)
+        stored = self._written(fetches)
         try:
             watch.verify()
         except ConflictError:
             return None
-        return self.spark.read.schema(fetches.schema).parquet(exactly(path))
+        return stored
+
+    def _written(self, rows: DataFrame) -> DataFrame:
+        path = self._folder.locate(f"{self._scratch}/{uuid4().hex}")
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(exactly(path))
 
     def _latest_per_span(self, log: LoadLog, inputs: Inputs, settings: Settings) -> DataFrame:
         """Fetches without a time have a null span, which sorts before all others."""

@@ -95,7 +95,9 @@ class Releases:
         """
         inputs.check(MART_INPUTS)
         known = amended_history(inputs, MART_INPUTS, self.output_dir)
-        reduced = cut_offs and partial(cut_offs.known_before, known, before, settings)
+        reduced = cut_offs and partial(
+            cut_offs.known_before, known, before, settings, files=known.fingerprint(MART_INPUTS)
+        )
         if before:
             known = fetches_where(known, f"fetched_at < TIMESTAMP_NTZ '{before}'")
         return self.stage_from(known, settings, before, reduced)
@@ -105,11 +107,12 @@ class Releases:
         known: Inputs,
         settings: Settings = DEFAULTS,
         before: datetime | None = None,
-        reduced: Callable[[], Inputs] | None = None,
+        reduced: Callable[[bool], Inputs] | None = None,
     ) -> Release:
         """As :meth:`stage`, from inputs that are taken as they are. ``before`` is only recorded.
 
         ``reduced`` gives the same figures in fewer rows, and is called only if a build is needed.
+        It is told whether the table to be built reads counties.
         """
         marts = {mart.publication.name: mart.direct() for mart in MARTS.values()}
         stamps = {name: mart.stamp(known, settings) for name, mart in marts.items()}
@@ -117,11 +120,10 @@ class Releases:
             if stamps == {name: edition.stamp for name, edition in release.editions.items()}:
                 return release
 
-        figures = reduced() if reduced else known
-        drafts = {
-            name: partial(mart.draft, figures, self.output_dir, settings, stamps[name])
-            for name, mart in marts.items()
-        }
+        drafts = {}
+        for name, mart in marts.items():
+            figures = reduced("counties" in mart.tables) if reduced else known
+            drafts[name] = partial(mart.draft, figures, self.output_dir, settings, stamps[name])
         editions = run_together(self.spark, drafts)
         release = Release(len(self._journal) + 1, before and str(before), editions)
         self._journal.write(release.number, asdict(release))

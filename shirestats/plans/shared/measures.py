@@ -7,6 +7,7 @@ keeps the latest fetch of every figure. Areas are not limited to listed counties
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shirestats.functions.arithmetic import row_total, whole_persons
 from shirestats.functions.dates import is_year_start, since, year_start
@@ -113,6 +114,15 @@ def state_series(inputs: Inputs, first_years: Mapping[str, int]) -> DataFrame:
     )
 
 
+def state_and_national_series(inputs: Inputs, log: DataFrame, first_year: int) -> DataFrame:
+    """Rows of a series ``log`` that include every fetch of a state or the nation since a year."""
+    first_years = dict.fromkeys(codes.STATE_SERIES, first_year)
+    national = inputs.spark.tvf.explode(F.lit([*codes.NATIONAL_SERIES.values()]))
+    ids = state_series_ids(inputs, first_years).select("series_id").union(national)
+    recent = log.where(since("obs_date", first_year))
+    return narrowed_to_list(recent, ids, inputs["states"], len(first_years))
+
+
 def county_incomes(inputs: Inputs, first_year: int) -> DataFrame:
     """``fips``, ``state_abbr``, ``date`` and ``household_income`` of listed counties."""
     facts = county_series(inputs, {"household_income": first_year})
